@@ -5,8 +5,10 @@ levels as it takes for no task to add more than ``FAN_IN`` of them per key.
 """
 
 import math
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTIAL_SCHEMA = "key int, place int, dtype string, cells binary"
 FAN_IN = 64
+# Partials with this few cells in all are collected, which is quicker than another stage.
+COLLECTED_CELLS = 1_000_000
 
 
 def number_array(columns: Sequence[str]) -> Column:
@@ -48,7 +52,7 @@ def partial_sum(key: int, *arrays: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def add_partials(batches: Iterable[pa.RecordBatch]) -> dict[int, list[np.ndarray]]:
+def _add_partials(batches: Iterable[pa.RecordBatch]) -> dict[int, list[np.ndarray]]:
     """For each key among the partials, the flat 64-bit totals of its arrays."""
     totals: dict[int, dict[int, np.ndarray]] = {}
     for batch in batches:
@@ -56,21 +60,19 @@ def add_partials(batches: Iterable[pa.RecordBatch]) -> dict[int, list[np.ndarray
             part = np.frombuffer(cells.as_buffer(), dtype.as_py())
             arrays = totals.setdefault(key.as_py(), {})
             if place.as_py() in arrays:
-                arrays[place.as_py()] += part
+                with np.errstate(invalid="ignore", over="ignore"):
+                    arrays[place.as_py()] += part
             else:
                 arrays[place.as_py()] = part.astype(f"{part.dtype.kind}8")
     return {key: [arrays[place] for place in sorted(arrays)] for key, arrays in totals.items()}
 
 
 def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with np.errstate(invalid="ignore", over="ignore"):
-        totals = add_partials(batches)
-    for key, arrays in totals.items():
+    for key, arrays in _add_partials(batches).items():
         yield partial_sum(key, *arrays)
 
 
-def bring_together(partials: DataFrame, keys: int, sources: int) -> DataFrame:
-    """Put the partials of each key, numbered from 0, in one task. They come from ``sources`` tasks."""
+def _bring_together(partials: DataFrame, keys: int, sources: int) -> DataFrame:
     lanes = sources
     while lanes > FAN_IN:
         lanes = math.ceil(lanes / FAN_IN)
@@ -78,12 +80,27 @@ def bring_together(partials: DataFrame, keys: int, sources: int) -> DataFrame:
         partials = (
             partials.withColumn("lane", lane)
             .repartitionById(keys * lanes, "lane")
+            .drop("lane")
             .mapInArrow(_combine, PARTIAL_SCHEMA)
         )
-    return partials.repartitionById(max(min(keys, sources), 1), "key")
+    return partials.repartitionById(min(keys, sources), "key")
 
 
-def collect_totals(partials: DataFrame, keys: int, sources: int) -> dict[int, list[np.ndarray]]:
-    """The totals of each key. Their size is set by the caller and not by the number of rows."""
-    totals = bring_together(partials, keys, sources).mapInArrow(_combine, PARTIAL_SCHEMA)
-    return add_partials(totals.toArrow().to_batches())
+def add_and_finish(
+    partials: DataFrame, sources: int, cells: Sequence[int], finish: Callable[..., Any]
+) -> dict[int, Any]:
+    """``finish(key, *totals)`` for each key. Its results must be small, plain Python or NumPy data.
+
+    The partials come from ``sources`` tasks. Keys count from 0, and ``cells`` gives their sizes.
+    """
+    if sources * sum(cells) <= COLLECTED_CELLS:
+        totals = _add_partials(partials.toArrow().to_batches())
+        return {key: finish(key, *arrays) for key, arrays in totals.items()}
+
+    def finish_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, arrays in _add_partials(batches).items():
+            yield pa.record_batch({"key": [key], "result": [pickle.dumps(finish(key, *arrays))]})
+
+    together = _bring_together(partials, len(cells), sources)
+    results = together.mapInArrow(finish_keys, "key long, result binary").collect()
+    return {key: pickle.loads(result) for key, result in results}

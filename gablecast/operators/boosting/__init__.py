@@ -6,7 +6,7 @@ to hundreds of models, so here one scan advances all of them by about one tree e
 """
 
 from gablecast.operators.boosting.regressor import BoostedTrees, BoostedTreesModel, predictions
-from gablecast.operators.boosting.training import BoostingTask, fit_forests
+from gablecast.operators.boosting.training import BoostingTask, Race, fit_forests
 from gablecast.operators.boosting.trees import Forest, TreeSettings
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "BoostedTreesModel",
     "BoostingTask",
     "Forest",
+    "Race",
     "TreeSettings",
     "fit_forests",
     "predictions",

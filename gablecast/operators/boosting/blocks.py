@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablecast.operators.array_sums import as_matrix, number_array
-from gablecast.operators.boosting.growth import Block, Grower
+from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, Block, Grower
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "tickets binary, bins binary, residuals binary"
-MAX_BINS = 48
+MAX_BINS = 64
 # Bin edges come from about this many rows. The trees themselves see every row.
 EDGE_SAMPLE_ROWS = 8_000
 
@@ -78,8 +78,10 @@ def pack(rows: DataFrame, coding: Coding) -> DataFrame:
     """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield _as_row(coding.block(batch[0].to_numpy(), as_matrix(batch[1])))
+        for batch in batches:
+            for start in range(0, len(batch), MAX_BLOCK_ROWS):
+                tickets, numbers = batch.slice(start, MAX_BLOCK_ROWS).columns
+                yield _as_row(coding.block(tickets.to_numpy(), as_matrix(numbers)))
 
     numbers = number_array(coding.features + coding.labels).alias("numbers")
     tickets = F.expr("xxhash64('tickets', sale_id) AS ticket")
@@ -92,7 +94,7 @@ def apply_trees(blocks: DataFrame, growers: Sequence[Grower]) -> DataFrame:
     def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
             residuals = np.array([grower.residuals(block) for grower in growers])
-            yield _as_row(block._replace(residuals=residuals))
+            yield _as_row(Block(block.tickets, block.bins, residuals))
 
     return blocks.mapInArrow(update, BLOCK_SCHEMA)
 
@@ -110,5 +112,5 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _as_row(block: Block) -> pa.RecordBatch:
-    arrays = [pa.array([part.tobytes()], pa.binary()) for part in block]
-    return pa.record_batch(arrays, names=list(Block._fields))
+    parts = {"tickets": block.tickets, "bins": block.bins, "residuals": block.residuals}
+    return pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})

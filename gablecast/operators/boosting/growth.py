@@ -8,7 +8,7 @@ rows are partitioned and in whatever order tasks finish or are retried.
 
 import sys
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,17 +18,29 @@ from gablecast.operators.boosting.trees import Tree, TreeSettings, leaf_numbers
 # Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A row's weight holds its residual above a count of 1, so one pass gives both sums. These limits
+# keep a block's counts within the low bits and its summed weights exact in a double.
+MAX_BLOCK_ROWS = 2**14
+_COUNT_BITS = 15
+_MAX_RESIDUAL = 2.0**23
+
 _TICKETS = 2**32
 _LEAST_GAIN = 1e-3
 
 
-class Block(NamedTuple):
+@dataclass
+class Block:
     """Some thousand rows, along the last axis of every array. A NaN residual excludes its row."""
 
     tickets: np.ndarray
     bins: np.ndarray
     residuals: np.ndarray
 
+    @cached_property
+    def bins_by_row(self) -> np.ndarray:
+        """The same bins laid out for picking rows."""
+        return np.ascontiguousarray(self.bins.T)
+
 
 def _empty(dtype: type):
     return field(default_factory=lambda: np.zeros(0, dtype))
@@ -75,37 +87,40 @@ class Grower:
             residuals = residuals - tree.predict(block.bins)
         return residuals
 
-    def empty_sums(self) -> list[np.ndarray]:
-        """One array per sapling. A cell's real part sums residuals; its imaginary part counts."""
-        return [np.zeros(size, complex) for size in self._sizes()]
+    def cell_count(self) -> int:
+        """The number of cells in this scan's totals. Each has a residual sum and a row count."""
+        return int(sum(self._sizes()))
 
-    def add_block(self, block: Block, sums: list[np.ndarray]) -> float:
-        """Add a block's rows to the sums, and return the squared error of its watched rows."""
-        residuals = np.rint(self.residuals(block)).astype(float)
+    def add_block(self, block: Block, totals: np.ndarray) -> float:
+        """Add a block's rows to the totals, and return the squared error of its watched rows."""
+        residuals = np.rint(self.residuals(block), dtype=float).clip(-_MAX_RESIDUAL, _MAX_RESIDUAL)
         labelled = ~np.isnan(residuals)
         watched = labelled & (block.tickets < int(self.settings.watch_share * _TICKETS))
-        fitted, weights = labelled ^ watched, residuals + 1j
+        fitted, weights = labelled ^ watched, residuals * 2**_COUNT_BITS + 1
         last_drawn = int(self.settings.row_share * (_TICKETS - 1))
-        for sapling, cells in zip(self.saplings, sums):
-            if not len(cells):
+        parts = []
+        for sapling, size in zip(self.saplings, self._sizes()):
+            if not size:
                 continue
             drawn = fitted & (block.tickets * np.uint32(sapling.salt) <= last_drawn)
             leaves = leaf_numbers(sapling.splits, sapling.columns, sapling.cuts, block.bins)
             if len(sapling.open_leaves):
-                self._add_to_histograms(sapling, cells, block, leaves, drawn, weights)
+                parts += self._histograms(sapling, block, leaves, drawn, weights)
             else:
-                np.add.at(cells, leaves[drawn], weights[drawn])
+                parts.append(np.bincount(leaves[drawn], weights[drawn], size))
+        summed = np.concatenate(parts, dtype=np.int64, casting="unsafe")
+        totals[0] += summed >> _COUNT_BITS
+        totals[1] += summed & (2**_COUNT_BITS - 1)
         return float(np.square(residuals[watched]).sum())
 
     def advance(self, totals: np.ndarray) -> tuple[list[Tree], list[Sapling]]:
-        """From (sum, count) pairs over all rows: the tree that is finished, if any, and the rest."""
+        """From the totals over all rows: the tree that is finished, if any, and the rest."""
         finished, growing = [], []
-        parts = np.split(totals.reshape(-1, 2), np.cumsum(self._sizes()))
-        for sapling, part in zip(self.saplings, parts):
-            sums, counts = part.T
+        parts = np.split(totals, np.cumsum(self._sizes()), axis=1)
+        for sapling, (sums, counts) in zip(self.saplings, parts):
             if len(sapling.open_leaves):
                 growing.append(self._deepen(sapling, *self._best_splits(sapling, sums, counts)))
-            elif len(part):
+            elif len(sums):
                 step = self._shrunk(sums) * np.sign(sums) / self._weight(counts)
                 values = (self.settings.learning_rate * step).astype(np.float32)
                 finished.append(Tree(sapling.splits, sapling.columns, sapling.cuts, values))
@@ -118,24 +133,26 @@ class Grower:
         sizes = [len(s.open_leaves) * self.bin_counts[s.candidates].sum() for s in self.saplings]
         return [sizes[0] or len(self.saplings[0].splits) + 1, *sizes[1:]]
 
-    def _add_to_histograms(
+    def _histograms(
         self,
         sapling: Sapling,
-        cells: np.ndarray,
         block: Block,
         leaves: np.ndarray,
         drawn: np.ndarray,
         weights: np.ndarray,
-    ) -> None:
-        starts = np.full(len(sapling.splits) + 1, -1)
-        starts[sapling.open_leaves] = np.arange(0, len(cells), len(cells) // len(sapling.open_leaves))
-        row_starts = starts.take(leaves)
-        rows = np.flatnonzero(drawn & (row_starts >= 0))
-        row_starts, weights = row_starts.take(rows), weights.take(rows)
-        offset = 0
-        for column in sapling.candidates.tolist():
-            np.add.at(cells[offset:], row_starts + block.bins[column].take(rows), weights)
-            offset += self.bin_counts[column]
+    ) -> list[np.ndarray]:
+        """Per candidate column, the summed weights by bin and, within a bin, by open leaf."""
+        slots = len(sapling.open_leaves)
+        sizes = slots * self.bin_counts[sapling.candidates]
+        slot_of_leaf = np.full(len(sapling.splits) + 1, slots, np.min_scalar_type(sizes.max()))
+        slot_of_leaf[sapling.open_leaves] = np.arange(slots)
+        row_slots = slot_of_leaf.take(leaves)
+        rows = np.flatnonzero(drawn & (row_slots < slots))
+        cells = block.bins_by_row.take(rows, axis=0).T[sapling.candidates].astype(row_slots.dtype)
+        cells *= slots
+        cells += row_slots.take(rows)
+        weights = weights.take(rows)
+        return [np.bincount(column, weights, size) for column, size in zip(cells, sizes.tolist())]
 
     def _shrunk(self, sums: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(sums) - self.settings.l1_penalty / self.unit, 0.0)
@@ -154,7 +171,7 @@ class Grower:
         position = np.repeat(np.arange(len(widths)), widths)
 
         def sides(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            running = histograms.reshape(-1, len(position)).cumsum(axis=1)
+            running = histograms.reshape(len(position), -1).T.cumsum(axis=1)
             whole = running[:, [widths[0] - 1]]
             below = running - whole * position
             return below, whole - below, whole

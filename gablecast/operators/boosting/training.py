@@ -1,29 +1,29 @@
 """The Spark jobs of boosting.
 
 A scan is one job. Every partition sums residuals into histograms for all models, the histograms are
-shuffled by model, and the receiving tasks choose the splits. Only those splits are collected, so
-neither memory nor traffic per task grows with the table.
+added up by model, and splits are chosen from the totals. Neither the memory nor the traffic of a
+task grows with the table.
 """
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_partials, bring_together, partial_sum
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, partial_sum
 from gablecast.operators.boosting.blocks import Coding, apply_trees, learn_coding, pack, unpack
 from gablecast.operators.boosting.growth import Grower, Sapling
 from gablecast.operators.boosting.trees import Forest, Tree, TreeSettings
 from gablecast.session import side_by_side
-from gablecast.workspace import checkpoint
+from gablecast.workspace import cached, checkpoint
 
 # Residuals are stored anew after this many trees; in between, each scan replays the newer trees.
-TREES_PER_CHECKPOINT = 20
+TREES_PER_CHECKPOINT = 16
 # Below this many rows a task's histograms would be larger than the rows that they summarise.
 MIN_ROWS_PER_TASK = 25_000
 # From this many rows per core on, the table's own partitions keep all cores busy.
@@ -32,11 +32,15 @@ AMPLE_ROWS_PER_CORE = 1_000_000
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work."""
+    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work.
+
+    In a ``Race``, the tasks of one ``entrant`` go on or drop out together.
+    """
 
     features: Sequence[str]
     label: str
     settings: TreeSettings
+    entrant: Hashable = None
 
     @property
     def family(self) -> tuple:
@@ -44,48 +48,50 @@ class BoostingTask:
         return tuple(self.features), self.label, replace(self.settings, max_trees=1)
 
 
+@dataclass(frozen=True)
+class Race:
+    """Successive halving: entrants that trail the others stop growing and keep the trees they have.
+
+    At each number of trees in ``hurdles``, the share ``keep`` of the entrants with the lowest
+    watched error goes on, and never fewer than ``finalists``.
+    """
+
+    hurdles: Sequence[int] = (8, 24)
+    keep: float = 1 / 3
+    finalists: int = 6
+
+
 def fit_forests(
-    rows: DataFrame, tasks: Sequence[BoostingTask], row_count: int | None = None
+    rows: DataFrame,
+    tasks: Sequence[BoostingTask],
+    row_count: int | None = None,
+    race: Race | None = None,
 ) -> list[Forest]:
     """Fit one forest per task, all from the same scans. ``rows`` must have a ``sale_id``.
 
     Pass ``row_count`` if it is known, to save the pass that counts the rows. Tasks that differ only
     in ``max_trees`` share one fit, because the shorter forest is the start of the longer one.
     """
-    longest: dict[tuple, BoostingTask] = {}
-    for task in sorted(tasks, key=lambda task: task.settings.max_trees):
-        longest[task.family] = task
+    if race and not all(task.settings.watch_share for task in tasks):
+        raise ValueError("a race is judged on watched rows, so watch_share must be above 0")
     row_count = rows.count() if row_count is None else row_count
-    forests = dict(zip(longest, _fit_distinct(rows, list(longest.values()), row_count)))
-
-    def own_start(task: BoostingTask) -> Forest:
-        forest = forests[task.family]
-        return replace(forest, settings=task.settings, trees=forest.trees[: task.settings.max_trees])
-
-    return [own_start(task) for task in tasks]
-
-
-def _fit_distinct(rows: DataFrame, tasks: list[BoostingTask], row_count: int) -> list[Forest]:
     features = list(dict.fromkeys(name for task in tasks for name in task.features))
     labels = list(dict.fromkeys(task.label for task in tasks))
     coding = learn_coding(rows, features, labels, row_count)
-    fits = [_Fit.start(task, coding) for task in tasks]
+    by_length = sorted(tasks, key=lambda task: task.settings.max_trees)
+    fits = {task.family: _Fit.start(task, coding) for task in by_length}
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if row_count < cores * AMPLE_ROWS_PER_CORE:
         wanted = min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores)
         rows = rows.repartition(max(wanted, 2), "sale_id")
-    blocks = checkpoint(pack(rows, coding))
-    partitions = blocks.rdd.getNumPartitions()
-    # A small table cannot occupy all cores, so its models are dealt to teams that scan side by side.
-    teams = min(max(cores // max(partitions, 1), 1), len(fits))
-    blocks.persist()
-    try:
-        runs = [partial(_boost, blocks, partitions, fits[team::teams]) for team in range(teams)]
-        side_by_side(rows.sparkSession, *runs)
-    finally:
-        blocks.unpersist()
-    return [fit.forest(coding) for fit in fits]
+    with cached(checkpoint(pack(rows, coding))) as blocks:
+        running = list(fits.values())
+        for hurdle in race.hurdles if race else ():
+            _boost_in_teams(blocks, running, hurdle)
+            running = _front_runners(running, race)
+        _boost_in_teams(blocks, running, math.inf)
+    return [fits[task.family].forest(task.settings) for task in tasks]
 
 
 @dataclass
@@ -93,7 +99,7 @@ class _Fit:
     """The progress of one task: its finished trees, and the watched error by number of trees."""
 
     task: BoostingTask
-    columns: np.ndarray
+    coding: Coding
     grower: Grower
     trees: list[Tree] = field(default_factory=list)
     errors: dict[int, float] = field(default_factory=dict)
@@ -102,30 +108,33 @@ class _Fit:
     def start(cls, task: BoostingTask, coding: Coding) -> "_Fit":
         label = coding.labels.index(task.label)
         bin_counts = np.array([len(cuts) + 1 for cuts in coding.cuts])
-        columns = np.array([coding.features.index(name) for name in task.features])
-        return cls(task, columns, Grower(task.settings, bin_counts, coding.units[label], label))
+        return cls(task, coding, Grower(task.settings, bin_counts, coding.units[label], label))
 
-    def sow(self) -> None:
+    def rewind(self) -> None:
+        """Go back to the residuals that the blocks were packed with."""
+        self.grower.residual_row = self.coding.labels.index(self.task.label)
+        self.grower.unapplied = list(self.trees)
+
+    def sow(self, hurdle: float) -> None:
         """Start one more tree if there is room, with its own draw of rows and columns."""
         settings, saplings = self.task.settings, self.grower.saplings
         number = len(self.trees) + len(saplings)
-        if number < settings.max_trees and len(saplings) < settings.overlap:
+        if number < min(settings.max_trees, hurdle) and len(saplings) < settings.overlap:
             random = np.random.default_rng([settings.seed, number])
-            size = math.ceil(settings.column_share * len(self.columns))
-            candidates = self.columns[np.sort(random.permutation(len(self.columns))[:size])]
-            saplings.append(Sapling(2 * int(random.integers(2**31)) + 1, candidates))
+            own = np.flatnonzero(np.isin(self.coding.features, self.task.features))
+            drawn = random.permutation(own)[: math.ceil(settings.column_share * len(own))]
+            saplings.append(Sapling(2 * int(random.integers(2**31)) + 1, np.sort(drawn)))
 
-    def absorb(self, outcome: Row) -> None:
-        self.errors[len(self.trees)] = outcome.error
-        finished, growing = pickle.loads(outcome.trees)
+    def absorb(self, error: float, finished: list[dict], growing: list[dict]) -> None:
+        self.errors[len(self.trees)] = error * self.grower.unit**2
         trees = [Tree(**fields) for fields in finished]
         self.trees += trees
         self.grower.unapplied += trees
         self.grower.saplings = [Sapling(**fields) for fields in growing]
 
-    def is_done(self) -> bool:
+    def is_done(self, hurdle: float) -> bool:
         settings = self.task.settings
-        if len(self.trees) >= settings.max_trees:
+        if len(self.trees) >= min(settings.max_trees, hurdle):
             return True
         latest = max(self.errors, default=0)
         if not settings.watch_share or latest < settings.patience:
@@ -133,32 +142,52 @@ class _Fit:
         needed = (1 - settings.min_gain) ** settings.patience
         return self.errors[latest] >= needed * self.errors[latest - settings.patience]
 
-    def forest(self, coding: Coding) -> Forest:
+    def forest(self, settings: TreeSettings) -> Forest:
         """The trees in terms of the values of the features that they use, and of the label."""
-        used = np.unique(np.concatenate([tree.columns for tree in self.trees]))
+        coding, grown = self.coding, self.trees[: settings.max_trees]
+        used = np.unique(np.concatenate([tree.columns for tree in grown]))
         trees = [
-            replace(
-                tree,
+            Tree(
+                splits=tree.splits,
                 columns=np.searchsorted(used, tree.columns),
                 cuts=np.array([coding.cuts[c][cut] for c, cut in zip(tree.columns, tree.cuts)]),
                 values=tree.values.astype(float) * self.grower.unit,
             )
-            for tree in self.trees
+            for tree in grown
         ]
         base = float(coding.origins[coding.labels.index(self.task.label)])
-        return Forest(self.task.settings, [coding.features[column] for column in used], base, trees)
+        return Forest(settings, [coding.features[column] for column in used], base, trees)
+
 
+def _front_runners(fits: list[_Fit], race: Race) -> list[_Fit]:
+    errors: Counter = Counter()
+    for fit in fits:
+        errors[fit.task.entrant] += fit.errors[max(fit.errors)]
+    places = max(math.ceil(race.keep * len(errors)), race.finalists)
+    leaders = set(sorted(errors, key=errors.get)[:places])
+    return [fit for fit in fits if fit.task.entrant in leaders]
 
-def _boost(shared_blocks: DataFrame, partitions: int, fits: list[_Fit]) -> None:
-    """Scan until every fit is done."""
-    blocks = shared_blocks
+
+def _boost_in_teams(blocks: DataFrame, fits: list[_Fit], hurdle: float) -> None:
+    """A small table cannot occupy all cores, so its fits are dealt to teams that scan at once."""
+    spark, partitions = blocks.sparkSession, max(blocks.rdd.getNumPartitions(), 1)
+    teams = min(spark.sparkContext.defaultParallelism // partitions + 1, len(fits))
+    runs = (partial(_boost, blocks, partitions, fits[n::teams], hurdle) for n in range(teams))
+    side_by_side(spark, *runs)
+
+
+def _boost(packed: DataFrame, partitions: int, fits: list[_Fit], hurdle: float) -> None:
+    """Scan until every fit is done or has as many trees as the hurdle."""
+    blocks = packed
+    for fit in fits:
+        fit.rewind()
 
     def release(old: DataFrame) -> None:
-        if old is not shared_blocks:
+        if old is not packed:
             old.unpersist()
 
     try:
-        while fits := [fit for fit in fits if not fit.is_done()]:
+        while fits := [fit for fit in fits if not fit.is_done(hurdle)]:
             growers = [fit.grower for fit in fits]
             if max(len(grower.unapplied) for grower in growers) >= TREES_PER_CHECKPOINT:
                 stale, blocks = blocks, checkpoint(apply_trees(blocks, growers)).persist()
@@ -166,31 +195,28 @@ def _boost(shared_blocks: DataFrame, partitions: int, fits: list[_Fit]) -> None:
                 for number, grower in enumerate(growers):
                     grower.residual_row, grower.unapplied = number, []
             for fit in fits:
-                fit.sow()
-            for outcome in _scan(blocks, partitions, growers):
-                fits[outcome.model].absorb(outcome)
+                fit.sow(hurdle)
+            for number, outcome in _scan(blocks, partitions, growers).items():
+                fits[number].absorb(*outcome)
     finally:
         release(blocks)
 
 
-def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> list[Row]:
-    """Per model: its watched ``error``, and its finished and growing ``trees`` after one level."""
-    models = len(growers)
+def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> dict[int, tuple]:
+    """Per grower: its watched error, and its finished and growing trees after one more level."""
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [grower.empty_sums() for grower in growers]
-        errors = np.zeros((models, 1))
+        totals = [np.zeros((2, grower.cell_count()), np.int64) for grower in growers]
+        errors = np.zeros((len(growers), 1))
         for block in unpack(batches):
-            errors[:, 0] += [grower.add_block(block, own) for grower, own in zip(growers, sums)]
-        for model, own in enumerate(sums):
-            pairs = np.concatenate(own).view(float)
-            fits_32_bits = -(2**31) <= pairs.min() and pairs.max() < 2**31
-            yield partial_sum(model, pairs.astype("i4" if fits_32_bits else "i8"), errors[model])
-
-    def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model, (totals, error) in add_partials(batches).items():
-            trees = [list(map(vars, kind)) for kind in growers[model].advance(totals)]
-            yield pa.record_batch({"model": [model], "error": error, "trees": [pickle.dumps(trees)]})
-
-    partials = bring_together(blocks.mapInArrow(summarise, PARTIAL_SCHEMA), models, partitions)
-    return partials.mapInArrow(decide, "model long, error double, trees binary").collect()
+            errors[:, 0] += [grower.add_block(block, own) for grower, own in zip(growers, totals)]
+        for number, own in enumerate(totals):
+            narrow = own.astype(np.int32)
+            yield partial_sum(number, narrow if (narrow == own).all() else own, errors[number])
+
+    def decide(number: int, totals: np.ndarray, error: np.ndarray) -> tuple:
+        finished, growing = growers[number].advance(totals.reshape(2, -1))
+        return error.item(), list(map(vars, finished)), list(map(vars, growing))
+
+    partials = blocks.mapInArrow(summarise, PARTIAL_SCHEMA)
+    return add_and_finish(partials, partitions, [g.cell_count() for g in growers], decide)

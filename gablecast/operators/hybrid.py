@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from gablecast.functions.calendar import TERMS, join_calendar
 from gablecast.functions.dates import month_start
 from gablecast.functions.numeric import array_mean
-from gablecast.operators.boosting import BoostingTask, Forest, TreeSettings, fit_forests, predictions
+from gablecast.operators.boosting import (
+    BoostingTask,
+    Forest,
+    Race,
+    TreeSettings,
+    fit_forests,
+    predictions,
+)
 from gablecast.operators.encode import TableEncoder, TableEncoding
 from gablecast.operators.splits import ALL_ROWS, Scope
 from gablecast.operators.stages import Fitted, Learner
@@ -174,7 +181,7 @@ class PreparedTraining:
         )
         return cls(rows, int(overall.counts.sum()), scopes, encoding, months)
 
-    def fit(self, settings: Mapping[str, HybridSettings]) -> HybridModel:
+    def fit(self, settings: Mapping[str, HybridSettings], race: Race | None = None) -> HybridModel:
         """Fit one hybrid per scope and named settings, all in the same scans."""
         if not settings:
             raise ValueError("a model needs at least one member")
@@ -187,12 +194,12 @@ class PreparedTraining:
                 if trend not in trends:
                     trends[trend] = months.ridge(chosen.ridge_alpha)
                     labels[label] = scope.only(F.log1p("price") - F.col(trend))
-                tasks.append(BoostingTask(self.encoding.features(scope), label, chosen.trees))
+                tasks.append(BoostingTask(self.encoding.features(scope), label, chosen.trees, name))
                 described.append((name, scope, chosen.ridge_alpha, trend))
 
         first_month = self.months[0].first_month
         encoded = _with_trends(self.encoding.transform(self.rows), first_month, trends)
-        forests = fit_forests(encoded.withColumns(labels), tasks, self.row_count)
+        forests = fit_forests(encoded.withColumns(labels), tasks, self.row_count, race)
         members = [Member(*description, forest) for description, forest in zip(described, forests)]
         return HybridModel(self.encoding, first_month, trends, members)
 

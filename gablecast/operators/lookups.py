@@ -3,14 +3,15 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest part of a lookup that is sent to every executor.
-BROADCAST_BYTES = 64 * 2**20
+# The most of a lookup that is sent to every executor.
+BROADCAST_BYTES = 128 * 2**20
 # What a broadcast row takes beyond its text and values.
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 96
 
 
 def categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -33,21 +34,34 @@ class Lookup:
     def attach(self, rows: DataFrame, features: Sequence[str], values: Sequence[str]) -> DataFrame:
         """Add ``<feature>__<value>`` for each feature and value; null where nothing matches.
 
-        A small feature is broadcast. A large one is joined by shuffle, with its hot keys salted.
+        The smallest features share one broadcast for as long as they fit in it. The others are
+        joined by shuffle, with their hot keys salted.
         """
+        sizes = {feature: self.feature_bytes.get(feature, 0) for feature in features}
+        by_size = sorted(features, key=sizes.get)
+        totals = accumulate(sizes[feature] for feature in by_size)
+        small = [feature for feature, total in zip(by_size, totals) if total <= BROADCAST_BYTES]
+        shared = self.table.where(F.col("feature").isin(small)).select(
+            _shared_key(F.col("feature"), "category"), *values
+        )
+
         joined = rows
-        for feature in features:
-            entries = self.table.where(F.col("feature") == feature).select("category", *values)
-            entries = entries.toDF("_category", *(f"{feature}__{value}" for value in values))
-            same_category = F.col(feature) == F.col("_category")
-            if self.feature_bytes.get(feature, 0) <= BROADCAST_BYTES:
-                joined = joined.join(F.broadcast(entries), same_category, "left")
+        for feature in reversed(by_size):
+            names = ["_category", *(f"{feature}__{value}" for value in values)]
+            if feature in small:
+                matches = _shared_key(F.lit(feature), feature) == F.col("_category")
+                joined = joined.join(F.broadcast(shared.toDF(*names)), matches, "left")
             else:
-                joined = _salted_join(joined, entries, feature, _hot_keys(rows, feature))
+                entries = self.table.where(F.col("feature") == feature).select("category", *values)
+                joined = _salted_join(joined, entries.toDF(*names), feature, _hot_keys(rows, feature))
             joined = joined.drop("_category")
         return joined
 
 
+def _shared_key(feature: Column, category: str) -> Column:
+    return F.concat(feature, F.lit("\0"), category)
+
+
 def _hot_keys(rows: DataFrame, feature: str) -> DataFrame:
     """The keys, null included, that overfill a shuffle partition, and how many each needs.
 

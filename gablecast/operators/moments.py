@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from gablecast.functions.arithmetic import DIVISOR_NUDGE, Combination
 from gablecast.operators.array_sums import (
     PARTIAL_SCHEMA,
+    add_and_finish,
     as_matrix,
-    collect_totals,
     number_array,
     partial_sum,
 )
@@ -98,8 +98,9 @@ class FeatureMoments:
                 yield partial_sum(key, sums[group])
 
         partials = self._numbers.mapInArrow(add_up, PARTIAL_SCHEMA)
-        totals = collect_totals(partials, len(groups), self._partitions)
-        return np.concatenate([totals[key][0] for key in sorted(totals)]).reshape(len(formulas), -1)
+        cells = [len(formulas[group]) * (3 + len(partners)) for group in groups]
+        totals = add_and_finish(partials, self._partitions, cells, lambda key, total: total)
+        return np.concatenate([totals[key] for key in sorted(totals)]).reshape(len(formulas), -1)
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -15,19 +15,15 @@ DIVISOR_NUDGE = 1e-9
 
 
 def operation_sql(left: str, right: str, op: str) -> str:
-    """SQL for ``left op right`` on two finite or null doubles; null unless the result is finite."""
+    """SQL for ``left op right`` on two doubles; null unless both and the result are finite."""
     if op not in OPERATIONS:
         raise ValueError(f"unknown operation {op!r}; choose from {', '.join(OPERATIONS)}")
     if op == "/":
-        return finite_sql(f"try_divide({left}, {right} + {double_sql(DIVISOR_NUDGE)})")
+        # An infinite divisor is the only non-finite input that gives a finite result.
+        return finite_sql(f"try_divide({left}, {finite_sql(right)} + {double_sql(DIVISOR_NUDGE)})")
     return finite_sql(f"({left} {op} {right})")
 
 
-def operand_sql(name: str) -> str:
-    """SQL for a numeric column as a finite or null double."""
-    return finite_sql(f"double({quoted(name)})")
-
-
 @dataclass(frozen=True)
 class Combination:
     """The feature ``left_col op right_col``."""
@@ -41,7 +37,7 @@ class Combination:
         return f"{self.left_col}_{self.op}_{self.right_col}"
 
     def column(self) -> Column:
-        left, right = operand_sql(self.left_col), operand_sql(self.right_col)
+        left, right = (f"double({quoted(name)})" for name in (self.left_col, self.right_col))
         return F.expr(operation_sql(left, right, self.op))
 
 

@@ -18,7 +18,7 @@ from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, Block, Grower
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "tickets binary, bins binary, residuals binary"
-MAX_BINS = 64
+MAX_BINS = 48
 # Bin edges come from about this many rows. The trees themselves see every row.
 EDGE_SAMPLE_ROWS = 8_000
 
@@ -74,7 +74,7 @@ def _scale(values: np.ndarray) -> tuple[float, float]:
     return unit * np.rint(values.mean() / unit), unit
 
 
-def pack(rows: DataFrame, coding: Coding) -> DataFrame:
+def pack(rows: DataFrame, coding: Coding, partitions: int | None) -> DataFrame:
     """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,9 @@ def pack(rows: DataFrame, coding: Coding) -> DataFrame:
 
     numbers = number_array(coding.features + coding.labels).alias("numbers")
     tickets = F.expr("xxhash64('tickets', sale_id) AS ticket")
-    return rows.select(tickets, numbers).mapInArrow(code, BLOCK_SCHEMA)
+    narrow = rows.select(tickets, numbers)
+    placed = narrow.repartition(partitions, "ticket") if partitions else narrow
+    return placed.mapInArrow(code, BLOCK_SCHEMA)
 
 
 def apply_trees(blocks: DataFrame, growers: Sequence[Grower]) -> DataFrame:

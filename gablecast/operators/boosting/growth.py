@@ -8,7 +8,6 @@ rows are partitioned and in whatever order tasks finish or are retried.
 
 import sys
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -36,11 +35,6 @@ class Block:
     bins: np.ndarray
     residuals: np.ndarray
 
-    @cached_property
-    def bins_by_row(self) -> np.ndarray:
-        """The same bins laid out for picking rows."""
-        return np.ascontiguousarray(self.bins.T)
-
 
 def _empty(dtype: type):
     return field(default_factory=lambda: np.zeros(0, dtype))
@@ -148,7 +142,7 @@ class Grower:
         slot_of_leaf[sapling.open_leaves] = np.arange(slots)
         row_slots = slot_of_leaf.take(leaves)
         rows = np.flatnonzero(drawn & (row_slots < slots))
-        cells = block.bins_by_row.take(rows, axis=0).T[sapling.candidates].astype(row_slots.dtype)
+        cells = block.bins[sapling.candidates].take(rows, axis=1).astype(row_slots.dtype)
         cells *= slots
         cells += row_slots.take(rows)
         weights = weights.take(rows)

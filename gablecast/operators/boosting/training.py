@@ -81,11 +81,7 @@ def fit_forests(
     by_length = sorted(tasks, key=lambda task: task.settings.max_trees)
     fits = {task.family: _Fit.start(task, coding) for task in by_length}
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if row_count < cores * AMPLE_ROWS_PER_CORE:
-        wanted = min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores)
-        rows = rows.repartition(max(wanted, 2), "sale_id")
-    with cached(checkpoint(pack(rows, coding))) as blocks:
+    with cached(checkpoint(pack(rows, coding, _partitions_for(rows, row_count)))) as blocks:
         running = list(fits.values())
         for hurdle in race.hurdles if race else ():
             _boost_in_teams(blocks, running, hurdle)
@@ -94,6 +90,14 @@ def fit_forests(
     return [fits[task.family].forest(task.settings) for task in tasks]
 
 
+def _partitions_for(rows: DataFrame, row_count: int) -> int | None:
+    """How many tasks a scan should have; None to keep the partitions of a large table."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if row_count >= cores * AMPLE_ROWS_PER_CORE:
+        return None
+    return max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), 2)
+
+
 @dataclass
 class _Fit:
     """The progress of one task: its finished trees, and the watched error by number of trees."""
@@ -171,7 +175,7 @@ def _front_runners(fits: list[_Fit], race: Race) -> list[_Fit]:
 def _boost_in_teams(blocks: DataFrame, fits: list[_Fit], hurdle: float) -> None:
     """A small table cannot occupy all cores, so its fits are dealt to teams that scan at once."""
     spark, partitions = blocks.sparkSession, max(blocks.rdd.getNumPartitions(), 1)
-    teams = min(spark.sparkContext.defaultParallelism // partitions + 1, len(fits))
+    teams = min(math.ceil(spark.sparkContext.defaultParallelism / partitions), len(fits))
     runs = (partial(_boost, blocks, partitions, fits[n::teams], hurdle) for n in range(teams))
     side_by_side(spark, *runs)
 

@@ -11,14 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablecast.functions.arithmetic import (
-    OPERATIONS,
-    Combination,
-    all_combinations,
-    operand_sql,
-    operation_sql,
-)
+from gablecast.functions.arithmetic import OPERATIONS, Combination, all_combinations, operation_sql
 from gablecast.functions.numeric import constant, is_finite, numeric_columns
+from gablecast.operators.array_sums import number_array
 from gablecast.operators.encode import non_features
 from gablecast.operators.moments import FeatureMoments
 from gablecast.operators.stages import Fitted, Learner
@@ -162,7 +157,7 @@ def replay_recipe(homes: DataFrame, recipe: DataFrame) -> DataFrame:
     operands = ("get(numbers, first)", "get(numbers, second)")
     cases = " ".join(f"WHEN '{op}' THEN {operation_sql(*operands, op)}" for op in OPERATIONS)
     return (
-        homes.selectExpr("sale_id", f"array({', '.join(map(operand_sql, columns))}) AS numbers")
+        homes.select("sale_id", number_array(columns).alias("numbers"))
         .select("*", F.inline(constant(steps, f"array<{step_type}>")))
         .selectExpr("sale_id", "entry_id", "feature_name", f"CASE op {cases} END AS feature_value")
     )

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablecast.functions.address import address_pieces, address_traits
+from gablecast.functions.calendar import TERMS
 from gablecast.functions.dates import days_since, month_start
 from gablecast.functions.geo import location_traits
 from gablecast.functions.numeric import finite_or_null, numeric_columns, text_columns
@@ -15,12 +15,14 @@ from gablecast.functions.rooms import district_crosses, room_counts
 from gablecast.operators.clusters import LocationClusterer, LocationClusters
 from gablecast.operators.combinations import CombinationSearch, Recipe
 from gablecast.operators.encode import non_features
-from gablecast.operators.impute import AttributeImputer, Fills
+from gablecast.operators.impute import AttributeImputer, Fills, means
 from gablecast.operators.stages import Fitted, Learner
 from gablecast.operators.trend import CalendarScaler, CalendarTerms
 from gablecast.session import side_by_side
 from gablecast.workspace import materialize, spread
 
+_NEVER_MISSING = ("sale_month", "sale_year", "time_numeric")
+
 
 def month_range(rows: DataFrame) -> tuple[date | None, date | None]:
     """The earliest and the latest month of the rows."""
@@ -36,6 +38,7 @@ class HomeFeatures(Fitted):
 
     first_month: date | None
     fills: Fills
+    clusters: LocationClusters | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         derived = {
@@ -48,20 +51,24 @@ class HomeFeatures(Fitted):
             **location_traits(),
         }
         filled = self.fills.transform(finite_or_null(dataset))
-        return filled.withColumns(derived).drop("full_address", "postcode", "country")
+        features = filled.withColumns(derived).drop("full_address", "postcode", "country")
+        return self.clusters.transform(features) if self.clusters else features
 
 
 @dataclass
 class HomeFeatureBuilder(Learner):
-    """Learns the origin of elapsed time and the fills of the home attributes."""
+    """Learns the origin of elapsed time, the attributes' fills and, if asked, location clusters."""
+
+    clusterer: LocationClusterer | None = None
 
     def _fit(self, dataset: DataFrame) -> HomeFeatures:
-        (first_month, _), fills = side_by_side(
+        (first_month, _), fills, clusters = side_by_side(
             dataset.sparkSession,
             lambda: month_range(dataset),
             lambda: AttributeImputer().fit(dataset),
+            lambda: self.clusterer.fit(dataset) if self.clusterer else None,
         )
-        return HomeFeatures(first_month, fills)
+        return HomeFeatures(first_month, fills, clusters)
 
     def fit_transform(self, sales: DataFrame) -> tuple[HomeFeatures, DataFrame]:
         """The fitted features, and those of the sales, stored for the many passes of training."""
@@ -70,57 +77,46 @@ class HomeFeatureBuilder(Learner):
 
 
 @dataclass
-class ModelMatrix(Fitted):
-    """Adds home features, location clusters, searched combinations and scaled calendar terms."""
+class SearchedFeatures(Fitted):
+    """Fills the last gaps in home features, then adds combinations and scaled calendar terms."""
 
-    home: HomeFeatures
-    clusters: LocationClusters
+    fills: Fills
     calendar: CalendarTerms
     recipe: Recipe
 
-    def roles(self, matrix: DataFrame) -> dict[str, str]:
-        """Whether each model column is the ``label`` or feeds the ``trend`` or the ``residual``."""
-        inputs = {*numeric_columns(matrix), *text_columns(matrix)} - {*non_features(matrix)}
-        features = {
-            name: "trend" if name in self.calendar.scaling else "residual"
-            for name in matrix.columns
-            if name in inputs
-        }
-        return {"price": "label", **features}
-
-    def complete(self, unscaled: DataFrame) -> DataFrame:
-        """Combinations are made of the unscaled terms, so the scaling comes last."""
-        return self.recipe.transform(unscaled).withColumns(self.calendar.scaled_columns())
+    @property
+    def combination_names(self) -> list[str]:
+        return [combination.name for combination in self.recipe.combinations]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        located = self.clusters.transform(self.home.transform(dataset))
-        return self.complete(self.calendar.unscaled(located))
+        combined = self.recipe.transform(self.calendar.unscaled(self.fills.transform(dataset)))
+        return combined.withColumns(self.calendar.scaled_columns())
 
 
 @dataclass
-class ModelMatrixBuilder(Learner):
-    """Learns fills, clusters, calendar scaling and the recipe over all numeric features."""
+class FullFeatureSearch(Learner):
+    """Searches the combinations of all numeric home features and the unscaled calendar terms.
 
-    clusterer: LocationClusterer | None = None
-
-    def _fit(self, dataset: DataFrame) -> ModelMatrix:
-        return self.fit_transform(dataset)[0]
-
-    def fit_transform(self, sales: DataFrame) -> tuple[ModelMatrix, DataFrame]:
-        """The fitted matrix, and that of the sales.
+    One home without a position or an address would rule out every combination of those features,
+    so their gaps are filled with the training mean first.
+    """
 
-        Only the costly columns are stored. The hundreds of combinations are cheaper to work out
-        again than to read.
-        """
-        learners = (HomeFeatureBuilder(), self.clusterer or LocationClusterer(), CalendarScaler())
-        home, clusters, calendar = side_by_side(
-            sales.sparkSession, *(partial(learner.fit, sales) for learner in learners)
+    def _fit(self, dataset: DataFrame) -> SearchedFeatures:
+        numbers = numeric_columns(dataset, non_features(dataset))
+        fills, calendar = side_by_side(
+            dataset.sparkSession,
+            lambda: Fills(means(dataset, [name for name in numbers if name not in _NEVER_MISSING])),
+            lambda: CalendarScaler().fit(dataset),
         )
-        located = materialize(clusters.transform(home.transform(spread(sales))), "features")
-        unscaled = calendar.unscaled(located)
         # Of two similar candidates the earlier wins: stored, time and address columns come first.
-        columns = numeric_columns(located, non_features(located))
-        derived = columns.index("rooms")
-        columns[derived:derived] = calendar.scaling
-        matrix = ModelMatrix(home, clusters, calendar, CombinationSearch(columns).fit(unscaled))
-        return matrix, matrix.complete(unscaled)
+        derived = numbers.index("rooms")
+        search = CombinationSearch([*numbers[:derived], *calendar.scaling, *numbers[derived:]])
+        recipe = search.fit(calendar.unscaled(fills.transform(dataset)))
+        return SearchedFeatures(fills, calendar, recipe)
+
+
+def feature_roles(matrix: DataFrame) -> dict[str, str]:
+    """Whether each model column is the ``label`` or feeds the ``trend`` or the ``residual``."""
+    inputs = {*numeric_columns(matrix), *text_columns(matrix)} - {*non_features(matrix)}
+    roles = {name: "trend" if name in TERMS else "residual" for name in matrix.columns}
+    return {"price": "label", **{name: role for name, role in roles.items() if name in inputs}}

@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablecast.functions.calendar import TERMS, join_calendar
@@ -26,10 +26,12 @@ from gablecast.operators.boosting import (
     predictions,
 )
 from gablecast.operators.encode import TableEncoder, TableEncoding
+from gablecast.operators.features import SearchedFeatures
 from gablecast.operators.splits import ALL_ROWS, Scope
 from gablecast.operators.stages import Fitted, Learner
 from gablecast.operators.trend import CalendarTrend, MonthlySummary, summarise_months
 from gablecast.session import side_by_side
+from gablecast.sources.tables import small_table
 
 # A forecast trend may leave its training range by half of the price at most.
 TREND_LEEWAY = math.log(1.5)
@@ -89,11 +91,28 @@ class Member:
         return HybridSettings(self.ridge_alpha, self.forest.settings)
 
 
-def _with_trends(
-    rows: DataFrame, first_month: date | None, trends: Mapping[str, CalendarTrend]
-) -> DataFrame:
-    columns = {name: trend.column(TREND_LEEWAY) for name, trend in trends.items()}
-    return join_calendar(rows.withColumn("month_start", month_start()), first_month, columns)
+@dataclass
+class HybridInputs(Fitted):
+    """Adds the value of each of the ``trends`` and everything that the trees read.
+
+    Hundreds of searched combinations would weigh down every lookup join, so they come last.
+    """
+
+    first_month: date | None
+    trends: dict[str, CalendarTrend]
+    encoding: TableEncoding
+    searched: SearchedFeatures | None
+
+    def features(self, scope: Scope) -> list[str]:
+        """The columns that the trees of a scope learn from."""
+        combinations = self.searched.combination_names if self.searched else []
+        return self.encoding.features(scope) + combinations
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trends = {name: trend.column(TREND_LEEWAY) for name, trend in self.trends.items()}
+        dated = dataset.withColumn("month_start", month_start())
+        encoded = self.encoding.transform(join_calendar(dated, self.first_month, trends))
+        return self.searched.transform(encoded) if self.searched else encoded
 
 
 @dataclass
@@ -105,9 +124,7 @@ class HybridModel(Fitted):
     other columns are kept, with text columns encoded if the model was fitted without folds.
     """
 
-    encoding: TableEncoding
-    first_month: date | None
-    trends: dict[str, CalendarTrend]
+    inputs: HybridInputs
     members: Sequence[Member]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -119,13 +136,21 @@ class HybridModel(Fitted):
         }
         zipped = F.arrays_zip(*(values.alias(name) for name, values in stages.items()))
         return (
-            _with_trends(self.encoding.transform(dataset), self.first_month, self.trends)
+            self.inputs.transform(dataset)
             .withColumn("_residuals", predictions([member.forest for member in self.members]))
             .withColumn("members", F.transform(zipped, _priced))
             .withColumn("prediction", mean_price(F.col("members")))
-            .drop("_residuals", *self.trends)
+            .drop("_residuals", *self.inputs.trends)
         )
 
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """Per member, how many trees it has grown and how many features they use."""
+        rows = [
+            (m.name, m.scope.held_out_fold, len(m.forest.trees), len(m.forest.features))
+            for m in self.members
+        ]
+        return small_table(spark, rows, "model string, fold int, trees int, features_used int")
+
     def out_of_fold(self, dataset: DataFrame) -> DataFrame:
         """Like ``transform``, but each row keeps only the members that never saw its ``fold``."""
         return (
@@ -168,18 +193,21 @@ class PreparedTraining:
     rows: DataFrame
     row_count: int
     scopes: Sequence[Scope]
-    encoding: TableEncoding
     months: Sequence[MonthlySummary]
+    inputs: HybridInputs
 
     @classmethod
-    def of(cls, rows: DataFrame, scopes: Sequence[Scope] = ALL_ROWS) -> "PreparedTraining":
+    def of(
+        cls, rows: DataFrame, scopes: Sequence[Scope], searched: SearchedFeatures | None = None
+    ) -> "PreparedTraining":
         """Learn, for each scope, from its own rows only. Every row needs a price of 0 or more."""
         encoder = TableEncoder(list(TERMS), scopes)
         log_prices = [scope.only(F.log1p("price")) for scope in (*ALL_ROWS, *scopes)]
         encoding, (overall, *months) = side_by_side(
             rows.sparkSession, lambda: encoder.fit(rows), lambda: summarise_months(rows, log_prices)
         )
-        return cls(rows, int(overall.counts.sum()), scopes, encoding, months)
+        inputs = HybridInputs(overall.first_month, {}, encoding, searched)
+        return cls(rows, int(overall.counts.sum()), scopes, months, inputs)
 
     def fit(self, settings: Mapping[str, HybridSettings], race: Race | None = None) -> HybridModel:
         """Fit one hybrid per scope and named settings, all in the same scans."""
@@ -194,14 +222,14 @@ class PreparedTraining:
                 if trend not in trends:
                     trends[trend] = months.ridge(chosen.ridge_alpha)
                     labels[label] = scope.only(F.log1p("price") - F.col(trend))
-                tasks.append(BoostingTask(self.encoding.features(scope), label, chosen.trees, name))
+                tasks.append(BoostingTask(self.inputs.features(scope), label, chosen.trees, name))
                 described.append((name, scope, chosen.ridge_alpha, trend))
 
-        first_month = self.months[0].first_month
-        encoded = _with_trends(self.encoding.transform(self.rows), first_month, trends)
-        forests = fit_forests(encoded.withColumns(labels), tasks, self.row_count, race)
+        inputs = replace(self.inputs, trends=trends)
+        labelled = inputs.transform(self.rows).withColumns(labels)
+        forests = fit_forests(labelled, tasks, self.row_count, race)
         members = [Member(*description, forest) for description, forest in zip(described, forests)]
-        return HybridModel(self.encoding, first_month, trends, members)
+        return HybridModel(inputs, members)
 
 
 @dataclass
@@ -216,6 +244,7 @@ class HybridRegressor(Learner):
 
     settings: Mapping[str, HybridSettings]
     scopes: Sequence[Scope] = ALL_ROWS
+    searched: SearchedFeatures | None = None
 
     def _fit(self, dataset: DataFrame) -> HybridModel:
-        return PreparedTraining.of(dataset, self.scopes).fit(self.settings)
+        return PreparedTraining.of(dataset, self.scopes, self.searched).fit(self.settings)

@@ -28,15 +28,18 @@ def error_table(predicted: DataFrame) -> DataFrame:
 
 def map_view(
     points: DataFrame,
-    property_types: Sequence[str],
+    property_types: Sequence[str] | None = None,
     max_points: int = MAX_POINTS,
     seed: int = SEED,
 ) -> DataFrame:
     """At most ``max_points`` random points of the chosen types; none for an empty choice.
 
-    Every row also carries the number of points shown and available, and the centre of those shown.
+    Without a choice, all types are shown. Every row also carries the number of points shown and
+    available, and the centre of those shown.
     """
-    chosen = points.where(F.col("property_type").isin(*property_types))
+    chosen = points
+    if property_types is not None:
+        chosen = points.where(F.col("property_type").isin(*property_types))
     # The sample is capped, so one window can span all of it.
     view = Window.partitionBy()
     return sample_at_most(chosen, max_points, seed).withColumns(

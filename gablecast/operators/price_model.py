@@ -5,12 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from gablecast.operators.features import (
-    HomeFeatureBuilder,
-    HomeFeatures,
-    ModelMatrix,
-    ModelMatrixBuilder,
-)
+from gablecast.operators.clusters import LocationClusterer
+from gablecast.operators.features import FullFeatureSearch, HomeFeatureBuilder, HomeFeatures
 from gablecast.operators.hybrid import COMPACT, HybridModel, HybridRegressor, HybridSettings
 from gablecast.operators.splits import ALL_ROWS, with_folds, without_each_fold
 from gablecast.operators.stages import Fitted, Learner
@@ -21,7 +17,7 @@ from gablecast.sources.tables import has_usable_price
 class PriceModel(Fitted):
     """Adds ``prediction`` and the ``members`` behind it. No row influences another's price."""
 
-    features: HomeFeatures | ModelMatrix
+    features: HomeFeatures
     hybrid: HybridModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -33,19 +29,23 @@ class PriceRegressor(Learner):
     """Learns a ``PriceModel`` from the raw sales that have a finite price of 0 or more.
 
     Each of ``members`` is fitted on all those sales, or with ``folds`` once without each fold.
+    ``all_features`` adds the two costly families: location clusters and searched combinations.
     """
 
     members: Mapping[str, HybridSettings] = field(default_factory=lambda: {"compact": COMPACT})
     folds: int | None = None
-    features: HomeFeatureBuilder | ModelMatrixBuilder = field(default_factory=HomeFeatureBuilder)
+    all_features: bool = False
 
     def _fit(self, dataset: DataFrame) -> PriceModel:
         return self.fit_with_rows(dataset)[0]
 
     def fit_with_rows(self, sales: DataFrame) -> tuple[PriceModel, DataFrame]:
         """The model, and the features and folds of its training rows, for judging its hybrid."""
-        features, rows = self.features.fit_transform(sales.where(has_usable_price()))
+        builder = HomeFeatureBuilder(LocationClusterer() if self.all_features else None)
+        features, rows = builder.fit_transform(sales.where(has_usable_price()))
+        searched = FullFeatureSearch().fit(rows) if self.all_features else None
         scopes = ALL_ROWS
         if self.folds:
             rows, scopes = with_folds(rows, self.folds), without_each_fold(self.folds)
-        return PriceModel(features, HybridRegressor(self.members, scopes).fit(rows)), rows
+        hybrid = HybridRegressor(self.members, scopes, searched).fit(rows)
+        return PriceModel(features, hybrid), rows

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gablecast.functions.geo import coordinate_interactions
 from gablecast.functions.rooms import room_counts
+from gablecast.operators.clusters import LocationClusterer
 from gablecast.operators.combinations import CombinationSearch, Recipe, replay_recipe
-from gablecast.operators.features import ModelMatrixBuilder
+from gablecast.operators.features import FullFeatureSearch, HomeFeatureBuilder
 from gablecast.operators.impute import Fills, TypeImputer
 from gablecast.sources.tables import (
     priced_sales,
@@ -79,5 +80,7 @@ def combo_search_quick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combo_search_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved recipe over all numeric features, calendar terms and cluster numbers included."""
-    matrix = ModelMatrixBuilder().fit(training_sales(spark, data_dir))
-    return _numbered(save_recipe(spark, matrix.recipe, new_folder(spark, "recipe")))
+    builder = HomeFeatureBuilder(LocationClusterer())
+    _, features = builder.fit_transform(training_sales(spark, data_dir))
+    recipe = FullFeatureSearch().fit(features).recipe
+    return _numbered(save_recipe(spark, recipe, new_folder(spark, "recipe")))

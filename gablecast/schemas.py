@@ -61,6 +61,9 @@ HOME_ATTRIBUTES = (
 MAP_NUMBERS = ("bedrooms", "bathrooms", "latitude", "longitude")
 MAP_CATEGORIES = ("property_type", "outcode")
 
+# The spellings of a missing value in delivered files.
+NULL_WORDS = ("", "NA", "NaN")
+
 # The years in which a sale may fall. They bound any table with one row per month to 2,412 rows.
 FIRST_YEAR = 1900
 LAST_YEAR = 2100

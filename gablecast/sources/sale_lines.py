@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
-from gablecast.schemas import FIRST_YEAR, LAST_YEAR, LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
+from gablecast.schemas import (
+    FIRST_YEAR,
+    LAST_YEAR,
+    LINE_SCHEMA,
+    NULL_WORDS,
+    SALE_COLUMNS,
+    SALE_SCHEMA,
+)
 
 CHECKED_SCHEMA = StructType([*LINE_SCHEMA, *SALE_SCHEMA, StructField("outcome", StringType())])
 REJECTIONS = ("shape", "number", "required")
 OUTCOMES = ("accepted", "skipped", *REJECTIONS)
 
-# The spellings of a missing value.
-NULL_WORDS = ("", "NA", "NaN")
-
 # One field and its comma, starting where the last one ended. Possessive repeats never backtrack.
 _FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^,"]*+),'
 _INTEGER = r"\A-?[0-9]+\z"

@@ -33,6 +33,12 @@ def usable_sales(data_dir: str) -> pd.DataFrame:
     return finite_table(data_dir, "sold_homes").query("price >= 0")
 
 
+def yearly_median_error(data_dir: str) -> float:
+    """The mean absolute error of predicting each sale by its year's median price."""
+    sales = usable_sales(data_dir)
+    return abs(sales.groupby("sale_year").price.transform("median") - sales.price).mean()
+
+
 def by_id(rows: DataFrame) -> pd.DataFrame:
     """A result indexed and sorted by ``sale_id``."""
     return rows.toArrow().to_pandas().set_index("sale_id").sort_index()

@@ -26,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep Spark from merging the shuffle partitions of a small table into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables with 2,000 sold homes."""

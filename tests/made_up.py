@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gablecast.schemas import SALE_COLUMNS
@@ -85,6 +86,11 @@ def notice(notice_id: int, minute: int, sale_id: int, **changes) -> dict:
     return {"notice_id": notice_id, "recorded_at": recorded_at, **sale(sale_id, **changes)}
 
 
+def frame(spark: SparkSession, rows: list[dict], table: str = "sold_homes") -> DataFrame:
+    """Rows as a DataFrame with a table's schema."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[table])))
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file with a table's schema."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -9,7 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +114,11 @@ class _Fit:
         bin_counts = np.array([len(cuts) + 1 for cuts in coding.cuts])
         return cls(task, coding, Grower(task.settings, bin_counts, coding.units[label], label))
 
+    @cached_property
+    def columns(self) -> np.ndarray:
+        """Where the task's features are in a block."""
+        return np.flatnonzero(np.isin(self.coding.features, self.task.features))
+
     def rewind(self) -> None:
         """Go back to the residuals that the blocks were packed with."""
         self.grower.residual_row = self.coding.labels.index(self.task.label)
@@ -125,8 +130,8 @@ class _Fit:
         number = len(self.trees) + len(saplings)
         if number < min(settings.max_trees, hurdle) and len(saplings) < settings.overlap:
             random = np.random.default_rng([settings.seed, number])
-            own = np.flatnonzero(np.isin(self.coding.features, self.task.features))
-            drawn = random.permutation(own)[: math.ceil(settings.column_share * len(own))]
+            share = math.ceil(settings.column_share * len(self.columns))
+            drawn = random.permutation(self.columns)[:share][: settings.max_columns]
             saplings.append(Sapling(2 * int(random.integers(2**31)) + 1, np.sort(drawn)))
 
     def absorb(self, error: float, finished: list[dict], growing: list[dict]) -> None:

@@ -15,9 +15,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class TreeSettings:
     """How trees are grown under squared loss, and when boosting stops.
 
-    Each tree sees a random ``row_share`` of the rows and ``column_share`` of the features. A leaf
-    predicts its summed residual, moved towards 0 by ``l1_penalty``, over its rows plus
-    ``l2_penalty``. With ``max_leaves`` the splits that gain most are kept.
+    Each tree sees a random ``row_share`` of the rows and a random ``column_share`` of the features,
+    though no more than ``max_columns``: among hundreds of related features, a fresh small draw for
+    each tree predicts as well. A leaf predicts its summed residual, moved towards 0 by
+    ``l1_penalty``, over its rows plus ``l2_penalty``. ``max_leaves`` keeps the best splits only.
 
     ``max_trees`` is an upper limit. A random ``watch_share`` of the rows is watched instead of
     fitted, and boosting stops once ``patience`` trees in a row have together lowered the squared
@@ -33,6 +34,7 @@ class TreeSettings:
     learning_rate: float = 0.1
     row_share: float = 1.0
     column_share: float = 1.0
+    max_columns: int | None = 96
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
     min_leaf_rows: int = 20
@@ -50,6 +52,7 @@ class TreeSettings:
             **{name: 0 < getattr(self, name) <= 1 for name in shares},
             **{name: getattr(self, name) >= 0 for name in ("l1_penalty", "l2_penalty", "seed")},
             **{name: 0 <= getattr(self, name) < 1 for name in ("watch_share", "min_gain")},
+            "max_columns": self.max_columns is None or self.max_columns >= 1,
             "max_leaves": self.max_leaves is None or self.max_leaves >= 2,
         }
         wrong = [f"{name}={getattr(self, name)}" for name, fine in in_range.items() if not fine]

@@ -61,9 +61,12 @@ def address_traits() -> dict[str, Column]:
     """Street type, flat flag, first number, length and one 0/1 flag per keyword."""
     address = F.lower("full_address")
     first_number = F.regexp_substr("full_address", F.lit("[0-9]+")).cast("double")
+    # A lambda also makes Spark compile the projection in small pieces. With all features in one
+    # method it would be too long for the JVM to optimise, and run at half the speed.
+    is_flat = F.exists(F.lit(list(FLAT_WORDS)), lambda word: address.contains(word))
     return {
         "street_type": street_type(),
-        "is_flat_or_apt": address.rlike("|".join(FLAT_WORDS)).cast("int"),
+        "is_flat_or_apt": is_flat.cast("int"),
         "address_number": F.coalesce(first_number, F.lit(0.0)),
         "address_length": F.length("full_address"),
         **{

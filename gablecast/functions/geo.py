@@ -7,8 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gablecast.functions.arithmetic import Combination
-from gablecast.functions.numeric import double_sql, is_finite
-from gablecast.schemas import COORDINATES
+from gablecast.functions.numeric import double_sql
 
 Point = tuple[float, float]
 
@@ -29,9 +28,8 @@ def distance_km(place: Point) -> Column:
     north = f"pow(sin(radians(latitude - {double_sql(latitude)}) / 2), 2)"
     east = f"pow(sin(radians(longitude - {double_sql(longitude)}) / 2), 2)"
     narrowing = f"cos(radians(latitude)) * {double_sql(math.cos(math.radians(latitude)))}"
-    haversine = f"least(greatest({north} + {narrowing} * {east}, 0), 1)"
-    arc = F.expr(f"{double_sql(2 * EARTH_RADIUS_KM)} * asin(sqrt({haversine}))")
-    return F.when(is_finite(*COORDINATES), arc)
+    angle = f"2 * asin(sqrt(abs({north} + {narrowing} * {east})))"
+    return F.expr(f"nanvl({double_sql(EARTH_RADIUS_KM)} * {angle}, NULL)")
 
 
 def coordinate_interactions() -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -47,7 +48,8 @@ class Ridge(Learner):
         values = [f"CASE WHEN {complete} THEN {name} END" for name in names]
         means = ", ".join(f"avg({value})" for value in values)
         varying = ", ".join(f"min({x}) < max({x})" for x in values[:-1])
-        covariances = ", ".join(f"covar_pop({x}, {y})" for x in values[:-1] for y in values)
+        *pairs, _ = combinations_with_replacement(values, 2)
+        covariances = ", ".join(f"var_pop({x})" if x == y else f"covar_pop({x}, {y})" for x, y in pairs)
         return F.expr(
             f"struct(count({values[-1]}) AS rows, array({means}) AS means,"
             f" array({varying}) AS varying, array({covariances}) AS covariances)"
@@ -59,10 +61,12 @@ class Ridge(Learner):
         if not moments.rows:
             return LinearModel(None, dict.fromkeys(self.features, 0.0))
         used = np.flatnonzero(moments.varying)
-        products = moments.rows * np.reshape(moments.covariances, (len(self.features), -1))[used]
-        system = products[:, used] + self.alpha * np.eye(len(used))
+        products = np.zeros((len(weights), len(weights) + 1))
+        products[np.triu_indices_from(products)] = moments.rows * np.array(moments.covariances)
+        upper, targets = products[np.ix_(used, used)], products[used, -1]
+        system = upper + np.triu(upper, 1).T + self.alpha * np.eye(len(used))
         scale = np.sqrt(np.diag(system))
-        solution = np.linalg.lstsq(system / np.outer(scale, scale), products[:, -1] / scale)[0]
+        solution = np.linalg.lstsq(system / np.outer(scale, scale), targets / scale)[0]
         weights[used] = solution / scale
         intercept = moments.means[-1] - weights @ moments.means[:-1]
         return LinearModel(float(intercept), dict(zip(self.features, weights.tolist())))

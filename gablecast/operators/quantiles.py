@@ -1,20 +1,31 @@
 """Exact, linearly interpolated quantiles for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted first and the counts are ranked with ``running_totals``.
+Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here a group's
+values are only counted, in a bounded number of ranges. The counts tell which few ranges hold the
+wanted ranks, and those alone are divided further until each is a single value. Nothing but counts
+is shuffled, so a group with most of the rows costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablecast.functions.numeric import is_finite, quoted
-from gablecast.operators.ranking import running_totals
+from gablecast.operators.ranking import join_groups
+from gablecast.workspace import materialize
 
 HALF = Fraction(1, 2)
 
+# A group or a range with no more rows than this is divided straight into its distinct values.
+SORTED_ROWS = 500_000
+# A larger range is divided into this many equal parts.
+PARTS_PER_RANGE = 4096
+
+# The first ranges are each about 1.6% wide, whatever the scale. No double's logarithm is below -750.
+_BY_MAGNITUDE = "zeroifnull(int(signum(value) * floor(64 * (750 + ln(abs(value))))))"
+
 
 def quantiles(
     rows: DataFrame,
@@ -32,27 +43,26 @@ def quantiles(
         *map(quoted, by), f"double({quoted(column)}) AS value"
     )
     max_rows = values.count() if max_rows is None else max_rows
-    counts = values.groupBy(*by, "value").agg(F.count("*").alias("copies"))
-    return (
-        running_totals(counts, by, "value", {"rank": "copies"}, max_rows)
-        .groupBy(*by)
-        .agg(
-            F.sum("copies").alias("value_count"),
-            F.expr("sum(value * copies) / sum(copies) AS value_mean"),
-            *(_quantile(share).alias(name) for name, share in shares.items()),
-        )
+    if max_rows <= SORTED_ROWS:
+        ranges = _first_ranges(values, by, "value")
+    else:
+        ranges = _narrow_down(values, by, shares.values())
+    return ranges.groupBy(*by).agg(
+        F.max("value_count").alias("value_count"),
+        F.max("value_mean").alias("value_mean"),
+        *(_quantile(share).alias(name) for name, share in shares.items()),
     )
 
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, list[float]]:
-    """The quantiles of whole columns, all from one pass. A column without values is left out."""
-    doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, columns)))
-    cells = doubles.unpivot([], list(columns), "column", "cell")
+    """The quantiles of whole columns, from shared passes. A column without values is left out."""
+    numbered = ", ".join(f"{place}, double({quoted(name)})" for place, name in enumerate(columns))
+    cells = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (place, cell)")
     names = {f"share_{number}": share for number, share in enumerate(shares)}
-    found = quantiles(cells, "cell", ["column"], names, max_rows=rows.count())
-    return {row["column"]: [row[name] for name in names] for row in found.collect()}
+    found = quantiles(cells, "cell", ["place"], names, max_rows=rows.count())
+    return {columns[row.place]: [row[name] for name in names] for row in found.collect()}
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -60,11 +70,55 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: found[0] for name, found in column_quantiles(rows, columns, [HALF]).items()}
 
 
+def _ranges(values: DataFrame, within: Sequence[str], part: str, *figures: Column) -> DataFrame:
+    """Per part: its ``low`` and ``high`` value, its ``size`` and the ``rank`` of its last row."""
+    so_far = Window.partitionBy(*within).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+    extent = map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS size"))
+    parts = values.groupBy(*within, F.expr(f"{part} AS part")).agg(*extent, *figures)
+    return parts.withColumn("rank", F.sum("size").over(so_far)).drop("part")
+
+
+def _first_ranges(values: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    group = Window.partitionBy(*by)
+    count = F.sum("size").over(group)
+    figures = {"value_count": count, "value_mean": F.sum("total").over(group) / count}
+    return _ranges(values, by, part, F.expr("sum(value) AS total")).withColumns(figures).drop("total")
+
+
+def _narrow_down(values: DataFrame, by: Sequence[str], shares: Collection[Fraction]) -> DataFrame:
+    """Ranges of a single value each that cover the wanted ranks."""
+    is_wanted = " OR ".join(f"rank - {_below(share)} BETWEEN 1 AND size + 1" for share in shares)
+    ranges = _first_ranges(values, by, _BY_MAGNITUDE)
+    while True:
+        wanted = materialize(ranges.where(is_wanted), "ranges")
+        [largest] = wanted.where("low < high").agg(F.max("size")).first()
+        if largest is None:
+            return wanted
+        if largest <= SORTED_ROWS:
+            return _divide(wanted, values, by, "value")
+        evenly = f"int({PARTS_PER_RANGE} * ((value - start) / (end - start)))"
+        ranges = _divide(wanted, values, by, evenly)
+
+
+def _divide(ranges: DataFrame, values: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    """Replace each range that holds more than one value by its parts, from one more pass."""
+    bounds = {"low": "start", "high": "end"}
+    parents = ranges.where("low < high").withColumnsRenamed(bounds)
+    inside = join_groups(values, parents, by).where("value BETWEEN start AND end")
+    carried = (F.max(name).alias(name) for name in ("value_count", "value_mean"))
+    parts = _ranges(inside, [*by, "start"], part, F.expr("max(rank - size) AS before"), *carried)
+    ranked = parts.withColumn("rank", F.expr("before + rank")).drop("start", "before")
+    return ranked.unionByName(ranges.where("low = high"))
+
+
+def _below(share: Fraction) -> str:
+    """SQL for the position, counted from 0, of the value at or just below a quantile."""
+    return f"({share.numerator} * (value_count - 1) div {share.denominator})"
+
+
 def _quantile(share: Fraction) -> Column:
-    """The position is worked out in whole numbers, so a quantile that is a value hits it exactly."""
-    scaled_position = f"({share.numerator} * (last_rank - 1))"
-    below = f"({scaled_position} div {share.denominator})"
-    lower = f"min(value) FILTER (WHERE rank > {below})"
-    upper = f"coalesce(min(value) FILTER (WHERE rank > {below} + 1), {lower})"
-    weight = f"max({scaled_position} % {share.denominator}) / {share.denominator}"
+    """Positions are worked out in whole numbers, so a quantile that is a value hits it exactly."""
+    lower = f"min(low) FILTER (WHERE rank > {_below(share)})"
+    upper = f"coalesce(min(low) FILTER (WHERE rank > {_below(share)} + 1), {lower})"
+    weight = f"max({share.numerator} * (value_count - 1) % {share.denominator}) / {share.denominator}"
     return F.expr(f"{lower} + {weight} * ({upper} - {lower})")

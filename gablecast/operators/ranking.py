@@ -16,8 +16,6 @@ def running_totals(
 ) -> DataFrame:
     """For each ``name: column`` of ``totals``, add the column's sum up to and including the row.
 
-    ``last_<name>`` is added too: the sum over the whole group.
-
     ``order`` is unique within each group of ``by``, and no group has more than ``max_rows`` rows.
     Small groups take one window each. Otherwise the table is cut into sorted slices of equal size,
     however skewed the groups, and each slice starts from the sum of those before it.
@@ -37,14 +35,13 @@ def running_totals(
     return joined.select(
         *rows.columns,
         *(F.expr(f"_to_{name} - _in_{name} + zeroifnull({name}) AS {name}") for name in totals),
-        *(F.expr(f"last__to_{name} AS last_{name}") for name in totals),
     )
 
 
 def join_groups(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach at most one row of figures per group to the group's rows, with null matching null.
 
-    Adaptive execution broadcasts the figures if they turn out small and splits hot groups if not.
+    Spark broadcasts the figures if they turn out small, and splits up hot groups if they do not.
     """
     keys = {name: f"_group_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
@@ -54,15 +51,5 @@ def join_groups(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataF
 def _window_totals(
     rows: DataFrame, by: Sequence[str], order: str, totals: Mapping[str, str]
 ) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy(order)
-    frames = {
-        "": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "last_": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    return rows.withColumns(
-        {
-            f"{prefix}{name}": F.sum(column).over(frame)
-            for prefix, frame in frames.items()
-            for name, column in totals.items()
-        }
-    )
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(column).over(so_far) for name, column in totals.items()})

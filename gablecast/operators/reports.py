@@ -13,6 +13,7 @@ from gablecast.operators.binning import Edges, even_edges
 from gablecast.operators.quantiles import HALF, column_quantiles, medians, quantiles
 from gablecast.operators.ranking import join_groups
 from gablecast.schemas import COORDINATES, HOME_ATTRIBUTES
+from gablecast.workspace import materialize
 
 # SQL for the price on each scale that the distribution reports describe.
 PRICE_SCALES = {"raw": "price", "log": "log1p(price)"}
@@ -163,17 +164,18 @@ def area_effect(sales: DataFrame) -> DataFrame:
 
 def box_plots(sales: DataFrame, by: str = "property_type") -> DataFrame:
     """Per group, the exact quartiles of price, the whiskers and the number of outliers."""
-    boxes = quantiles(sales, "price", [by], QUARTILES)
-    prices = sales.groupBy(by, "price").agg(F.count("*").alias("sales"))
+    boxes = materialize(quantiles(sales, "price", [by], QUARTILES), "quartiles")
     reach = f"{double_sql(WHISKER_REACH)} * (q3_price - q1_price)"
     fenced = f"price BETWEEN q1_price - {reach} AND q3_price + {reach}"
     return (
-        join_groups(prices, boxes, [by])
-        .groupBy(by, F.col("value_count").alias("sale_count"), *QUARTILES)
+        join_groups(sales.select(by, "price"), boxes, [by])
+        .groupBy(by)
         .agg(
+            F.count("*").alias("sale_count"),
+            *(F.max(name).alias(name) for name in QUARTILES),
             F.expr(f"min(price) FILTER (WHERE {fenced}) AS low_whisker"),
             F.expr(f"max(price) FILTER (WHERE {fenced}) AS high_whisker"),
-            F.expr(f"sum(if({fenced}, 0, sales)) AS outlier_count"),
+            F.expr(f"count_if(NOT {fenced}) AS outlier_count"),
         )
     )
 

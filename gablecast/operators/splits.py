@@ -123,12 +123,10 @@ def _find_borders(hashes: DataFrame, part_sizes: PartSizes) -> list[_Border]:
     while borders and hidden:
         few_left = max(border.among for border in borders) <= 2**_BITS_PER_PASS
         step = hidden if few_left else min(hidden, _BITS_PER_PASS)
-        near = " OR ".join(
-            f"(stratum = {border.stratum} AND shiftright(hash, {hidden}) = {border.prefix}L)"
-            for border in borders
-        )
+        places = ", ".join(f"({border.stratum}, {border.prefix}L)" for border in borders)
+        near = hashes.where(f"(stratum, shiftright(hash, {hidden})) IN ({places})")
         hidden -= step
-        counts = _count_prefixes(hashes.where(near), hidden)
+        counts = _count_prefixes(near, hidden)
         borders = [_narrow(border, counts[border.stratum], step) for border in borders]
     return borders
 

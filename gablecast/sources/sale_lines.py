@@ -4,9 +4,11 @@ Spark's CSV reader repairs broken quoting and accepts numbers such as ``1d`` or
 are held to a stricter standard, so their lines are checked with regular expressions instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from gablecast.schemas import (
     FIRST_YEAR,
@@ -21,39 +23,39 @@ CHECKED_SCHEMA = StructType([*LINE_SCHEMA, *SALE_SCHEMA, StructField("outcome",
 REJECTIONS = ("shape", "number", "required")
 OUTCOMES = ("accepted", "skipped", *REJECTIONS)
 
-# One field and its comma, starting where the last one ended. Possessive repeats never backtrack.
-_FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^,"]*+),'
-_INTEGER = r"\A-?[0-9]+\z"
-_DOUBLE = r"\A-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|inf)\z"
+# Possessive repeats never backtrack, so a line of any length is read in one sweep.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r'[^,"]*+'
+_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_INTEGER = "-?[0-9]++"
+_DOUBLE = r"-?(?:[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|inf)"
+# The text of the next field of a well-shaped line, without its outer quotes and its comma.
+_NEXT_TEXT = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+
 
+def _line_of(fields: Iterable[str]) -> str:
+    return rf"\A{','.join(fields)}\z"
 
-def _field_text(field: Column) -> Column:
-    """A matched field without its comma and quotes, or null if it spells a missing value."""
-    length = F.length(field)
-    unquoted = F.replace(F.substring(field, 2, length - 3), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), unquoted).otherwise(F.substring(field, 1, length - 1))
-    null_fields = [f"{quote}{word}{quote}," for word in NULL_WORDS for quote in ("", '"')]
-    return F.when(~field.isin(null_fields), text)
 
+def _typed_field(field: StructField) -> str:
+    """The pattern of a field that is missing or of its column's type."""
+    if not isinstance(field.dataType, NumericType):
+        return _ANY_FIELD
+    text = "|".join([_INTEGER if isinstance(field.dataType, IntegralType) else _DOUBLE, *NULL_WORDS])
+    return f'(?:{text}|"(?:{text})")'
 
-def _typed_fields() -> dict[str, Column]:
-    """Each sale column from the array ``texts``; null where a number is malformed."""
-    columns = {}
-    for position, field in enumerate(SALE_SCHEMA):
-        value = f"get(texts, {position})"
-        if isinstance(field.dataType, NumericType):
-            pattern = _DOUBLE if isinstance(field.dataType, DoubleType) else _INTEGER
-            number = f"try_cast({value} AS {field.dataType.simpleString()})"
-            value = f"CASE WHEN {value} RLIKE r'{pattern}' THEN {number} END"
-        columns[field.name] = F.expr(value)
-    return columns
 
+def _value(position: int, field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType):
+        return F.expr(f"try_cast(texts[{position}] AS {field.dataType.simpleString()})")
+    return F.replace(F.get("texts", position), F.lit('""'), F.lit('"'))
 
-def _has_malformed_number() -> Column:
+
+def _overflows() -> Column:
     failures = (
-        f"(get(texts, {position}) IS NOT NULL AND {field.name} IS NULL)"
+        f"({field.name} IS NULL AND texts[{position}] IS NOT NULL)"
         for position, field in enumerate(SALE_SCHEMA)
-        if isinstance(field.dataType, NumericType)
+        if isinstance(field.dataType, IntegralType)
     )
     return F.expr(" OR ".join(failures))
 
@@ -66,10 +68,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     no real month and year), whichever applies first. All others are ``accepted``.
     """
     line = F.col("raw_line")
-    terminated = F.concat(line, F.lit(","))
-    well_shaped = (F.size("fields") == len(SALE_COLUMNS)) & (
-        F.array_join("fields", "") == terminated
-    )
+    well_typed = line.rlike(_line_of(map(_typed_field, SALE_SCHEMA)))
+    well_shaped = line.rlike(_line_of(_ANY_FIELD for _ in SALE_SCHEMA))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_TEXT), 1)
+    texts = F.transform(fields, lambda text: F.when(~text.isin(*NULL_WORDS), text))
     identified = (
         F.isnotnull("sale_id")
         & F.col("sale_month").between(1, 12)
@@ -77,17 +79,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when((line == "") | line.startswith(f"{SALE_COLUMNS[0]},"), "skipped")
-        .when(~well_shaped, "shape")
-        .when(_has_malformed_number(), "number")
+        .when(F.isnull("texts"), F.when(well_shaped, "number").otherwise("shape"))
+        .when(_overflows(), "number")
         .when(identified, "accepted")
         .otherwise("required")
     )
     return (
-        lines.withColumn("fields", F.regexp_extract_all(terminated, F.lit(_FIELD), 0))
-        .withColumn("texts", F.transform("fields", _field_text))
-        .withColumns(_typed_fields())
+        lines.withColumn("texts", F.when(well_typed, texts))
+        .withColumns({field.name: _value(place, field) for place, field in enumerate(SALE_SCHEMA)})
         .withColumn("outcome", outcome)
-        .drop("fields", "texts")
+        .drop("texts")
     )
 
 

@@ -9,7 +9,8 @@ from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS
 from gablecast.operators.price_model import PriceModel, PriceRegressor
 from gablecast.operators.splits import with_folds
 from gablecast.plans import error_map, forecast, validation
-from gablecast.sources.csv_files import write_csv
+from gablecast.schemas import HOME_SCHEMA
+from gablecast.sources.csv_files import read_csv, write_csv
 from gablecast.sources.tables import read_table, sold_homes, training_sales
 from gablecast.streaming.scoring import stream_score_homes
 from tests.comparing import by_id, finite_table, usable_sales, yearly_median_error
@@ -151,7 +152,7 @@ def test_the_forecast_job_runs_from_csv_files_to_the_filled_template(spark, smal
     scores = result.scores.toPandas().set_index("model")
     assert scores.mae["ensemble"] < scores.mae["out_of_fold"] < 0.8 * yearly_median_error(small_dir)
 
-    homes = read_table(spark, small_dir, "unpriced_homes")
+    homes = read_csv(spark, f"{tmp_path}/unpriced_homes", HOME_SCHEMA)
     again = by_id(forecast.run_scoring(homes, f"{tmp_path}/out/model", f"{tmp_path}/again"))
     assert np.allclose(again.prediction[prices.index[known]], prices[known], 1e-12)
 

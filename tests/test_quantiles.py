@@ -1,11 +1,10 @@
-"""Exact quantiles and ranks, by one window and by the slices that large tables take."""
+"""Exact quantiles and ranks, by the way of small tables and by that of large ones."""
 
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from gablecast.operators import ranking
 from gablecast.operators.binning import QuantileBinner
 from gablecast.operators.quantiles import quantiles
 from gablecast.plans import exploration
@@ -17,7 +16,9 @@ from tests.made_up import INF, NAN
 @pytest.fixture
 def sliced(monkeypatch, uncoalesced):
     """Treat every table as large."""
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr("gablecast.operators.ranking.ONE_TASK_ROWS", 0)
+    monkeypatch.setattr("gablecast.operators.quantiles.SORTED_ROWS", 3)
+    monkeypatch.setattr("gablecast.operators.quantiles.PARTS_PER_RANGE", 16)
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -28,6 +29,8 @@ def test_quantiles_equal_numpy_for_hot_null_and_tiny_groups(spark, request, larg
     groups = {
         "hot": [*random.normal(size=2000).tolist(), *[0.25] * 1500],
         None: random.integers(-3, 4, 101).astype(float).tolist(),
+        "narrow": random.normal(51.5, 1e-3, 900).tolist(),
+        "extremes": [-1e300, -5e-324, -0.0, 0.0, 5e-324, 1e-300, 3e300],
         "pair": [1.0, 2.0],
         "single": [-7.5],
     }
@@ -45,7 +48,7 @@ def test_quantiles_equal_numpy_for_hot_null_and_tiny_groups(spark, request, larg
 @pytest.mark.parametrize(
     "query", ["segment_prices", "price_box_by_type", "price_deciles", "label_encode", "encode_table"]
 )
-def test_queries_give_the_same_rows_by_slices(spark, awkward_dir, sliced, query):
+def test_queries_give_the_same_rows_by_the_way_of_large_tables(spark, awkward_dir, sliced, query):
     assert_as_stated(all_queries()[query](spark, awkward_dir), query, awkward_dir)
 
 

@@ -88,14 +88,14 @@ def _bring_together(partials: DataFrame, keys: int, sources: int) -> DataFrame:
 
 def add_and_finish(
     partials: DataFrame, sources: int, cells: Sequence[int], finish: Callable[..., Any]
-) -> dict[int, Any]:
+) -> list[Any]:
     """``finish(key, *totals)`` for each key. Its results must be small, plain Python or NumPy data.
 
     The partials come from ``sources`` tasks. Keys count from 0, and ``cells`` gives their sizes.
     """
     if sources * sum(cells) <= COLLECTED_CELLS:
         totals = _add_partials(partials.toArrow().to_batches())
-        return {key: finish(key, *arrays) for key, arrays in totals.items()}
+        return [finish(key, *totals[key]) for key in sorted(totals)]
 
     def finish_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, arrays in _add_partials(batches).items():
@@ -103,4 +103,4 @@ def add_and_finish(
 
     together = _bring_together(partials, len(cells), sources)
     results = together.mapInArrow(finish_keys, "key long, result binary").collect()
-    return {key: pickle.loads(result) for key, result in results}
+    return [pickle.loads(result) for _, result in sorted(results)]

@@ -75,6 +75,8 @@ def fit_forests(
     if race and not all(task.settings.watch_share for task in tasks):
         raise ValueError("a race is judged on watched rows, so watch_share must be above 0")
     row_count = rows.count() if row_count is None else row_count
+    if not row_count:
+        return [Forest(task.settings, [], 0.0, []) for task in tasks]
     features = list(dict.fromkeys(name for task in tasks for name in task.features))
     labels = list(dict.fromkeys(task.label for task in tasks))
     coding = learn_coding(rows, features, labels, row_count)
@@ -205,13 +207,13 @@ def _boost(packed: DataFrame, partitions: int, fits: list[_Fit], hurdle: float)
                     grower.residual_row, grower.unapplied = number, []
             for fit in fits:
                 fit.sow(hurdle)
-            for number, outcome in _scan(blocks, partitions, growers).items():
-                fits[number].absorb(*outcome)
+            for fit, outcome in zip(fits, _scan(blocks, partitions, growers), strict=True):
+                fit.absorb(*outcome)
     finally:
         release(blocks)
 
 
-def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> dict[int, tuple]:
+def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> list[tuple]:
     """Per grower: its watched error, and its finished and growing trees after one more level."""
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

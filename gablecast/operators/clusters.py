@@ -1,54 +1,63 @@
 """Location clusters: k-means on raw degrees, the best of several repeatable starts."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.functions.numeric import is_finite
+from gablecast.functions.numeric import constant, is_finite
 from gablecast.operators.splits import SEED
 from gablecast.operators.stages import Fitted, Learner
 from gablecast.schemas import COORDINATES
 from gablecast.session import side_by_side
 from gablecast.workspace import checkpoint
 
+Centres = Sequence[Sequence[float]]
+
 # The number of clusters at each level of detail.
 CLUSTER_LEVELS = {"medium": 20, "fine": 50}
 
-_MIN_POINTS_PER_TASK = 40_000
-_MAX_POINTS_PER_TASK = 2_000_000
+# Points are cut into 8 tasks if each then has between these many of them.
 _PREFERRED_TASKS = 8
+_MIN_POINTS_PER_TASK = 50_000
+_MAX_POINTS_PER_TASK = 2_000_000
+
+
+def _squared_distances(centres: Centres) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
+        return north * north + east * east
+
+    return F.transform(constant(centres, "array<array<double>>"), squared_distance)
 
 
-def _point() -> Column:
-    """The coordinates as a vector. A row without them gets the origin, to be masked afterwards."""
-    known = F.when(is_finite(*COORDINATES), F.array(*COORDINATES))
-    return array_to_vector(F.coalesce(known, F.lit([0.0, 0.0])))
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 @dataclass
 class LocationClusters(Fitted):
     """Adds ``geo_cluster_<level>``, the nearest centre; null without two finite coordinates."""
 
-    models: dict[str, KMeansModel | None]
+    centres: dict[str, Centres]
 
-    def centres(self, level: str) -> list[list[float]]:
-        """The latitude and longitude of each centre of a level."""
-        model = self.models[level]
-        return [centre.tolist() for centre in model.clusterCenters()] if model else []
+    def centre(self, level: str) -> Column:
+        """The latitude and longitude of a clustered row's centre."""
+        return F.get(constant(self.centres[level], "array<array<double>>"), f"geo_cluster_{level}")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = dataset.withColumn("_point", _point())
-        for level, model in self.models.items():
-            nearest = F.when(is_finite(*COORDINATES), F.col("_nearest")) if model else F.lit(None)
-            rows = model.transform(rows) if model else rows
-            rows = rows.withColumn(f"geo_cluster_{level}", nearest.cast("int")).drop("_nearest")
-        return rows.drop("_point")
+        return dataset.withColumns(
+            {
+                f"geo_cluster_{level}": F.when(is_finite(*COORDINATES), _nearest(centres))
+                for level, centres in self.centres.items()
+            }
+        )
 
 
 @dataclass
@@ -63,37 +72,46 @@ class LocationClusterer(Learner):
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> LocationClusters:
+        spark = dataset.sparkSession
         located = dataset.where(is_finite(*COORDINATES))
         distinct = checkpoint(located.groupBy(*COORDINATES).agg(F.count("*").alias("sales")))
         point_count = distinct.count()
-        if not point_count:
-            return LocationClusters(dict.fromkeys(self.levels))
 
-        # The starts are drawn partition by partition, so the layout must follow from the data alone.
+        # Starts are drawn partition by partition, so the layout must follow from the data alone.
         tasks = max(
-            min(math.ceil(point_count / _MIN_POINTS_PER_TASK), _PREFERRED_TASKS),
+            min(1 + point_count // _MIN_POINTS_PER_TASK, _PREFERRED_TASKS),
             math.ceil(point_count / _MAX_POINTS_PER_TASK),
         )
         arranged = distinct.repartition(tasks, *COORDINATES).sortWithinPartitions(*COORDINATES)
-        points = checkpoint(arranged.select(_point().alias("_point"), "sales"))
-
-        spark = dataset.sparkSession
-        runs = [(level, start) for level in self.levels for start in range(self.starts)]
-        fits = (partial(self._start(level, start).fit, points) for level, start in runs)
-        at_once = max(spark.sparkContext.defaultParallelism // tasks, 2)
-        fitted = dict(zip(runs, side_by_side(spark, *fits, at_once=at_once)))
-
-        def best(level: str) -> KMeansModel:
-            candidates = (fitted[level, start] for start in range(self.starts))
-            return min(candidates, key=lambda model: model.summary.trainingCost)
-
-        return LocationClusters({level: best(level) for level in self.levels})
-
-    def _start(self, level: str, start: int) -> KMeans:
-        return KMeans(
-            k=self.levels[level],
-            seed=self.seed * self.starts + start,
-            featuresCol="_point",
-            weightCol="sales",
-            predictionCol="_nearest",
-        )
+        points = checkpoint(arranged.withColumn("features", array_to_vector(F.array(*COORDINATES))))
+
+        def best_centres(clusters: int) -> Centres:
+            if point_count <= clusters:
+                return sorted(map(list, distinct.select(*COORDINATES).collect()))
+            runs = (partial(self._run, points, clusters, start) for start in range(self.starts))
+            at_once = math.ceil(spark.sparkContext.defaultParallelism / (tasks * len(self.levels)))
+            _, centres = min(side_by_side(spark, *runs, at_once=at_once))
+            return _occupy_all(points, centres, clusters)
+
+        found = side_by_side(spark, *(partial(best_centres, k) for k in self.levels.values()))
+        return LocationClusters(dict(zip(self.levels, found)))
+
+    def _run(self, points: DataFrame, clusters: int, start: int) -> tuple[float, Centres]:
+        seed = self.seed * self.starts + start
+        model = KMeans(k=clusters, seed=seed, weightCol="sales").fit(points)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _occupy_all(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """MLlib may leave a cluster out or empty. The points that are worst served take its place."""
+    while True:
+        used = sorted(row[0] for row in points.select(_nearest(centres)).distinct().collect())
+        centres = [centres[number] for number in used]
+        if len(centres) == clusters:
+            return centres
+        cost = F.col("sales") * F.array_min(_squared_distances(centres))
+        worst = points.orderBy(F.desc(cost), *COORDINATES).limit(clusters - len(centres))
+        added = worst.where(cost > 0).select(*COORDINATES).collect()
+        if not added:
+            return centres
+        centres += sorted(map(list, added))

@@ -100,7 +100,7 @@ class FeatureMoments:
         partials = self._numbers.mapInArrow(add_up, PARTIAL_SCHEMA)
         cells = [len(formulas[group]) * (3 + len(partners)) for group in groups]
         totals = add_and_finish(partials, self._partitions, cells, lambda key, total: total)
-        return np.concatenate([totals[key] for key in sorted(totals)]).reshape(len(formulas), -1)
+        return np.concatenate(totals).reshape(len(formulas), -1)
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -141,7 +141,7 @@ def test_a_race_stops_the_entrants_that_trail(table):
 
 @pytest.mark.parametrize("count", [0, 1, 30])
 def test_a_constant_label_on_few_rows_is_predicted_as_it_is(table, count):
-    few = table.where(F.col("sale_id") < count).withColumn("label", F.lit(2.5))
+    few = table.limit(count).withColumn("label", F.lit(2.5))
     predicted = by_id(BoostedTrees(FEATURES).fit(few).transform(table)).prediction
     assert set(predicted) == {2.5 if count else 0.0}
 

@@ -152,6 +152,12 @@ def test_clusters_name_the_nearest_centre_and_are_as_tight_as_plain_k_means(spar
         assert gaps[train].sum() <= 1.1 * plain
 
 
+def test_every_cluster_has_a_home_even_with_barely_enough_points(spark):
+    rows = frame(spark, [sale(n, latitude=51 + 10.0**-n) for n in range(11)])
+    clusters = LocationClusterer({"tight": 10}, starts=1).fit(rows)
+    assert set(by_id(clusters.transform(rows)).geo_cluster_tight) == set(range(10))
+
+
 def test_clusters_cope_with_few_points_or_none(spark):
     rows = frame(spark, [sale(1), sale(2), sale(3, latitude=52.0), sale(4, longitude=NAN)])
     clusterer = LocationClusterer({"few": 5}, starts=2)

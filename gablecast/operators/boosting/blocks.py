@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "tickets binary, bins binary, residuals binary"
 MAX_BINS = 48
+# The JVM copies a block several times on its way to a task, so wide tables get shorter blocks.
+BLOCK_BYTES = 2 * 2**20
 # Bin edges come from about this many rows. The trees themselves see every row.
 EDGE_SAMPLE_ROWS = 8_000
 
@@ -76,11 +78,12 @@ def _scale(values: np.ndarray) -> tuple[float, float]:
 
 def pack(rows: DataFrame, coding: Coding, partitions: int | None) -> DataFrame:
     """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
+    length = min(MAX_BLOCK_ROWS, 1 + BLOCK_BYTES // len(coding.features))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), MAX_BLOCK_ROWS):
-                tickets, numbers = batch.slice(start, MAX_BLOCK_ROWS).columns
+            for start in range(0, len(batch), length):
+                tickets, numbers = batch.slice(start, length).columns
                 yield _as_row(coding.block(tickets.to_numpy(), as_matrix(numbers)))
 
     numbers = number_array(coding.features + coding.labels).alias("numbers")

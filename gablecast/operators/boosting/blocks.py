@@ -11,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.operators.array_sums import as_matrix, number_array
 from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, Block, Grower
+from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,29 +33,31 @@ _RESIDUAL_BITS = 12
 class Coding:
     """The cuts between the bins of each feature, and the origin and unit of each label."""
 
-    features: list[str]
+    inputs: FeatureMatrix
     cuts: list[np.ndarray]
-    labels: list[str]
     origins: np.ndarray
     units: np.ndarray
 
-    def block(self, tickets: np.ndarray, matrix: np.ndarray) -> Block:
-        """Code a matrix that holds the features and then the labels."""
-        values = np.nan_to_num(matrix[: len(self.cuts)], nan=_BELOW_ALL_VALUES)
+    def block(self, tickets: np.ndarray, arrays: pa.Array) -> Block:
+        """Code a batch of rows. ``inputs`` holds their features and then their labels."""
+        matrix = self.inputs.of(arrays)
+        values = np.fmax(matrix[: len(self.cuts)], _BELOW_ALL_VALUES)
         bins = np.array([np.searchsorted(*pair) for pair in zip(self.cuts, values)], np.uint8)
         residuals = (matrix[len(self.cuts) :] - self.origins[:, None]) / self.units[:, None]
         return Block(tickets.astype(np.uint32), bins, residuals.astype(np.float32))
 
 
-def learn_coding(rows: DataFrame, features: list[str], labels: list[str], row_count: int) -> Coding:
+def learn_coding(
+    rows: DataFrame, features: list[Feature], labels: list[str], row_count: int
+) -> Coding:
     """Place the cuts at the quantiles of a sample of bounded size, chosen by a hash of the id."""
     one_in = max(math.ceil(row_count / EDGE_SAMPLE_ROWS), 1)
     drawn = rows.where(f"pmod(xxhash64('bin edges', sale_id), {one_in}) = 0")
-    arrays = drawn.select(number_array(features + labels)).toArrow()[0].combine_chunks()
-    matrix = as_matrix(arrays) if len(arrays) else np.zeros((len(features + labels), 0))
+    inputs = FeatureMatrix(features + labels)
+    matrix = inputs.of(drawn.select(number_array(inputs.sources)).toArrow()[0].combine_chunks())
     columns = [np.sort(values[~np.isnan(values)]) for values in matrix]
     origins, units = np.array([_scale(values) for values in columns[len(features) :]]).T
-    return Coding(features, list(map(_cuts, columns[: len(features)])), labels, origins, units)
+    return Coding(inputs, list(map(_cuts, columns[: len(features)])), origins, units)
 
 
 def _cuts(ascending: np.ndarray) -> np.ndarray:
@@ -78,17 +80,16 @@ def _scale(values: np.ndarray) -> tuple[float, float]:
 
 def pack(rows: DataFrame, coding: Coding, partitions: int | None) -> DataFrame:
     """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
-    length = min(MAX_BLOCK_ROWS, 1 + BLOCK_BYTES // len(coding.features))
+    length = min(MAX_BLOCK_ROWS, 1 + BLOCK_BYTES // len(coding.cuts))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), length):
                 tickets, numbers = batch.slice(start, length).columns
-                yield _as_row(coding.block(tickets.to_numpy(), as_matrix(numbers)))
+                yield _as_row(coding.block(tickets.to_numpy(), numbers))
 
-    numbers = number_array(coding.features + coding.labels).alias("numbers")
     tickets = F.expr("xxhash64('tickets', sale_id) AS ticket")
-    narrow = rows.select(tickets, numbers)
+    narrow = rows.select(tickets, number_array(coding.inputs.sources))
     placed = narrow.repartition(partitions, "ticket") if partitions else narrow
     return placed.mapInArrow(code, BLOCK_SCHEMA)
 

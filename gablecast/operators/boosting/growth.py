@@ -180,7 +180,7 @@ class Grower:
     def _deepen(
         self, sapling: Sapling, gains: np.ndarray, columns: np.ndarray, cuts: np.ndarray
     ) -> Sapling:
-        """Add a level of splits, give up the weakest beyond the leaf limit and open the new leaves."""
+        """Add a level of splits, drop the weakest beyond the leaf limit and open the new leaves."""
         useful = gains > _LEAST_GAIN
         merits = np.append(sapling.merits, np.minimum(gains, sapling.open_merits)[useful])
         room = self.settings.max_leaves - 1 if self.settings.max_leaves else None

@@ -1,34 +1,35 @@
 """Boosted trees as a ``pyspark.ml`` estimator, and the column that scores fitted forests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.operators.array_sums import as_matrix, number_array
 from gablecast.operators.boosting.training import BoostingTask, fit_forests
 from gablecast.operators.boosting.trees import Forest, TreeSettings
+from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
 from gablecast.operators.stages import Fitted, Learner
 
 
 def predictions(forests: Sequence[Forest]) -> Column:
-    """An array with each forest's prediction. Only features that some tree uses leave the JVM."""
+    """An array with each forest's prediction. Only columns that some tree uses leave the JVM."""
     features = list(dict.fromkeys(name for forest in forests for name in forest.features))
     if not features:
         return F.lit([forest.base for forest in forests])
-    inputs = [[features.index(name) for name in forest.features] for forest in forests]
+    inputs, place = FeatureMatrix(features), {feature: n for n, feature in enumerate(features)}
+    numbered = [replace(f, features=[place[feature] for feature in f.features]) for f in forests]
 
     @F.arrow_udf("array<double>")
     def boosted_trees(arrays: pa.Array) -> pa.Array:
-        matrix = as_matrix(arrays)
-        by_row = np.column_stack([f.predict(matrix[own]) for f, own in zip(forests, inputs)])
-        starts = np.arange(0, by_row.size + 1, len(forests), dtype=np.int32)
+        matrix = inputs.of(arrays)
+        by_row = np.column_stack([forest.predict(matrix[forest.features]) for forest in numbered])
+        starts = np.arange(0, by_row.size + 1, len(numbered), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, by_row.ravel())
 
-    return boosted_trees(number_array(features))
+    return boosted_trees(number_array(inputs.sources))
 
 
 @dataclass
@@ -45,7 +46,7 @@ class BoostedTreesModel(Fitted):
 class BoostedTrees(Learner):
     """Fits one forest to ``label`` on numeric columns, which may have gaps."""
 
-    features: Sequence[str]
+    features: Sequence[Feature]
     label: str = "label"
     settings: TreeSettings = TreeSettings()
 

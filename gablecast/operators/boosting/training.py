@@ -8,8 +8,8 @@ task grows with the table.
 import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, parti
 from gablecast.operators.boosting.blocks import Coding, apply_trees, learn_coding, pack, unpack
 from gablecast.operators.boosting.growth import Grower, Sapling
 from gablecast.operators.boosting.trees import Forest, Tree, TreeSettings
+from gablecast.operators.matrices import Feature
 from gablecast.session import side_by_side
 from gablecast.workspace import cached, checkpoint
 
@@ -37,7 +38,7 @@ class BoostingTask:
     In a ``Race``, the tasks of one ``entrant`` go on or drop out together.
     """
 
-    features: Sequence[str]
+    features: Sequence[Feature]
     label: str
     settings: TreeSettings
     entrant: Hashable = None
@@ -81,7 +82,9 @@ def fit_forests(
     labels = list(dict.fromkeys(task.label for task in tasks))
     coding = learn_coding(rows, features, labels, row_count)
     by_length = sorted(tasks, key=lambda task: task.settings.max_trees)
-    fits = {task.family: _Fit.start(task, coding) for task in by_length}
+    fits = {
+        task.family: _Fit(task, coding, features, labels.index(task.label)) for task in by_length
+    }
 
     with cached(checkpoint(pack(rows, coding, _partitions_for(rows, row_count)))) as blocks:
         running = list(fits.values())
@@ -100,30 +103,24 @@ def _partitions_for(rows: DataFrame, row_count: int) -> int | None:
     return max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), 2)
 
 
-@dataclass
 class _Fit:
     """The progress of one task: its finished trees, and the watched error by number of trees."""
 
-    task: BoostingTask
-    coding: Coding
-    grower: Grower
-    trees: list[Tree] = field(default_factory=list)
-    errors: dict[int, float] = field(default_factory=dict)
-
-    @classmethod
-    def start(cls, task: BoostingTask, coding: Coding) -> "_Fit":
-        label = coding.labels.index(task.label)
+    def __init__(
+        self, task: BoostingTask, coding: Coding, features: list[Feature], label: int
+    ) -> None:
+        """``features`` are those of all tasks as coded, and ``label`` numbers this task's label."""
+        self.task, self.coding, self.features, self.label = task, coding, features, label
+        own = set(task.features)
+        self.columns = np.flatnonzero([feature in own for feature in features])
         bin_counts = np.array([len(cuts) + 1 for cuts in coding.cuts])
-        return cls(task, coding, Grower(task.settings, bin_counts, coding.units[label], label))
-
-    @cached_property
-    def columns(self) -> np.ndarray:
-        """Where the task's features are in a block."""
-        return np.flatnonzero(np.isin(self.coding.features, self.task.features))
+        self.grower = Grower(task.settings, bin_counts, coding.units[label], label)
+        self.trees: list[Tree] = []
+        self.errors: dict[int, float] = {}
 
     def rewind(self) -> None:
         """Go back to the residuals that the blocks were packed with."""
-        self.grower.residual_row = self.coding.labels.index(self.task.label)
+        self.grower.residual_row = self.label
         self.grower.unapplied = list(self.trees)
 
     def sow(self, hurdle: float) -> None:
@@ -166,8 +163,8 @@ class _Fit:
             )
             for tree in grown
         ]
-        base = float(coding.origins[coding.labels.index(self.task.label)])
-        return Forest(settings, [coding.features[column] for column in used], base, trees)
+        base = float(coding.origins[self.label])
+        return Forest(settings, [self.features[column] for column in used], base, trees)
 
 
 def _front_runners(fits: list[_Fit], race: Race) -> list[_Fit]:

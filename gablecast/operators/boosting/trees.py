@@ -96,7 +96,7 @@ class Forest:
     """A starting value plus the sum of trees whose column numbers index ``features``."""
 
     settings: TreeSettings
-    features: Sequence[str]
+    features: Sequence
     base: float
     trees: Sequence[Tree]
 

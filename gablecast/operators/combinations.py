@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gablecast.functions.arithmetic import OPERATIONS, Combination, all_combinations, operation_sql
 from gablecast.functions.numeric import constant, is_finite, numeric_columns
-from gablecast.operators.array_sums import number_array
 from gablecast.operators.encode import non_features
+from gablecast.operators.matrices import number_array
 from gablecast.operators.moments import FeatureMoments
 from gablecast.operators.stages import Fitted, Learner
 from gablecast.sources.tables import small_table
@@ -44,9 +44,9 @@ class Screened:
 def _screen(moments: FeatureMoments, columns: Sequence[str], label: str) -> list[Screened]:
     """Judge every combination of the columns on its own, in one scan."""
     candidates = all_combinations(columns)
-    deviations, correlations = moments.correlate(candidates, [label, *columns])
+    figures = moments.correlate(candidates, [label, *columns])
     results = []
-    for candidate, deviation, (with_label, *with_columns) in zip(candidates, deviations, correlations):
+    for candidate, deviation, (with_label, *with_columns) in zip(candidates, *figures):
         if np.isnan(deviation) or deviation < MIN_DEVIATION:
             verdict = "invalid" if np.isnan(deviation) else "flat"
             results.append(Screened(candidate, verdict, None, False))
@@ -129,7 +129,8 @@ class CombinationSearch(Learner):
         return self.columns
 
     def _moments(self, dataset: DataFrame, columns: Sequence[str]) -> FeatureMoments:
-        return FeatureMoments(dataset.where(is_finite(self.label)), [*columns, self.label])
+        features = [self.label, *columns, *all_combinations(columns)]
+        return FeatureMoments(dataset.where(is_finite(self.label)), features)
 
 
 def replay_recipe(homes: DataFrame, recipe: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def replay_recipe(homes: DataFrame, recipe: DataFrame) -> DataFrame:
     operands = ("get(numbers, first)", "get(numbers, second)")
     cases = " ".join(f"WHEN '{op}' THEN {operation_sql(*operands, op)}" for op in OPERATIONS)
     return (
-        homes.select("sale_id", number_array(columns).alias("numbers"))
+        homes.select("sale_id", number_array(columns))
         .select("*", F.inline(constant(steps, f"array<{step_type}>")))
         .selectExpr("sale_id", "entry_id", "feature_name", f"CASE op {cases} END AS feature_value")
     )

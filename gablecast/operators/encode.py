@@ -157,9 +157,8 @@ class OrdinalEncoder(Learner):
         )
         summary = found.groupBy("feature").agg(size_in_bytes(len(seen)), F.count("*")).collect()
         most = max((count for _, _, count in summary), default=0)
-        codes = {
-            code: F.expr(f"{flag} * ({code} - 1 + {len(self.order)})") for code, flag in seen.items()
-        }
+        first = len(self.order)
+        codes = {code: F.expr(f"{flag} * ({first} + {code} - 1)") for code, flag in seen.items()}
         ranked = running_totals(found, ["feature"], "category", seen, most)
         table = ranked.withColumns(codes).select("feature", "category", *codes)
         lookup = Lookup(table, {name: size for name, size, _ in summary})

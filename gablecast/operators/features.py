@@ -84,12 +84,12 @@ class SearchedFeatures(Fitted):
     calendar: CalendarTerms
     recipe: Recipe
 
-    @property
-    def combination_names(self) -> list[str]:
-        return [combination.name for combination in self.recipe.combinations]
+    def ingredients(self, rows: DataFrame) -> DataFrame:
+        """The rows with all that the combinations are made of: no gaps, and unscaled terms."""
+        return self.calendar.unscaled(self.fills.transform(rows))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        combined = self.recipe.transform(self.calendar.unscaled(self.fills.transform(dataset)))
+        combined = self.recipe.transform(self.ingredients(dataset))
         return combined.withColumns(self.calendar.scaled_columns())
 
 

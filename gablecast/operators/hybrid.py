@@ -27,6 +27,7 @@ from gablecast.operators.boosting import (
 )
 from gablecast.operators.encode import TableEncoder, TableEncoding
 from gablecast.operators.features import SearchedFeatures
+from gablecast.operators.matrices import Feature
 from gablecast.operators.splits import ALL_ROWS, Scope
 from gablecast.operators.stages import Fitted, Learner
 from gablecast.operators.trend import CalendarTrend, MonthlySummary, summarise_months
@@ -95,7 +96,7 @@ class Member:
 class HybridInputs(Fitted):
     """Adds the value of each of the ``trends`` and everything that the trees read.
 
-    Hundreds of searched combinations would weigh down every lookup join, so they come last.
+    The hundreds of searched combinations never become columns: the trees work them out in tasks.
     """
 
     first_month: date | None
@@ -103,16 +104,16 @@ class HybridInputs(Fitted):
     encoding: TableEncoding
     searched: SearchedFeatures | None
 
-    def features(self, scope: Scope) -> list[str]:
-        """The columns that the trees of a scope learn from."""
-        combinations = self.searched.combination_names if self.searched else []
-        return self.encoding.features(scope) + combinations
+    def features(self, scope: Scope) -> list[Feature]:
+        """What the trees of a scope learn from."""
+        combinations = self.searched.recipe.combinations if self.searched else []
+        return [*self.encoding.features(scope), *combinations]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         trends = {name: trend.column(TREND_LEEWAY) for name, trend in self.trends.items()}
         dated = dataset.withColumn("month_start", month_start())
         encoded = self.encoding.transform(join_calendar(dated, self.first_month, trends))
-        return self.searched.transform(encoded) if self.searched else encoded
+        return self.searched.ingredients(encoded) if self.searched else encoded
 
 
 @dataclass

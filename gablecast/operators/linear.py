@@ -49,7 +49,9 @@ class Ridge(Learner):
         means = ", ".join(f"avg({value})" for value in values)
         varying = ", ".join(f"min({x}) < max({x})" for x in values[:-1])
         *pairs, _ = combinations_with_replacement(values, 2)
-        covariances = ", ".join(f"var_pop({x})" if x == y else f"covar_pop({x}, {y})" for x, y in pairs)
+        covariances = ", ".join(
+            f"var_pop({x})" if x == y else f"covar_pop({x}, {y})" for x, y in pairs
+        )
         return F.expr(
             f"struct(count({values[-1]}) AS rows, array({means}) AS means,"
             f" array({varying}) AS varying, array({covariances}) AS covariances)"

@@ -53,7 +53,8 @@ class Lookup:
                 joined = joined.join(F.broadcast(shared.toDF(*names)), matches, "left")
             else:
                 entries = self.table.where(F.col("feature") == feature).select("category", *values)
-                joined = _salted_join(joined, entries.toDF(*names), feature, _hot_keys(rows, feature))
+                hot = _hot_keys(rows, feature)
+                joined = _salted_join(joined, entries.toDF(*names), feature, hot)
             joined = joined.drop("_category")
         return joined
 

@@ -1,31 +1,15 @@
 """Deviations and correlations of many derived features, from one scan per request."""
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from gablecast.functions.arithmetic import DIVISOR_NUDGE, Combination
-from gablecast.operators.array_sums import (
-    PARTIAL_SCHEMA,
-    add_and_finish,
-    as_matrix,
-    number_array,
-    partial_sum,
-)
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, partial_sum
+from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
 from gablecast.workspace import spread
 
-# Tasks receive this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-Feature = str | Combination
-# Two column numbers and an operation; no operation stands for the first column itself.
-Formula = tuple[int, int, str | None]
-
-_OPERATIONS = {"*": np.multiply, "/": np.divide, "-": np.subtract, "+": np.add}
 # Tasks work on this many rows and features at a time, which keeps their memory use small.
 _ROWS_AT_ONCE = 2_500
 _FEATURES_AT_ONCE = 256
@@ -33,16 +17,21 @@ _PIVOT_ROWS = 101
 
 
 class FeatureMoments:
-    """Answers questions about columns of a table and about their arithmetic combinations."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
-        numbers = rows.select(number_array(columns).alias("numbers"))
-        self._place = {name: number for number, name in enumerate(columns)}
-        self._some_rows = numbers.limit(_PIVOT_ROWS).toArrow()[0].combine_chunks()
+    """Answers questions about the given features over all rows of a table.
+
+    Values are summed relative to a typical one, taken from a few rows. That changes no deviation or
+    correlation, but it keeps the digits that tell a flat feature from one that varies a little.
+    """
+
+    def __init__(self, rows: DataFrame, features: Sequence[Feature]) -> None:
+        self._number = {feature: number for number, feature in enumerate(features)}
+        self._matrix = FeatureMatrix(features)
+        numbers = rows.select(number_array(self._matrix.sources))
+        some_rows = self._matrix.of(numbers.limit(_PIVOT_ROWS).toArrow()[0].combine_chunks())
+        self._pivots = np.median(some_rows, axis=1, keepdims=True) if some_rows.size else None
         self._numbers = spread(numbers)
-        self._partitions = max(
-            numbers.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-        )
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(numbers.rdd.getNumPartitions(), cores)
 
     def correlate(
         self, features: Sequence[Feature], partners: Sequence[Feature]
@@ -51,14 +40,13 @@ class FeatureMoments:
 
         Whatever is missing or not finite in any row gives NaN. A constant correlates 0.
         """
-        if not len(self._some_rows):
+        if self._pivots is None:
             return np.zeros(len(features)), np.zeros((len(features), len(partners)))
-        formulas = [self._formula(feature) for feature in dict.fromkeys([*features, *partners])]
-        place = {formula: number for number, formula in enumerate(formulas)}
-        own = [place[self._formula(feature)] for feature in features]
-        other = [place[self._formula(partner)] for partner in partners]
+        own, other = ([self._number[feature] for feature in side] for side in (features, partners))
+        wanted = np.union1d(own, other)
+        sums = self._sums(wanted, other)
+        own, other = np.searchsorted(wanted, own), np.searchsorted(wanted, other)
         with np.errstate(all="ignore"):
-            sums = self._sums(formulas, other)
             means, squares, products = np.split(sums[:, 1:] / sums[:, :1], [1, 2], axis=1)
             deviations = np.sqrt(np.maximum(squares - means**2, 0.0))
             deviations[~np.isfinite(deviations)] = np.nan
@@ -67,55 +55,30 @@ class FeatureMoments:
             correlations = np.where(scale == 0, 0.0, np.clip(covariances / scale, -1.0, 1.0))
         return deviations[own, 0], correlations
 
-    def _formula(self, feature: Feature) -> Formula:
-        if isinstance(feature, str):
-            return self._place[feature], self._place[feature], None
-        return self._place[feature.left_col], self._place[feature.right_col], feature.op
-
-    def _sums(self, formulas: list[Formula], partners: list[int]) -> np.ndarray:
-        """Per formula: the rows, the sum, the sum of squares and the sum of products by partner.
-
-        Values are taken relative to a typical one. That changes no deviation or correlation, but it
-        keeps the digits that tell a flat feature from one that varies a little.
-        """
-        typical = _evaluate(as_matrix(self._some_rows), formulas, np.zeros(len(formulas)))
-        pivots = np.median(typical, axis=1)
-        groups = [slice(n, n + _FEATURES_AT_ONCE) for n in range(0, len(formulas), _FEATURES_AT_ONCE)]
-        partner_formulas = [formulas[number] for number in partners]
+    def _sums(self, features: np.ndarray, partners: list[int]) -> np.ndarray:
+        """Per feature: the rows, the sum, the sum of squares and the sum of products by partner."""
+        matrix, pivots, width = self._matrix, self._pivots, 3 + len(partners)
+        groups = np.split(features, range(_FEATURES_AT_ONCE, len(features), _FEATURES_AT_ONCE))
+
+        def add_rows(sources: np.ndarray, totals: list[np.ndarray]) -> None:
+            others = matrix.work_out(sources, partners) - pivots[partners]
+            for group, sums in zip(groups, totals):
+                values = matrix.work_out(sources, group)
+                values -= pivots[group]
+                sums[:, 0] += sources.shape[1]
+                sums[:, 1] += values.sum(axis=1)
+                sums[:, 2] += np.vecdot(values, values)
+                sums[:, 3:] += values @ others.T
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(formulas), 3 + len(partners)))
+            totals = [np.zeros((len(group), width)) for group in groups]
             with np.errstate(all="ignore"):
-                for matrix in _matrices(batches):
-                    others = _evaluate(matrix, partner_formulas, pivots[partners])
-                    sums[:, 0] += matrix.shape[1]
-                    for group in groups:
-                        values = _evaluate(matrix, formulas[group], pivots[group])
-                        sums[group, 1] += values.sum(axis=1)
-                        sums[group, 2] += np.vecdot(values, values)
-                        sums[group, 3:] += values @ others.T
-            for key, group in enumerate(groups):
-                yield partial_sum(key, sums[group])
+                for batch in batches:
+                    for start in range(0, len(batch), _ROWS_AT_ONCE):
+                        add_rows(matrix.read(batch[0].slice(start, _ROWS_AT_ONCE)), totals)
+            yield from map(partial_sum, range(len(totals)), totals)
 
         partials = self._numbers.mapInArrow(add_up, PARTIAL_SCHEMA)
-        cells = [len(formulas[group]) * (3 + len(partners)) for group in groups]
+        cells = [len(group) * width for group in groups]
         totals = add_and_finish(partials, self._partitions, cells, lambda key, total: total)
-        return np.concatenate(totals).reshape(len(formulas), -1)
-
-
-def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield as_matrix(batch[0].slice(start, _ROWS_AT_ONCE))
-
-
-def _evaluate(matrix: np.ndarray, formulas: Sequence[Formula], pivots: np.ndarray) -> np.ndarray:
-    values = np.empty((len(formulas), matrix.shape[1]))
-    divisors = matrix + DIVISOR_NUDGE
-    for row, (left, right, op), pivot in zip(values, formulas, pivots):
-        if op is None:
-            row[:] = matrix[left]
-        else:
-            _OPERATIONS[op](matrix[left], (divisors if op == "/" else matrix)[right], out=row)
-        row -= pivot
-    return values
+        return np.concatenate(totals).reshape(-1, width)

@@ -59,7 +59,8 @@ def unseen_categories(stacked: DataFrame, features: Sequence[str]) -> DataFrame:
 
         return (
             f"struct({rows_where('true')} AS test_count,"
-            f" {rows_where('category IS NULL')} AS null_count, {rows_where(unseen)} AS unseen_count,"
+            f" {rows_where('category IS NULL')} AS null_count,"
+            f" {rows_where(unseen)} AS unseen_count,"
             f" count_if(feature = '{name}' AND {unseen}) AS unseen_values)"
         )
 

@@ -23,7 +23,7 @@ SORTED_ROWS = 500_000
 # A larger range is divided into this many equal parts.
 PARTS_PER_RANGE = 4096
 
-# The first ranges are each about 1.6% wide, whatever the scale. No double's logarithm is below -750.
+# The first ranges are each about 1.6% wide, at any scale. No double's logarithm is below -750.
 _BY_MAGNITUDE = "zeroifnull(int(signum(value) * floor(64 * (750 + ln(abs(value))))))"
 
 
@@ -82,7 +82,8 @@ def _first_ranges(values: DataFrame, by: Sequence[str], part: str) -> DataFrame:
     group = Window.partitionBy(*by)
     count = F.sum("size").over(group)
     figures = {"value_count": count, "value_mean": F.sum("total").over(group) / count}
-    return _ranges(values, by, part, F.expr("sum(value) AS total")).withColumns(figures).drop("total")
+    ranges = _ranges(values, by, part, F.expr("sum(value) AS total"))
+    return ranges.withColumns(figures).drop("total")
 
 
 def _narrow_down(values: DataFrame, by: Sequence[str], shares: Collection[Fraction]) -> DataFrame:
@@ -120,5 +121,5 @@ def _quantile(share: Fraction) -> Column:
     """Positions are worked out in whole numbers, so a quantile that is a value hits it exactly."""
     lower = f"min(low) FILTER (WHERE rank > {_below(share)})"
     upper = f"coalesce(min(low) FILTER (WHERE rank > {_below(share)} + 1), {lower})"
-    weight = f"max({share.numerator} * (value_count - 1) % {share.denominator}) / {share.denominator}"
-    return F.expr(f"{lower} + {weight} * ({upper} - {lower})")
+    remainder = f"max({share.numerator} * (value_count - 1) % {share.denominator})"
+    return F.expr(f"{lower} + {remainder} / {share.denominator} * ({upper} - {lower})")

@@ -51,7 +51,8 @@ def distribution_shape(sales: DataFrame) -> DataFrame:
 
 def histogram(sales: DataFrame, bins: int = 50) -> DataFrame:
     """Sales per equal-width bin of each price scale, empty bins included."""
-    ranges = sales.selectExpr(*(f"array(min({v}), max({v}))" for v in PRICE_SCALES.values())).first()
+    extremes = (f"array(min({value}), max({value}))" for value in PRICE_SCALES.values())
+    ranges = sales.selectExpr(*extremes).first()
     placed, grids = [], []
     for (scale, value), (low, high) in zip(PRICE_SCALES.items(), ranges):
         edges = [] if low is None else [low + n * (high - low) / bins for n in range(bins + 1)]
@@ -73,7 +74,7 @@ def histogram(sales: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def _left_closed_bin(value: str, edges: Sequence[float], highest: float | None) -> str:
-    """SQL that finds a value's bin by halving, so that it agrees with the edges to the last digit."""
+    """SQL that finds a value's bin by halving, which agrees with the edges to the last digit."""
 
     def search(first: int, last: int) -> str:
         if first >= last:

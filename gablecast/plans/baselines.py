@@ -62,7 +62,7 @@ def linear_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge trend of log price on the calendar terms, continued through the last known month."""
+    """The ridge trend of log price on the calendar terms, continued to the last known month."""
     sales = training_sales(spark, data_dir)
     [months], (_, last_month) = side_by_side(
         spark,

@@ -28,7 +28,8 @@ TEXT_FEATURES = (
 
 
 def _with_text_features(homes: DataFrame) -> DataFrame:
-    return homes.withColumns({**address_pieces(), "street_type": street_type(), **district_crosses()})
+    derived = {**address_pieces(), "street_type": street_type(), **district_crosses()}
+    return homes.withColumns(derived)
 
 
 def run_category_means(sales: DataFrame, output_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oof_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean prices per category from the other folds, so that no sale is encoded by its own price."""
+    """Category means from the other folds, so that no sale is encoded by its own price."""
     crosses = district_crosses()
     features = ["outcode", "postcode", *crosses]
     sales = with_folds(training_sales(spark, data_dir)).withColumns(crosses)

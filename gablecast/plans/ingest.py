@@ -48,7 +48,7 @@ def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines that fail a check, with place and reason, to send back to the supplier."""
+    """The delivered lines that fail a check, with place and reason, to return to the supplier."""
     lines = read_table(spark, data_dir, "sale_csv_lines")
     return sale_lines.quarantine(run_ingest(lines, new_folder(spark, "ingest")))
 

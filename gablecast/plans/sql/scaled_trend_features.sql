@@ -14,7 +14,8 @@ WITH scaling AS (
     ))
 ), placed AS (
     SELECT dataset, sale_id, CASE
-        WHEN dataset = 'train' OR month_start > (SELECT max(month_start) FROM sales) THEN month_start
+        WHEN dataset = 'train' OR month_start > (SELECT max(month_start) FROM sales)
+        THEN month_start
     END AS term_month
     FROM described_homes
 )

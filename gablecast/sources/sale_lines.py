@@ -41,7 +41,8 @@ def _typed_field(field: StructField) -> str:
     """The pattern of a field that is missing or of its column's type."""
     if not isinstance(field.dataType, NumericType):
         return _ANY_FIELD
-    text = "|".join([_INTEGER if isinstance(field.dataType, IntegralType) else _DOUBLE, *NULL_WORDS])
+    number = _INTEGER if isinstance(field.dataType, IntegralType) else _DOUBLE
+    text = "|".join([number, *NULL_WORDS])
     return f'(?:{text}|"(?:{text})")'
 
 

@@ -38,7 +38,8 @@ class NoticeLedger:
             before = current_notices(before.unionByName(earlier, allowMissingColumns=True))
         with cached(before), cached(current_notices(notices.unionByName(before))) as after:
             self._table.upsert(after, version)
-            yield after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+            taken_back = before.withColumn("sign", F.lit(-1))
+            yield after.withColumn("sign", F.lit(1)).unionByName(taken_back)
 
 
 class RunningMeans:

@@ -33,6 +33,6 @@ class FileIntake(StreamJob):
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file, how many of its lines were accepted, skipped or rejected, and for what."""
+    """Per delivered file, how many lines were accepted, skipped or rejected, and for what."""
     job = FileIntake(spark, new_folder(spark, "file-intake"))
     return job.catch_up(stream_table(spark, data_dir, "sale_csv_lines"))

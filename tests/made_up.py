@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,13 +67,14 @@ ODD_VALUES = {
 # Replacements for single fields of a good line, by position.
 ODD_FIELDS = {
     0: ["", "NA", '"7"', "+7", " 7", "7.0", "-7", "007", "9223372036854775808", "٧"],
-    1: ['"a, ""b"", c"', '""', '"NaN"', '"open', 'in"side', '"shut"x', ' "x"', '""""', "a\\", "é🏡"],
+    1: ['"a, ""b"", c"', '""', '"NaN"', '"open', 'in"side', '"shut"x', ' "x"', '""""'],
+    2: ["a\\", "é🏡", "a\nb", '","', '"a"""', '"""a"'],
     5: ["inf", "-inf", "Inf", "nan", "NaN", "1e3", "-1.5E-2", "1d", "0x1", "one", "1 ", "--1"],
     14: ["0", "13", "", "2147483648", "-1", "06"],
     15: ["1899", "1900", "2100", "2101", "NaN"],
     16: ["", "1,2", '"1"', "1\r"],
 }
-GOOD_FIELDS = "1|x|QE1 6XE|Albrenia|QE1|51.5|-0.1|1.0|2|70.0||Leasehold|Flat|C|6|2020|3e5".split("|")
+GOOD_LINE = "1,x,QE1 6XE,Albrenia,QE1,51.5,-0.1,1.0,2,70.0,,Leasehold,Flat,C,6,2020,3e5"
 
 
 def sale(sale_id: int, **changes) -> dict:
@@ -104,9 +106,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def _awkward_values(dice: random.Random, years: range) -> dict:
+def _awkward_values(dice: random.Random, first_year: int, last_year: int) -> dict:
     area = float(dice.randrange(30, 200, 5))
-    year = dice.choice(years)
+    year = dice.randint(first_year, last_year)
     values = {
         "full_address": f"{dice.randrange(99)} {dice.choice('ABCDE')} Road, Town, QE1 6XE",
         "outcode": dice.choice(["QE1", "QE1", "QE2", "QE3"]),
@@ -129,15 +131,15 @@ def _awkward_values(dice: random.Random, years: range) -> dict:
 
 def awkward_lines() -> list[dict]:
     """Delivered lines that probe each rule of the checks."""
+    good = GOOD_LINE.split(",")
     texts = [
-        ",".join([*GOOD_FIELDS[:position], field, *GOOD_FIELDS[position + 1 :]])
+        ",".join([*good[:position], field, *good[position + 1 :]])
         for position, fields in ODD_FIELDS.items()
         for field in fields
     ]
-    good = ",".join(GOOD_FIELDS)
-    long_field = '"' + 'a"",' * 20_000 + '"'
-    texts += [good, good, "", " ", ",".join(SALE_COLUMNS), "sale_id", good + ",", good[:20], "," * 16]
-    texts.append(good.replace("x", long_field))
+    texts += [GOOD_LINE, GOOD_LINE, GOOD_LINE + ",", GOOD_LINE[:20]]
+    texts += ["", " ", ",".join(SALE_COLUMNS), "sale_id", "," * 16]
+    texts.append(GOOD_LINE.replace("x", '"' + 'a"",' * 20_000 + '"'))
     return [
         {"line_id": number, "file_name": f"f{number % 3}.csv", "line_no": number, "raw_line": text}
         for number, text in enumerate(texts, 1)
@@ -145,16 +147,17 @@ def awkward_lines() -> list[dict]:
 
 
 def write_awkward_tables(folder: Path) -> str:
-    """A data folder full of gaps, non-finite numbers, ties, look-alike text and overlapping months."""
+    """Tables full of gaps, non-finite numbers, ties, look-alike text and overlapping months."""
     dice = random.Random(7)
-    sold = [sale(3 * number - 30, **_awkward_values(dice, range(2015, 2021))) for number in range(400)]
-    unpriced = [sale(1100 + number, **_awkward_values(dice, range(2020, 2022))) for number in range(90)]
+    values = partial(_awkward_values, dice)
+    sold = [sale(3 * number - 30, **values(2015, 2020)) for number in range(400)]
+    unpriced = [sale(1100 + number, **values(2020, 2021)) for number in range(90)]
     unpriced += [
         sale(2001, outcode="NEW", property_type="Houseboat", energy_rating="Z", latitude=60.0),
         sale(2002, sale_year=1900, sale_month=1, longitude=-1e-9, bedrooms=-1e-9),
     ]
     feed = [
-        notice(number, dice.randrange(5), dice.randrange(40), **_awkward_values(dice, range(2021, 2023)))
+        notice(number, dice.randrange(5), dice.randrange(40), **values(2021, 2022))
         for number in range(150)
     ]
     feed += dice.sample(feed, 30)

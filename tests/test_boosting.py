@@ -26,7 +26,8 @@ PLAIN = TreeSettings(max_trees=3, max_depth=3, learning_rate=0.5, watch_share=0.
 def rows() -> pd.DataFrame:
     """Features with few enough values for each to get its own bin, and some gaps."""
     random = np.random.default_rng(5)
-    table = pd.DataFrame(random.integers(0, [30, 12, 5, 2], (1200, 4)), columns=FEATURES, dtype=float)
+    values = random.integers(0, [30, 12, 5, 2], (1200, 4))
+    table = pd.DataFrame(values, columns=FEATURES, dtype=float)
     signal = np.sin(table.a / 4) * table.b / 4 + table.flag * (table.c > 2)
     table["label"] = signal + random.normal(0, 0.2, len(table))
     table.loc[::9, ["a", "label"]] += [np.nan, 2.0]
@@ -88,7 +89,7 @@ def test_forests_equal_textbook_boosting(table, rows):
         assert np.allclose(predict(forest, rows), boost_row_by_row(rows, chosen), atol=1e-3)
 
 
-def test_forests_do_not_depend_on_partitions_shuffle_levels_or_checkpoints(table, rows, monkeypatch):
+def test_forests_do_not_depend_on_partitions_shuffles_or_checkpoints(table, rows, monkeypatch):
     chosen = replace(PLAIN, max_trees=5, row_share=0.7, column_share=0.7, watch_share=0.1)
     tasks = [BoostingTask(FEATURES, "label", replace(chosen, seed=seed)) for seed in (1, 2)]
     expected = [predict(forest, rows) for forest in fit_forests(table, tasks)]
@@ -96,8 +97,8 @@ def test_forests_do_not_depend_on_partitions_shuffle_levels_or_checkpoints(table
     monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 0)
     monkeypatch.setattr(array_sums, "FAN_IN", 3)
-    uneven = table.repartition(11, "c")
-    assert np.array_equal([predict(forest, rows) for forest in fit_forests(uneven, tasks)], expected)
+    forests = fit_forests(table.repartition(11, "c"), tasks)
+    assert np.array_equal([predict(forest, rows) for forest in forests], expected)
     assert not np.allclose(*expected)
 
 

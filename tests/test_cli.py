@@ -29,7 +29,8 @@ def test_a_trained_model_scores_homes(small_dir, tmp_path):
 def test_a_view_is_served_from_the_stored_error_map(small_dir, tmp_path):
     sales = ["--sales", f"{small_dir}/sold_homes.parquet"]
     main(["error-map", *sales, "--sample", "800", "--output", f"{tmp_path}/errors"])
-    main(["map-view", "--errors", f"{tmp_path}/errors", "--types", "Flat", "--output", f"{tmp_path}/view"])
+    flats = ["--errors", f"{tmp_path}/errors", "--types", "Flat"]
+    main(["map-view", *flats, "--output", f"{tmp_path}/view"])
     errors, view = (pd.read_parquet(tmp_path / name) for name in ("errors", "view"))
     assert 195 <= len(errors) <= 200
     assert set(view.sale_id) == set(errors.sale_id[errors.property_type == "Flat"])

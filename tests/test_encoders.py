@@ -47,7 +47,7 @@ def test_the_ridge_fill_is_shrunk_and_needs_an_area(spark):
 
 
 def test_an_unknown_category_gets_the_mean_of_the_category_means(spark):
-    train = table(spark, tenure=["a", "a", "a", "b", "c", None], price=[100, 200, 300, 1000, NAN, 7])
+    train = table(spark, tenure=[*"aaabc", None], price=[100, 200, 300, 1000, NAN, 7])
     encoded = TargetEncoder(["tenure"]).fit(train).transform(table(spark, tenure=[*"abcz", None]))
     assert column(encoded, "tenure") == [200, 1000, 600, 600, 600]
 
@@ -120,7 +120,8 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, monkeypatch, uncoalesced
 
 def test_estimated_cardinalities_are_close(spark, medium_dir):
     sales = finite_table(medium_dir, "sold_homes")
-    rows = {row.feature: row for row in quality.approx_category_cardinality(spark, medium_dir).collect()}
+    estimates = quality.approx_category_cardinality(spark, medium_dir)
+    rows = {row.feature: row for row in estimates.collect()}
     assert len(rows) == 7
     for name in ("full_address", "postcode", "outcode"):
         assert rows[name].filled_count == sales[name].count()

@@ -1,7 +1,5 @@
 """The search for combinations against a one-by-one search in NumPy, and the full feature matrix."""
 
-import operator
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,7 +14,7 @@ from gablecast.sources.tables import training_sales, unpriced_homes
 from tests.comparing import by_id, finite_table
 from tests.made_up import NAN, frame, sale
 
-ARITHMETIC = {"*": operator.mul, "/": lambda a, b: a / (b + 1e-9), "-": operator.sub, "+": operator.add}
+ARITHMETIC = {"*": np.multiply, "/": lambda a, b: a / (b + 1e-9), "-": np.subtract, "+": np.add}
 
 
 def values_of(candidate, rows):
@@ -103,8 +101,8 @@ def test_the_full_search_draws_on_every_family_of_features(spark, small_dir):
 
 
 def test_the_model_matrix_has_roles_and_can_be_rebuilt_for_new_homes(spark, small_dir, tmp_path):
-    homes = unpriced_homes(spark, small_dir)
-    matrix = by_id(features.run_model_matrix(training_sales(spark, small_dir), homes, str(tmp_path)))
+    sales, homes = training_sales(spark, small_dir), unpriced_homes(spark, small_dir)
+    matrix = by_id(features.run_model_matrix(sales, homes, str(tmp_path)))
     roles = pd.read_parquet(tmp_path / "roles").groupby("role").column_name.agg(list)
     train = matrix[matrix.dataset == "train"]
     assert roles["label"] == ["price"] and len(roles["trend"]) == 26
@@ -163,4 +161,5 @@ def test_clusters_cope_with_few_points_or_none(spark):
     clusterer = LocationClusterer({"few": 5}, starts=2)
     numbers = by_id(clusterer.fit(rows).transform(rows)).geo_cluster_few
     assert numbers[1] == numbers[2] != numbers[3] and np.isnan(numbers[4])
-    assert by_id(clusterer.fit(rows.where("sale_id = 4")).transform(rows)).geo_cluster_few.isna().all()
+    without_points = clusterer.fit(rows.where("sale_id = 4"))
+    assert by_id(without_points.transform(rows)).geo_cluster_few.isna().all()

@@ -90,15 +90,22 @@ def test_combinations_come_in_a_fixed_order():
 
 @pytest.mark.parametrize(
     ("left", "op", "right", "expected"),
-    [(1.0, "/", 0.0, 1e9), (1.0, "/", -1e-9, None), (1.0, "/", INF, None), (1e200, "*", 1e200, None)],
+    [
+        (1.0, "/", 0.0, 1e9),
+        (1.0, "/", -1e-9, None),
+        (1.0, "/", INF, None),
+        (1e200, "*", 1e200, None),
+    ],
 )
 def test_a_combination_is_finite_or_null(spark, left, op, right, expected):
     column = {"value": Combination("bedrooms", "bathrooms", op).column()}
-    assert features_of(spark, column, bedrooms=left, bathrooms=right).value == pytest.approx(expected)
+    row = features_of(spark, column, bedrooms=left, bathrooms=right)
+    assert row.value == pytest.approx(expected)
 
 
 def test_non_finite_numbers_become_null_and_columns_are_chosen_by_type(spark):
-    rows = spark.createDataFrame([(1, NAN, -INF, -0.5, "NaN")], "a int, b double, c float, d double, e string")
+    schema = "a int, b double, c float, d double, e string"
+    rows = spark.createDataFrame([(1, NAN, -INF, -0.5, "NaN")], schema)
     assert finite_or_null(rows).first() == (1, None, None, -0.5, "NaN")
     assert (numeric_columns(rows, skip=["a"]), text_columns(rows)) == (["b", "c", "d"], ["e"])
 

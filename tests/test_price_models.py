@@ -1,4 +1,4 @@
-"""The hybrids and the jobs built on them: accuracy on unseen sales, no leaks, saving and loading."""
+"""The hybrids and their jobs: accuracy on unseen sales, no leaks, saving and loading."""
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,8 @@ def test_the_trees_explain_most_of_what_the_trend_leaves(spark, medium_dir):
     assert np.allclose(rows.prediction, np.expm1(rows.trend_log + rows.residual_log))
     assert rows.trend_log.groupby([sales.sale_year, sales.sale_month]).nunique().max() == 1
     assert abs((np.log1p(fitted.price) - fitted.trend_log).mean()) < 1e-9
-    assert error_of(held.prediction, held.price) < 0.45 * error_of(np.expm1(held.trend_log), held.price)
+    trend_error = error_of(np.expm1(held.trend_log), held.price)
+    assert error_of(held.prediction, held.price) < 0.45 * trend_error
 
 
 def test_the_backtest_prices_the_last_twelve_months(spark, small_dir):

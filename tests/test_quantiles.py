@@ -36,7 +36,7 @@ def test_quantiles_equal_numpy_for_hot_null_and_tiny_groups(spark, request, larg
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     rows += [("hot", NAN), ("hot", None), ("gaps", INF)]
-    shares = {"low": Fraction(0), "third": Fraction(1, 3), "half": Fraction(1, 2), "top": Fraction(1)}
+    shares = {f"at_{sixths}": Fraction(sixths, 6) for sixths in (0, 2, 3, 6)}
     found = quantiles(spark.createDataFrame(rows, "name string, x double"), "x", ["name"], shares)
     results = {name: figures for name, *figures in found.collect()}
     assert set(results) == set(groups)
@@ -46,7 +46,8 @@ def test_quantiles_equal_numpy_for_hot_null_and_tiny_groups(spark, request, larg
 
 
 @pytest.mark.parametrize(
-    "query", ["segment_prices", "price_box_by_type", "price_deciles", "label_encode", "encode_table"]
+    "query",
+    ["segment_prices", "price_box_by_type", "price_deciles", "label_encode", "encode_table"],
 )
 def test_queries_give_the_same_rows_by_the_way_of_large_tables(spark, awkward_dir, sliced, query):
     assert_as_stated(all_queries()[query](spark, awkward_dir), query, awkward_dir)

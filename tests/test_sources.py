@@ -25,7 +25,8 @@ def failing(rows):
 
 
 def test_csv_keeps_every_character_and_digit(spark, tmp_path):
-    texts = [" a ", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb\rc\n", "#x", "NA", "\t", "é🏡", "name"]
+    texts = [" a ", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb\rc\n"]
+    texts += ["#x", "NA", "\t", "é🏡", "name"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -INF, INF, None, 1e22]
     rows = [(text, number) for text in [*texts, None] for number in numbers if text or number]
     write_csv(spark.createDataFrame(rows, PAIRS), str(tmp_path / "out"))

@@ -85,8 +85,9 @@ def test_forecast_errors(spark, awkward_dir, bumpy_run):
 def test_home_scoring(spark, awkward_dir, bumpy_run, tmp_path):
     regressor = PriceRegressor({"compact": COMPACT.override(max_trees=3)})
     model = regressor.fit(sold_homes(spark, awkward_dir))
-    model.save(f"{tmp_path}/model")
-    job = bumpy_run(lambda folder: HomeScoring(spark, folder, f"{tmp_path}/model"), "unpriced_homes")
+    model_dir = f"{tmp_path}/model"
+    model.save(model_dir)
+    job = bumpy_run(lambda folder: HomeScoring(spark, folder, model_dir), "unpriced_homes")
     at_once = by_id(model.transform(unpriced_homes(spark, awkward_dir)))
     assert by_id(job.result()).prediction.equals(at_once.prediction)
 
@@ -97,7 +98,8 @@ def test_a_corrected_absurd_price_leaves_no_trace(spark, tmp_path):
     for number, delivered in enumerate(notices):
         write_rows(tmp_path / "sale_feed.parquet" / f"{number}.parquet", "sale_feed", [delivered])
         lookup = job.catch_up(stream_table(spark, str(tmp_path), "sale_feed"))
-    assert lookup.where("feature = 'tenure'").collect() == [("tenure", "Leasehold", 2, 150.25, 150.25)]
+    tenures = lookup.where("feature = 'tenure'").collect()
+    assert tenures == [("tenure", "Leasehold", 2, 150.25, 150.25)]
 
 
 def test_a_stream_without_input_has_an_empty_result(spark, tmp_path):

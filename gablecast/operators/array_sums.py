@@ -13,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
@@ -23,6 +23,14 @@ PARTIAL_SCHEMA = "key int, place int, dtype string, cells binary"
 FAN_IN = 64
 # Partials with this few cells in all are collected, which is quicker than another stage.
 COLLECTED_CELLS = 1_000_000
+# Several tasks per core even out slow ones.
+_WAVES = 3
+
+
+def most_sources(spark: SparkSession) -> int:
+    """How many tasks should emit partials at most, so that their number follows the cluster."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_WAVES * spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def partial_sum(key: int, *arrays: np.ndarray) -> pa.RecordBatch:
@@ -64,7 +72,7 @@ def _bring_together(partials: DataFrame, keys: int, sources: int) -> DataFrame:
         lane = F.expr(f"key * {lanes} + pmod(spark_partition_id(), {lanes})")
         partials = (
             partials.withColumn("lane", lane)
-            .repartitionById(keys * lanes, "lane")
+            .repartitionById(min(keys * lanes, sources), "lane")
             .drop("lane")
             .mapInArrow(_combine, PARTIAL_SCHEMA)
         )

@@ -78,7 +78,7 @@ def _scale(values: np.ndarray) -> tuple[float, float]:
     return unit * np.rint(values.mean() / unit), unit
 
 
-def pack(rows: DataFrame, coding: Coding, partitions: int | None) -> DataFrame:
+def pack(rows: DataFrame, coding: Coding, partitions: int | None = None) -> DataFrame:
     """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
     length = min(MAX_BLOCK_ROWS, 1 + BLOCK_BYTES // len(coding.cuts))
 

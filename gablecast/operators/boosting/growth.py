@@ -85,8 +85,8 @@ class Grower:
         """The number of cells in this scan's totals. Each has a residual sum and a row count."""
         return int(sum(self._sizes()))
 
-    def add_block(self, block: Block, totals: np.ndarray) -> float:
-        """Add a block's rows to the totals, and return the squared error of its watched rows."""
+    def add_block(self, block: Block, totals: np.ndarray) -> int:
+        """Add a block's rows to the totals, and return the absolute error of its watched rows."""
         residuals = np.rint(self.residuals(block), dtype=float).clip(-_MAX_RESIDUAL, _MAX_RESIDUAL)
         labelled = ~np.isnan(residuals)
         watched = labelled & (block.tickets < int(self.settings.watch_share * _TICKETS))
@@ -105,7 +105,7 @@ class Grower:
         summed = np.concatenate(parts, dtype=np.int64, casting="unsafe")
         totals[0] += summed >> _COUNT_BITS
         totals[1] += summed & (2**_COUNT_BITS - 1)
-        return float(np.square(residuals[watched]).sum())
+        return int(np.abs(residuals[watched]).sum())
 
     def advance(self, totals: np.ndarray) -> tuple[list[Tree], list[Sapling]]:
         """From the totals over all rows: the tree that is finished, if any, and the rest."""

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, partial_sum
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
 from gablecast.operators.boosting.blocks import Coding, apply_trees, learn_coding, pack, unpack
 from gablecast.operators.boosting.growth import Grower, Sapling
 from gablecast.operators.boosting.trees import Forest, Tree, TreeSettings
@@ -29,6 +29,8 @@ TREES_PER_CHECKPOINT = 16
 MIN_ROWS_PER_TASK = 25_000
 # From this many rows per core on, the table's own partitions keep all cores busy.
 AMPLE_ROWS_PER_CORE = 1_000_000
+# A task holds the histograms of all models of its scan, each of about a megabyte.
+MAX_MODELS_PER_SCAN = 64
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,10 @@ def fit_forests(
     features = list(dict.fromkeys(name for task in tasks for name in task.features))
     labels = list(dict.fromkeys(task.label for task in tasks))
     coding = learn_coding(rows, features, labels, row_count)
-    by_length = sorted(tasks, key=lambda task: task.settings.max_trees)
-    fits = {
-        task.family: _Fit(task, coding, features, labels.index(task.label)) for task in by_length
-    }
+    longest = {task.family: task for task in sorted(tasks, key=lambda t: t.settings.max_trees)}
+    fits = {family: _Fit(task, coding, features, labels) for family, task in longest.items()}
 
-    with cached(checkpoint(pack(rows, coding, _partitions_for(rows, row_count)))) as blocks:
+    with cached(_lay_out(rows, row_count, coding)) as blocks:
         running = list(fits.values())
         for hurdle in race.hurdles if race else ():
             _boost_in_teams(blocks, running, hurdle)
@@ -95,26 +95,28 @@ def fit_forests(
     return [fits[task.family].forest(task.settings) for task in tasks]
 
 
-def _partitions_for(rows: DataFrame, row_count: int) -> int | None:
-    """How many tasks a scan should have; None to keep the partitions of a large table."""
+def _lay_out(rows: DataFrame, row_count: int, coding: Coding) -> DataFrame:
+    """The rows as checkpointed blocks. A small table is dealt out anew; a large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if row_count >= cores * AMPLE_ROWS_PER_CORE:
-        return None
-    return max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), 2)
+        return checkpoint(pack(rows, coding)).coalesce(most_sources(rows.sparkSession))
+    partitions = max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), 2)
+    return checkpoint(pack(rows, coding, partitions))
 
 
 class _Fit:
     """The progress of one task: its finished trees, and the watched error by number of trees."""
 
     def __init__(
-        self, task: BoostingTask, coding: Coding, features: list[Feature], label: int
+        self, task: BoostingTask, coding: Coding, features: list[Feature], labels: list[str]
     ) -> None:
-        """``features`` are those of all tasks as coded, and ``label`` numbers this task's label."""
-        self.task, self.coding, self.features, self.label = task, coding, features, label
+        """``features`` and ``labels`` are those of all tasks, in the order of the coding."""
+        self.task, self.coding, self.features = task, coding, features
+        self.label = labels.index(task.label)
         own = set(task.features)
         self.columns = np.flatnonzero([feature in own for feature in features])
         bin_counts = np.array([len(cuts) + 1 for cuts in coding.cuts])
-        self.grower = Grower(task.settings, bin_counts, coding.units[label], label)
+        self.grower = Grower(task.settings, bin_counts, coding.units[self.label], self.label)
         self.trees: list[Tree] = []
         self.errors: dict[int, float] = {}
 
@@ -133,8 +135,8 @@ class _Fit:
             drawn = random.permutation(self.columns)[:share][: settings.max_columns]
             saplings.append(Sapling(2 * int(random.integers(2**31)) + 1, np.sort(drawn)))
 
-    def absorb(self, error: float, finished: list[dict], growing: list[dict]) -> None:
-        self.errors[len(self.trees)] = error * self.grower.unit**2
+    def absorb(self, error: int, finished: list[dict], growing: list[dict]) -> None:
+        self.errors[len(self.trees)] = error * self.grower.unit
         trees = [Tree(**fields) for fields in finished]
         self.trees += trees
         self.grower.unapplied += trees
@@ -177,9 +179,11 @@ def _front_runners(fits: list[_Fit], race: Race) -> list[_Fit]:
 
 
 def _boost_in_teams(blocks: DataFrame, fits: list[_Fit], hurdle: float) -> None:
-    """A small table cannot occupy all cores, so its fits are dealt to teams that scan at once."""
+    """Deal the fits to teams that scan at once, if they are many or cores would be left idle."""
     spark, partitions = blocks.sparkSession, max(blocks.rdd.getNumPartitions(), 1)
-    teams = min(math.ceil(spark.sparkContext.defaultParallelism / partitions), len(fits))
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(cores / partitions, len(fits) / MAX_MODELS_PER_SCAN)
+    teams = min(math.ceil(needed), len(fits))
     runs = (partial(_boost, blocks, partitions, fits[n::teams], hurdle) for n in range(teams))
     side_by_side(spark, *runs)
 
@@ -215,7 +219,7 @@ def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> list[tup
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((2, grower.cell_count()), np.int64) for grower in growers]
-        errors = np.zeros((len(growers), 1))
+        errors = np.zeros((len(growers), 1), np.int64)
         for block in unpack(batches):
             errors[:, 0] += [grower.add_block(block, own) for grower, own in zip(growers, totals)]
         for number, own in enumerate(totals):

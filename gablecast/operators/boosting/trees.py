@@ -21,7 +21,7 @@ class TreeSettings:
     ``l1_penalty``, over its rows plus ``l2_penalty``. ``max_leaves`` keeps the best splits only.
 
     ``max_trees`` is an upper limit. A random ``watch_share`` of the rows is watched instead of
-    fitted, and boosting stops once ``patience`` trees in a row have together lowered the squared
+    fitted, and boosting stops once ``patience`` trees in a row have together lowered the absolute
     error there by less than the share ``min_gain`` per tree. ``watch_share=0`` fits all trees.
 
     Up to ``overlap`` trees grow at once, one level per scan. Their upper splits are then chosen on

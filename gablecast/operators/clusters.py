@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -22,23 +24,29 @@ Centres = Sequence[Sequence[float]]
 # The number of clusters at each level of detail.
 CLUSTER_LEVELS = {"medium": 20, "fine": 50}
 
-# Points are cut into 8 tasks if each then has between these many of them.
+# The points are cut into the preferred number of tasks, as far as these sizes allow.
 _PREFERRED_TASKS = 8
 _MIN_POINTS_PER_TASK = 50_000
 _MAX_POINTS_PER_TASK = 2_000_000
 
 
-def _squared_distances(centres: Centres) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
-        return north * north + east * east
+def _nearest(centres: Centres) -> Column:
+    """The number of the nearest centre. NumPy compares dozens far faster than an SQL lambda."""
+    if not centres:
+        return F.lit(None).cast("int")
+    places = np.array(centres).T
 
-    return F.transform(constant(centres, "array<array<double>>"), squared_distance)
+    @F.arrow_udf("int")
+    def nearest_centre(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+        homes = np.array([axis.to_numpy(zero_copy_only=False) for axis in (latitude, longitude)])
+        distances = np.square(homes[:, :, None] - places[:, None, :]).sum(axis=0)
+        return pa.array(distances.argmin(axis=1), pa.int32(), mask=~np.isfinite(homes).all(axis=0))
 
+    return nearest_centre(*COORDINATES)
 
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+def _centre(centres: Centres, number: Column | str) -> Column:
+    return F.get(constant(centres, "array<array<double>>"), number)
 
 
 @dataclass
@@ -49,14 +57,11 @@ class LocationClusters(Fitted):
 
     def centre(self, level: str) -> Column:
         """The latitude and longitude of a clustered row's centre."""
-        return F.get(constant(self.centres[level], "array<array<double>>"), f"geo_cluster_{level}")
+        return _centre(self.centres[level], f"geo_cluster_{level}")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(
-            {
-                f"geo_cluster_{level}": F.when(is_finite(*COORDINATES), _nearest(centres))
-                for level, centres in self.centres.items()
-            }
+            {f"geo_cluster_{level}": _nearest(centres) for level, centres in self.centres.items()}
         )
 
 
@@ -109,7 +114,9 @@ def _occupy_all(points: DataFrame, centres: Centres, clusters: int) -> Centres:
         centres = [centres[number] for number in used]
         if len(centres) == clusters:
             return centres
-        cost = F.col("sales") * F.array_min(_squared_distances(centres))
+        own = _centre(centres, _nearest(centres))
+        gap = F.hypot(F.col("latitude") - own[0], F.col("longitude") - own[1])
+        cost = F.col("sales") * gap * gap
         worst = points.orderBy(F.desc(cost), *COORDINATES).limit(clusters - len(centres))
         added = worst.where(cost > 0).select(*COORDINATES).collect()
         if not added:

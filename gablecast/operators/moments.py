@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, partial_sum
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
 from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
 from gablecast.workspace import spread
 
@@ -29,9 +29,10 @@ class FeatureMoments:
         numbers = rows.select(number_array(self._matrix.sources))
         some_rows = self._matrix.of(numbers.limit(_PIVOT_ROWS).toArrow()[0].combine_chunks())
         self._pivots = np.median(some_rows, axis=1, keepdims=True) if some_rows.size else None
-        self._numbers = spread(numbers)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._partitions = max(numbers.rdd.getNumPartitions(), cores)
+        spark = rows.sparkSession
+        available = max(numbers.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        self._partitions = min(available, most_sources(spark))
+        self._numbers = spread(numbers).coalesce(self._partitions)
 
     def correlate(
         self, features: Sequence[Feature], partners: Sequence[Feature]

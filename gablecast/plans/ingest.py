@@ -12,7 +12,7 @@ from gablecast.sources import sale_lines
 from gablecast.sources.csv_files import read_csv, write_csv
 from gablecast.sources.keyed_table import KeyedTable
 from gablecast.sources.tables import read_table, sold_homes, stack, unpriced_homes
-from gablecast.workspace import new_folder
+from gablecast.workspace import new_folder, spread
 
 _MERGED_SCHEMA = StructType([*SALE_SCHEMA, StructField("merge_action", StringType())])
 
@@ -22,7 +22,7 @@ def load_train_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "csv-exchange")
 
     def exchange(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
-        write_csv(rows, f"{folder}/{name}")
+        write_csv(spread(rows), f"{folder}/{name}")
         return read_csv(spark, f"{folder}/{name}", schema)
 
     train = partial(exchange, sold_homes(spark, data_dir), "train", SALE_SCHEMA)
@@ -36,7 +36,7 @@ def run_ingest(lines: DataFrame, output_dir: str) -> DataFrame:
     ``accepted_sales`` and ``quarantine`` of ``sources.sale_lines`` each read only their own folders
     of it. A rerun replaces the table, so no line is stored twice.
     """
-    checked = sale_lines.check_lines(lines)
+    checked = sale_lines.check_lines(spread(lines))
     sale_lines.store_checked(checked, output_dir)
     return lines.sparkSession.read.schema(checked.schema).parquet(output_dir)
 

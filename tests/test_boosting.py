@@ -102,6 +102,19 @@ def test_forests_do_not_depend_on_partitions_shuffles_or_checkpoints(table, rows
     assert not np.allclose(*expected)
 
 
+def test_losing_cached_blocks_before_every_scan_changes_nothing(spark, table, rows, monkeypatch):
+    tasks, scan = [BoostingTask(FEATURES, "label", PLAIN)], training._scan
+    [expected] = fit_forests(table, tasks)
+
+    def scan_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return scan(*arguments)
+
+    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(training, "_scan", scan_after_loss)
+    assert np.array_equal(predict(*fit_forests(table, tasks), rows), predict(expected, rows))
+
+
 def depth_of(tree):
     depths = [0]
     for leaf in tree.splits:

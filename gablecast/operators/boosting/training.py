@@ -59,8 +59,8 @@ class Race:
     watched error goes on, and never fewer than ``finalists``.
     """
 
-    hurdles: Sequence[int] = (8, 24)
-    keep: float = 1 / 3
+    hurdles: Sequence[int] = (4, 12)
+    keep: float = 0.25
     finalists: int = 6
 
 

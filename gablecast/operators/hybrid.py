@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gablecast.functions.calendar import TERMS, join_calendar
 from gablecast.functions.dates import month_start
-from gablecast.functions.numeric import array_mean
+from gablecast.functions.numeric import array_mean, constant
 from gablecast.operators.boosting import (
     BoostingTask,
     Forest,
@@ -128,22 +128,6 @@ class HybridModel(Fitted):
     inputs: HybridInputs
     members: Sequence[Member]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        stages = {
-            "model": F.lit([member.name for member in self.members]),
-            "fold": F.lit([m.scope.held_out_fold for m in self.members]).cast("array<int>"),
-            "trend_log": F.array(*(member.trend_column for member in self.members)),
-            "residual_log": F.col("_residuals"),
-        }
-        zipped = F.arrays_zip(*(values.alias(name) for name, values in stages.items()))
-        return (
-            self.inputs.transform(dataset)
-            .withColumn("_residuals", predictions([member.forest for member in self.members]))
-            .withColumn("members", F.transform(zipped, _priced))
-            .withColumn("prediction", mean_price(F.col("members")))
-            .drop("_residuals", *self.inputs.trends)
-        )
-
     def describe(self, spark: SparkSession) -> DataFrame:
         """Per member, how many trees it has grown and how many features they use."""
         rows = [
@@ -154,10 +138,27 @@ class HybridModel(Fitted):
 
     def out_of_fold(self, dataset: DataFrame) -> DataFrame:
         """Like ``transform``, but each row keeps only the members that never saw its ``fold``."""
+        return self._price(dataset, unseen_members(self._components()))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._price(dataset, self._components())
+
+    def _components(self) -> Column:
+        arrays = {
+            "model": constant([entry.name for entry in self.members], "array<string>"),
+            "fold": constant([entry.scope.held_out_fold for entry in self.members], "array<int>"),
+            "trend_log": F.array(*(entry.trend_column for entry in self.members)),
+            "residual_log": F.col("_residuals"),
+        }
+        return F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
+
+    def _price(self, rows: DataFrame, components: Column) -> DataFrame:
         return (
-            self.transform(dataset)
-            .withColumn("members", unseen_members())
+            self.inputs.transform(rows)
+            .withColumn("_residuals", predictions([entry.forest for entry in self.members]))
+            .withColumn("members", F.transform(components, _priced))
             .withColumn("prediction", mean_price(F.col("members")))
+            .drop("_residuals", *self.inputs.trends)
         )
 
 
@@ -177,9 +178,9 @@ def mean_price(members: Column) -> Column:
     return array_mean(members["price"])
 
 
-def unseen_members() -> Column:
-    """The entries of ``members`` that were fitted without the row's ``fold``."""
-    return F.filter("members", lambda entry: entry["fold"] == F.col("fold"))
+def unseen_members(members: Column) -> Column:
+    """The members that were fitted without the row's ``fold``."""
+    return F.filter(members, lambda entry: entry["fold"] == F.col("fold"))
 
 
 def member(name: str) -> Column:

@@ -1,15 +1,41 @@
 """Each text operator applied to a whole table of a data folder, with digests for bulky output."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablecast.llm import bpe, licenses, packing, quality, sharding
+from gablecast.llm import bpe, licenses, packing, quality, sharding, warc
+from gablecast.llm.capture_index import capture_histories
 from gablecast.llm.frames import text_or_empty
+from gablecast.llm.html_text import extract_articles
+from gablecast.llm.jaccard import JaccardJoin
+from gablecast.llm.language import LanguageModel
+from gablecast.llm.neighbours import HashIndex
 from gablecast.llm.vocabulary import Vocabulary
 from gablecast.sources.tables import table_path
-from gablecast.workspace import materialize
+from gablecast.workspace import materialize, new_folder, spread
 
 SHARDS = 16
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+
+# DuckDB SQL that states what ``archived_pages`` returns.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload FROM pages
+), originals AS (
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS id
+    FROM payloads
+)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha1(payload) AS payload_digest,
+    if(id IS DISTINCT FROM page_id, 'revisit', 'response') AS record_type,
+    if(id IS DISTINCT FROM page_id, id, NULL) AS refers_to
+FROM originals
+"""
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +91,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(spark.read.parquet(table_path(data_dir, "pages")))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and digest of its ids, and the digest of what they decode to."""
     return bpe.encode(documents(spark, data_dir), Vocabulary.load(spark), decoded=True).select(
@@ -76,6 +107,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as of now, and return what the merged index of those archives holds."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    archives = warc.write_archives(pages, new_folder(spark, "warc"), F.lit(datetime.now(UTC)))
+    return capture_histories(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all embeddings, for every embedding whose id is divisible by 50."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return HashIndex.build(vectors, NEIGHBOURS).search(asking, NEIGHBOURS)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the ``held_out`` quarter of them."""
+    docs = documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    guess = LanguageModel.fit(docs.where(~held_out)).column(spark, F.col("text"))
+    return (
+        spread(docs.select("doc_id", "text"))
+        .select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+        .selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score", "guess.rejected")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class and its number of links, at a five-word similarity of 0.8."""
+    return JaccardJoin.of(documents(spark, data_dir)).classes()
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of near-equal bytes, with equal texts side by side."""
     text = text_or_empty()

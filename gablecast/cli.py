@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablecast.operators.boosting import Race
 from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, HybridSettings
 from gablecast.operators.map_view import map_view
 from gablecast.operators.price_model import PriceRegressor
@@ -46,11 +45,11 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _tune(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Search for the hybrid's settings; store the scores and the refitted winner."""
     sales = read_input(spark, given.sales, SALE_SCHEMA)
-    base, race = HybridSettings().override(**dict(given.set)), None if given.no_race else Race()
+    base = HybridSettings().override(**dict(given.set))
     if given.grid:
-        tuned = grid_search(sales, base=base, race=race)
+        tuned = grid_search(sales, base=base)
     else:
-        tuned = random_search(sales, f"{given.output}/trials", given.trials, base=base, race=race)
+        tuned = random_search(sales, f"{given.output}/trials", given.trials, base=base)
     return tuned.save(given.output).where("is_best")
 
 
@@ -98,7 +97,6 @@ def _parser() -> argparse.ArgumentParser:
     tune = command("tune", _tune, "sales", "output")
     tune.add_argument("--grid", action="store_true", help="try the grid, not random settings")
     tune.add_argument("--trials", type=int, default=TRIALS, help="the number of random settings")
-    tune.add_argument("--no-race", action="store_true", help="let trailing settings grow on")
     for fitting in (forecast, train, tune):
         fitting.add_argument(
             "--set",

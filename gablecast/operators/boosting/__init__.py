@@ -1,12 +1,13 @@
 """Gradient-boosted regression trees, with any number of models trained in the same Spark jobs.
 
 MLlib's ``GBTRegressor`` has no leaf limit, no L1 or L2 penalty and no column share per tree, and it
-scans the table once per level of every tree of every model. Folds, ensembles and searches need tens
-to hundreds of models, so here one scan advances all of them by about one tree each.
+scans the table separately for every model. Folds, ensembles and searches need tens to hundreds of
+models, so here they share the coded table and every pass over it.
 """
 
+from gablecast.operators.boosting.blocks import is_watched
 from gablecast.operators.boosting.regressor import BoostedTrees, BoostedTreesModel, predictions
-from gablecast.operators.boosting.training import BoostingTask, Race, fit_forests
+from gablecast.operators.boosting.training import BoostingTask, fit_forests
 from gablecast.operators.boosting.trees import Forest, TreeSettings
 
 __all__ = [
@@ -14,8 +15,8 @@ __all__ = [
     "BoostedTreesModel",
     "BoostingTask",
     "Forest",
-    "Race",
     "TreeSettings",
     "fit_forests",
+    "is_watched",
     "predictions",
 ]

@@ -1,32 +1,47 @@
-"""The table that boosting scans: rows in blocks, with one byte per feature and their residuals."""
+"""The table that boosting scans: rows in blocks, with one byte per feature and whole labels."""
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, Block, Grower
-from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
+from gablecast.operators.boosting.edges import BELOW_ALL_VALUES, ValueCounts
+from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, TICKETS, WATCHED_TICKETS, Rows, Run
+from gablecast.operators.matrices import FeatureMatrix, number_array
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "tickets binary, bins binary, residuals binary"
-MAX_BINS = 48
 # The JVM copies a block several times on its way to a task, so wide tables get shorter blocks.
 BLOCK_BYTES = 2 * 2**20
-# Bin edges come from about this many rows. The trees themselves see every row.
-EDGE_SAMPLE_ROWS = 8_000
 
-_BELOW_ALL_VALUES = -sys.float_info.max
-# Residuals are counted in units of about 1/4096 of the label's deviation.
-_RESIDUAL_BITS = 12
+# A label's range is told apart to this many bits, so that sums over 2**38 rows cannot overflow.
+_RANGE_BITS = 24
+_TICKET = f"pmod(xxhash64('tickets', sale_id), {TICKETS})"
+
+
+def is_watched() -> Column:
+    """True for the rows that a trial run watches instead of fitting them."""
+    return F.expr(_TICKET) < WATCHED_TICKETS
+
+
+@dataclass
+class Block:
+    """Some thousand rows, along the last axis of every array. A NaN residual excludes its row."""
+
+    tickets: np.ndarray
+    bins: np.ndarray
+    residuals: np.ndarray
+
+    def seen_by(self, run: Run) -> Rows:
+        return Rows(run, self.tickets, self.bins, self.residuals[run.label])
 
 
 @dataclass
@@ -41,41 +56,21 @@ class Coding:
     def block(self, tickets: np.ndarray, arrays: pa.Array) -> Block:
         """Code a batch of rows. ``inputs`` holds their features and then their labels."""
         matrix = self.inputs.of(arrays)
-        values = np.fmax(matrix[: len(self.cuts)], _BELOW_ALL_VALUES)
+        values = np.fmax(matrix[: len(self.cuts)], BELOW_ALL_VALUES)
         bins = np.array([np.searchsorted(*pair) for pair in zip(self.cuts, values)], np.uint8)
         residuals = (matrix[len(self.cuts) :] - self.origins[:, None]) / self.units[:, None]
-        return Block(tickets.astype(np.uint32), bins, residuals.astype(np.float32))
-
+        return Block(tickets.astype(np.uint32), bins, np.rint(residuals))
 
-def learn_coding(
-    rows: DataFrame, features: list[Feature], labels: list[str], row_count: int
-) -> Coding:
-    """Place the cuts at the quantiles of a sample of bounded size, chosen by a hash of the id."""
-    one_in = max(math.ceil(row_count / EDGE_SAMPLE_ROWS), 1)
-    drawn = rows.where(f"pmod(xxhash64('bin edges', sale_id), {one_in}) = 0")
-    inputs = FeatureMatrix(features + labels)
-    matrix = inputs.of(drawn.select(number_array(inputs.sources)).toArrow()[0].combine_chunks())
-    columns = [np.sort(values[~np.isnan(values)]) for values in matrix]
-    origins, units = np.array([_scale(values) for values in columns[len(features) :]]).T
-    return Coding(inputs, list(map(_cuts, columns[: len(features)])), origins, units)
 
-
-def _cuts(ascending: np.ndarray) -> np.ndarray:
-    """Midpoints between neighbouring values. The first cut gives missing values their own bin."""
-    distinct = np.unique(ascending)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) >= MAX_BINS:
-        marks = ascending[np.arange(1, MAX_BINS - 1) * len(ascending) // (MAX_BINS - 1)]
-        below = np.unique(np.minimum(np.searchsorted(distinct, marks), len(distinct) - 2))
-    return np.append(_BELOW_ALL_VALUES, distinct[below] / 2 + distinct[below + 1] / 2)
-
-
-def _scale(values: np.ndarray) -> tuple[float, float]:
+def label_scale(label: ValueCounts) -> tuple[float, float]:
     """A label's origin and unit, both coarse enough not to depend on the last digits of a sum."""
-    if not len(values):
+    if not len(label.cells):
         return 0.0, 1.0
-    unit = 2.0 ** (math.floor(math.log2(values.std() or 1.0)) - _RESIDUAL_BITS)
-    return unit * np.rint(values.mean() / unit), unit
+    least, greatest = label.bounds()
+    half_range = max(greatest[-1] / 2 - least[0] / 2, 1e-20) if len(least) > 1 else 1.0
+    unit = 2.0 ** (math.ceil(math.log2(half_range)) + 1 - _RANGE_BITS)
+    mean = np.clip(label.total / label.counts.sum(), least[0], greatest[-1])
+    return unit * np.rint(mean / unit), unit
 
 
 def pack(rows: DataFrame, coding: Coding, partitions: int | None = None) -> DataFrame:
@@ -86,37 +81,20 @@ def pack(rows: DataFrame, coding: Coding, partitions: int | None = None) -> Data
         for batch in batches:
             for start in range(0, len(batch), length):
                 tickets, numbers = batch.slice(start, length).columns
-                yield _as_row(coding.block(tickets.to_numpy(), numbers))
+                block = vars(coding.block(tickets.to_numpy(), numbers))
+                yield pa.record_batch({name: [part.tobytes()] for name, part in block.items()})
 
-    tickets = F.expr("xxhash64('tickets', sale_id) AS ticket")
-    narrow = rows.select(tickets, number_array(coding.inputs.sources))
+    narrow = rows.select(F.expr(f"{_TICKET} AS ticket"), number_array(coding.inputs.sources))
     placed = narrow.repartition(partitions, "ticket") if partitions else narrow
     return placed.mapInArrow(code, BLOCK_SCHEMA)
 
 
-def apply_trees(blocks: DataFrame, growers: Sequence[Grower]) -> DataFrame:
-    """The blocks with the current residuals of each grower, in the growers' order."""
-
-    def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpack(batches):
-            residuals = np.array([grower.residuals(block) for grower in growers])
-            yield _as_row(Block(block.tickets, block.bins, residuals))
-
-    return blocks.mapInArrow(update, BLOCK_SCHEMA)
-
-
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
     """The blocks in rows of ``BLOCK_SCHEMA``, without copying them."""
-    for batch in batches:
-        for tickets, bins, residuals in zip(*batch.columns):
-            tickets = np.frombuffer(tickets.as_buffer(), np.uint32)
-            yield Block(
-                tickets,
-                np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(tickets)),
-                np.frombuffer(residuals.as_buffer(), np.float32).reshape(-1, len(tickets)),
-            )
-
-
-def _as_row(block: Block) -> pa.RecordBatch:
-    parts = {"tickets": block.tickets, "bins": block.bins, "residuals": block.residuals}
-    return pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+    for tickets, bins, residuals in zip(batch["tickets"], batch["bins"], batch["residuals"]):
+        tickets = np.frombuffer(tickets.as_buffer(), np.uint32)
+        yield Block(
+            tickets,
+            np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(tickets)),
+            np.frombuffer(residuals.as_buffer(), np.float64).reshape(-1, len(tickets)),
+        )

@@ -1,205 +1,259 @@
-"""The two halves of a boosting scan, as they run inside tasks.
+"""Boosting as a series of questions about the rows, and the rows' answers.
 
-Before the shuffle, a task sums the residuals of its own rows per leaf, column and bin. After the
-shuffle, a task turns the sums over all rows into splits and leaf values. Residuals are rounded to
-whole units before they are summed, so the sums, and with them the trees, are the same however the
-rows are partitioned and in whatever order tasks finish or are retried.
+``boost`` chooses splits and never sees a row. For each level of each tree it asks for histograms,
+which every block of rows answers for itself and which are then added up. Residuals are whole
+numbers, so the sums, and with them the trees, are the same however the rows are partitioned and in
+whatever order tasks finish or are retried.
 """
 
+import heapq
+import math
 import sys
-from dataclasses import dataclass, field, replace
+from collections.abc import Generator
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import cloudpickle
 
-from gablecast.operators.boosting.trees import Tree, TreeSettings, leaf_numbers
+from gablecast.operators.boosting.trees import Tree, TreeSettings
 
 # Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A row's weight holds its residual above a count of 1, so one pass gives both sums. These limits
-# keep a block's counts within the low bits and its summed weights exact in a double.
-MAX_BLOCK_ROWS = 2**14
+# A row's weight holds its residual above a count of 1, so one pass gives both sums. This limit
+# keeps a block's counts within the low bits.
 _COUNT_BITS = 15
-_MAX_RESIDUAL = 2.0**23
+MAX_BLOCK_ROWS = 2**_COUNT_BITS - 1
+# Each row draws one of these tickets from its id. A trial run watches the lowest tenth.
+TICKETS = 2**32
+WATCHED_TICKETS = TICKETS // 10
+LEAF_CUT = 255
 
-_TICKETS = 2**32
-_LEAST_GAIN = 1e-3
+_CELLS_AT_ONCE = 2**15
+_LEAST_GAIN = 1.0
 
 
-@dataclass
-class Block:
-    """Some thousand rows, along the last axis of every array. A NaN residual excludes its row."""
+@dataclass(frozen=True)
+class Run:
+    """One forest to grow, in terms of the coded table. ``unit`` is what a residual of 1 stands for.
 
-    tickets: np.ndarray
-    bins: np.ndarray
-    residuals: np.ndarray
+    ``columns`` and ``label`` are numbers within a block, and ``bin_counts`` covers all its columns.
+    """
 
+    settings: TreeSettings
+    columns: np.ndarray
+    bin_counts: np.ndarray
+    label: int
+    unit: float
+    is_trial: bool = False
 
-def _empty(dtype: type):
-    return field(default_factory=lambda: np.zeros(0, dtype))
+    def draw(self, number: int) -> tuple[int, np.ndarray]:
+        """For one tree: the salt that picks its rows, and its columns."""
+        random = np.random.default_rng([self.settings.seed, number])
+        count = max(round(self.settings.column_share * len(self.columns)), 1)
+        drawn = np.sort(random.permutation(len(self.columns))[:count])
+        return 2 * int(random.integers(2**31)) + 1, self.columns[drawn]
 
 
-@dataclass
-class Sapling:
-    """A tree that is still growing.
+@dataclass(frozen=True)
+class Question:
+    """Asks for the residual sums and row counts per bin of the ``columns``, in some ``leaves``.
 
-    The merit of a split or open leaf is the least gain on its path from the root. Keeping the
-    splits of highest merit gives the tree that best-first growth would, in one scan per level.
+    The residuals are those after ``trees``, and the leaves those of the growing ``sapling``.
     """
 
+    trees: list[Tree]
     salt: int
-    candidates: np.ndarray
-    depth: int = 0
-    splits: np.ndarray = _empty(np.int32)
-    columns: np.ndarray = _empty(np.int32)
-    cuts: np.ndarray = _empty(np.uint8)
-    merits: np.ndarray = _empty(np.float64)
-    open_leaves: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
-    open_merits: np.ndarray = field(default_factory=lambda: np.full(1, np.inf))
-
-
-@dataclass
-class Grower:
-    """One model's part in a scan.
-
-    ``bin_counts`` has one entry per column of a block, ``residual_row`` says which of its residuals
-    are this model's, and ``unapplied`` holds the trees finished since those were stored.
+    columns: np.ndarray
+    widths: np.ndarray
+    sapling: Tree
+    leaves: np.ndarray
+
+    def blank_answer(self) -> tuple[np.ndarray, np.ndarray]:
+        """Zeros for the histograms, and for the absolute error of the watched rows."""
+        return np.zeros((2, len(self.leaves), self.widths.sum()), np.int64), np.zeros(1, np.int64)
+
+
+class Rows:
+    """A block of rows as one run sees it. It keeps its place from one question to the next."""
+
+    def __init__(self, run: Run, tickets: np.ndarray, bins: np.ndarray, residuals: np.ndarray):
+        """``bins`` is a columns-by-rows matrix. A row whose residual is NaN takes no part."""
+        self.run, self.tickets, self.bins = run, tickets, bins
+        self._labelled = ~np.isnan(residuals)
+        self._watched = self._labelled & (tickets < WATCHED_TICKETS) & run.is_trial
+        self._residuals = np.nan_to_num(residuals).astype(np.int64)
+        self._applied, self._inside = 0, {}
+
+    def residuals(self, trees: list[Tree]) -> np.ndarray:
+        """What the trees leave unexplained."""
+        self._apply(trees)
+        return np.where(self._labelled, self._residuals, np.nan)
+
+    def add_answer(self, question: Question, histograms: np.ndarray, error: np.ndarray) -> None:
+        """Add this block's part to an answer."""
+        self._apply(question.trees)
+        if not self._inside:
+            self._begin_tree(question)
+        if not question.sapling.depth:
+            error += np.abs(self._residuals[self._watched]).sum()
+        summed, count = np.zeros_like(histograms[0]), len(question.columns)
+        step = _CELLS_AT_ONCE // count + 1
+        for sums, rows in zip(summed, self._rows_of(question.sapling, question.leaves, self._inside)):
+            for some in (rows[start : start + step] for start in range(0, len(rows), step)):
+                cells = self._cells.take(some, axis=0).ravel().astype(np.intp)
+                np.add.at(sums, cells, self._weights.take(some).repeat(count))
+        histograms[0] += summed >> _COUNT_BITS
+        histograms[1] += summed & MAX_BLOCK_ROWS
+
+    def _rows_of(self, tree: Tree, nodes: np.ndarray, inside: dict) -> list[np.ndarray]:
+        """The rows of some nodes. ``inside`` holds the root's mask, and gains those on the way."""
+        children = tree.children.tolist()
+        for node in nodes.tolist():
+            path = []
+            while node not in inside:
+                # Siblings are numbered in pairs from 1 on, and their parent points at the first.
+                node = children.index(node if node % 2 else node - 1)
+                path.append(node)
+            for parent in reversed(path):
+                above = inside[parent] & (self.bins[tree.columns[parent]] > tree.cuts[parent])
+                inside[children[parent]], inside[children[parent] + 1] = inside[parent] ^ above, above
+        return [inside[node].nonzero()[0] for node in nodes.tolist()]
+
+    def _apply(self, trees: list[Tree]) -> None:
+        for tree in trees[self._applied :]:
+            leaves = np.flatnonzero(tree.cuts == LEAF_CUT)
+            for leaf, rows in zip(leaves, self._rows_of(tree, leaves, {0: self._labelled})):
+                self._residuals[rows] -= tree.values[leaf]
+            self._applied, self._inside = self._applied + 1, {}
+
+    def _begin_tree(self, question: Question) -> None:
+        last_drawn = int(self.run.settings.row_share * (TICKETS - 1))
+        drawn = self.tickets * np.uint32(question.salt) <= last_drawn
+        self._inside = {0: self._labelled & ~self._watched & drawn}
+        self._weights = (self._residuals << _COUNT_BITS) + 1
+        ends = np.cumsum(question.widths)
+        first_cells = (ends - question.widths).astype(np.min_scalar_type(ends[-1]))
+        self._cells = (self.bins[question.columns] + first_cells[:, None]).T.copy()
+
+
+Booster = Generator[Question, tuple[np.ndarray, np.ndarray], list[Tree]]
+
+
+def boost(run: Run) -> Booster:
+    """Yield questions, receive their answers over all rows, and return the trees."""
+    settings, trees, lowest = run.settings, [], [math.inf]
+    stretch, root = settings.fewest_trees, np.zeros(1, np.int32)
+    while len(trees) < settings.max_trees:
+        salt, columns = run.draw(len(trees))
+        seed = Tree(root, np.full(1, LEAF_CUT, np.uint8), root, root, 0)
+        question = Question(trees, salt, columns, run.bin_counts[columns], seed, root)
+        histograms, [error] = yield question
+        lowest.append(min(lowest[-1], error))
+        is_judged = run.is_trial and len(trees) >= stretch
+        if is_judged and lowest[-1] >= (1 - settings.min_gain) * lowest[-1 - stretch]:
+            break
+        trees.append((yield from _grow(run, question, histograms)))
+    return trees
+
+
+def _grow(run: Run, question: Question, histograms: np.ndarray) -> Generator:
+    """The tree that always splits the leaf with the most to gain, found one level at a time.
+
+    The best split of every leaf of a level is noted, and the next level looks only below those that
+    would be among the chosen ones so far. Of two siblings only the smaller is asked about: the
+    other's histogram is what that leaves of their parent's.
     """
-
-    settings: TreeSettings
-    bin_counts: np.ndarray
-    unit: float
-    residual_row: int
-    unapplied: list[Tree] = field(default_factory=list)
-    saplings: list[Sapling] = field(default_factory=list)
-
-    def residuals(self, block: Block) -> np.ndarray:
-        """What all finished trees leave unexplained."""
-        residuals = block.residuals[self.residual_row]
-        for tree in self.unapplied:
-            residuals = residuals - tree.predict(block.bins)
-        return residuals
-
-    def cell_count(self) -> int:
-        """The number of cells in this scan's totals. Each has a residual sum and a row count."""
-        return int(sum(self._sizes()))
-
-    def add_block(self, block: Block, totals: np.ndarray) -> int:
-        """Add a block's rows to the totals, and return the absolute error of its watched rows."""
-        residuals = np.rint(self.residuals(block), dtype=float).clip(-_MAX_RESIDUAL, _MAX_RESIDUAL)
-        labelled = ~np.isnan(residuals)
-        watched = labelled & (block.tickets < int(self.settings.watch_share * _TICKETS))
-        fitted, weights = labelled ^ watched, residuals * 2**_COUNT_BITS + 1
-        last_drawn = int(self.settings.row_share * (_TICKETS - 1))
-        parts = []
-        for sapling, size in zip(self.saplings, self._sizes()):
-            if not size:
-                continue
-            drawn = fitted & (block.tickets * np.uint32(sapling.salt) <= last_drawn)
-            leaves = leaf_numbers(sapling.splits, sapling.columns, sapling.cuts, block.bins)
-            if len(sapling.open_leaves):
-                parts += self._histograms(sapling, block, leaves, drawn, weights)
-            else:
-                parts.append(np.bincount(leaves[drawn], weights[drawn], size))
-        summed = np.concatenate(parts, dtype=np.int64, casting="unsafe")
-        totals[0] += summed >> _COUNT_BITS
-        totals[1] += summed & (2**_COUNT_BITS - 1)
-        return int(np.abs(residuals[watched]).sum())
-
-    def advance(self, totals: np.ndarray) -> tuple[list[Tree], list[Sapling]]:
-        """From the totals over all rows: the tree that is finished, if any, and the rest."""
-        finished, growing = [], []
-        parts = np.split(totals, np.cumsum(self._sizes()), axis=1)
-        for sapling, (sums, counts) in zip(self.saplings, parts):
-            if len(sapling.open_leaves):
-                growing.append(self._deepen(sapling, *self._best_splits(sapling, sums, counts)))
-            elif len(sums):
-                step = self._shrunk(sums) * np.sign(sums) / self._weight(counts)
-                values = (self.settings.learning_rate * step).astype(np.float32)
-                finished.append(Tree(sapling.splits, sapling.columns, sapling.cuts, values))
-            else:
-                growing.append(sapling)
-        return finished, growing
-
-    def _sizes(self) -> list[int]:
-        """An open leaf needs a histogram. The oldest sapling, once grown, needs a sum per leaf."""
-        sizes = [len(s.open_leaves) * self.bin_counts[s.candidates].sum() for s in self.saplings]
-        return [sizes[0] or len(self.saplings[0].splits) + 1, *sizes[1:]]
-
-    def _histograms(
-        self,
-        sapling: Sapling,
-        block: Block,
-        leaves: np.ndarray,
-        drawn: np.ndarray,
-        weights: np.ndarray,
-    ) -> list[np.ndarray]:
-        """Per candidate column, the summed weights by bin and, within a bin, by open leaf."""
-        slots = len(sapling.open_leaves)
-        sizes = slots * self.bin_counts[sapling.candidates]
-        slot_of_leaf = np.full(len(sapling.splits) + 1, slots, np.min_scalar_type(sizes.max()))
-        slot_of_leaf[sapling.open_leaves] = np.arange(slots)
-        row_slots = slot_of_leaf.take(leaves)
-        rows = np.flatnonzero(drawn & (row_slots < slots))
-        cells = block.bins[sapling.candidates].take(rows, axis=1).astype(row_slots.dtype)
-        cells *= slots
-        cells += row_slots.take(rows)
-        weights = weights.take(rows)
-        return [np.bincount(column, weights, size) for column, size in zip(cells, sizes.tolist())]
-
-    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums) - self.settings.l1_penalty / self.unit, 0.0)
-
-    def _weight(self, counts: np.ndarray) -> np.ndarray:
-        return np.maximum(counts, 1) + self.settings.l2_penalty
-
-    def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(sums)) / self._weight(counts)
-
-    def _best_splits(
-        self, sapling: Sapling, sums: np.ndarray, counts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gain, column and cut of the best split of each open leaf."""
-        widths = self.bin_counts[sapling.candidates]
-        position = np.repeat(np.arange(len(widths)), widths)
-
-        def sides(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            running = histograms.reshape(len(position), -1).T.cumsum(axis=1)
-            whole = running[:, [widths[0] - 1]]
-            below = running - whole * position
-            return below, whole - below, whole
-
-        below, above, whole = zip(sides(sums), sides(counts))
-        gains = self._score(*below) + self._score(*above) - self._score(*whole)
-        gains *= np.minimum(below[1], above[1]) >= self.settings.min_leaf_rows
-        best = gains.argmax(axis=1)
-        cuts = best - (np.cumsum(widths) - widths)[position[best]]
-        return gains.max(axis=1), sapling.candidates[position[best]], cuts
-
-    def _deepen(
-        self, sapling: Sapling, gains: np.ndarray, columns: np.ndarray, cuts: np.ndarray
-    ) -> Sapling:
-        """Add a level of splits, drop the weakest beyond the leaf limit and open the new leaves."""
-        useful = gains > _LEAST_GAIN
-        merits = np.append(sapling.merits, np.minimum(gains, sapling.open_merits)[useful])
-        room = self.settings.max_leaves - 1 if self.settings.max_leaves else None
-        kept = np.sort(np.argsort(-merits, kind="stable")[:room])
-        renumbered = np.zeros(len(merits) + 1, np.int32)
-        renumbered[kept + 1] = np.arange(1, len(kept) + 1)
-        splits = renumbered[np.append(sapling.splits, sapling.open_leaves[useful])[kept]]
-        merits = merits[kept]
-
-        to_beat = merits.min() if len(kept) == room else 0.0
-        may_deepen = sapling.depth + 1 < self.settings.max_depth
-        fresh = np.flatnonzero(may_deepen & (kept >= len(sapling.splits)) & (merits > to_beat))
-        return replace(
-            sapling,
-            depth=sapling.depth + 1,
-            splits=splits,
-            columns=np.append(sapling.columns, columns[useful])[kept].astype(np.int32),
-            cuts=np.append(sapling.cuts, cuts[useful])[kept].astype(np.uint8),
-            merits=merits,
-            open_leaves=np.append(splits[fresh], fresh + 1),
-            open_merits=np.tile(merits[fresh], 2),
-        )
+    settings, widths, sapling = run.settings, question.widths, question.sapling
+    positions, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
+
+    def up_to_each_bin(histograms: np.ndarray) -> np.ndarray:
+        histograms[:, :, starts[1:]] -= histograms[:, :, : widths[0]].sum(axis=2, keepdims=True)
+        return histograms.cumsum(axis=2)
+
+    level, below, gains = question.leaves, up_to_each_bin(histograms), {}
+    totals = below[:, :, -1]
+    while True:
+        cells, gain = _best_splits(run, below)
+        gains.update(zip(level.tolist(), gain.tolist()))
+        left = below[:, np.arange(len(level)), cells]
+        halves = np.stack([left, below[:, :, -1] - left], axis=2)
+        totals = np.concatenate([totals, halves.reshape(2, -1)], axis=1)
+        tested = positions[cells]
+        sapling = _deepened(sapling, level, question.columns[tested], cells - starts[tested])
+        splits = _best_first(sapling.children.tolist(), gains, settings.max_leaves)
+        parents = [place for place, node in enumerate(level.tolist()) if node in splits]
+        if not parents or sapling.depth == settings.max_depth:
+            return _pruned(run, sapling, splits, totals)
+        firsts, smaller = sapling.children[level[parents]], halves[1, parents].argmin(axis=1)
+        histograms, _ = yield replace(question, sapling=sapling, leaves=firsts + smaller)
+        asked = up_to_each_bin(histograms)
+        below = np.concatenate([asked, below[:, parents] - asked], axis=1)
+        level = np.concatenate([firsts + smaller, firsts + 1 - smaller])
+
+
+def _scores(run: Run, totals: np.ndarray, dtype: type) -> np.ndarray:
+    """How much leaves with these sums and counts lower the loss; -inf if they are too small."""
+    scores, counts = totals.astype(dtype)
+    too_small = counts < run.settings.min_leaf_rows
+    if penalty := run.settings.l1_penalty / run.unit:
+        scores -= scores.clip(-penalty, penalty)
+    scores *= scores
+    counts += max(run.settings.l2_penalty, 1e-20)
+    scores /= counts
+    np.copyto(scores, -np.inf, where=too_small)
+    return scores
+
+
+def _best_splits(run: Run, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each leaf, the cell after which it is best split, and the gain of that."""
+    cells, step = [], _CELLS_AT_ONCE // below.shape[2] + 1
+    for start in range(0, below.shape[1], step):
+        left = below[:, start : start + step]
+        both = _scores(run, left, np.float32)
+        both += _scores(run, left[:, :, -1:] - left, np.float32)
+        cells += both.argmax(axis=1).tolist()
+    left, whole = below[:, np.arange(len(cells)), cells], below[:, :, -1]
+    one, other, undivided = _scores(run, np.stack([left, whole - left, whole], axis=1), np.float64)
+    return np.array(cells), one + other - np.maximum(undivided, 0) * (1 + 1e-12)
+
+
+def _deepened(tree: Tree, leaves: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> Tree:
+    fresh = len(tree.children) + np.arange(2 * len(leaves), dtype=np.int32)
+    deeper = Tree(
+        np.concatenate([tree.columns, 0 * fresh]),
+        np.concatenate([tree.cuts, np.full(len(fresh), LEAF_CUT, np.uint8)]),
+        np.concatenate([tree.children, fresh]),
+        tree.values,
+        tree.depth + 1,
+    )
+    deeper.columns[leaves], deeper.cuts[leaves], deeper.children[leaves] = columns, cuts, fresh[::2]
+    return deeper
+
+
+def _best_first(children: list[int], gains: dict[int, float], max_leaves: int | None) -> dict:
+    """The nodes to split as far as gains are known, in that order, with their children's depth."""
+    splits, waiting = {}, [(-gains[0], 0, 1)]
+    while waiting and -waiting[0][0] > _LEAST_GAIN and len(splits) + 1 != max_leaves:
+        _, node, depth = heapq.heappop(waiting)
+        splits[node] = depth
+        for child in (children[node], children[node] + 1):
+            if child in gains:
+                heapq.heappush(waiting, (-gains[child], child, depth + 1))
+    return splits
+
+
+def _pruned(run: Run, sapling: Tree, splits: dict[int, int], totals: np.ndarray) -> Tree:
+    """The finished tree, with only the chosen splits and with the value of every node."""
+    parents = np.array(list(splits), np.intp)
+    kept = np.append(0, sapling.children[parents, None] + [0, 1])
+    renumbered = np.zeros(len(sapling.children), np.int32)
+    renumbered[kept] = np.arange(len(kept))
+    children, cuts = renumbered[kept], np.full(len(kept), LEAF_CUT, np.uint8)
+    children[renumbered[parents]] = renumbered[sapling.children[parents]]
+    cuts[renumbered[parents]] = sapling.cuts[parents]
+
+    (sums, counts), penalty = totals[:, kept], run.settings.l1_penalty / run.unit
+    steps = (sums - sums.clip(-penalty, penalty)) / (counts.clip(1) + run.settings.l2_penalty)
+    values = np.rint(run.settings.learning_rate * steps).astype(np.int32)
+    return Tree(sapling.columns[kept], cuts, children, values, max(splits.values(), default=0))

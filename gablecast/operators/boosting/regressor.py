@@ -14,18 +14,26 @@ from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
 from gablecast.operators.stages import Fitted, Learner
 
 
-def predictions(forests: Sequence[Forest]) -> Column:
-    """An array with each forest's prediction. Only columns that some tree uses leave the JVM."""
+def predictions(forests: Sequence[Forest], folds: Sequence[int | None] | None = None) -> Column:
+    """An array with each forest's prediction. Only columns that some tree uses leave the JVM.
+
+    With ``folds``, one for each forest, a forest is run only on the rows whose ``fold`` is its own,
+    and stays at its starting value for the others.
+    """
     features = list(dict.fromkeys(name for forest in forests for name in forest.features))
+    bases = [forest.base for forest in forests]
     if not features:
-        return F.lit([forest.base for forest in forests])
-    inputs, place = FeatureMatrix(features), {feature: n for n, feature in enumerate(features)}
+        return F.lit(bases)
+    inputs = FeatureMatrix([*features, "fold"] if folds else features)
+    place = {feature: number for number, feature in enumerate(features)}
     numbered = [replace(f, features=[place[feature] for feature in f.features]) for f in forests]
 
     @F.arrow_udf("array<double>")
     def boosted_trees(arrays: pa.Array) -> pa.Array:
-        matrix = inputs.of(arrays)
-        by_row = np.column_stack([forest.predict(matrix[forest.features]) for forest in numbered])
+        matrix, by_row = inputs.of(arrays), np.tile(bases, (len(arrays), 1))
+        for number, forest in enumerate(numbered):
+            rows = matrix[-1] == folds[number] if folds else slice(None)
+            by_row[rows, number] = forest.predict(matrix[forest.features][:, rows])
         starts = np.arange(0, by_row.size + 1, len(numbered), dtype=np.int32)
         return pa.ListArray.from_arrays(starts, by_row.ravel())
 

@@ -1,0 +1,161 @@
+"""Two ways to spread boosting over a cluster, which give exactly the same trees.
+
+``by_rows`` suits a table of any size: a scan is one job, in which every partition answers the
+questions of many runs and the answers are added up by run. ``by_runs`` suits a coded table that is
+small enough to broadcast, where a job per level would be nearly all waiting: each run is one task.
+"""
+
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
+from gablecast.operators.boosting.blocks import unpack
+from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, Question, Rows, Run, boost
+from gablecast.operators.boosting.trees import Tree
+from gablecast.workspace import cached, checkpoint
+
+# Residuals are stored anew after this many trees; in between, each scan replays the newer trees.
+TREES_PER_CHECKPOINT = 8
+# The runs of one scan are at most this many, and ask for at most this many cells of histograms.
+MAX_RUNS_PER_SCAN = 64
+MAX_CELLS_PER_SCAN = 2**23
+
+
+def by_runs(blocks: DataFrame, runs: Sequence[Run]) -> list[list[Tree]]:
+    """The trees of each run, grown side by side from a broadcast of the blocks."""
+    spark, packed = blocks.sparkSession, [vars(block) for block in unpack(blocks.toArrow())]
+    whole = [np.concatenate([block[name] for block in packed], axis=-1) for name in packed[0]]
+    parts = (np.array_split(a, math.ceil(len(whole[0]) / MAX_BLOCK_ROWS), axis=-1) for a in whole)
+    shared = spark.sparkContext.broadcast([[a.copy() for a in block] for block in zip(*parts)])
+    # The longest runs start first, so that none is left to finish alone.
+    order = sorted(range(len(runs)), key=lambda number: -_likely_length(runs[number]))
+
+    def grow(run: Run) -> list[Tree]:
+        table = [Rows(run, tickets, bins, own[run.label]) for tickets, bins, own in shared.value]
+        booster, answer = boost(run), None
+        try:
+            while question := booster.send(answer):
+                answer = question.blank_answer()
+                for rows in table:
+                    rows.add_answer(question, *answer)
+        except StopIteration as finished:
+            return finished.value
+
+    def grow_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (order[place] for batch in batches for place in batch["id"].to_pylist()):
+            trees = pickle.dumps(list(map(vars, grow(runs[number]))))
+            yield pa.record_batch({"number": [number], "trees": [trees]})
+
+    places = spark.range(len(runs), numPartitions=len(runs))
+    grown = places.mapInArrow(grow_each, "number long, trees binary").toArrow().sort_by("number")
+    shared.destroy()
+    return [[Tree(**tree) for tree in pickle.loads(own.as_buffer())] for own in grown["trees"]]
+
+
+def _likely_length(run: Run) -> int:
+    return run.settings.fewest_trees if run.is_trial else run.settings.max_trees
+
+
+def by_rows(blocks: DataFrame, runs: Sequence[Run]) -> list[list[Tree]]:
+    """The trees of each run, from one scan of the blocks per level and team of runs.
+
+    The bins are written once. Only residuals are checkpointed as the trees accumulate, and both are
+    cached in the same partitions and order, so that a scan joins them without a shuffle.
+    """
+    stored = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+    partitions = min(stored.rdd.getNumPartitions(), most_sources(blocks.sparkSession))
+    widest = max(run.bin_counts[run.columns].sum() * _most_leaves_asked(run) for run in runs)
+    size = int(np.clip(MAX_CELLS_PER_SCAN // widest, 1, MAX_RUNS_PER_SCAN))
+    labels = stored.select("block", "residuals")
+    with _aligned(stored.drop("residuals"), partitions) as bins:
+        teams = (runs[start : start + size] for start in range(0, len(runs), size))
+        return [trees for team in teams for trees in _boost_team(bins, labels, partitions, team)]
+
+
+def _most_leaves_asked(run: Run) -> int:
+    by_depth = 2 ** max(run.settings.max_depth - 2, 0)
+    return min(by_depth, run.settings.max_leaves or by_depth, MAX_CELLS_PER_SCAN)
+
+
+@contextmanager
+def _aligned(blocks: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    with cached(blocks.repartition(partitions, "block").sortWithinPartitions("block")) as aligned:
+        # Spark knows how a cache is partitioned only once it has been filled.
+        aligned.count()
+        yield aligned
+
+
+def _boost_team(
+    bins: DataFrame, labels: DataFrame, partitions: int, team: Sequence[Run]
+) -> list[list[Tree]]:
+    boosters, runs = [boost(run) for run in team], list(team)
+    questions = dict(enumerate(map(next, boosters)))
+    stored_trees, grown = [0] * len(team), [[] for _ in team]
+
+    def pending() -> list[tuple[Run, Question]]:
+        """The open questions, with only the trees that the stored residuals do not reflect."""
+        return [
+            (runs[number], replace(question, trees=question.trees[stored_trees[number] :]))
+            for number, question in questions.items()
+        ]
+
+    def beside_bins(residuals: DataFrame) -> DataFrame:
+        held.close()
+        aligned = held.enter_context(_aligned(residuals, partitions))
+        return bins.join(aligned.hint("merge"), "block")
+
+    with ExitStack() as held:
+        blocks = beside_bins(labels)
+        while questions:
+            if max(len(question.trees) for _, question in pending()) >= TREES_PER_CHECKPOINT:
+                blocks = beside_bins(checkpoint(_current_residuals(blocks, pending())))
+                for label, (number, question) in enumerate(questions.items()):
+                    runs[number] = replace(runs[number], label=label)
+                    stored_trees[number] = len(question.trees)
+            for number, answer in zip(list(questions), _scan(blocks, partitions, pending())):
+                try:
+                    questions[number] = boosters[number].send(answer)
+                except StopIteration as finished:
+                    grown[number] = finished.value
+                    del questions[number]
+    return grown
+
+
+def _current_residuals(blocks: DataFrame, asked: list[tuple[Run, Question]]) -> DataFrame:
+    """Per block, the residuals of each run after its question's trees."""
+
+    def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in zip(batch["block"].to_pylist(), unpack(batch)):
+                residuals = [block.seen_by(run).residuals(last.trees) for run, last in asked]
+                yield pa.record_batch({"block": [number], "residuals": [b"".join(residuals)]})
+
+    return blocks.mapInArrow(update, "block long, residuals binary")
+
+
+def _scan(blocks: DataFrame, partitions: int, asked: list[tuple[Run, Question]]) -> list[tuple]:
+    """The answer over all rows to each question."""
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = [question.blank_answer() for _, question in asked]
+        for block in (block for batch in batches for block in unpack(batch)):
+            for (run, question), answer in zip(asked, answers):
+                block.seen_by(run).add_answer(question, *answer)
+        for number, answer in enumerate(answers):
+            yield partial_sum(number, *answer)
+
+    shapes = [(2, len(question.leaves), question.widths.sum()) for _, question in asked]
+    return add_and_finish(
+        blocks.mapInArrow(summarise, PARTIAL_SCHEMA),
+        partitions,
+        list(map(math.prod, shapes)),
+        lambda number, histograms, error: (histograms.reshape(shapes[number]), error),
+    )

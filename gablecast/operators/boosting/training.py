@@ -1,49 +1,32 @@
-"""The Spark jobs of boosting.
+"""Fitting many forests on one table: coding it, finding each forest's length, and growing it."""
 
-A scan is one job. Every partition sums residuals into histograms for all models, the histograms are
-added up by model, and splits are chosen from the totals. Neither the memory nor the traffic of a
-task grows with the table.
-"""
-
-import math
-from collections import Counter
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
-from gablecast.operators.boosting.blocks import Coding, apply_trees, learn_coding, pack, unpack
-from gablecast.operators.boosting.growth import Grower, Sapling
+from gablecast.operators.boosting.blocks import Coding, label_scale, pack
+from gablecast.operators.boosting.edges import ValueCounts, count_values
+from gablecast.operators.boosting.growth import LEAF_CUT, Run
+from gablecast.operators.boosting.schedules import by_rows, by_runs
 from gablecast.operators.boosting.trees import Forest, Tree, TreeSettings
-from gablecast.operators.matrices import Feature
-from gablecast.session import side_by_side
-from gablecast.workspace import cached, checkpoint
-
-# Residuals are stored anew after this many trees; in between, each scan replays the newer trees.
-TREES_PER_CHECKPOINT = 16
-# Below this many rows a task's histograms would be larger than the rows that they summarise.
-MIN_ROWS_PER_TASK = 25_000
+from gablecast.operators.matrices import Feature, FeatureMatrix
+
+# A coded table up to this size is broadcast; a larger one stays partitioned and is scanned.
+BROADCAST_BYTES = 192 * 2**20
 # From this many rows per core on, the table's own partitions keep all cores busy.
 AMPLE_ROWS_PER_CORE = 1_000_000
-# A task holds the histograms of all models of its scan, each of about a megabyte.
-MAX_MODELS_PER_SCAN = 64
 
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work.
-
-    In a ``Race``, the tasks of one ``entrant`` go on or drop out together.
-    """
+    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work."""
 
     features: Sequence[Feature]
     label: str
     settings: TreeSettings
-    entrant: Hashable = None
 
     @property
     def family(self) -> tuple:
@@ -51,184 +34,100 @@ class BoostingTask:
         return tuple(self.features), self.label, replace(self.settings, max_trees=1)
 
 
-@dataclass(frozen=True)
-class Race:
-    """Successive halving: entrants that trail the others stop growing and keep the trees they have.
-
-    At each number of trees in ``hurdles``, the share ``keep`` of the entrants with the lowest
-    watched error goes on, and never fewer than ``finalists``.
-    """
-
-    hurdles: Sequence[int] = (4, 12)
-    keep: float = 0.25
-    finalists: int = 6
-
-
 def fit_forests(
     rows: DataFrame,
     tasks: Sequence[BoostingTask],
-    row_count: int | None = None,
-    race: Race | None = None,
+    trial_rows: Callable[[], DataFrame] | None = None,
 ) -> list[Forest]:
-    """Fit one forest per task, all from the same scans. ``rows`` must have a ``sale_id``.
+    """Fit one forest per task on all its rows, which must have a ``sale_id``.
+
+    A forest does not depend on which others are fitted with it. Tasks that differ only in
+    ``max_trees`` share one fit, because the shorter forest is the start of the longer one.
 
-    Pass ``row_count`` if it is known, to save the pass that counts the rows. Tasks that differ only
-    in ``max_trees`` share one fit, because the shorter forest is the start of the longer one.
+    If features were learned from the labels, ``trial_rows`` gives the same rows with features that
+    were learned without the watched ones, so that the trial runs cannot see those labels.
     """
-    if race and not all(task.settings.watch_share for task in tasks):
-        raise ValueError("a race is judged on watched rows, so watch_share must be above 0")
-    row_count = rows.count() if row_count is None else row_count
-    if not row_count:
+    table = _CodedTable.of(rows, tasks)
+    if table is None:
         return [Forest(task.settings, [], 0.0, []) for task in tasks]
-    features = list(dict.fromkeys(name for task in tasks for name in task.features))
-    labels = list(dict.fromkeys(task.label for task in tasks))
-    coding = learn_coding(rows, features, labels, row_count)
     longest = {task.family: task for task in sorted(tasks, key=lambda t: t.settings.max_trees)}
-    fits = {family: _Fit(task, coding, features, labels) for family, task in longest.items()}
-
-    with cached(_lay_out(rows, row_count, coding)) as blocks:
-        running = list(fits.values())
-        for hurdle in race.hurdles if race else ():
-            _boost_in_teams(blocks, running, hurdle)
-            running = _front_runners(running, race)
-        _boost_in_teams(blocks, running, math.inf)
-    return [fits[task.family].forest(task.settings) for task in tasks]
-
-
-def _lay_out(rows: DataFrame, row_count: int, coding: Coding) -> DataFrame:
-    """The rows as checkpointed blocks. A small table is dealt out anew; a large one stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if row_count >= cores * AMPLE_ROWS_PER_CORE:
-        return checkpoint(pack(rows, coding)).coalesce(most_sources(rows.sparkSession))
-    partitions = max(min(math.ceil(row_count / MIN_ROWS_PER_TASK), cores), 2)
-    return checkpoint(pack(rows, coding, partitions))
-
-
-class _Fit:
-    """The progress of one task: its finished trees, and the watched error by number of trees."""
-
-    def __init__(
-        self, task: BoostingTask, coding: Coding, features: list[Feature], labels: list[str]
-    ) -> None:
-        """``features`` and ``labels`` are those of all tasks, in the order of the coding."""
-        self.task, self.coding, self.features = task, coding, features
-        self.label = labels.index(task.label)
-        own = set(task.features)
-        self.columns = np.flatnonzero([feature in own for feature in features])
-        bin_counts = np.array([len(cuts) + 1 for cuts in coding.cuts])
-        self.grower = Grower(task.settings, bin_counts, coding.units[self.label], self.label)
-        self.trees: list[Tree] = []
-        self.errors: dict[int, float] = {}
-
-    def rewind(self) -> None:
-        """Go back to the residuals that the blocks were packed with."""
-        self.grower.residual_row = self.label
-        self.grower.unapplied = list(self.trees)
-
-    def sow(self, hurdle: float) -> None:
-        """Start one more tree if there is room, with its own draw of rows and columns."""
-        settings, saplings = self.task.settings, self.grower.saplings
-        number = len(self.trees) + len(saplings)
-        if number < min(settings.max_trees, hurdle) and len(saplings) < settings.overlap:
-            random = np.random.default_rng([settings.seed, number])
-            share = math.ceil(settings.column_share * len(self.columns))
-            drawn = random.permutation(self.columns)[:share][: settings.max_columns]
-            saplings.append(Sapling(2 * int(random.integers(2**31)) + 1, np.sort(drawn)))
-
-    def absorb(self, error: int, finished: list[dict], growing: list[dict]) -> None:
-        self.errors[len(self.trees)] = error * self.grower.unit
-        trees = [Tree(**fields) for fields in finished]
-        self.trees += trees
-        self.grower.unapplied += trees
-        self.grower.saplings = [Sapling(**fields) for fields in growing]
-
-    def is_done(self, hurdle: float) -> bool:
-        settings = self.task.settings
-        if len(self.trees) >= min(settings.max_trees, hurdle):
-            return True
-        latest = max(self.errors, default=0)
-        if not settings.watch_share or latest < settings.patience:
-            return False
-        needed = (1 - settings.min_gain) ** settings.patience
-        return self.errors[latest] >= needed * self.errors[latest - settings.patience]
-
-    def forest(self, settings: TreeSettings) -> Forest:
+    runs = {family: table.run(task) for family, task in longest.items()}
+    trials = {
+        family: replace(run, is_trial=True)
+        for family, run in runs.items()
+        if run.settings.fewest_trees < run.settings.max_trees
+    }
+    if trials:
+        tried = table.grow(trial_rows() if trial_rows else rows, list(trials.values()))
+        for family, trees in zip(trials, tried):
+            settings = replace(runs[family].settings, max_trees=len(trees))
+            runs[family] = replace(runs[family], settings=settings)
+    grown = dict(zip(runs, table.grow(rows, list(runs.values()))))
+    return [table.forest(task, grown[task.family]) for task in tasks]
+
+
+@dataclass
+class _CodedTable:
+    """What the tasks have in common: a column per feature and number of bins, and their labels."""
+
+    columns: list[tuple[Feature, int]]
+    labels: list[str]
+    coding: Coding
+    row_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, tasks: Sequence[BoostingTask]) -> "_CodedTable | None":
+        """Learn the coding from all rows; None if there are none."""
+        columns = list(dict.fromkeys((f, t.settings.max_bins) for t in tasks for f in t.features))
+        labels = list(dict.fromkeys(task.label for task in tasks))
+        inputs = [feature for feature, _ in columns] + labels
+        bins, last = [max_bins for _, max_bins in columns], len(inputs)
+
+        def finish(number: int, values: ValueCounts) -> np.ndarray | tuple[float, float] | int:
+            if number < len(bins):
+                return values.cuts(bins[number])
+            return label_scale(values) if number < last else int(values.counts.sum())
+
+        counted = FeatureMatrix([*inputs, "_row"])
+        found = count_values(rows.withColumn("_row", F.lit(1)), counted, finish)
+        if not found:
+            return None
+        origins, units = np.transpose(found[len(columns) : -1])
+        coding = Coding(FeatureMatrix(inputs), found[: len(columns)], origins, units)
+        return cls(columns, labels, coding, row_count=found[-1])
+
+    def run(self, task: BoostingTask) -> Run:
+        place = {column: number for number, column in enumerate(self.columns)}
+        columns = np.array([place[feature, task.settings.max_bins] for feature in task.features])
+        bin_counts = np.array([len(cuts) + 1 for cuts in self.coding.cuts])
+        label = self.labels.index(task.label)
+        return Run(task.settings, columns, bin_counts, label, float(self.coding.units[label]))
+
+    def grow(self, rows: DataFrame, runs: Sequence[Run]) -> list[list[Tree]]:
+        if self.row_count * (4 + len(self.columns) + 8 * len(self.labels)) <= BROADCAST_BYTES:
+            return by_runs(pack(rows, self.coding), runs)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        stays_put = self.row_count >= cores * AMPLE_ROWS_PER_CORE
+        return by_rows(pack(rows, self.coding, None if stays_put else cores), runs)
+
+    def forest(self, task: BoostingTask, grown: Sequence[Tree]) -> Forest:
         """The trees in terms of the values of the features that they use, and of the label."""
-        coding, grown = self.coding, self.trees[: settings.max_trees]
-        used = np.unique(np.concatenate([tree.columns for tree in grown]))
+        coding, label = self.coding, self.labels.index(task.label)
+        grown = grown[: task.settings.max_trees]
+        used = np.unique(np.concatenate([tree.columns[tree.cuts != LEAF_CUT] for tree in grown]))
+        renumbered = np.zeros(len(self.columns), np.int32)
+        cuts = np.full((len(self.columns), LEAF_CUT + 1), np.inf)
+        for number, column in enumerate(used):
+            renumbered[column] = number
+            cuts[column, : len(coding.cuts[column])] = coding.cuts[column]
         trees = [
-            Tree(
-                splits=tree.splits,
-                columns=np.searchsorted(used, tree.columns),
-                cuts=np.array([coding.cuts[c][cut] for c, cut in zip(tree.columns, tree.cuts)]),
-                values=tree.values.astype(float) * self.grower.unit,
+            replace(
+                tree,
+                columns=renumbered[tree.columns],
+                cuts=cuts[tree.columns, tree.cuts],
+                values=tree.values * coding.units[label],
             )
             for tree in grown
         ]
-        base = float(coding.origins[self.label])
-        return Forest(settings, [self.features[column] for column in used], base, trees)
-
-
-def _front_runners(fits: list[_Fit], race: Race) -> list[_Fit]:
-    errors: Counter = Counter()
-    for fit in fits:
-        errors[fit.task.entrant] += fit.errors[max(fit.errors)]
-    places = max(math.ceil(race.keep * len(errors)), race.finalists)
-    leaders = set(sorted(errors, key=errors.get)[:places])
-    return [fit for fit in fits if fit.task.entrant in leaders]
-
-
-def _boost_in_teams(blocks: DataFrame, fits: list[_Fit], hurdle: float) -> None:
-    """Deal the fits to teams that scan at once, if they are many or cores would be left idle."""
-    spark, partitions = blocks.sparkSession, max(blocks.rdd.getNumPartitions(), 1)
-    cores = spark.sparkContext.defaultParallelism
-    needed = max(cores / partitions, len(fits) / MAX_MODELS_PER_SCAN)
-    teams = min(math.ceil(needed), len(fits))
-    runs = (partial(_boost, blocks, partitions, fits[n::teams], hurdle) for n in range(teams))
-    side_by_side(spark, *runs)
-
-
-def _boost(packed: DataFrame, partitions: int, fits: list[_Fit], hurdle: float) -> None:
-    """Scan until every fit is done or has as many trees as the hurdle."""
-    blocks = packed
-    for fit in fits:
-        fit.rewind()
-
-    def release(old: DataFrame) -> None:
-        if old is not packed:
-            old.unpersist()
-
-    try:
-        while fits := [fit for fit in fits if not fit.is_done(hurdle)]:
-            growers = [fit.grower for fit in fits]
-            if max(len(grower.unapplied) for grower in growers) >= TREES_PER_CHECKPOINT:
-                stale, blocks = blocks, checkpoint(apply_trees(blocks, growers)).persist()
-                release(stale)
-                for number, grower in enumerate(growers):
-                    grower.residual_row, grower.unapplied = number, []
-            for fit in fits:
-                fit.sow(hurdle)
-            for fit, outcome in zip(fits, _scan(blocks, partitions, growers), strict=True):
-                fit.absorb(*outcome)
-    finally:
-        release(blocks)
-
-
-def _scan(blocks: DataFrame, partitions: int, growers: list[Grower]) -> list[tuple]:
-    """Per grower: its watched error, and its finished and growing trees after one more level."""
-
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((2, grower.cell_count()), np.int64) for grower in growers]
-        errors = np.zeros((len(growers), 1), np.int64)
-        for block in unpack(batches):
-            errors[:, 0] += [grower.add_block(block, own) for grower, own in zip(growers, totals)]
-        for number, own in enumerate(totals):
-            narrow = own.astype(np.int32)
-            yield partial_sum(number, narrow if (narrow == own).all() else own, errors[number])
-
-    def decide(number: int, totals: np.ndarray, error: np.ndarray) -> tuple:
-        finished, growing = growers[number].advance(totals.reshape(2, -1))
-        return error.item(), list(map(vars, finished)), list(map(vars, growing))
-
-    partials = blocks.mapInArrow(summarise, PARTIAL_SCHEMA)
-    return add_and_finish(partials, partitions, [g.cell_count() for g in growers], decide)
+        features = [self.columns[column][0] for column in used]
+        return Forest(task.settings, features, float(coding.origins[label]), trees)

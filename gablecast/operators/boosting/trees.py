@@ -1,5 +1,6 @@
 """The settings of boosted trees, and the fitted trees themselves."""
 
+import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,19 +14,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown under squared loss, and when boosting stops.
+    """How trees are grown under squared loss, and how many.
 
-    Each tree sees a random ``row_share`` of the rows and a random ``column_share`` of the features,
-    though no more than ``max_columns``: among hundreds of related features, a fresh small draw for
-    each tree predicts as well. A leaf predicts its summed residual, moved towards 0 by
-    ``l1_penalty``, over its rows plus ``l2_penalty``. ``max_leaves`` keeps the best splits only.
+    Each tree sees a random ``row_share`` of the rows and a random ``column_share`` of the features.
+    A leaf predicts its summed residual, moved towards 0 by ``l1_penalty``, over its rows plus
+    ``l2_penalty``. ``max_leaves`` keeps the best splits only. A feature can be split between any
+    two of its values if it has at most ``max_bins``, and otherwise at that many quantiles.
 
-    ``max_trees`` is an upper limit. A random ``watch_share`` of the rows is watched instead of
-    fitted, and boosting stops once ``patience`` trees in a row have together lowered the absolute
-    error there by less than the share ``min_gain`` per tree. ``watch_share=0`` fits all trees.
-
-    Up to ``overlap`` trees grow at once, one level per scan. Their upper splits are then chosen on
-    slightly older residuals, while leaf values always use current ones. 1 is textbook boosting.
+    ``max_trees`` is an upper limit. A trial run, which watches a tenth of the rows instead of
+    fitting them, goes on until their absolute error has stopped falling: until the last
+    ``patience / learning_rate`` trees have together gained less than the share ``min_gain``. As
+    many trees are then grown on all rows. With ``patience=None`` all ``max_trees`` are grown.
     """
 
     max_trees: int = 100
@@ -34,61 +33,60 @@ class TreeSettings:
     learning_rate: float = 0.1
     row_share: float = 1.0
     column_share: float = 1.0
-    max_columns: int | None = 96
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
     min_leaf_rows: int = 20
-    watch_share: float = 0.1
+    max_bins: int = 127
     min_gain: float = 0.005
-    patience: int = 4
-    overlap: int = 10
+    patience: float | None = 6.0
     seed: int = 42
 
     def __post_init__(self) -> None:
-        counts = ("max_trees", "max_depth", "min_leaf_rows", "patience", "overlap")
+        counts = ("max_trees", "max_depth", "min_leaf_rows")
         shares = ("learning_rate", "row_share", "column_share")
         in_range = {
             **{name: getattr(self, name) >= 1 for name in counts},
             **{name: 0 < getattr(self, name) <= 1 for name in shares},
             **{name: getattr(self, name) >= 0 for name in ("l1_penalty", "l2_penalty", "seed")},
-            **{name: 0 <= getattr(self, name) < 1 for name in ("watch_share", "min_gain")},
-            "max_columns": self.max_columns is None or self.max_columns >= 1,
+            "max_bins": 2 <= self.max_bins <= 255,
             "max_leaves": self.max_leaves is None or self.max_leaves >= 2,
+            "min_gain": 0 <= self.min_gain < 1,
+            "patience": self.patience is None or self.patience > 0,
         }
         wrong = [f"{name}={getattr(self, name)}" for name, fine in in_range.items() if not fine]
         if wrong:
             raise ValueError(f"settings out of range: {', '.join(wrong)}")
 
-
-def leaf_numbers(
-    splits: np.ndarray, columns: np.ndarray, cuts: np.ndarray, matrix: np.ndarray
-) -> np.ndarray:
-    """The leaf of each row of a columns-by-rows matrix.
-
-    All rows start in leaf 0. Split ``i`` moves those of leaf ``splits[i]`` whose ``columns[i]``
-    exceeds ``cuts[i]`` to the new leaf ``i + 1``. A missing value exceeds nothing.
-    """
-    inside = np.ones((len(splits) + 1, matrix.shape[1]), bool)
-    np.greater(matrix[columns], cuts[:, None], out=inside[1:])
-    leaves = list(inside)
-    for leaf, moved in zip(splits.tolist(), leaves[1:]):
-        moved &= leaves[leaf]
-        leaves[leaf] ^= moved
-    numbers = np.arange(len(inside), dtype=np.min_scalar_type(len(inside)))
-    return (inside.view(np.uint8) * numbers[:, None]).max(axis=0)
+    @property
+    def fewest_trees(self) -> int:
+        """The stretch of trees over which a trial run judges the gain, and so its least length."""
+        stretch = math.inf if self.patience is None else self.patience / self.learning_rate
+        return math.ceil(min(stretch, self.max_trees))
 
 
 @dataclass
 class Tree:
-    """The splits of one tree, as ``leaf_numbers`` reads them, and the value of each leaf."""
+    """One entry per node, the root first, and the number of levels below the root.
+
+    A row goes on to ``children[node]``, or to the node after that if its ``columns[node]`` exceeds
+    ``cuts[node]``. A missing value exceeds nothing. A leaf is its own child, with a cut that
+    nothing exceeds.
+    """
 
-    splits: np.ndarray
     columns: np.ndarray
     cuts: np.ndarray
+    children: np.ndarray
     values: np.ndarray
+    depth: int
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return self.values.take(leaf_numbers(self.splits, self.columns, self.cuts, matrix))
+        """The value of each row of a columns-by-rows matrix, found in one step per level."""
+        count = matrix.shape[1]
+        rows, nodes, starts = np.arange(count), np.zeros(count, int), self.columns * np.intp(count)
+        for _ in range(self.depth):
+            tested = matrix.take(starts.take(nodes) + rows)
+            nodes = np.add(self.children.take(nodes), tested > self.cuts.take(nodes), dtype=int)
+        return self.values.take(nodes)
 
 
 @dataclass
@@ -101,7 +99,7 @@ class Forest:
     trees: Sequence[Tree]
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        total = np.full(matrix.shape[1], self.base)
+        matrix, total = np.ascontiguousarray(matrix), np.full(matrix.shape[1], self.base)
         for tree in self.trees:
             total += tree.predict(matrix)
         return total

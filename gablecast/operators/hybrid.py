@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,9 @@ from gablecast.functions.numeric import array_mean, constant
 from gablecast.operators.boosting import (
     BoostingTask,
     Forest,
-    Race,
     TreeSettings,
     fit_forests,
+    is_watched,
     predictions,
 )
 from gablecast.operators.encode import TableEncoder, TableEncoding
@@ -34,31 +35,38 @@ from gablecast.operators.trend import CalendarTrend, MonthlySummary, summarise_m
 from gablecast.session import side_by_side
 from gablecast.sources.tables import small_table
 
-# A forecast trend may leave its training range by half of the price at most.
-TREND_LEEWAY = math.log(1.5)
 # Every predicted price lies between one penny and a number that sums still keep finite.
 LOG_PRICE_RANGE = (math.log1p(0.01), math.log(1e300))
 
 
 @dataclass(frozen=True)
 class HybridSettings:
-    """The trend's penalty and the trees' settings. An infinite penalty leaves all to the trees."""
+    """The trend's penalty and the trees' settings. An infinite penalty leaves all to the trees.
+
+    The trend is a polynomial of degree 12, which runs off within years of its last month. For
+    prices that far ahead, ``trend_leeway`` holds the log trend within that distance of its training
+    range: 0.4 allows about half as much again as the dearest month.
+    """
 
     ridge_alpha: float = 0.1
     trees: TreeSettings = TreeSettings()
+    trend_leeway: float | None = None
 
     def __post_init__(self) -> None:
         if not self.ridge_alpha >= 0:
             raise ValueError(f"settings out of range: ridge_alpha={self.ridge_alpha}")
+        if not (self.trend_leeway is None or self.trend_leeway >= 0):
+            raise ValueError(f"settings out of range: trend_leeway={self.trend_leeway}")
 
     def override(self, **changes: Any) -> "HybridSettings":
         """A copy with some settings changed. A name that is no setting is refused."""
-        known = ["ridge_alpha", *(setting.name for setting in fields(TreeSettings))]
+        of_trend = ("ridge_alpha", "trend_leeway")
+        known = [*of_trend, *(setting.name for setting in fields(TreeSettings))]
         unknown = [name for name in changes if name not in known]
         if unknown:
             raise ValueError(f"no such setting: {', '.join(unknown)}; choose from {known}")
-        ridge_alpha = changes.pop("ridge_alpha", self.ridge_alpha)
-        return HybridSettings(ridge_alpha, replace(self.trees, **changes))
+        trend = {name: changes.pop(name) for name in of_trend if name in changes}
+        return replace(self, **trend, trees=replace(self.trees, **changes))
 
 
 # The tuned settings of the forecast models.
@@ -83,14 +91,10 @@ class Member:
 
     name: str
     scope: Scope
-    ridge_alpha: float
+    settings: HybridSettings
     trend_column: str
     forest: Forest
 
-    @property
-    def settings(self) -> HybridSettings:
-        return HybridSettings(self.ridge_alpha, self.forest.settings)
-
 
 @dataclass
 class HybridInputs(Fitted):
@@ -110,7 +114,7 @@ class HybridInputs(Fitted):
         return [*self.encoding.features(scope), *combinations]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trends = {name: trend.column(TREND_LEEWAY) for name, trend in self.trends.items()}
+        trends = {name: trend.column() for name, trend in self.trends.items()}
         dated = dataset.withColumn("month_start", month_start())
         encoded = self.encoding.transform(join_calendar(dated, self.first_month, trends))
         return self.searched.ingredients(encoded) if self.searched else encoded
@@ -137,8 +141,9 @@ class HybridModel(Fitted):
         return small_table(spark, rows, "model string, fold int, trees int, features_used int")
 
     def out_of_fold(self, dataset: DataFrame) -> DataFrame:
-        """Like ``transform``, but each row keeps only the members that never saw its ``fold``."""
-        return self._price(dataset, unseen_members(self._components()))
+        """Like ``transform``, but a row is priced only by members that never saw its ``fold``."""
+        folds = [entry.scope.held_out_fold for entry in self.members]
+        return self._price(dataset, unseen_members(self._components()), folds)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._price(dataset, self._components())
@@ -152,10 +157,12 @@ class HybridModel(Fitted):
         }
         return F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
 
-    def _price(self, rows: DataFrame, components: Column) -> DataFrame:
+    def _price(
+        self, rows: DataFrame, components: Column, folds: Sequence[int | None] | None = None
+    ) -> DataFrame:
         return (
             self.inputs.transform(rows)
-            .withColumn("_residuals", predictions([entry.forest for entry in self.members]))
+            .withColumn("_residuals", predictions([entry.forest for entry in self.members], folds))
             .withColumn("members", F.transform(components, _priced))
             .withColumn("prediction", mean_price(F.col("members")))
             .drop("_residuals", *self.inputs.trends)
@@ -168,11 +175,18 @@ def _priced(entry: Column) -> Column:
     residual = F.least(F.greatest(entry["residual_log"], lowest - trend), highest - trend)
     return (
         entry.withField("residual_log", residual)
-        .withField("trend_price", F.expm1(F.when(trend < lowest, lowest).otherwise(trend)))
-        .withField("price", F.expm1(trend + residual))
+        .withField("trend_price", as_price(trend))
+        .withField("price", as_price(trend + residual))
     )
 
 
+def as_price(log_price: Column) -> Column:
+    """exp(log_price) - 1, kept finite and positive. Null stays null."""
+    lowest, highest = LOG_PRICE_RANGE
+    too_low, too_high = log_price < lowest, log_price > highest
+    return F.expm1(F.when(too_low, lowest).when(too_high, highest).otherwise(log_price))
+
+
 def mean_price(members: Column) -> Column:
     """The plain mean of the members' prices, not of their logarithms."""
     return array_mean(members["price"])
@@ -211,25 +225,33 @@ class PreparedTraining:
         inputs = HybridInputs(overall.first_month, {}, encoding, searched)
         return cls(rows, int(overall.counts.sum()), scopes, months, inputs)
 
-    def fit(self, settings: Mapping[str, HybridSettings], race: Race | None = None) -> HybridModel:
-        """Fit one hybrid per scope and named settings, all in the same scans."""
+    @cached_property
+    def trial_encoding(self) -> TableEncoding:
+        """Encoders that hold none of the prices by which trial runs decide when to stop."""
+        return TableEncoder(list(TERMS), self.scopes).fit(self.rows.where(~is_watched()))
+
+    def fit(self, settings: Mapping[str, HybridSettings]) -> HybridModel:
+        """Fit one hybrid per scope and named settings, all in the same jobs."""
         if not settings:
             raise ValueError("a model needs at least one member")
-        alphas = list(dict.fromkeys(chosen.ridge_alpha for chosen in settings.values()))
+        kinds = list(dict.fromkeys((s.ridge_alpha, s.trend_leeway) for s in settings.values()))
         trends, labels, tasks, described = {}, {}, [], []
         for scope, months in zip(self.scopes, self.months):
             for name, chosen in settings.items():
-                trend = scope.column(f"_trend_{alphas.index(chosen.ridge_alpha)}")
+                kind = chosen.ridge_alpha, chosen.trend_leeway
+                trend = scope.column(f"_trend_{kinds.index(kind)}")
                 label = f"{trend}_residual"
                 if trend not in trends:
-                    trends[trend] = months.ridge(chosen.ridge_alpha)
+                    trends[trend] = months.ridge(*kind)
                     labels[label] = scope.only(F.log1p("price") - F.col(trend))
-                tasks.append(BoostingTask(self.inputs.features(scope), label, chosen.trees, name))
-                described.append((name, scope, chosen.ridge_alpha, trend))
-
+                tasks.append(BoostingTask(self.inputs.features(scope), label, chosen.trees))
+                described.append((name, scope, chosen, trend))
         inputs = replace(self.inputs, trends=trends)
-        labelled = inputs.transform(self.rows).withColumns(labels)
-        forests = fit_forests(labelled, tasks, self.row_count, race)
+
+        def labelled(encoding: TableEncoding) -> DataFrame:
+            return replace(inputs, encoding=encoding).transform(self.rows).withColumns(labels)
+
+        forests = fit_forests(labelled(inputs.encoding), tasks, lambda: labelled(self.trial_encoding))
         members = [Member(*description, forest) for description, forest in zip(described, forests)]
         return HybridModel(inputs, members)
 

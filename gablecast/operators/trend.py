@@ -26,26 +26,22 @@ _NOISE = 1e-12
 
 @dataclass
 class CalendarTrend:
-    """A linear function of the unscaled terms, and the range that it spans in training."""
+    """A linear function of the unscaled terms, held between two ``bounds`` if it has any."""
 
     intercept: float | None
     weights: dict[str, float]
-    lowest: float = 0.0
-    highest: float = 0.0
+    bounds: Sequence[float] | None = None
 
-    def column(self, leeway: float | None = None) -> Column:
-        """The trend over ``calendar_table``; null if there was nothing to fit on.
-
-        A polynomial of degree 12 runs off to infinity within a few years of its last month, so
-        ``leeway`` can hold the trend within that distance of its training range.
-        """
+    def column(self) -> Column:
+        """The trend over ``calendar_table``; null if there was nothing to fit on."""
         if self.intercept is None:
             return F.lit(None).cast("double")
         terms = (f"{double_sql(weight)} * {name}" for name, weight in self.weights.items())
         value = F.expr(" + ".join([double_sql(self.intercept), *terms]))
-        if leeway is None:
+        if self.bounds is None:
             return value
-        return F.least(F.greatest(value, F.lit(self.lowest - leeway)), F.lit(self.highest + leeway))
+        lowest, highest = map(F.lit, self.bounds)
+        return F.least(F.greatest(value, lowest), highest)
 
 
 @dataclass
@@ -80,14 +76,17 @@ class MonthlySummary:
         spreads = np.sqrt(np.average((self.terms - centres) ** 2, axis=0, weights=self.counts))
         return centres, np.where(spreads < _NOISE, 1.0, spreads)
 
-    def ridge(self, alpha: float) -> CalendarTrend:
-        """The ridge fit on the standardised independent terms. An infinite alpha gives the mean."""
+    def ridge(self, alpha: float, leeway: float | None = None) -> CalendarTrend:
+        """The ridge fit on the standardised independent terms. An infinite alpha gives the mean.
+
+        With ``leeway``, the trend stays within that distance of its range over these months.
+        """
         if not len(self.counts):
             return CalendarTrend(None, {})
         level = float(np.average(self.means, weights=self.counts))
         names = [name for name in self.independent_terms() if name != "const"]
         if math.isinf(alpha) or not names:
-            return CalendarTrend(level, {}, level, level)
+            return CalendarTrend(level, {})
         used = [list(TERMS).index(name) for name in names]
         centres, spreads = (figures[used] for figures in self.scaling())
         standardised = (self.terms[:, used] - centres) / spreads
@@ -95,12 +94,11 @@ class MonthlySummary:
         system = np.vstack([standardised * root[:, None], math.sqrt(alpha) * np.eye(len(used))])
         targets = np.append((self.means - level) * root, np.zeros(len(used)))
         solution = np.linalg.lstsq(system, targets)[0]
-        fitted, weights = level + standardised @ solution, solution / spreads
+        fitted, weights = (level + standardised @ solution).tolist(), solution / spreads
         return CalendarTrend(
             intercept=float(level - weights @ centres),
             weights=dict(zip(names, weights.tolist())),
-            lowest=float(fitted.min()),
-            highest=float(fitted.max()),
+            bounds=None if leeway is None else [min(fitted) - leeway, max(fitted) + leeway],
         )
 
 
@@ -160,3 +158,26 @@ class CalendarScaler(Learner):
             return CalendarTerms(None, dict.fromkeys(names, (0.0, 1.0)))
         scaling = dict(zip(TERMS, np.transpose(months.scaling()).tolist()))
         return CalendarTerms(months.first_month, {name: scaling[name] for name in names})
+
+
+@dataclass
+class CalendarRidgeModel(Fitted):
+    """Adds ``prediction``, the trend in the month of the sale."""
+
+    first_month: date | None
+    trend: CalendarTrend
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        dated = dataset.withColumn("month_start", month_start())
+        return join_calendar(dated, self.first_month, {"prediction": self.trend.column()})
+
+
+@dataclass
+class CalendarRidge(Learner):
+    """The ridge calendar trend of ``label`` as an estimator of its own."""
+
+    alpha: float
+
+    def _fit(self, dataset: DataFrame) -> CalendarRidgeModel:
+        [months] = summarise_months(dataset, [F.col("label")])
+        return CalendarRidgeModel(months.first_month, months.ridge(self.alpha))

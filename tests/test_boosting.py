@@ -11,15 +11,20 @@ from gablecast.operators import array_sums
 from gablecast.operators.boosting import (
     BoostedTrees,
     BoostingTask,
-    Race,
     TreeSettings,
     fit_forests,
+    is_watched,
+    predictions,
+    schedules,
     training,
 )
+from gablecast.operators.boosting.edges import ValueCounts
+from gablecast.operators.boosting.growth import Run
+from gablecast.workspace import checkpoint
 from tests.comparing import by_id
 
 FEATURES = ["a", "b", "c", "flag"]
-PLAIN = TreeSettings(max_trees=3, max_depth=3, learning_rate=0.5, watch_share=0.0)
+PLAIN = TreeSettings(max_trees=3, max_depth=3, learning_rate=0.5)
 
 
 @pytest.fixture(scope="module")
@@ -78,49 +83,44 @@ def boost_row_by_row(rows, settings):
 
 
 def test_forests_equal_textbook_boosting(table, rows):
-    exact = replace(PLAIN, overlap=1)
     variants = [
-        replace(exact, max_leaves=None),
-        replace(exact, max_depth=6, max_leaves=9),
-        replace(exact, l1_penalty=15.0, l2_penalty=40.0, min_leaf_rows=1),
+        TreeSettings(max_trees=4),
+        replace(PLAIN, max_leaves=None),
+        replace(PLAIN, max_depth=6, max_leaves=9),
+        replace(PLAIN, l1_penalty=15.0, l2_penalty=40.0, min_leaf_rows=1),
     ]
     forests = fit_forests(table, [BoostingTask(FEATURES, "label", chosen) for chosen in variants])
     for forest, chosen in zip(forests, variants):
         assert np.allclose(predict(forest, rows), boost_row_by_row(rows, chosen), atol=1e-3)
 
 
-def test_forests_do_not_depend_on_partitions_shuffles_or_checkpoints(table, rows, monkeypatch):
-    chosen = replace(PLAIN, max_trees=5, row_share=0.7, column_share=0.7, watch_share=0.1)
-    tasks = [BoostingTask(FEATURES, "label", replace(chosen, seed=seed)) for seed in (1, 2)]
-    expected = [predict(forest, rows) for forest in fit_forests(table, tasks)]
-    monkeypatch.setattr(training, "AMPLE_ROWS_PER_CORE", 1)
-    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 0)
-    monkeypatch.setattr(array_sums, "FAN_IN", 3)
-    forests = fit_forests(table.repartition(11, "c"), tasks)
-    assert np.array_equal([predict(forest, rows) for forest in forests], expected)
-    assert not np.allclose(*expected)
-
-
-def test_losing_cached_blocks_before_every_scan_changes_nothing(spark, table, rows, monkeypatch):
-    tasks, scan = [BoostingTask(FEATURES, "label", PLAIN)], training._scan
-    [expected] = fit_forests(table, tasks)
-
-    def scan_after_loss(*arguments):
-        spark.catalog.clearCache()
-        return scan(*arguments)
+def test_scanning_partitions_gives_the_same_forests_despite_losses(spark, table, rows, monkeypatch):
+    chosen = replace(PLAIN, max_trees=6, max_depth=2, row_share=0.7, column_share=0.7)
+    variants = [replace(chosen, seed=1, max_trees=3, max_depth=3), replace(chosen, seed=2)]
+    variants += [replace(chosen, patience=0.5, min_gain=0.1)]
+    tasks = [BoostingTask(FEATURES, "label", settings) for settings in variants]
+    expected, scan, stored = fit_forests(table, tasks), schedules._scan, []
+    assert len(expected[-1].trees) < 6
 
-    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(training, "_scan", scan_after_loss)
-    assert np.array_equal(predict(*fit_forests(table, tasks), rows), predict(expected, rows))
+    def scan_after_loss(blocks, partitions, asked):
+        if len(stored) == 2:
+            spark.catalog.clearCache()
+        elif len(stored) == 1:
+            plan = blocks._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
+        return scan(blocks, partitions, asked)
 
-
-def depth_of(tree):
-    depths = [0]
-    for leaf in tree.splits:
-        depths[leaf] += 1
-        depths.append(depths[leaf])
-    return max(depths)
+    monkeypatch.setattr(training, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(training, "AMPLE_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(schedules, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(schedules, "_scan", scan_after_loss)
+    monkeypatch.setattr(schedules, "checkpoint", lambda r: stored.append(r.columns) or checkpoint(r))
+    monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 1000)
+    monkeypatch.setattr(array_sums, "FAN_IN", 3)
+    for forest, known in zip(fit_forests(table.repartition(4, "c"), tasks), expected):
+        assert np.array_equal(predict(forest, rows), predict(known, rows))
+    # The bins are written once for the trial runs and once for the final ones.
+    assert len(stored) > 3 and sum("bins" in columns for columns in stored) == 2
 
 
 def test_boosting_keeps_its_limits_stops_by_itself_and_predicts_unseen_rows(table, rows):
@@ -128,13 +128,58 @@ def test_boosting_keeps_its_limits_stops_by_itself_and_predicts_unseen_rows(tabl
     masked = table.withColumn("label", F.when(F.col("sale_id") % 4 > 0, F.col("label")))
     model = BoostedTrees(FEATURES, settings=chosen).fit(masked)
     trees = model.forest.trees
-    assert 10 < len(trees) < 100
-    assert max(len(tree.values) for tree in trees) == 12 and max(map(depth_of, trees)) == 5
+    assert chosen.fewest_trees < len(trees) < 500
+    assert max(np.isinf(tree.cuts).sum() for tree in trees) == 12
+    assert max(tree.depth for tree in trees) == 5
     unseen = by_id(model.transform(table))[::4]
     assert ((unseen.prediction - unseen.label) ** 2).mean() < 0.25 * unseen.label.var()
     assert np.array_equal(unseen.prediction, predict(model.forest, rows[::4]))
 
 
+def test_a_stopped_forest_fits_all_rows_and_is_as_good_as_one_twice_as_long(table, rows):
+    training_rows, unseen = table.where("sale_id % 4 > 0"), rows[::4]
+    rates = [replace(PLAIN, max_trees=20_000, learning_rate=rate) for rate in (0.005, 0.0884)]
+    stopped = fit_forests(training_rows, [BoostingTask(FEATURES, "label", s) for s in rates])
+    doubled = [replace(f.settings, max_trees=2 * len(f.trees), patience=None) for f in stopped]
+    longer = fit_forests(training_rows, [BoostingTask(FEATURES, "label", s) for s in doubled])
+    for short, long in zip(stopped, longer):
+        errors = [abs(predict(forest, unseen) - unseen.label).mean() for forest in (short, long)]
+        assert errors[0] < 1.02 * errors[1]
+        start = replace(long, trees=long.trees[: len(short.trees)])
+        assert np.array_equal(predict(short, rows), predict(start, rows))
+
+
+def test_a_flag_of_one_watched_row_in_twenty_thousand_is_split_on_and_not_clipped(spark):
+    ids = spark.range(20_000).toDF("sale_id")
+    flagged = F.col("sale_id") == ids.where(is_watched()).first().sale_id
+    table = ids.withColumns({"flag": flagged.cast("int"), "label": flagged.cast("int") * 1e9})
+    settings = TreeSettings(learning_rate=0.5, min_leaf_rows=1)
+    forest = BoostedTrees(["flag"], settings=settings).fit(table).forest
+    assert forest.predict(np.array([[0, 1]])) == pytest.approx([0, 1e9], abs=2e7)
+
+
+def test_a_tree_draws_its_share_of_any_number_of_columns():
+    run = Run(TreeSettings(column_share=0.86), np.arange(200), np.full(200, 2), 0, 1.0)
+    assert len(set(run.draw(0)[1])) == 172
+
+
+def test_cuts_are_even_quantiles_however_the_values_are_dealt():
+    values = np.random.default_rng(1).standard_cauchy(50_000) + 51.5
+    parts = [ValueCounts.of(part) for part in np.array_split(np.sort(values), 40)]
+    cuts = ValueCounts.of(values).cuts(100)
+    assert np.array_equal(sum(parts[1:], parts[0]).cuts(100), cuts)
+    assert np.bincount(np.searchsorted(cuts, values))[1:] == pytest.approx([500] * 100, abs=130)
+    assert len(ValueCounts.of(np.arange(120.0).repeat(np.arange(1, 121))).cuts(127)) == 120
+
+
+def test_a_forest_is_run_only_on_the_rows_of_its_fold(table, rows):
+    [forest] = fit_forests(table, [BoostingTask(FEATURES, "label", PLAIN)])
+    scored = table.withColumn("fold", F.col("sale_id") % 2)
+    both = np.stack(by_id(scored.withColumn("both", predictions([forest] * 2, [0, 1]))).both)
+    assert np.array_equal(both[::2, 0], predict(forest, rows[::2]))
+    assert set(both[1::2, 0]) == set(both[::2, 1]) == {forest.base}
+
+
 def test_a_shorter_forest_is_the_start_of_a_longer_one(table, rows):
     tasks = [BoostingTask(FEATURES, "label", replace(PLAIN, max_trees=n)) for n in (4, 2)]
     longer, shared = fit_forests(table, tasks)
@@ -143,14 +188,12 @@ def test_a_shorter_forest_is_the_start_of_a_longer_one(table, rows):
     assert np.array_equal(predict(shared, rows), predict(alone, rows))
 
 
-def test_a_race_stops_the_entrants_that_trail(table):
-    chosen = replace(PLAIN, max_trees=5, watch_share=0.2, patience=9)
-    tasks = [
-        BoostingTask(FEATURES, "label", replace(chosen, learning_rate=rate), entrant=rate)
-        for rate in (0.01, 0.4, 0.02)
-    ]
-    forests = fit_forests(table, tasks, race=Race(hurdles=[3], finalists=1))
-    assert [len(forest.trees) for forest in forests] == [3, 5, 3]
+def test_a_forest_is_the_same_alone_and_beside_better_ones(table, rows):
+    rivals = [replace(PLAIN, learning_rate=0.01, column_share=0.5), replace(PLAIN, max_bins=4)]
+    tasks = [BoostingTask(FEATURES, "label", rivals[0]), BoostingTask(["c", "a"], "label", PLAIN)]
+    *_, beside = fit_forests(table, [BoostingTask(FEATURES, "label", rivals[1]), *tasks[::-1]])
+    [alone] = fit_forests(table, tasks[:1])
+    assert np.array_equal(predict(beside, rows), predict(alone, rows))
 
 
 @pytest.mark.parametrize("count", [0, 1, 30])

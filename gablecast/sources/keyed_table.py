@@ -1,26 +1,42 @@
 """A Parquet table with one row per key that takes numbered, repeatable upserts."""
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gablecast.sources import files
 from gablecast.workspace import cached
 
-_MARKER = "_COMMITTED"
+_LATEST = "_LATEST"
+_MANIFEST = "_MANIFEST"
+
+
+class _Part(NamedTuple):
+    """The folders that hold a part's rows, oldest first, and at most how many rows those are."""
+
+    folders: list[str]
+    rows: int
+
+
+# A part's number is a 1 followed by the leading bits that the hashes of its keys share.
+_Parts = dict[int, _Part]
+_WHOLE = 1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of versions, each holding either all rows or only the rows that changed.
+    """Rows in parts by the hash of their key, so that a batch costs only the parts it touches.
 
-    A version counts once its marker exists and is never written again, so a stop at any moment
-    leaves the table readable and a repeated write is harmless. An upsert writes just its own rows;
-    after ``max_change_sets`` of them the whole table is written anew, which keeps reads short.
+    An upsert writes just its own rows. A part that has gathered ``max_change_sets`` of those is
+    written anew, and split if it has outgrown ``part_rows``, so that all parts stay small.
+
+    Each version has a manifest of all parts. It counts once the table points at it and is never
+    written again, so a stop at any moment leaves the table readable and a repeat is harmless.
     """
 
     spark: SparkSession
@@ -28,71 +44,107 @@ class KeyedTable:
     key: Sequence[str]
     schema: StructType
     max_change_sets: int = 16
+    part_rows: int = 1_000_000
 
     def latest_version(self) -> int | None:
         """The number of the newest committed version; None for a table never written."""
-        return max(self._committed(), default=None)
+        if not files.matching(self.spark, f"{self.folder}/{_LATEST}"):
+            return None
+        pointer = files.read_text(self.spark, f"{self.folder}/{_LATEST}")
+        if pointer.endswith("\n"):
+            return int(pointer)
+        # The last writer stopped while pointing at its version, which was complete by then.
+        return int(files.matching(self.spark, f"{self.folder}/*/{_MANIFEST}")[-1].split("/")[-2])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        whole, change_sets = self._live_folders(before)
+        parts = self._parts(before).values()
+        oldest = self._scan([folder for part in parts for folder in part.folders[:1]])
+        change_sets = [folder for part in parts for folder in part.folders[1:]]
         if not change_sets:
-            return self._scan(whole).drop("_version")
+            return oldest.drop("_version")
         changes = self._newest(self._scan(change_sets))
-        if not whole:
-            return changes
-        return self._overlay(self._scan(whole).drop("_version"), changes)
+        return self._match(oldest.drop("_version"), changes, "left_anti").unionByName(changes)
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys found in ``keys`` only."""
-        whole, change_sets = self._live_folders(before)
-        return self._newest(self._match(self._scan(whole + change_sets), keys, "left_semi"))
+        """Like ``read``, for the keys found in ``keys`` only. Other parts are not opened."""
+        parts = self._parts(before)
+        touched = self._count_by_part(keys, parts) if len(parts) > 1 else parts
+        stored = self._scan([folder for number in touched for folder in parts[number].folders])
+        return self._newest(self._match(stored, keys, "left_semi"))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Add or replace rows by key. ``changes`` holds each key at most once."""
-        whole, change_sets = self._live_folders(version)
-        if not whole:
-            self.replace(changes, version)
-        elif len(change_sets) >= self.max_change_sets:
-            with cached(changes):
-                self.replace(self._overlay(self.read(version), changes), version)
-        else:
-            self._commit(changes, version, "changes")
+        if self._is_written(version):
+            return
+        parts, name = self._parts(), f"{version:010d}"
+        with cached(self._stamped(changes, version)) as rows:
+            added, rewritten = self._count_by_part(rows, parts), []
+            for number, count in added.items():
+                folders, total = parts[number].folders, parts[number].rows + count
+                if len(folders) > self.max_change_sets or total > self.part_rows:
+                    rewritten += parts.pop(number).folders
+                    # New parts are at most half full, so that they can grow before the next split.
+                    bits = ((2 * total - 1) // self.part_rows).bit_length()
+                    parts |= dict.fromkeys(range(number << bits, number + 1 << bits), _Part([], 0))
+            if rewritten:
+                rows = self._stamped(self._newest(rows.union(self._scan(rewritten))), version)
+            if rewritten or not added.keys() <= parts.keys():
+                added = self._count_by_part(rows, parts)
+            placed = rows.withColumn("_part", self._part_number(parts)).repartition("_part")
+            placed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.folder}/{name}")
+        for number, count in added.items():
+            folders, earlier = parts[number]
+            parts[number] = _Part([*folders, f"{name}/_part={number}"], earlier + count)
+        self._commit(parts, version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, version, "whole")
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version in self._committed():
-            return
-        path = f"{self.folder}/{version:010d}-{kind}"
-        stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias("_version"))
-        stamped.write.mode("overwrite").parquet(path)
-        files.write_text(self.spark, f"{path}/{_MARKER}")
-
-    def _committed(self) -> dict[int, str]:
-        markers = files.matching(self.spark, f"{self.folder}/*/{_MARKER}")
-        paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(re.search(r"(\d+)-\w+$", path)[1]): path for path in paths}
-
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest whole version, if there is one, and the change sets that follow it."""
-        whole, change_sets = [], []
-        for version, path in sorted(self._committed().items()):
-            if before is not None and version >= before:
-                break
-            if path.endswith("whole"):
-                whole, change_sets = [path], []
-            else:
-                change_sets.append(path)
-        return whole, change_sets
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+        """Make ``rows`` the whole table. They are not moved; the next upsert lays out the parts."""
+        if not self._is_written(version):
+            name = f"{version:010d}"
+            self._stamped(rows, version).write.mode("overwrite").parquet(f"{self.folder}/{name}")
+            self._commit({_WHOLE: _Part([name], self._scan([name]).count())}, version)
+
+    def _is_written(self, version: int) -> bool:
+        latest = self.latest_version()
+        return latest is not None and version <= latest
+
+    def _commit(self, parts: _Parts, version: int) -> None:
+        manifest = json.dumps({"previous": self.latest_version(), "parts": parts})
+        files.write_text(self.spark, f"{self.folder}/{version:010d}/{_MANIFEST}", manifest)
+        files.write_text(self.spark, f"{self.folder}/{_LATEST}", f"{version}\n")
+
+    def _parts(self, before: int | None = None) -> _Parts:
+        version = self.latest_version()
+        while version is not None:
+            path = f"{self.folder}/{version:010d}/{_MANIFEST}"
+            manifest = json.loads(files.read_text(self.spark, path))
+            if before is None or version < before:
+                return {int(number): _Part(*part) for number, part in manifest["parts"].items()}
+            version = manifest["previous"]
+        return {_WHOLE: _Part([], 0)}
+
+    def _part_number(self, parts: Collection[int]) -> Column:
+        hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
+        deepest = F.shiftrightunsigned(hashed, 2).bitwiseOR(F.lit(_WHOLE << 62))
+        choices = []
+        for length in {number.bit_length() for number in parts}:
+            prefix = F.shiftright(deepest, 63 - length)
+            as_long = [number for number in parts if number.bit_length() == length]
+            choices.append(F.when(prefix.isin(as_long), prefix))
+        return F.coalesce(*choices)
+
+    def _count_by_part(self, rows: DataFrame, parts: Collection[int]) -> dict[int, int]:
+        return dict(rows.groupBy(self._part_number(parts).alias("_part")).count().collect())
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(version).cast("long").alias("_version"))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_version", LongType())])
-        if not paths:
+        if not folders:
             return self.spark.createDataFrame([], stored).limit(0)
-        return self.spark.read.schema(stored).parquet(*paths)
+        return self.spark.read.schema(stored).parquet(*(f"{self.folder}/{f}" for f in folders))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), "_version")
@@ -102,7 +154,3 @@ class KeyedTable:
         wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in self.key)).distinct()
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
         return rows.join(wanted, same_key, how)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = self._match(rows, changes, "left_anti")
-        return untouched.unionByName(changes.select(*self.schema.names))

@@ -14,22 +14,23 @@ FEATURES = ("outcode", "postcode", "tenure", "property_type")
 
 
 class LiveCategoryMeans(StreamJob):
-    """Keeps the mean price per category, starting from ``sales``, which must not change later."""
+    """Keeps the mean price per category, starting from ``sales``, which are read only once."""
 
     def __init__(self, spark: SparkSession, folder: str, sales: DataFrame) -> None:
         super().__init__(spark, folder)
         self._sales = sales
-        self._ledger = NoticeLedger(spark, f"{folder}/notices", sales)
+        self._ledger = NoticeLedger(spark, f"{folder}/notices")
         key = "feature string, category string"
         self._prices = RunningMeans(spark, f"{folder}/lookup", key, ["price"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The starting sales become version 0 of the lookup, unless an earlier run stored it."""
+        """The starting sales become version 0 of both tables, unless an earlier run stored it."""
+        self._ledger.start_from(self._sales)
         self._add(self._sales.withColumn("sign", F.lit(1)), version=0)
         return stream
 
     def process(self, batch: DataFrame, number: int) -> None:
-        with self._ledger.record(batch, number) as changes:
+        with self._ledger.record(batch, number + 1) as changes:
             self._add(changes, version=number + 1)
 
     def result(self) -> DataFrame:

@@ -17,25 +17,20 @@ _BAND_BITS = 16
 
 
 class NoticeLedger:
-    """Remembers each sale's current notice, to tell what a batch of notices changes.
+    """Remembers each sale's current notice, to tell what a batch of notices changes."""
 
-    A sale of ``earlier_sales`` counts as a notice that is older than any real one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, earlier_sales: DataFrame | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, ["sale_id"], NOTICE_SCHEMA)
-        self._earlier_sales = earlier_sales
+
+    def start_from(self, sales: DataFrame) -> None:
+        """Store sales as version 0, once, as notices that are older than any real one."""
+        blanks = ("bigint(NULL) AS notice_id", "timestamp(NULL) AS recorded_at")
+        self._table.upsert(sales.selectExpr("*", *blanks), version=0)
 
     @contextmanager
     def record(self, notices: DataFrame, version: int) -> Iterator[DataFrame]:
         """Store the notices; yield their sales before (``sign`` -1) and after (``sign`` 1)."""
         before = self._table.read_keys(notices, before=version)
-        if self._earlier_sales is not None:
-            noticed = notices.select("sale_id").distinct()
-            earlier = self._earlier_sales.join(noticed, "sale_id", "left_semi")
-            before = current_notices(before.unionByName(earlier, allowMissingColumns=True))
         with cached(before), cached(current_notices(notices.unionByName(before))) as after:
             self._table.upsert(after, version)
             taken_back = before.withColumn("sign", F.lit(-1))

@@ -8,6 +8,8 @@ from gablecast.functions.errors import error_pct
 from gablecast.functions.numeric import is_finite
 from gablecast.operators.baseline import DistrictBaseline
 from gablecast.operators.stages import Fitted
+from gablecast.sources.keyed_table import KeyedTable
+from gablecast.sources.model_store import ModelStore
 from gablecast.sources.tables import sold_homes, stream_table, training_sales
 from gablecast.streaming.corrections import NoticeLedger, RunningMeans
 from gablecast.streaming.job import StreamJob
@@ -19,22 +21,24 @@ _MEASURES = ("mean_error", "mae", "mse", "mean_error_pct")
 class ForecastErrors(StreamJob):
     """Keeps a model's errors per month on the sales that are not among ``known_sales``.
 
-    A corrected sale's old error is taken back by scoring its old version again, so a resumed job
-    must be given the same model.
+    A corrected sale's old error is taken back by scoring its old version again. So the first run
+    stores the model and the known ids, and a resumed job keeps to those, whatever it is given.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, model: Fitted, known_sales: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self._model = model
-        self._known_ids = known_sales.select("sale_id")
+        frozen = ModelStore(spark, f"{folder}/model")
+        self._model = frozen.current() or frozen.publish(model)
+        ids = known_sales.select("sale_id")
+        self._known = KeyedTable(spark, f"{folder}/known", ["sale_id"], ids.schema)
+        self._known.upsert(ids, version=0)
         self._ledger = NoticeLedger(spark, f"{folder}/notices")
         self._errors = RunningMeans(spark, f"{folder}/errors", "month_start date", _MEASURES)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # The batch's few ids filter the many known ones first, so that those are never shuffled.
-        known = self._known_ids.join(batch.select("sale_id").distinct(), "sale_id", "left_semi")
+        known = self._known.read_keys(batch)
         with self._ledger.record(batch.join(known, "sale_id", "left_anti"), number) as changes:
             scored = self._model.transform(changes.where(is_finite("price")).where("price > 0"))
             error = F.col("prediction") - F.col("price")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gablecast.operators.template import deliver_prices
 from gablecast.plans.ingest import run_ingest, run_merge
 from gablecast.schemas import TEMPLATE_SCHEMA
-from gablecast.sources import sale_lines
+from gablecast.sources import files, sale_lines
 from gablecast.sources.csv_files import read_csv, read_input, write_csv
 from gablecast.sources.keyed_table import KeyedTable
 from gablecast.workspace import shared_root
@@ -34,6 +34,18 @@ def test_csv_keeps_every_character_and_digit(spark, tmp_path):
     assert sorted(map(tuple, found), key=repr) == sorted(rows, key=repr)
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ('a"",\nb', False)])
+def test_one_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, name, is_split):
+    lines = ["name,value", *(f"plain,{number}" for number in range(20_000)), f'"{name}",-1']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    rows = read_input(session, str(tmp_path / "in.csv"), PAIRS)
+    assert (len(rows.inputFiles()) > 1) == is_split
+    expected = [(name.replace('""', '"'), -1), *(("plain", number) for number in range(20_000))]
+    assert sorted(rows.collect()) == expected
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"note,price,sale_id\r\nx,inf,1\r\ny,NaN,2\r\nz,NA,3\r\n")
     rows = read_input(spark, str(tmp_path / "in.csv"), TEMPLATE_SCHEMA)
@@ -91,7 +103,24 @@ def test_a_keyed_table_follows_a_dictionary_through_rewrites(spark, tmp_path):
     assert dict(table.read(before=3).collect()) == history[3]
     wanted = spark.createDataFrame([(None,), (None,), ("c",), ("z",)], "name string")
     assert dict(table.read_keys(wanted).collect()) == {None: 2, "c": 5}
-    assert len(list(tmp_path.glob("*-whole"))) == 2
+    assert not any("0000000000" in path for path in table.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"], PAIRS, max_change_sets=1, part_rows=200)
+    rows = spark.range(3000).selectExpr("string(id) AS name", "0D AS value")
+    table.replace(rows.where("name < 150"), 0)
+    table.upsert(rows.where("name >= 100"), 1)
+    one = spark.createDataFrame([("7", 1.0)], PAIRS)
+    assert spark.read.parquet(*table.read_keys(one).inputFiles()).count() <= 200
+    for version in (2, 3):
+        table.upsert(one, version)
+    written = [spark.read.parquet(f"{tmp_path}/{version:010d}").count() for version in (2, 3)]
+    assert 1 == written[0] < written[1] <= 200
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (3000, 1)
+    # What a stop in the middle of pointing at a new version leaves behind.
+    files.write_text(spark, f"{tmp_path}/_LATEST")
+    assert table.latest_version() == 3
 
 
 def test_a_version_is_written_once_and_only_counts_when_complete(spark, tmp_path):

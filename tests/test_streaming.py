@@ -75,10 +75,11 @@ def test_category_means(spark, awkward_dir, bumpy_run):
     assert_as_stated(job.result(), "stream_category_means", awkward_dir)
 
 
-def test_forecast_errors(spark, awkward_dir, bumpy_run):
-    model = DistrictBaseline().fit(training_sales(spark, awkward_dir))
+def test_forecast_errors_keep_to_the_model_of_the_first_run(spark, awkward_dir, bumpy_run):
     sales = sold_homes(spark, awkward_dir)
-    job = bumpy_run(lambda folder: ForecastErrors(spark, folder, model, sales), "sale_feed")
+    training = [training_sales(spark, awkward_dir), frame(spark, [sale(1, price=5.0)])]
+    models = map(DistrictBaseline().fit, training)
+    job = bumpy_run(lambda folder: ForecastErrors(spark, folder, next(models), sales), "sale_feed")
     assert_as_stated(job.result(), "stream_forecast_errors", awkward_dir)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, HybridSettings
 from gablecast.operators.map_view import map_view
@@ -16,30 +17,44 @@ from gablecast.plans.catalog import all_queries
 from gablecast.plans.error_map import run_error_map
 from gablecast.plans.exploration import run_exploration
 from gablecast.plans.forecast import run_forecast, run_scoring
-from gablecast.schemas import HOME_SCHEMA, SALE_SCHEMA
+from gablecast.plans.refresh import run_refresh
+from gablecast.schemas import HOME_SCHEMA, NO_COLUMNS, NOTICE_SCHEMA, SALE_SCHEMA, widened
 from gablecast.session import build_session
 from gablecast.sources.csv_files import read_input
 from gablecast.workspace import store
 
 
+def _extras(given: argparse.Namespace) -> StructType:
+    return StructType.fromDDL(given.extra_columns) if given.extra_columns else NO_COLUMNS
+
+
 def _forecast(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Train the ten-model ensemble on all features and fill the prediction template."""
     members = {name: s.override(**dict(given.set)) for name, s in ENSEMBLE_MEMBERS.items()}
     locations = (given.sales, given.homes, given.template, given.output)
-    return run_forecast(spark, *locations, members, given.single_file).scores
+    return run_forecast(spark, *locations, members, given.single_file, _extras(given)).scores
 
 
 def _train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Fit one hybrid and save it."""
-    regressor = PriceRegressor({"compact": COMPACT.override(**dict(given.set))})
-    model = regressor.fit(read_input(spark, given.sales, SALE_SCHEMA))
+    members, extras = {"compact": COMPACT.override(**dict(given.set))}, _extras(given)
+    sales = read_input(spark, given.sales, widened(SALE_SCHEMA, extras))
+    model = PriceRegressor(members, extra_columns=extras.names).fit(sales)
     model.save(given.model)
     return model.hybrid.describe(spark)
 
 
 def _score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Price homes with a saved model."""
-    return run_scoring(read_input(spark, given.homes, HOME_SCHEMA), given.model, given.output)
+    homes = read_input(spark, given.homes, widened(HOME_SCHEMA, _extras(given)))
+    return run_scoring(homes, given.model, given.output)
+
+
+def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Retrain after new and corrected sales, and publish the model if it beats the stored one."""
+    sales = read_input(spark, given.sales, SALE_SCHEMA)
+    compared = run_refresh(sales, read_input(spark, given.notices, NOTICE_SCHEMA), given.models)
+    return compared.select("candidate_rows", "current_mae", "candidate_mae", "promoted").limit(1)
 
 
 def _tune(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -93,7 +108,14 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command("forecast", _forecast, "sales", "homes", "template", "output")
     forecast.add_argument("--single-file", action="store_true", help="deliver one CSV file")
     train = command("train", _train, "sales", "model")
-    command("score", _score, "homes", "model", "output")
+    score = command("score", _score, "homes", "model", "output")
+    for reading in (forecast, train, score):
+        reading.add_argument(
+            "--extra-columns",
+            metavar="COLUMNS",
+            help='further columns to learn from, such as "condition string, garden_sqm double"',
+        )
+    command("refresh", _refresh, "sales", "notices", "models")
     tune = command("tune", _tune, "sales", "output")
     tune.add_argument("--grid", action="store_true", help="try the grid, not random settings")
     tune.add_argument("--trials", type=int, default=TRIALS, help="the number of random settings")

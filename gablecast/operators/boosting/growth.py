@@ -99,7 +99,8 @@ class Rows:
             error += np.abs(self._residuals[self._watched]).sum()
         summed, count = np.zeros_like(histograms[0]), len(question.columns)
         step = _CELLS_AT_ONCE // count + 1
-        for sums, rows in zip(summed, self._rows_of(question.sapling, question.leaves, self._inside)):
+        by_leaf = self._rows_of(question.sapling, question.leaves, self._inside)
+        for sums, rows in zip(summed, by_leaf):
             for some in (rows[start : start + step] for start in range(0, len(rows), step)):
                 cells = self._cells.take(some, axis=0).ravel().astype(np.intp)
                 np.add.at(sums, cells, self._weights.take(some).repeat(count))
@@ -117,7 +118,8 @@ class Rows:
                 path.append(node)
             for parent in reversed(path):
                 above = inside[parent] & (self.bins[tree.columns[parent]] > tree.cuts[parent])
-                inside[children[parent]], inside[children[parent] + 1] = inside[parent] ^ above, above
+                inside[children[parent]] = inside[parent] ^ above
+                inside[children[parent] + 1] = above
         return [inside[node].nonzero()[0] for node in nodes.tolist()]
 
     def _apply(self, trees: list[Tree]) -> None:

@@ -1,5 +1,6 @@
 """From raw sales to model inputs. Everything that is learned comes from the training rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,7 @@ from gablecast.functions.address import address_pieces, address_traits
 from gablecast.functions.calendar import TERMS
 from gablecast.functions.dates import days_since, month_start
 from gablecast.functions.geo import location_traits
-from gablecast.functions.numeric import finite_or_null, numeric_columns, text_columns
+from gablecast.functions.numeric import finite_or_null, numeric_columns, quoted, text_columns
 from gablecast.functions.rooms import district_crosses, room_counts
 from gablecast.operators.clusters import LocationClusterer, LocationClusters
 from gablecast.operators.combinations import CombinationSearch, Recipe
@@ -34,11 +35,26 @@ class HomeFeatures(Fitted):
     """Fills the attributes and adds time, address, room and location features.
 
     The raw address, the postcode and the country are dropped. No feature depends on any price.
+    The caller's ``extra_columns`` are renamed, so that theirs can clash with no name of ours.
     """
 
     first_month: date | None
     fills: Fills
     clusters: LocationClusters | None = None
+    extra_columns: Sequence[str] = ()
+
+    def feature_of(self, extra_column: str) -> str:
+        """The name under which one of the caller's own columns is a feature."""
+        return f"extra_{list(self.extra_columns).index(extra_column)}"
+
+    def _with_extras(self, rows: DataFrame) -> DataFrame:
+        """Numbers stay numbers, and a column of any other type becomes text."""
+        numbers, others = numeric_columns(rows), rows.drop(*self.extra_columns).columns
+        extras = (
+            f"{'double' if name in numbers else 'string'}({quoted(name)}) {self.feature_of(name)}"
+            for name in self.extra_columns
+        )
+        return rows.selectExpr(*map(quoted, others), *extras) if self.extra_columns else rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         derived = {
@@ -50,7 +66,7 @@ class HomeFeatures(Fitted):
             **district_crosses(),
             **location_traits(),
         }
-        filled = self.fills.transform(finite_or_null(dataset))
+        filled = self.fills.transform(finite_or_null(self._with_extras(dataset)))
         features = filled.withColumns(derived).drop("full_address", "postcode", "country")
         return self.clusters.transform(features) if self.clusters else features
 
@@ -60,6 +76,7 @@ class HomeFeatureBuilder(Learner):
     """Learns the origin of elapsed time, the attributes' fills and, if asked, location clusters."""
 
     clusterer: LocationClusterer | None = None
+    extra_columns: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> HomeFeatures:
         (first_month, _), fills, clusters = side_by_side(
@@ -68,7 +85,7 @@ class HomeFeatureBuilder(Learner):
             lambda: AttributeImputer().fit(dataset),
             lambda: self.clusterer.fit(dataset) if self.clusterer else None,
         )
-        return HomeFeatures(first_month, fills, clusters)
+        return HomeFeatures(first_month, fills, clusters, self.extra_columns)
 
     def fit_transform(self, sales: DataFrame) -> tuple[HomeFeatures, DataFrame]:
         """The fitted features, and those of the sales, stored for the many passes of training."""

@@ -251,7 +251,8 @@ class PreparedTraining:
         def labelled(encoding: TableEncoding) -> DataFrame:
             return replace(inputs, encoding=encoding).transform(self.rows).withColumns(labels)
 
-        forests = fit_forests(labelled(inputs.encoding), tasks, lambda: labelled(self.trial_encoding))
+        rows = labelled(inputs.encoding)
+        forests = fit_forests(rows, tasks, lambda: labelled(self.trial_encoding))
         members = [Member(*description, forest) for description, forest in zip(described, forests)]
         return HybridModel(inputs, members)
 

@@ -1,6 +1,6 @@
 """Features, encoders and hybrids as one model that prices raw homes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,18 +30,21 @@ class PriceRegressor(Learner):
 
     Each of ``members`` is fitted on all those sales, or with ``folds`` once without each fold.
     ``all_features`` adds the two costly families: location clusters and searched combinations.
+    ``extra_columns`` names the caller's own features, which homes to be priced must have too.
     """
 
     members: Mapping[str, HybridSettings] = field(default_factory=lambda: {"compact": COMPACT})
     folds: int | None = None
     all_features: bool = False
+    extra_columns: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> PriceModel:
         return self.fit_with_rows(dataset)[0]
 
     def fit_with_rows(self, sales: DataFrame) -> tuple[PriceModel, DataFrame]:
         """The model, and the features and folds of its training rows, for judging its hybrid."""
-        builder = HomeFeatureBuilder(LocationClusterer() if self.all_features else None)
+        clusterer = LocationClusterer() if self.all_features else None
+        builder = HomeFeatureBuilder(clusterer, self.extra_columns)
         features, rows = builder.fit_transform(sales.where(has_usable_price()))
         searched = FullFeatureSearch().fit(rows) if self.all_features else None
         scopes = ALL_ROWS

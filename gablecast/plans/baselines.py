@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from gablecast.functions.calendar import calendar_table
 from gablecast.functions.dates import date_literal, days_since, month_start
-from gablecast.functions.geo import CITY_CENTER, distance_km
 from gablecast.operators import baseline
 from gablecast.operators.features import month_range
-from gablecast.operators.impute import Fills
 from gablecast.operators.linear import Ridge
+from gablecast.operators.members import LinearHybrid
 from gablecast.operators.metrics import score_models
-from gablecast.operators.quantiles import medians
 from gablecast.operators.template import deliver_prices
 from gablecast.operators.trend import summarise_months
-from gablecast.operators.two_stage import TwoStageRegressor
 from gablecast.session import side_by_side
 from gablecast.sources.tables import (
     all_homes,
@@ -25,8 +22,6 @@ from gablecast.sources.tables import (
 )
 from gablecast.workspace import new_folder
 
-LINEAR_FEATURES = ("floor_area_sqm", "bedrooms", "bathrooms", "living_rooms", "center_km")
-
 
 def district_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far above or below the market's log-price trend each district sells."""
@@ -83,15 +78,8 @@ def ridge_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of the unpriced homes from two linear stages: time first, then size and distance."""
-
-    def inputs(homes: DataFrame) -> DataFrame:
-        return baseline.with_days(homes).withColumn("center_km", distance_km(CITY_CENTER))
-
-    sales = inputs(training_sales(spark, data_dir))
-    fills = Fills(dict.fromkeys(LINEAR_FEATURES, 0.0) | medians(sales, LINEAR_FEATURES))
-    stages = (Ridge(names, alpha=baseline.TREND_PENALTY) for names in (["days"], LINEAR_FEATURES))
-    model = TwoStageRegressor(*stages).fit(fills.transform(sales))
-    priced = model.transform(fills.transform(inputs(unpriced_homes(spark, data_dir))))
+    model = LinearHybrid().fit(training_sales(spark, data_dir))
+    priced = model.transform(unpriced_homes(spark, data_dir))
     return priced.selectExpr(
         "sale_id", "trend AS trend_log", "residual AS residual_log", "prediction"
     )

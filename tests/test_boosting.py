@@ -102,6 +102,10 @@ def test_scanning_partitions_gives_the_same_forests_despite_losses(spark, table,
     expected, scan, stored = fit_forests(table, tasks), schedules._scan, []
     assert len(expected[-1].trees) < 6
 
+    def noted_checkpoint(blocks):
+        stored.append(blocks.columns)
+        return checkpoint(blocks)
+
     def scan_after_loss(blocks, partitions, asked):
         if len(stored) == 2:
             spark.catalog.clearCache()
@@ -114,7 +118,7 @@ def test_scanning_partitions_gives_the_same_forests_despite_losses(spark, table,
     monkeypatch.setattr(training, "AMPLE_ROWS_PER_CORE", 1)
     monkeypatch.setattr(schedules, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(schedules, "_scan", scan_after_loss)
-    monkeypatch.setattr(schedules, "checkpoint", lambda r: stored.append(r.columns) or checkpoint(r))
+    monkeypatch.setattr(schedules, "checkpoint", noted_checkpoint)
     monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 1000)
     monkeypatch.setattr(array_sums, "FAN_IN", 3)
     for forest, known in zip(fit_forests(table.repartition(4, "c"), tasks), expected):

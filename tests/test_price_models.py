@@ -5,18 +5,42 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS
+from gablecast.functions.calendar import calendar_table
+from gablecast.operators import hybrid
+from gablecast.operators.boosting import is_watched
+from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, PreparedTraining, member
 from gablecast.operators.price_model import PriceModel, PriceRegressor
-from gablecast.operators.splits import with_folds
+from gablecast.operators.splits import ALL_ROWS, with_folds
+from gablecast.operators.trend import summarise_months
 from gablecast.plans import error_map, forecast, validation
 from gablecast.schemas import HOME_SCHEMA
 from gablecast.sources.csv_files import read_csv, write_csv
-from gablecast.sources.tables import read_table, sold_homes, training_sales
+from gablecast.sources.tables import read_table, sold_homes, training_sales, unpriced_homes
 from gablecast.streaming.scoring import stream_score_homes
 from tests.comparing import by_id, finite_table, usable_sales, yearly_median_error
 from tests.made_up import frame, sale
 
 FEW_TREES = {name: settings.override(max_trees=6) for name, settings in ENSEMBLE_MEMBERS.items()}
+SOME_TREES = {name: settings.override(max_trees=40) for name, settings in ENSEMBLE_MEMBERS.items()}
+
+
+@pytest.fixture(scope="module")
+def grown_forests():
+    return {}
+
+
+@pytest.fixture
+def forecast_dir(medium_dir, grown_forests, monkeypatch):
+    """20,000 sales, on which the jobs that fit the same forests to all of them grow those once."""
+    fit_forests = hybrid.fit_forests
+
+    def fit_once(rows, tasks, trial_rows):
+        if repr(tasks) not in grown_forests:
+            grown_forests[repr(tasks)] = fit_forests(rows, tasks, trial_rows)
+        return grown_forests[repr(tasks)]
+
+    monkeypatch.setattr(hybrid, "fit_forests", fit_once)
+    return medium_dir
 
 
 def error_of(predictions, prices):
@@ -47,13 +71,14 @@ def test_the_trees_explain_most_of_what_the_trend_leaves(spark, medium_dir):
     assert error_of(held.prediction, held.price) < 0.45 * trend_error
 
 
-def test_the_backtest_prices_the_last_twelve_months(spark, small_dir):
-    rows = by_id(validation.forward_backtest(spark, small_dir))
-    assert set(rows.index) == set(usable_sales(small_dir).query("sale_year == 2023").index)
+def test_the_backtest_prices_the_last_twelve_months(spark, medium_dir):
+    rows = by_id(validation.forward_backtest(spark, medium_dir))
+    assert set(rows.index) == set(usable_sales(medium_dir).query("sale_year == 2023").index)
     assert_prices(rows.filter(like="prediction"))
     errors = rows.filter(like="prediction").apply(error_of, prices=rows.price)
     assert errors.hybrid_prediction < 0.8 * errors.trend_prediction
     assert errors.trees_prediction < errors.trend_prediction
+    assert 0.5 < rows.hybrid_prediction.median() / rows.price.median() < 2
 
 
 def test_out_of_fold_prices_and_their_score_beat_the_yearly_median(spark, small_dir):
@@ -90,29 +115,44 @@ def test_segment_errors_cover_the_stored_districts_and_types(spark, small_dir):
     assert np.average(found.mae, weights=found.sale_count) < 0.8 * yearly_median_error(small_dir)
 
 
-def test_the_fold_ensemble_averages_ten_different_prices(spark, small_dir):
-    rows = forecast.fold_ensemble_forecast(spark, small_dir).toPandas()
+def test_no_watched_price_reaches_the_encoders_of_the_trial_run(spark):
+    sales = frame(spark, [sale(number) for number in range(60)])
+    priced = sales.withColumn("price", F.when(is_watched(), 1e9).otherwise(100.0))
+    training = PreparedTraining.of(priced, ALL_ROWS)
+    assert training.trial_encoding.transform(priced).first().outcode == 100
+    assert training.inputs.encoding.transform(priced).first().outcode > 100
+
+
+def test_the_fold_ensemble_averages_ten_different_prices(spark, medium_dir):
+    rows = forecast.fold_ensemble_forecast(spark, medium_dir, SOME_TREES).toPandas()
     members = rows.pivot(index="sale_id", columns=["fold", "model"], values="member_prediction")
-    assert members.shape == (200, 10) and len(members.T.drop_duplicates()) == 10
+    assert members.shape == (2000, 10) and len(members.T.drop_duplicates()) == 10
     assert np.allclose(rows.prediction, members.mean(axis=1)[rows.sale_id])
-    assert_plausible(members.mean(axis=1), small_dir)
+    assert_plausible(members.mean(axis=1), medium_dir)
 
 
-def test_voting_averages_any_members_but_needs_one(spark, small_dir):
-    three = {**FEW_TREES, "shallow": COMPACT.override(max_trees=6, max_depth=2)}
-    rows = by_id(forecast.voting_ensemble(spark, small_dir, three))
+def test_voting_averages_any_members_but_needs_one(spark, medium_dir):
+    three = {**SOME_TREES, "shallow": COMPACT.override(max_trees=6, max_depth=2)}
+    rows = by_id(forecast.voting_ensemble(spark, medium_dir, three))
     assert np.allclose(rows.prediction, rows[[f"{name}_prediction" for name in three]].mean(axis=1))
-    assert_plausible(rows.prediction, small_dir)
+    assert_plausible(rows.prediction, medium_dir)
     with pytest.raises(ValueError, match="at least one member"):
-        forecast.voting_ensemble(spark, small_dir, {})
+        forecast.voting_ensemble(spark, medium_dir, {})
 
 
-def test_overrides_reach_the_model_and_unknown_ones_are_refused(spark, small_dir):
-    rows = by_id(forecast.fixed_params_job(spark, small_dir))
+def test_overrides_reach_the_stored_model_and_unknown_ones_fail(spark, forecast_dir, tmp_path):
+    rows = by_id(forecast.fixed_params_job(spark, forecast_dir, model_dir=f"{tmp_path}/model"))
     assert rows.drop(columns="prediction").drop_duplicates().values.tolist() == [[0.1, 7, 0.0884]]
-    assert_plausible(rows.prediction, small_dir)
+    assert_plausible(rows.prediction, forecast_dir)
+    stored = PriceModel.load(f"{tmp_path}/model").transform(unpriced_homes(spark, forecast_dir))
+    assert by_id(stored).prediction.equals(rows.prediction)
     with pytest.raises(ValueError, match="no such setting: depth"):
-        forecast.fixed_params_job(spark, small_dir, {"depth": 3})
+        forecast.fixed_params_job(spark, forecast_dir, {"depth": 3})
+
+
+@pytest.mark.parametrize("query", [forecast.score_with_saved_model, stream_score_homes])
+def test_a_saved_model_gives_plausible_prices(spark, forecast_dir, query):
+    assert_plausible(by_id(query(spark, forecast_dir)).prediction, forecast_dir)
 
 
 @pytest.mark.parametrize("query", [forecast.score_with_saved_model, stream_score_homes])
@@ -132,26 +172,51 @@ def test_a_price_depends_only_on_the_home_and_the_model_folder(spark, small_dir,
     together = by_id(priced).prediction
     alone = by_id(model.transform(frame(spark, [sale(9)], "unpriced_homes"))).prediction
     assert together[1] == together[2] == alone[9]
-    assert 10_000 < together[3] < 10_000_000
+    assert_prices(together)
+
+
+def test_the_trend_is_the_ridge_trend_unless_it_is_given_a_leeway(spark, small_dir):
+    sales, free = training_sales(spark, small_dir), FEW_TREES["compact"]
+    model = PriceRegressor({"free": free, "held": free.override(trend_leeway=0.4)}).fit(sales)
+    homes = [sale(year, sale_year=year, sale_month=12) for year in (2026, 2100)]
+    priced = model.transform(frame(spark, homes, "unpriced_homes")).orderBy("sale_id")
+    soon, late = priced.select(member("free")["trend_log"], member("held")["price"]).collect()
+    [months] = summarise_months(sales, [F.log1p("price")])
+    month = calendar_table(spark, months.first_month).where("month_start = '2026-12-01'")
+    assert soon[0] == pytest.approx(month.select(months.ridge(0.1).column()).first()[0])
+    assert 10_000 < late[1] < 10_000_000
+
+
+def test_declared_columns_of_any_name_change_the_forecast(spark, tmp_path):
+    own = ["if(sale_id % 2 = 0, 'good', 'poor') AS fold", "sale_id % 3 AS `_m2.Garden`"]
+    homes = frame(spark, [sale(number) for number in range(300)]).selectExpr("*", *own)
+    price = F.expr("if(fold = 'good', 2e5, 1e5) * (1 + `_m2.Garden`)")
+    path, declared = f"{tmp_path}/sales", homes.schema[-2:]
+    write_csv(homes.withColumn("price", price), path)
+    chosen = {"learning_rate": 1.0, "max_trees": 4}
+    _, priced = forecast.run_fixed_params(spark, path, path, f"{tmp_path}/model", chosen, declared)
+    assert list(by_id(priced).prediction[:4]) == pytest.approx([2e5, 2e5, 6e5, 1e5], rel=1e-3)
 
 
-def test_the_forecast_job_runs_from_csv_files_to_the_filled_template(spark, small_dir, tmp_path):
+def test_the_forecast_job_runs_from_csv_files_to_the_filled_template(spark, medium_dir, tmp_path):
     tables = ("sold_homes", "unpriced_homes", "price_template")
     for table in tables:
-        write_csv(read_table(spark, small_dir, table), f"{tmp_path}/{table}")
+        write_csv(read_table(spark, medium_dir, table), f"{tmp_path}/{table}")
     (tmp_path / "out" / "prices").mkdir(parents=True)
     (tmp_path / "out" / "prices" / "unfinished.csv").write_text("sale_id,price\n1,")
+    quick = {name: settings.override(learning_rate=0.5) for name, settings in FEW_TREES.items()}
     inputs = (f"{tmp_path}/{table}" for table in tables)
-    result = forecast.run_forecast(spark, *inputs, f"{tmp_path}/out")
+    result = forecast.run_forecast(spark, *inputs, f"{tmp_path}/out", quick)
 
     files = (tmp_path / "out" / "prices").glob("*.csv")
     prices = pd.concat(map(pd.read_csv, files)).set_index("sale_id").price.sort_index()
-    assert list(prices.index) == sorted(finite_table(small_dir, "price_template").index)
-    known = prices.index.isin(finite_table(small_dir, "unpriced_homes").index)
+    assert list(prices.index) == sorted(finite_table(medium_dir, "price_template").index)
+    known = prices.index.isin(finite_table(medium_dir, "unpriced_homes").index)
     assert prices[~known].isna().all()
-    assert_plausible(prices[known], small_dir)
+    assert_plausible(prices[known], medium_dir)
     scores = result.scores.toPandas().set_index("model")
-    assert scores.mae["ensemble"] < scores.mae["out_of_fold"] < 0.8 * yearly_median_error(small_dir)
+    assert scores.mae["ensemble"] < scores.mae["out_of_fold"]
+    assert scores.mae["out_of_fold"] < 0.8 * yearly_median_error(medium_dir)
 
     homes = read_csv(spark, f"{tmp_path}/unpriced_homes", HOME_SCHEMA)
     again = by_id(forecast.run_scoring(homes, f"{tmp_path}/out/model", f"{tmp_path}/again"))

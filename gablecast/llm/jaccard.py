@@ -264,7 +264,7 @@ def _verify(
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = [np.unique(shingles(text, words)).tobytes() for text in batch["text"].to_pylist()]
+            sets = [np.unique(shingles(text.as_py(), words)).tobytes() for text in batch["text"]]
             yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,16 +17,15 @@ _FACTORS = np.array([xxhash.xxh32_intdigest(b"%d" % n) | 1 for n in range(HASHES
 
 def shingles(text: str | None, words: int) -> np.ndarray:
     """A 64-bit hash of each run of so many lower-cased words. A shorter text is one run."""
-    parts = (text or "").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, parts)), np.uint64, len(parts))
-    runs = hashes
+    parts = map(str.encode, (text or "").lower().split())
+    runs = hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64)
     for last in range(1, min(words, len(hashes))):
         runs = runs[:-1] * _MIXER + hashes[last:]
     return runs
 
 
 def signature(hashes: np.ndarray) -> bytes | None:
-    """One byte of the least shingle under each of ``HASHES`` permutations; None if there is none."""
+    """One byte of the least shingle under each of ``HASHES`` permutations; None without any."""
     if not len(hashes):
         return None
     values = (hashes >> np.uint64(32)).astype(np.uint32) | 1
@@ -85,8 +84,8 @@ class Sieve:
         self, signatures: np.ndarray, ones: np.ndarray, others: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs of rows that stay plausible through every step of the comparison."""
-        matches = np.zeros(len(ones), np.int64)
-        for values, needed in zip(np.hsplit(signatures, len(self.least_matches)), self.least_matches):
+        matches, steps = np.zeros(len(ones), int), np.hsplit(signatures, len(self.least_matches))
+        for values, needed in zip(steps, self.least_matches):
             matches += (values[ones] == values[others]).sum(axis=1)
             plausible = matches >= needed
             ones, others, matches = ones[plausible], others[plausible], matches[plausible]

@@ -131,7 +131,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spread(docs.select("doc_id", "text"))
         .select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-        .selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score", "guess.rejected")
+        .select("doc_id", "held_out", "guess.*")
+        .withColumnRenamed("lang", "lang_pred")
     )
 
 

@@ -29,8 +29,8 @@ def places(text, templates):
 
 def test_every_verbatim_place_is_found(spark):
     draw = random.Random(1)
-    parts = ["CC BY ", "cc-", "by_", "All rights ", "reserved.", "general\npublic ", "LICENSE ", "é"]
-    rows = [(100 + n // 2, "".join(draw.choices(parts, k=n))) for n in range(80)]
+    parts = ["CC BY ", "cc-", "by_", "All rights ", "reserved.", "general\npublic ", "LICENSE "]
+    rows = [(100 + n // 2, "".join(draw.choices([*parts, "é"], k=n))) for n in range(80)]
     rows += [*odd_documents(), *rows[-3:], (None, "cc by"), (99, "cc by " * 5000)]
     found = Counter(
         (row.doc_id, row.n_words, *sorted((s.first_word, s.label) for s in row.spans))

@@ -76,7 +76,7 @@ def test_the_index_leads_back_to_every_payload(spark, tmp_path):
 
 def test_histories_are_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
     pages = spark.range(24_000, numPartitions=8).selectExpr(
-        "id AS page_id", "'http://s' || if(id % 3 = 0, 0, id % 997) || '.test' AS url", "'x' AS html"
+        "id AS page_id", "if(id % 3 = 0, 0, id % 997) || '.example.com' AS url", "'x' AS html"
     )
     captured_at = F.timestamp_seconds(F.col("page_id") * 7919 % 5000)
     archives = warc.write_archives(pages, str(tmp_path), captured_at, archive_bytes=600_000)

@@ -20,7 +20,7 @@ def widened(schema: StructType, extra_columns: StructType) -> StructType:
     """A schema with the caller's own columns after its usual ones."""
     if taken := [name for name in extra_columns.names if name.lower() in SALE_COLUMNS]:
         raise ValueError(f"every sale already has: {', '.join(taken)}")
-    return StructType([*schema, *extra_columns])
+    return StructType([*schema, *extra_columns.toNullable()])
 
 
 NO_COLUMNS = StructType()

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme that Spark would give it, for libraries with other defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order."""
     file_system, location = _locate(spark, pattern)

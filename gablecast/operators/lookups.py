@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablecast.workspace import materialize
+
 # The most of a lookup that is sent to every executor.
 BROADCAST_BYTES = 128 * 2**20
 # What a broadcast row takes beyond its text and values.
@@ -44,6 +46,8 @@ class Lookup:
         shared = self.table.where(F.col("feature").isin(small)).select(
             _shared_key(F.col("feature"), "category"), *values
         )
+        large = by_size[len(small) :]
+        hot_keys = _hot_keys(rows, large) if large else None
 
         joined = rows
         for feature in reversed(by_size):
@@ -53,7 +57,7 @@ class Lookup:
                 joined = joined.join(F.broadcast(shared.toDF(*names)), matches, "left")
             else:
                 entries = self.table.where(F.col("feature") == feature).select("category", *values)
-                hot = _hot_keys(rows, feature)
+                hot = F.broadcast(hot_keys.where(F.col("feature") == feature).drop("feature"))
                 joined = _salted_join(joined, entries.toDF(*names), feature, hot)
             joined = joined.drop("_category")
         return joined
@@ -63,17 +67,16 @@ def _shared_key(feature: Column, category: str) -> Column:
     return F.concat(feature, F.lit("\0"), category)
 
 
-def _hot_keys(rows: DataFrame, feature: str) -> DataFrame:
-    """The keys, null included, that overfill a shuffle partition, and how many each needs.
+def _hot_keys(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature the keys, null included, that overfill a partition, and how many each needs.
 
-    There are fewer such keys than partitions, which bounds the broadcast.
+    A feature has fewer such keys than there are partitions, which bounds their broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = max(math.ceil(rows.count() / partitions), 1)
-    needs = rows.groupBy(F.col(feature).alias("_hot")).agg(
-        F.ceil(F.count("*") / fair_share).alias("_salts")
-    )
-    return F.broadcast(needs.where("_salts > 1"))
+    by_key = categories(rows, features).groupBy("feature", F.col("category").alias("_hot"))
+    needs = by_key.agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
+    return materialize(needs.where("_salts > 1"), "hot-keys")
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, feature: str, hot: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing pages to WARC 1.1 archives with revisit records, and reading archives back.
 
 Each record is a gzip member of its own, so that an index can point straight at it. Tasks stream the
-files through ``pyarrow.fs``, so a folder is a shared path or a URI that it can open.
+files through ``pyarrow.fs``, so a folder must lie in a shared store that it can open.
 """
 
 import re
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablecast.llm.frames import broadcast_if_small, text_or_empty
+from gablecast.sources import files
 from gablecast.workspace import materialize, spread
 
 # Smaller payloads are stored again, since a revisit record would save next to nothing.
@@ -47,6 +48,9 @@ def write_archives(
     URL becomes ``UNKNOWN_URL``, characters that a URL may not hold are percent-encoded, and a null
     time becomes 1970. Other columns are ignored, and no rows give no archives.
     """
+    if files.matching(pages.sparkSession, f"{folder}/*.warc.gz"):
+        raise FileExistsError(f"{folder} already holds archives")
+    folder = files.as_uri(pages.sparkSession, folder)
     captures = spread(
         pages.select(
             F.col("page_id").cast("long"),

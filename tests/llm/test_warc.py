@@ -2,7 +2,6 @@
 
 import gzip
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -87,9 +86,12 @@ def test_histories_are_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
     assert rows.part.value_counts().max() < 2 * len(rows) / rows.part.nunique()
 
 
-def test_damage_is_reported(spark, tmp_path):
+def test_archives_are_not_replaced_and_damage_is_reported(spark, tmp_path):
     pages = page_table(spark, ODD_PAGES[:1])
-    path = Path(warc.write_archives(pages, str(tmp_path), F.current_timestamp()).first().path)
+    warc.write_archives(pages, str(tmp_path), F.current_timestamp())
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, str(tmp_path), F.current_timestamp())
+    [path] = tmp_path.iterdir()
     sound = path.read_bytes()
     assert gzip.decompress(sound).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     # The damage is made up for the test: a cut-off file, a changed payload, and no archive at all.

@@ -28,7 +28,8 @@ MIN_SCORE = 0.8
 MAX_TEMPLATE_WORDS = 50_000
 MAX_TOTAL_WORDS = 1_000_000
 
-_DOCUMENT = ("doc_id", "text_hash", "n_words")
+# Identical rows vote together, but only within a partition, which bounds how many they can be.
+_DOCUMENT = ("doc_id", "text_hash", "n_words", "partition")
 
 
 def scan_licenses(
@@ -42,7 +43,7 @@ def scan_licenses(
     Every verbatim place is a span of its own with score 1, also where places overlap.
 
     A null or empty text has no words and no spans. Repeated rows, rows that share an id and rows
-    without one each give their own result. Other columns are ignored.
+    without one each give their own result, and no rows give none. Other columns are ignored.
     """
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or not 1 <= min(lengths) <= max(lengths) <= MAX_TEMPLATE_WORDS:
@@ -103,7 +104,7 @@ def _votes(docs: DataFrame, wordings: DataFrame, widths: Sequence[int]) -> DataF
         docs.select(
             "doc_id", F.xxhash64("text").alias("text_hash"), _words(text_or_empty()).alias("words")
         )
-        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumns({"n_words": F.size("words").cast("long"), "partition": F.spark_partition_id()})
         .withColumn("start", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
         .withColumn("gram", F.explode_outer(F.when(F.col("start") >= 0, hashes)))
         .join(F.broadcast(grams), "gram", "left")

@@ -39,7 +39,8 @@ def encode(
     The ids are exactly the tokenizer's, with no special tokens added, whatever ``table_bytes`` is:
     a chunk that the table has no room for is encoded where it stands. With ``decoded``, a column
     of that name holds the text that the ids decode to. A null or empty text has no ids. Repeated
-    rows and rows without an id each give their own result. Other columns are ignored.
+    rows and rows without an id each give their own result, and no rows give none. Other columns are
+    ignored.
     """
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     table = docs.sparkSession.sparkContext.broadcast(_shared_table(texts, vocabulary, table_bytes))

@@ -49,7 +49,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line feeds, with character references decoded and white space collapsed;
     ``<br>`` ends a block. Null, empty and article-less pages give an empty text. Of equally good
-    containers the first wins. Every row gets a result, and other columns are ignored.
+    containers the first wins. Every row gets a result, also a repeated one or one without id or
+    URL, and no rows give none. Other columns are ignored.
     """
 
     @F.arrow_udf("string")

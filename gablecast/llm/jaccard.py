@@ -56,7 +56,8 @@ class JaccardJoin:
 
     Words are lower-cased runs without white space, and a text with too few for a shingle is one
     shingle. A null text or one without words is linked to nothing. Every row is a document, also a
-    repeated one or one without an id; a null id sorts last. Other columns are carried or ignored.
+    repeated one or one without an id; a null id sorts last. Texts of any length are compared whole,
+    and no rows give no classes. Other columns are carried or ignored.
     """
 
     docs: DataFrame

@@ -111,7 +111,7 @@ class LanguageModel:
         return language(text)
 
     def keep_accepted(self, docs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-        """The rows whose language is not rejected, with all their columns."""
+        """The rows whose whole text is not rejected, repeated or not, with all their columns."""
         return docs.where(~self.column(docs.sparkSession, F.col("text"), min_confidence).rejected)
 
     def _logits(self, buckets: np.ndarray) -> np.ndarray:

@@ -48,6 +48,7 @@ class HashIndex:
     Rows that ``usable`` leaves out take no part, as queries or as candidates. A vector shorter than
     the longest is continued with zeros. Rows that share an id are separate candidates, but never
     each other's, and ask one query, with the largest of their vectors. Other columns are ignored.
+    A query without any candidate, as in an empty table, gives no rows.
     """
 
     vectors: DataFrame

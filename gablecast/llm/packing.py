@@ -36,7 +36,7 @@ def cut_pieces(
     The first piece takes the remainder and all later ones are full. ``start`` counts the document's
     ids before the piece, and ``ids`` holds its own as little-endian unsigned 32-bit numbers. A null
     or empty text gives one piece with just the end id. Every row is a document, also if it is
-    repeated or its id is null. Other columns are ignored.
+    repeated or its id is null, and no rows give no pieces. Other columns are ignored.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

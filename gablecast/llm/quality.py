@@ -86,7 +86,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words in three-word windows that occur more than once.
 
     A null or empty text measures 0 throughout and is too short. Repeated rows and rows without an
-    id each get their own entry. Other columns are ignored.
+    id each get their own entry, and no rows give an empty ledger. Other columns are ignored.
     """
     return _judged(docs, F.col("doc_id")).withColumnRenamed("row", "doc_id")
 

@@ -107,6 +107,11 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(tuple, found)) == sorted(pair for pair in expected if pair[0] != pair[1])
 
 
+def test_no_documents(spark):
+    join = JaccardJoin.of(document_table(spark, []))
+    assert join.classes().count() == join.links().count() == 0
+
+
 def test_the_classes_of_the_corpus(spark, small_dir):
     docs = queries.documents(spark, small_dir).select("doc_id", "text").collect()
     found = queries.near_duplicate_classes(spark, small_dir).collect()

@@ -29,7 +29,9 @@ TICKETS = 2**32
 WATCHED_TICKETS = TICKETS // 10
 LEAF_CUT = 255
 
+# Work is done in pieces of these sizes, which stay in a processor's nearest caches.
 _CELLS_AT_ONCE = 2**15
+_COLUMNS_AT_ONCE = 48
 _LEAST_GAIN = 1.0
 
 
@@ -71,7 +73,7 @@ class Question:
 
     def blank_answer(self) -> tuple[np.ndarray, np.ndarray]:
         """Zeros for the histograms, and for the absolute error of the watched rows."""
-        return np.zeros((2, len(self.leaves), self.widths.sum()), np.int64), np.zeros(1, np.int64)
+        return np.zeros((len(self.leaves), 2, self.widths.sum()), np.int64), np.zeros(1, np.int64)
 
 
 class Rows:
@@ -85,6 +87,15 @@ class Rows:
         self._residuals = np.nan_to_num(residuals).astype(np.int64)
         self._applied, self._inside = 0, {}
 
+        # Each bin of each of the run's columns is a cell, and one more takes the padding.
+        widths = np.where(np.isin(np.arange(len(bins)), run.columns), run.bin_counts, 0)
+        self._first_cells, self._cell_count = np.cumsum(widths) - widths, widths.sum()
+        groups = np.array_split(run.columns, math.ceil(len(run.columns) / _COLUMNS_AT_ONCE))
+        shape, dtype = (len(groups), len(tickets), len(groups[0])), np.min_scalar_type(widths.sum())
+        self._cells = np.full(shape, self._cell_count, dtype)
+        for cells, group in zip(self._cells, groups):
+            cells[:, : len(group)] = (bins[group] + self._first_cells[group, None].astype(dtype)).T
+
     def residuals(self, trees: list[Tree]) -> np.ndarray:
         """What the trees leave unexplained."""
         self._apply(trees)
@@ -97,15 +108,18 @@ class Rows:
             self._begin_tree(question)
         if not question.sapling.depth:
             error += np.abs(self._residuals[self._watched]).sum()
-        summed, count = np.zeros_like(histograms[0]), len(question.columns)
-        step = _CELLS_AT_ONCE // count + 1
+        across = self._cells.shape[2]
         by_leaf = self._rows_of(question.sapling, question.leaves, self._inside)
-        for sums, rows in zip(summed, by_leaf):
-            for some in (rows[start : start + step] for start in range(0, len(rows), step)):
-                cells = self._cells.take(some, axis=0).ravel().astype(np.intp)
-                np.add.at(sums, cells, self._weights.take(some).repeat(count))
-        histograms[0] += summed >> _COUNT_BITS
-        histograms[1] += summed & MAX_BLOCK_ROWS
+        for place, rows in enumerate(by_leaf):
+            sums = np.zeros(self._cell_count + 1, np.int64)
+            for start in range(0, len(rows), _CELLS_AT_ONCE // across):
+                some = rows[start : start + _CELLS_AT_ONCE // across]
+                weights = self._weights.take(some).repeat(across)
+                for cells in self._cells:
+                    np.add.at(sums, cells.take(some, axis=0).ravel().astype(np.intp), weights)
+            sums = sums.take(self._asked_cells)
+            histograms[place, 0] += sums >> _COUNT_BITS
+            histograms[place, 1] += sums & MAX_BLOCK_ROWS
 
     def _rows_of(self, tree: Tree, nodes: np.ndarray, inside: dict) -> list[np.ndarray]:
         """The rows of some nodes. ``inside`` holds the root's mask, and gains those on the way."""
@@ -134,9 +148,9 @@ class Rows:
         drawn = self.tickets * np.uint32(question.salt) <= last_drawn
         self._inside = {0: self._labelled & ~self._watched & drawn}
         self._weights = (self._residuals << _COUNT_BITS) + 1
-        ends = np.cumsum(question.widths)
-        first_cells = (ends - question.widths).astype(np.min_scalar_type(ends[-1]))
-        self._cells = (self.bins[question.columns] + first_cells[:, None]).T.copy()
+        widths = question.widths
+        skipped = self._first_cells[question.columns] - (np.cumsum(widths) - widths)
+        self._asked_cells = skipped.repeat(widths) + np.arange(widths.sum())
 
 
 Booster = Generator[Question, tuple[np.ndarray, np.ndarray], list[Tree]]
@@ -169,34 +183,33 @@ def _grow(run: Run, question: Question, histograms: np.ndarray) -> Generator:
     settings, widths, sapling = run.settings, question.widths, question.sapling
     positions, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
 
-    def up_to_each_bin(histograms: np.ndarray) -> np.ndarray:
+    def up_to_each_bin(histograms: np.ndarray) -> list[np.ndarray]:
         histograms[:, :, starts[1:]] -= histograms[:, :, : widths[0]].sum(axis=2, keepdims=True)
-        return histograms.cumsum(axis=2)
+        return list(histograms.cumsum(axis=2, out=histograms))
 
     level, below, gains = question.leaves, up_to_each_bin(histograms), {}
-    totals = below[:, :, -1]
+    totals = [histograms[:, :, -1].copy()]
     while True:
-        cells, gain = _best_splits(run, below)
+        cells, halves, gain = _best_splits(run, below)
         gains.update(zip(level.tolist(), gain.tolist()))
-        left = below[:, np.arange(len(level)), cells]
-        halves = np.stack([left, below[:, :, -1] - left], axis=2)
-        totals = np.concatenate([totals, halves.reshape(2, -1)], axis=1)
+        totals.append(halves.reshape(-1, 2))
         tested = positions[cells]
         sapling = _deepened(sapling, level, question.columns[tested], cells - starts[tested])
         splits = _best_first(sapling.children.tolist(), gains, settings.max_leaves)
         parents = [place for place, node in enumerate(level.tolist()) if node in splits]
         if not parents or sapling.depth == settings.max_depth:
-            return _pruned(run, sapling, splits, totals)
-        firsts, smaller = sapling.children[level[parents]], halves[1, parents].argmin(axis=1)
+            return _pruned(run, sapling, splits, np.concatenate(totals))
+        firsts, smaller = sapling.children[level[parents]], halves[parents, :, 1].argmin(axis=1)
         histograms, _ = yield replace(question, sapling=sapling, leaves=firsts + smaller)
-        asked = up_to_each_bin(histograms)
-        below = np.concatenate([asked, below[:, parents] - asked], axis=1)
-        level = np.concatenate([firsts + smaller, firsts + 1 - smaller])
+        asked, larger = up_to_each_bin(histograms), [below[place] for place in parents]
+        for whole, part in zip(larger, asked):
+            whole -= part
+        level, below = np.concatenate([firsts + smaller, firsts + 1 - smaller]), asked + larger
 
 
-def _scores(run: Run, totals: np.ndarray, dtype: type) -> np.ndarray:
-    """How much leaves with these sums and counts lower the loss; -inf if they are too small."""
-    scores, counts = totals.astype(dtype)
+def _scores(run: Run, totals: np.ndarray) -> np.ndarray:
+    """How much leaves lower the loss, or -inf if they are too small. It uses up ``totals``."""
+    scores, counts = totals
     too_small = counts < run.settings.min_leaf_rows
     if penalty := run.settings.l1_penalty / run.unit:
         scores -= scores.clip(-penalty, penalty)
@@ -207,17 +220,22 @@ def _scores(run: Run, totals: np.ndarray, dtype: type) -> np.ndarray:
     return scores
 
 
-def _best_splits(run: Run, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each leaf, the cell after which it is best split, and the gain of that."""
-    cells, step = [], _CELLS_AT_ONCE // below.shape[2] + 1
-    for start in range(0, below.shape[1], step):
-        left = below[:, start : start + step]
-        both = _scores(run, left, np.float32)
-        both += _scores(run, left[:, :, -1:] - left, np.float32)
-        cells += both.argmax(axis=1).tolist()
-    left, whole = below[:, np.arange(len(cells)), cells], below[:, :, -1]
-    one, other, undivided = _scores(run, np.stack([left, whole - left, whole], axis=1), np.float64)
-    return np.array(cells), one + other - np.maximum(undivided, 0) * (1 + 1e-12)
+def _best_splits(run: Run, below: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per leaf: the cell after which it is best split, both halves' sum and count, and the gain."""
+    whole = np.array([leaf[:, -1] for leaf in below])
+    # Single precision is twice as quick to search in, for as long as it holds the counts exactly.
+    dtype = np.float32 if whole[:, 1].max() < 2**24 else np.float64
+    cells, step = [], _CELLS_AT_ONCE // below[0].size + 1
+    for some in (below[start : start + step] for start in range(0, len(below), step)):
+        sides = np.empty((2, 2, len(some), some[0].shape[1]), dtype)
+        np.stack(some, axis=1, out=sides[:, 0], casting="unsafe")
+        for left, right in sides:
+            np.subtract(left[:, -1:], left, out=right)
+        cells += np.add(*_scores(run, sides)).argmax(axis=1).tolist()
+    left = np.array([leaf[:, cell] for leaf, cell in zip(below, cells)])
+    parts = np.stack([left, whole - left, whole], axis=1)
+    one, other, undivided = _scores(run, parts.T.astype(float))
+    return np.array(cells), parts[:, :2], one + other - np.maximum(undivided, 0) * (1 + 1e-12)
 
 
 def _deepened(tree: Tree, leaves: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> Tree:
@@ -255,7 +273,7 @@ def _pruned(run: Run, sapling: Tree, splits: dict[int, int], totals: np.ndarray)
     children[renumbered[parents]] = renumbered[sapling.children[parents]]
     cuts[renumbered[parents]] = sapling.cuts[parents]
 
-    (sums, counts), penalty = totals[:, kept], run.settings.l1_penalty / run.unit
+    (sums, counts), penalty = totals[kept].T, run.settings.l1_penalty / run.unit
     steps = (sums - sums.clip(-penalty, penalty)) / (counts.clip(1) + run.settings.l2_penalty)
     values = np.rint(run.settings.learning_rate * steps).astype(np.int32)
     return Tree(sapling.columns[kept], cuts, children, values, max(splits.values(), default=0))

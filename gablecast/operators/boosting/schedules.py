@@ -152,7 +152,7 @@ def _scan(blocks: DataFrame, partitions: int, asked: list[tuple[Run, Question]])
         for number, answer in enumerate(answers):
             yield partial_sum(number, *answer)
 
-    shapes = [(2, len(question.leaves), question.widths.sum()) for _, question in asked]
+    shapes = [(len(question.leaves), 2, question.widths.sum()) for _, question in asked]
     return add_and_finish(
         blocks.mapInArrow(summarise, PARTIAL_SCHEMA),
         partitions,

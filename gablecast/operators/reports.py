@@ -13,7 +13,6 @@ from gablecast.operators.binning import Edges, even_edges
 from gablecast.operators.quantiles import HALF, column_quantiles, medians, quantiles
 from gablecast.operators.ranking import join_groups
 from gablecast.schemas import COORDINATES, HOME_ATTRIBUTES
-from gablecast.workspace import materialize
 
 # SQL for the price on each scale that the distribution reports describe.
 PRICE_SCALES = {"raw": "price", "log": "log1p(price)"}
@@ -183,13 +182,18 @@ def box_plots(sales: DataFrame, by: str = "property_type") -> DataFrame:
 
 def market_segments(sales: DataFrame) -> DataFrame:
     """Price levels per district and type, relative to the district's and to the type's median."""
-    total = sales.count()
-    segments = price_levels(sales, ["outcode", "property_type"], total)
+    # Each sale stands once for each of its three groups, so that their medians share all passes.
+    grouped = sales.selectExpr(
+        "stack(3, 'both', outcode, property_type, 'outcode', outcode, NULL, "
+        "'property_type', NULL, property_type) AS (level, outcode, property_type)",
+        "price",
+    )
+    levels = price_levels(grouped, ["level", "outcode", "property_type"], sales.count())
     for ratio, column in {"district_ratio": "outcode", "type_ratio": "property_type"}.items():
-        wider = quantiles(sales, "price", [column], {ratio: HALF}, total).select(column, ratio)
-        segments = join_groups(segments, wider, [column])
-        segments = segments.withColumn(ratio, F.try_divide("median_price", ratio))
-    return segments
+        own = F.when(F.col("level") == column, F.col("median_price"))
+        wider = F.max(own).over(Window.partitionBy(column))
+        levels = levels.withColumn(ratio, F.try_divide("median_price", wider))
+    return levels.where("level = 'both'").drop("level")
 
 
 def sketched_percentiles(

@@ -246,6 +246,8 @@ def _verification_tiles(candidates: DataFrame, block_nodes: int) -> DataFrame:
             "node",
             F.filter("partners", lambda p: partner_block(p) == F.col("other")).alias("partners"),
         )
+        .groupBy("tile", "node")
+        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
     )
 
 
@@ -283,7 +285,8 @@ def _verify(
         .dropDuplicates(["node"])
         .join(needs, "node")
         .unionByName(tiles, allowMissingColumns=True)
-        .repartition("tile")
+        # Tiles differ much in size. Ranges are cut by rows, so they keep the large ones apart.
+        .repartitionByRange("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(compare, _VERIFIED_SCHEMA)
     )

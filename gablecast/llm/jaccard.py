@@ -229,7 +229,8 @@ def _verification_tiles(candidates: DataFrame, block_nodes: int) -> DataFrame:
         ),
         "homes",
     )
-    room = F.least(F.lit(block_nodes), F.ceil(BLOCK_SHINGLES / F.max("size")))
+    # A pair takes several times longer to verify than to prune, so these blocks are half as big.
+    room = F.least(F.lit(max(block_nodes // 2, 1)), F.ceil(BLOCK_SHINGLES / F.max("size")))
     cuts = homes.groupBy("home").agg(
         F.ceil(F.count("*") / room).alias("blocks"),
         F.ceil(F.max("degree") / room).alias("partner_blocks"),

@@ -5,6 +5,7 @@ broadcast to label whole texts where they are read. A part of the sample is kept
 calibrate the probabilities, and how many unfamiliar subwords a text of a known language may have.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -157,32 +158,41 @@ def _sample(docs: DataFrame, sample_rows: int) -> tuple[list[str], list[_Example
 
     def count_subwords(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [np.unique_counts(subwords(text.as_py())) for text in batch["text"]]
-            columns = [pa.array(part, pa.list_(pa.int32())) for part in zip(*bags)]
-            names = ["lang", "draw", "buckets", "counts"]
-            yield pa.record_batch([batch["lang"], batch["draw"], *columns], names)
+            bags = pa.array((_packed_counts(text.as_py()) for text in batch["text"]), pa.binary())
+            yield batch.drop_columns("text").append_column("bag", bags).drop_null()
 
     # A text's draw is about its place among those of its language, in a random order.
     texts = F.map_from_entries(struct_constants(sizes, "lang string, texts long"))[F.col("lang")]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 11) / 2**53 * texts
-    schema = "lang string, draw double, buckets array<int>, counts array<int>"
     sample = (
         labelled.select("lang", "text", draw.alias("draw"))
         .where(F.col("draw") * len(sizes) < sample_rows)
         .distinct()
-        .mapInArrow(count_subwords, schema)
+        .mapInArrow(count_subwords, "lang string, draw double, bag binary")
         .orderBy("draw", "lang")
         .limit(sample_rows)
         .toArrow()
     )
-    bags = [bag for bag in zip(sample["lang"].to_pylist(), *sample.columns[2:]) if len(bag[1])]
-    languages = sorted({lang for lang, _, _ in bags})
+    labels = sample["lang"].to_pylist()
+    languages = sorted(set(labels))
     return languages, [
-        _Example(languages.index(lang), buckets.values.to_numpy(), counts.values.to_numpy())
-        for lang, buckets, counts in bags
+        _Example(languages.index(lang), *_unpacked_counts(bag.as_py()))
+        for lang, bag in zip(labels, sample["bag"])
     ]
 
 
+def _packed_counts(text: str) -> bytes | None:
+    """The gaps between a text's buckets and their counts, compressed; None without a letter."""
+    buckets, counts = np.unique(subwords(text), return_counts=True)
+    table = np.array([np.diff(buckets, prepend=0), counts], np.uint32)
+    return zlib.compress(table, level=1) if len(buckets) else None
+
+
+def _unpacked_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1)
+    return gaps.cumsum(dtype=np.uint32), counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _descend(
     examples: Sequence[_Example], languages: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

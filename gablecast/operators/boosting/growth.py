@@ -84,18 +84,9 @@ class Rows:
         self.run, self.tickets, self.bins = run, tickets, bins
         self._labelled = ~np.isnan(residuals)
         self._watched = self._labelled & (tickets < WATCHED_TICKETS) & run.is_trial
-        self._residuals = np.nan_to_num(residuals).astype(np.int64)
+        self._residuals = np.where(self._labelled, residuals, 0).astype(np.int64)
         self._applied, self._inside = 0, {}
 
-        # Each bin of each of the run's columns is a cell, and one more takes the padding.
-        widths = np.where(np.isin(np.arange(len(bins)), run.columns), run.bin_counts, 0)
-        self._first_cells, self._cell_count = np.cumsum(widths) - widths, widths.sum()
-        groups = np.array_split(run.columns, math.ceil(len(run.columns) / _COLUMNS_AT_ONCE))
-        shape, dtype = (len(groups), len(tickets), len(groups[0])), np.min_scalar_type(widths.sum())
-        self._cells = np.full(shape, self._cell_count, dtype)
-        for cells, group in zip(self._cells, groups):
-            cells[:, : len(group)] = (bins[group] + self._first_cells[group, None].astype(dtype)).T
-
     def residuals(self, trees: list[Tree]) -> np.ndarray:
         """What the trees leave unexplained."""
         self._apply(trees)
@@ -106,51 +97,70 @@ class Rows:
         self._apply(question.trees)
         if not self._inside:
             self._begin_tree(question)
-        if not question.sapling.depth:
+        if self.run.is_trial and not question.sapling.depth:
             error += np.abs(self._residuals[self._watched]).sum()
-        across = self._cells.shape[2]
-        by_leaf = self._rows_of(question.sapling, question.leaves, self._inside)
-        for place, rows in enumerate(by_leaf):
-            sums = np.zeros(self._cell_count + 1, np.int64)
-            for start in range(0, len(rows), _CELLS_AT_ONCE // across):
-                some = rows[start : start + _CELLS_AT_ONCE // across]
-                weights = self._weights.take(some).repeat(across)
-                for cells in self._cells:
-                    np.add.at(sums, cells.take(some, axis=0).ravel().astype(np.intp), weights)
-            sums = sums.take(self._asked_cells)
-            histograms[place, 0] += sums >> _COUNT_BITS
-            histograms[place, 1] += sums & MAX_BLOCK_ROWS
-
-    def _rows_of(self, tree: Tree, nodes: np.ndarray, inside: dict) -> list[np.ndarray]:
-        """The rows of some nodes. ``inside`` holds the root's mask, and gains those on the way."""
-        children = tree.children.tolist()
-        for node in nodes.tolist():
-            path = []
-            while node not in inside:
+        places = self._places(question.sapling, question.leaves, self._inside)
+        [rows] = (places > 0).nonzero()
+        if not len(rows):
+            return
+        leaves, weights = places.take(rows) - 1, (self._residuals.take(rows) << _COUNT_BITS) + 1
+        end = 0
+        for start in range(0, len(question.columns), _COLUMNS_AT_ONCE):
+            columns = question.columns[start : start + _COLUMNS_AT_ONCE]
+            sums = self._sums(columns, rows, weights, leaves, len(histograms))
+            first, end = end, end + sums.shape[1]
+            histograms[:, 0, first:end] += sums >> _COUNT_BITS
+            histograms[:, 1, first:end] += sums & MAX_BLOCK_ROWS
+
+    def _sums(
+        self, columns: np.ndarray, rows: np.ndarray, weights: np.ndarray, leaves: np.ndarray, n: int
+    ) -> np.ndarray:
+        """The weight of some rows in each bin of some columns, for each of their ``n`` leaves."""
+        widths = self.run.bin_counts[columns]
+        ends = widths.cumsum()
+        sums = np.zeros(n * ends[-1], np.int64)
+        dtype = np.min_scalar_type(len(sums))
+        of_leaf, of_column = leaves.astype(dtype) * int(ends[-1]), (ends - widths).astype(dtype)
+        step = min(_CELLS_AT_ONCE // len(rows), len(columns))
+        repeated = weights[None].repeat(step, axis=0).ravel()
+        for start in range(0, len(columns), step):
+            cells = self.bins[columns[start : start + step]].take(rows, axis=1).astype(dtype)
+            cells += of_leaf
+            cells += of_column[start : start + step, None]
+            np.add.at(sums, cells.ravel().astype(np.intp), repeated[: cells.size])
+        return sums.reshape(n, -1)
+
+    def _places(self, tree: Tree, nodes: np.ndarray, inside: dict) -> np.ndarray:
+        """Which of some nodes each row is in, counted from 1, and 0 for none of them.
+
+        ``inside`` holds the root's mask, and gains those on the way.
+        """
+        columns, cuts, children = tree.columns.tolist(), tree.cuts.tolist(), tree.children.tolist()
+        numbers = np.arange(1, len(nodes) + 1, dtype=np.min_scalar_type(len(nodes)))
+        places = np.zeros(len(self.tickets), numbers.dtype)
+        for number, node in zip(numbers, nodes.tolist()):
+            path = [node]
+            while path[-1] not in inside:
                 # Siblings are numbered in pairs from 1 on, and their parent points at the first.
-                node = children.index(node if node % 2 else node - 1)
-                path.append(node)
-            for parent in reversed(path):
-                above = inside[parent] & (self.bins[tree.columns[parent]] > tree.cuts[parent])
+                path.append(children.index(path[-1] if path[-1] % 2 else path[-1] - 1))
+            for parent in reversed(path[1:]):
+                above = inside[parent] & (self.bins[columns[parent]] > cuts[parent])
                 inside[children[parent]] = inside[parent] ^ above
                 inside[children[parent] + 1] = above
-        return [inside[node].nonzero()[0] for node in nodes.tolist()]
+            places += inside[node].view(np.uint8) * number
+        return places
 
     def _apply(self, trees: list[Tree]) -> None:
         for tree in trees[self._applied :]:
             leaves = np.flatnonzero(tree.cuts == LEAF_CUT)
-            for leaf, rows in zip(leaves, self._rows_of(tree, leaves, {0: self._labelled})):
-                self._residuals[rows] -= tree.values[leaf]
+            places = self._places(tree, leaves, {0: self._labelled})
+            self._residuals -= np.append(0, tree.values[leaves]).take(places)
             self._applied, self._inside = self._applied + 1, {}
 
     def _begin_tree(self, question: Question) -> None:
         last_drawn = int(self.run.settings.row_share * (TICKETS - 1))
         drawn = self.tickets * np.uint32(question.salt) <= last_drawn
         self._inside = {0: self._labelled & ~self._watched & drawn}
-        self._weights = (self._residuals << _COUNT_BITS) + 1
-        widths = question.widths
-        skipped = self._first_cells[question.columns] - (np.cumsum(widths) - widths)
-        self._asked_cells = skipped.repeat(widths) + np.arange(widths.sum())
 
 
 Booster = Generator[Question, tuple[np.ndarray, np.ndarray], list[Tree]]
@@ -225,17 +235,19 @@ def _best_splits(run: Run, below: list[np.ndarray]) -> tuple[np.ndarray, np.ndar
     whole = np.array([leaf[:, -1] for leaf in below])
     # Single precision is twice as quick to search in, for as long as it holds the counts exactly.
     dtype = np.float32 if whole[:, 1].max() < 2**24 else np.float64
-    cells, step = [], _CELLS_AT_ONCE // below[0].size + 1
-    for some in (below[start : start + step] for start in range(0, len(below), step)):
-        sides = np.empty((2, 2, len(some), some[0].shape[1]), dtype)
-        np.stack(some, axis=1, out=sides[:, 0], casting="unsafe")
+    cells, step = np.zeros(len(below), np.intp), _CELLS_AT_ONCE // below[0].size + 1
+    [divisible] = (whole[:, 1] >= 2 * run.settings.min_leaf_rows).nonzero()
+    for some in (divisible[start : start + step] for start in range(0, len(divisible), step)):
+        sides = np.empty((2, 2, len(some), below[0].shape[1]), dtype)
+        for place, leaf in enumerate(some):
+            sides[:, 0, place] = below[leaf]
         for left, right in sides:
             np.subtract(left[:, -1:], left, out=right)
-        cells += np.add(*_scores(run, sides)).argmax(axis=1).tolist()
-    left = np.array([leaf[:, cell] for leaf, cell in zip(below, cells)])
-    parts = np.stack([left, whole - left, whole], axis=1)
+        cells[some] = np.add(*_scores(run, sides)).argmax(axis=1)
+    left = np.array([leaf[:, cell] for leaf, cell in zip(below, cells.tolist())])
+    parts = np.array([left, whole - left, whole]).swapaxes(0, 1)
     one, other, undivided = _scores(run, parts.T.astype(float))
-    return np.array(cells), parts[:, :2], one + other - np.maximum(undivided, 0) * (1 + 1e-12)
+    return cells, parts[:, :2], one + other - np.maximum(undivided, 0) * (1 + 1e-12)
 
 
 def _deepened(tree: Tree, leaves: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> Tree:

@@ -19,7 +19,7 @@ from gablecast.operators.boosting import (
     training,
 )
 from gablecast.operators.boosting.edges import ValueCounts
-from gablecast.operators.boosting.growth import Run
+from gablecast.operators.boosting.growth import LEAF_CUT, Rows, Run, boost
 from gablecast.workspace import checkpoint
 from tests.comparing import by_id
 
@@ -167,6 +167,26 @@ def test_a_tree_draws_its_share_of_any_number_of_columns():
     assert len(set(run.draw(0)[1])) == 172
 
 
+def test_hundreds_of_leaves_and_columns_get_the_same_answers_from_fresh_blocks():
+    random = np.random.default_rng(2)
+    bins, labels = random.integers(0, 4, (110, 6000), np.uint8), random.integers(0, 10**6, 6000)
+    labels = (labels + 10**6 * bins[:5].sum(axis=0, dtype=int)).astype(float)
+    settings = TreeSettings(2, max_depth=12, max_leaves=None, min_leaf_rows=1)
+    run, tickets = Run(settings, np.arange(110), np.full(110, 4), 0, 1.0), np.zeros(6000, np.uint32)
+    booster, answer, most_leaves = boost(run), None, 0
+    with pytest.raises(StopIteration) as finished:
+        while question := booster.send(answer):
+            answer, most_leaves = question.blank_answer(), max(most_leaves, len(question.leaves))
+            for part in np.split(np.arange(6000), [1, 2500]):
+                Rows(run, tickets[part], bins[:, part], labels[part]).add_answer(question, *answer)
+            sapling = replace(question.sapling, values=np.arange(len(question.sapling.cuts)))
+            inside = sapling.predict(bins) == question.leaves[-1]
+            residuals = labels - sum(tree.predict(bins) for tree in question.trees)
+            expected = [np.bincount(bins[-1, inside], w, 4) for w in (residuals[inside], None)]
+            assert np.array_equal(answer[0][-1, :, -4:], expected)
+    assert most_leaves > 255 and (finished.value.value[0].cuts == LEAF_CUT).sum() > 255
+
+
 def test_cuts_are_even_quantiles_however_the_values_are_dealt():
     values = np.random.default_rng(1).standard_cauchy(50_000) + 51.5
     parts = [ValueCounts.of(part) for part in np.array_split(np.sort(values), 40)]

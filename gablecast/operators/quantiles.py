@@ -6,6 +6,7 @@ wanted ranks, and those alone are divided further until each is a single value.
 is shuffled, so a group with most of the rows costs no more than any other.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
@@ -32,17 +33,17 @@ def quantiles(
     column: str,
     by: Sequence[str],
     shares: Mapping[str, Fraction],
-    max_rows: int | None = None,
+    max_rows: float | None = None,
 ) -> DataFrame:
     """Per group, ``value_count`` and ``value_mean`` of the finite values and each named quantile.
 
     Null is a group like any other. ``max_rows`` is an upper bound on the rows of a group, for a
-    caller that knows one; otherwise the rows are counted.
+    caller that knows one. It decides only the plan, never the result.
     """
     values = rows.where(is_finite(column)).selectExpr(
         *map(quoted, by), f"double({quoted(column)}) AS value"
     )
-    max_rows = values.count() if max_rows is None else max_rows
+    max_rows = _row_bound(values) if max_rows is None else max_rows
     if max_rows <= SORTED_ROWS:
         ranges = _first_ranges(values, by, "value")
     else:
@@ -61,7 +62,7 @@ def column_quantiles(
     numbered = ", ".join(f"{place}, double({quoted(name)})" for place, name in enumerate(columns))
     cells = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (place, cell)")
     names = {f"share_{number}": share for number, share in enumerate(shares)}
-    found = quantiles(cells, "cell", ["place"], names, max_rows=rows.count())
+    found = quantiles(cells, "cell", ["place"], names, max_rows=_row_bound(rows))
     return {columns[row.place]: [row[name] for name in names] for row in found.collect()}
 
 
@@ -70,6 +71,11 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: found[0] for name, found in column_quantiles(rows, columns, [HALF]).items()}
 
 
+def _row_bound(rows: DataFrame) -> float:
+    """``SORTED_ROWS``, or infinity for a longer table, of which only so many rows are read."""
+    return math.inf if rows.select().offset(SORTED_ROWS).take(1) else SORTED_ROWS
+
+
 def _ranges(values: DataFrame, within: Sequence[str], part: str, *figures: Column) -> DataFrame:
     """Per part: its ``low`` and ``high`` value, its ``size`` and the ``rank`` of its last row."""
     so_far = Window.partitionBy(*within).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)

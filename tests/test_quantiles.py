@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gablecast.operators.binning import QuantileBinner
-from gablecast.operators.quantiles import quantiles
+from gablecast.operators.quantiles import _row_bound, quantiles
 from gablecast.plans import exploration
 from gablecast.plans.catalog import all_queries
 from tests.comparing import assert_as_stated, finite_table
@@ -45,6 +45,11 @@ def test_quantiles_equal_numpy_for_hot_null_and_tiny_groups(spark, request, larg
         assert results[name] == pytest.approx(expected)
 
 
+def test_a_long_table_is_known_as_such_from_its_first_rows(spark, sliced):
+    assert [_row_bound(spark.range(count)) for count in (0, 3, 4)] == [3, 3, INF]
+    assert _row_bound(spark.range(10**15).where("id % 7 > 0")) == INF
+
+
 @pytest.mark.parametrize(
     "query",
     ["segment_prices", "price_box_by_type", "price_deciles", "label_encode", "encode_table"],

@@ -1,7 +1,8 @@
 """A byte-level BPE tokenizer as tasks use it: on many texts at once, and each word only once.
 
-Such a tokenizer never lets a token run from a visible character into white space. Cutting a text
-at those places gives *words* whose ids do not depend on their surroundings.
+Such a tokenizer never lets a token run from a visible character into white space, or from a letter
+into a full stop or comma. Cutting a text at those places gives *words* whose ids do not depend on
+their surroundings.
 """
 
 import json
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,10 +21,12 @@ from gablecast.llm.batches import flatten, split
 # Ids are held as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 DEFAULT_FILE = "byte_bpe_50k.json"
-# A worker forgets the words that it has encoded once they are this many, and keeps no long ones.
-MAX_KNOWN_WORDS = 750_000
-MAX_KNOWN_WORD_LENGTH = 64
+# A worker remembers the ids of so many of the words that it met last, but of no long ones.
+MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORD_BYTES = 64
 
+# Tokenizing one word takes as long as looking through this many known ones.
+_LOOKS_PER_WORD = 50
 _WORDS_PER_CALL = 256
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -31,12 +35,14 @@ _WIDE_SPACE_ENDS = [
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of UTF-8 texts, and every space or line feed that follows a visible character."""
+    """The bounds of UTF-8 texts and of the words in them."""
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     wide = np.flatnonzero(is_bound[1:-1] & (data[:-1] >= 128)) + 1
     ends = data[wide - 2].astype(np.int32) << 8 | data[wide - 1]
     is_bound[wide[np.isin(ends, _WIDE_SPACE_ENDS)]] = False
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_bound[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_bound[bounds] = True
     return np.flatnonzero(is_bound)
 
@@ -59,7 +65,8 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        parts = {"tokenizer": tokenizer, "token_bytes": _token_bytes(tokenizer), "known": {}}
+        known = pa.record_batch([pa.array([], pa.large_binary())] * 2, ["word", "ids"])
+        parts = {"tokenizer": tokenizer, "token_bytes": _token_bytes(tokenizer), "known": known}
         return cls(spark.sparkContext.broadcast(parts))
 
     def token_sizes(self) -> np.ndarray:
@@ -71,8 +78,7 @@ class Vocabulary:
         data, bounds = flatten(texts)
         places = word_bounds(data, bounds)
         words = split(data, places).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, id_bounds = flatten(self._recall(distinct.tolist()).take(words.indices), ID_TYPE)
+        ids, id_bounds = flatten(self._recall(words.dictionary).take(words.indices), ID_TYPE)
         return split(ids, id_bounds[np.searchsorted(places, bounds)])
 
     def decode(self, encoded: pa.Array) -> pa.StringArray:
@@ -83,28 +89,32 @@ class Vocabulary:
         texts = split(data, places[bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _recall(self, words: list[str]) -> pa.LargeBinaryArray:
+    def _recall(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words, which move to the front of the memo as its end drops off."""
         known = self.shared.value["known"]
-        if len(known) > MAX_KNOWN_WORDS:
-            known.clear()
-        encoded = list(map(known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(missing, self._tokenize([words[number] for number in missing])):
-            encoded[number] = ids
-            if len(words[number]) <= MAX_KNOWN_WORD_LENGTH:
-                known[words[number]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
+        if len(words) * _LOOKS_PER_WORD <= len(known):
+            return self._tokenize(words)
+        wanted = pc.index_in(known["word"], words)
+        found = wanted.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        parts = [known["ids"].filter(wanted.is_valid()), self._tokenize(words.take(missing))]
+        ids = pa.concat_arrays(parts).take(np.argsort(np.append(found, missing)))
+        is_short = pc.less_equal(pc.binary_length(words), MAX_KNOWN_WORD_BYTES)
+        latest = pa.record_batch([words, ids], schema=known.schema).filter(is_short)
+        known = pa.concat_batches([latest, known.filter(wanted.is_null())])
+        self.shared.value["known"] = known.slice(0, MAX_KNOWN_WORDS)
+        return ids
+
+    def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
         encode, found = self.shared.value["tokenizer"].encode_batch_fast, []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            some = spelled[start : start + _WORDS_PER_CALL]
             found += encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, ID_TYPE)
-        _, bounds = flatten(pa.array(words, pa.large_string()))
-        id_bounds = np.searchsorted(np.cumsum(self.token_sizes()[ids]), bounds, side="right")
-        return split(ids, id_bounds).to_numpy(zero_copy_only=False).tolist()
+        bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        return split(ids, np.searchsorted(np.cumsum(self.token_sizes()[ids]), bounds, side="right"))
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -117,7 +127,7 @@ def _encodes_words_apart(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or any(map(str.isspace, token["content"]))
+            or any(mark.isspace() or mark in ".," for mark in token["content"])
             for token in definition["added_tokens"]
         )
     )

@@ -20,6 +20,7 @@ from tests.llm.made_up import document_table, odd_documents, prose
 
 TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u0085", "\u2028", "\u3000", "\x1c", "'", "'s"]
 TRICKY += ["ll", "a", "the", "é", "à", "漢", "🙂", "1", "000", "!", "==", "<|endoftext|>", "<|"]
+TRICKY += [".", ",", "...", ".'s", "z.", "Z,"]
 texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -35,6 +36,16 @@ def test_joins_at_any_characters_are_repaired(vocabulary, tokenizer, some, draw)
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in repaired] == expected
 
 
+def test_the_memo_stays_bounded_and_changes_no_ids(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr("gablecast.llm.vocabulary.MAX_KNOWN_WORDS", 150)
+    vocabulary = Vocabulary.load(spark)
+    for text in [*(prose(n % 3, 300) for n in range(6)), "", "one", f"{prose(1, 40)} {'x' * 99}"]:
+        ids, _ = flatten(vocabulary.encode(pa.array([text])), ID_TYPE)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        words = vocabulary.shared.value["known"]["word"].to_pylist()
+        assert len(set(words)) == len(words) <= 150 and max(map(len, words)) <= 64
+
+
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     def chunks(text):
         data, bounds = flatten(pa.array([text]))

@@ -1,12 +1,14 @@
-"""A byte-level BPE tokenizer as tasks use it: on many texts at once, and each word only once.
+"""BPE tokenizers as tasks use them: on many texts at once, and each word only once.
 
-Such a tokenizer never lets a token run from a visible character into white space, or from a letter
+These tokenizers never let a token run from a visible character into white space, or from a letter
 into a full stop or comma. Cutting a text at those places gives *words* whose ids do not depend on
 their surroundings.
 """
 
 import json
 import os
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from gablecast.llm.batches import flatten, split
 # Ids are held as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 DEFAULT_FILE = "byte_bpe_50k.json"
+WORD_END_FILE = "word_bpe_49k.json"
 # A worker remembers the ids of so many of the words that it met last, but of no long ones.
 MAX_KNOWN_WORDS = 400_000
 MAX_KNOWN_WORD_BYTES = 64
@@ -32,6 +35,18 @@ _WORDS_PER_CALL = 256
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()
 ]
+# How a tokenizer with word ends may prepare a text, and the pattern by which it must split it.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORDWISE_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -48,31 +63,11 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A broadcast tokenizer, with the bytes of its tokens and each worker's memo of words."""
+class WordEncoder(ABC):
+    """A broadcast tokenizer, and each worker's memo of words."""
 
     shared: Broadcast
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizers`` file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
-
-        Its truncation and padding are not used. Other kinds than byte-level BPE are refused.
-        """
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        tokenizer = Tokenizer.from_file(path)
-        if not _encodes_words_apart(json.loads(tokenizer.to_str())):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known = pa.record_batch([pa.array([], pa.large_binary())] * 2, ["word", "ids"])
-        parts = {"tokenizer": tokenizer, "token_bytes": _token_bytes(tokenizer), "known": known}
-        return cls(spark.sparkContext.broadcast(parts))
-
-    def token_sizes(self) -> np.ndarray:
-        """The number of bytes that each id stands for."""
-        return np.diff(flatten(self.shared.value["token_bytes"])[1])
-
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text as ``ID_TYPE``, with no special tokens added. Null has no ids."""
         data, bounds = flatten(texts)
@@ -81,14 +76,6 @@ class Vocabulary:
         ids, id_bounds = flatten(self._recall(words.dictionary).take(words.indices), ID_TYPE)
         return split(ids, id_bounds[np.searchsorted(places, bounds)])
 
-    def decode(self, encoded: pa.Array) -> pa.StringArray:
-        """The text of each run of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
-        ids, bounds = flatten(encoded, ID_TYPE)
-        token_bytes = self.shared.value["token_bytes"]
-        data, places = flatten(token_bytes.take(np.minimum(ids, len(token_bytes) - 1)))
-        texts = split(data, places[bounds]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
     def _recall(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of distinct words, which move to the front of the memo as its end drops off."""
         known = self.shared.value["known"]
@@ -105,31 +92,113 @@ class Vocabulary:
         self.shared.value["known"] = known.slice(0, MAX_KNOWN_WORDS)
         return ids
 
+    @abstractmethod
+    def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each word, from the tokenizer itself."""
+
+
+class Vocabulary(WordEncoder):
+    """A byte-level BPE tokenizer, whose ids decode to the very text that they came from."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None = None) -> "Vocabulary":
+        """Read a ``tokenizers`` file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
+
+        Its truncation and padding are not used. Other kinds than byte-level BPE are refused.
+        """
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        tokenizer = Tokenizer.from_file(path)
+        if not _encodes_words_apart(json.loads(tokenizer.to_str())):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        return cls(_share(spark, tokenizer, token_bytes=_token_bytes(tokenizer)))
+
+    def token_sizes(self) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        return np.diff(flatten(self.shared.value["token_bytes"])[1])
+
+    def decode(self, encoded: pa.Array) -> pa.StringArray:
+        """The text of each run of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
+        ids, bounds = flatten(encoded, ID_TYPE)
+        token_bytes = self.shared.value["token_bytes"]
+        data, places = flatten(token_bytes.take(np.minimum(ids, len(token_bytes) - 1)))
+        texts = split(data, places[bounds]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
     def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
         encode, found = self.shared.value["tokenizer"].encode_batch_fast, []
-        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[start : start + _WORDS_PER_CALL]
+        for some in _calls(words):
             found += encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, ID_TYPE)
         bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
         return split(ids, np.searchsorted(np.cumsum(self.token_sizes()[ids]), bounds, side="right"))
 
 
+class WordEndVocabulary(WordEncoder):
+    """A BPE tokenizer that drops white space and marks the ends of words instead."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None = None) -> "WordEndVocabulary":
+        """Read a ``tokenizers`` file, by default ``WORD_END_FILE`` in ``$TOKENIZER_DIR``.
+
+        Its truncation and padding are not used. One that may look across words is refused.
+        """
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_END_FILE)
+        tokenizer = Tokenizer.from_file(path)
+        if not _marks_word_ends(json.loads(tokenizer.to_str())):
+            raise ValueError(f"{path} is not a BPE tokenizer with word ends")
+        return cls(_share(spark, tokenizer))
+
+    def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Encode many words per call, and let the tokenizer say whose each id is."""
+        encode, found, counts = self.shared.value["tokenizer"].encode, [], [[0]]
+        for some in _calls(words):
+            encoding = encode(some, is_pretokenized=True, add_special_tokens=False)
+            found += encoding.ids
+            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        return split(np.array(found, ID_TYPE), np.concatenate(counts).cumsum())
+
+
+def _share(spark: SparkSession, tokenizer: Tokenizer, **more: pa.Array) -> Broadcast:
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    known = pa.record_batch([pa.array([], pa.large_binary())] * 2, ["word", "ids"])
+    return spark.sparkContext.broadcast({"tokenizer": tokenizer, "known": known, **more})
+
+
+def _calls(words: pa.LargeBinaryArray) -> Iterator[list[str]]:
+    spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    return (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(spelled), _WORDS_PER_CALL))
+
+
 def _encodes_words_apart(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter["use_regex"]
         and not (definition["normalizer"] or splitter["add_prefix_space"] or model["dropout"])
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or any(mark.isspace() or mark in ".," for mark in token["content"])
-            for token in definition["added_tokens"]
-        )
+        and not _added_tokens_span_words(definition)
+    )
+
+
+def _marks_word_ends(definition: dict) -> bool:
+    model, normalizer = definition["model"], definition["normalizer"] or {"normalizers": []}
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        model["type"] == "BPE"
+        and splitters[:1] == [_WORDWISE_SPLIT]
+        and all(n in _WORDWISE_NORMALIZERS for n in normalizer.get("normalizers", [normalizer]))
+        and not (model["dropout"] or _added_tokens_span_words(definition))
+    )
+
+
+def _added_tokens_span_words(definition: dict) -> bool:
+    return any(
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or any(mark.isspace() or mark in ".," for mark in token["content"])
+        for token in definition["added_tokens"]
     )
 
 

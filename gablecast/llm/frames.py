@@ -3,11 +3,13 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 BROADCAST_BYTES = 64 * 2**20
+# A group is dealt over this many salts for each shuffle partition.
+_SALTS_PER_PARTITION = 4
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -30,3 +32,20 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     """
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def with_group_total(rows: DataFrame, key: str, value: str, total: str, salt: Column) -> DataFrame:
+    """Add ``total``: the sum of the whole number ``value`` over equal keys, with nulls together.
+
+    Sums are taken per key and ``salt`` first and joined back the same way, so that no task gets a
+    whole hot group. A total that is too large for its type is null.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.struct(F.col(key).alias("key"), F.pmod(F.xxhash64(salt), F.lit(salts)).alias("salt"))
+    salted = rows.select(group.alias("group"), F.struct("*").alias("row"))
+    amount = F.col("row")[value].cast("decimal(28)")
+    partial = salted.groupBy("group").agg(F.sum(amount).alias("sum"))
+    whole = F.sum("sum").over(Window.partitionBy("group.key")).try_cast(rows.schema[value].dataType)
+    return salted.join(partial.select("group", whole.alias("sum")), "group").select(
+        "row.*", F.col("sum").alias(total)
+    )

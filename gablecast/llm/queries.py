@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from gablecast.llm import bpe, licenses, packing, quality, sharding, warc
 from gablecast.llm.capture_index import capture_histories
-from gablecast.llm.frames import text_or_empty
+from gablecast.llm.concatenation import concatenate_and_cut
+from gablecast.llm.frames import text_or_empty, with_group_total
 from gablecast.llm.html_text import extract_articles
 from gablecast.llm.jaccard import JaccardJoin
 from gablecast.llm.language import LanguageModel
 from gablecast.llm.neighbours import HashIndex
-from gablecast.llm.vocabulary import Vocabulary
+from gablecast.llm.vector_codes import VectorCodes
+from gablecast.llm.vocabulary import Vocabulary, WordEndVocabulary
 from gablecast.sources.tables import table_path
 from gablecast.workspace import materialize, new_folder, spread
 
@@ -159,3 +161,27 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def concatenated_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece's place when all documents are laid end to end and cut every 4,096 tokens."""
+    pieces = concatenate_and_cut(documents(spark, data_dir), WordEndVocabulary.load(spark))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 16-byte code and its error, the error of its label, and the codebooks."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    compressed = VectorCodes.of(vectors, keep=["label"])
+    codes = materialize(compressed.codes, "vector-codes")
+    return with_group_total(codes, "label", "error", "label_error", F.col("vec_id")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256"),
+        "evaluations",
+    )

@@ -1,5 +1,7 @@
 """Working on Arrow batches inside tasks, with bounded memory and without copying."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -23,6 +25,14 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in stretches(sizes, SLICE_BYTES):
             yield batch.slice(start, end - start)
+            release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand back what allocators hoard. Spark reuses workers, and each would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

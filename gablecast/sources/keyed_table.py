@@ -3,34 +3,44 @@
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
+from gablecast.functions.numeric import constant
 from gablecast.sources import files
-from gablecast.workspace import cached
+from gablecast.workspace import cached, store
 
 _LATEST = "_LATEST"
 _MANIFEST = "_MANIFEST"
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# Ranges are cut from a sample of about so many keys for each new part.
+_SAMPLES_PER_PART = 64
 
 
-class _Part(NamedTuple):
-    """The folders that hold a part's rows, oldest first, and at most how many rows those are."""
+class _Folder(NamedTuple):
+    """Stored rows, with the least and the greatest position of their keys."""
 
-    folders: list[str]
+    name: str
     rows: int
+    least: int
+    greatest: int
 
 
-# A part's number is a 1 followed by the leading bits that the hashes of its keys share.
-_Parts = dict[int, _Part]
-_WHOLE = 1
+# The folders of each part, oldest first, by the first position of the part's range.
+_Parts = dict[int, list[_Folder]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in parts by the hash of their key, so that a batch costs only the parts it touches.
+    """Rows in parts by ranges of keys, so that a batch costs only the parts it touches.
+
+    Ids that are handed out in order thus meet in the last part, however large the table has grown.
+    Keys other than one whole number are ranged by their hash.
 
     An upsert writes just its own rows. A part that has gathered ``max_change_sets`` of those is
     written anew, and split if it has outgrown ``part_rows``, so that all parts stay small.
@@ -59,19 +69,24 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         parts = self._parts(before).values()
-        oldest = self._scan([folder for part in parts for folder in part.folders[:1]])
-        change_sets = [folder for part in parts for folder in part.folders[1:]]
+        oldest = self._scan([folder for part in parts for folder in part[:1]])
+        change_sets = [folder for part in parts for folder in part[1:]]
         if not change_sets:
             return oldest.drop("_version")
         changes = self._newest(self._scan(change_sets))
         return self._match(oldest.drop("_version"), changes, "left_anti").unionByName(changes)
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys found in ``keys`` only. Other parts are not opened."""
+        """Like ``read``, for the keys in ``keys``. Only folders that may hold one are opened."""
         parts = self._parts(before)
-        touched = self._count_by_part(keys, parts) if len(parts) > 1 else parts
-        stored = self._scan([folder for number in touched for folder in parts[number].folders])
-        return self._newest(self._match(stored, keys, "left_semi"))
+        wanted = self._extents(keys, parts) if any(parts.values()) else {}
+        folders = [
+            folder
+            for first, (_, least, greatest) in wanted.items()
+            for folder in parts[first]
+            if folder.least <= greatest and least <= folder.greatest
+        ]
+        return self._newest(self._match(self._scan(folders), keys, "left_semi"))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Add or replace rows by key. ``changes`` holds each key at most once."""
@@ -79,38 +94,38 @@ class KeyedTable:
             return
         parts, name = self._parts(), f"{version:010d}"
         with cached(self._stamped(changes, version)) as rows:
-            added, rewritten = self._count_by_part(rows, parts), []
-            for number, count in added.items():
-                folders, total = parts[number].folders, parts[number].rows + count
-                if len(folders) > self.max_change_sets or total > self.part_rows:
-                    rewritten += parts.pop(number).folders
-                    # New parts are at most half full, so that they can grow before the next split.
-                    bits = ((2 * total - 1) // self.part_rows).bit_length()
-                    parts |= dict.fromkeys(range(number << bits, number + 1 << bits), _Part([], 0))
+            added, rewritten, overfull = self._extents(rows, parts), [], []
+            for first, (count, *_) in added.items():
+                is_overfull = count + sum(folder.rows for folder in parts[first]) > self.part_rows
+                overfull += [first] * is_overfull
+                if is_overfull or len(parts[first]) > self.max_change_sets:
+                    rewritten += parts[first]
+                    parts[first] = []
             if rewritten:
                 rows = self._stamped(self._newest(rows.union(self._scan(rewritten))), version)
-            if rewritten or not added.keys() <= parts.keys():
-                added = self._count_by_part(rows, parts)
-            placed = rows.withColumn("_part", self._part_number(parts)).repartition("_part")
+            if overfull:
+                parts |= {first: [] for first in self._cuts(rows, parts, overfull)}
+            if rewritten or overfull:
+                added = self._extents(rows, parts)
+            placed = rows.withColumn("_part", self._part_of(parts)).repartition("_part")
             placed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.folder}/{name}")
-        for number, count in added.items():
-            folders, earlier = parts[number]
-            parts[number] = _Part([*folders, f"{name}/_part={number}"], earlier + count)
+        for first, extent in added.items():
+            parts[first].append(_Folder(f"{name}/_part={first}", *extent))
         self._commit(parts, version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. They are not moved; the next upsert lays out the parts."""
         if not self._is_written(version):
-            name = f"{version:010d}"
-            self._stamped(rows, version).write.mode("overwrite").parquet(f"{self.folder}/{name}")
-            self._commit({_WHOLE: _Part([name], self._scan([name]).count())}, version)
+            name, path = f"{version:010d}", f"{self.folder}/{version:010d}"
+            count = store(self._stamped(rows, version), path).count()
+            self._commit({_LOWEST: [_Folder(name, count, _LOWEST, _HIGHEST)]}, version)
 
     def _is_written(self, version: int) -> bool:
         latest = self.latest_version()
         return latest is not None and version <= latest
 
     def _commit(self, parts: _Parts, version: int) -> None:
-        manifest = json.dumps({"previous": self.latest_version(), "parts": parts})
+        manifest = json.dumps({"previous": self.latest_version(), "ranges": parts})
         files.write_text(self.spark, f"{self.folder}/{version:010d}/{_MANIFEST}", manifest)
         files.write_text(self.spark, f"{self.folder}/{_LATEST}", f"{version}\n")
 
@@ -120,31 +135,54 @@ class KeyedTable:
             path = f"{self.folder}/{version:010d}/{_MANIFEST}"
             manifest = json.loads(files.read_text(self.spark, path))
             if before is None or version < before:
-                return {int(number): _Part(*part) for number, part in manifest["parts"].items()}
+                ranges = manifest["ranges"].items()
+                return {int(first): [_Folder(*entry) for entry in part] for first, part in ranges}
             version = manifest["previous"]
-        return {_WHOLE: _Part([], 0)}
-
-    def _part_number(self, parts: Collection[int]) -> Column:
-        hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
-        deepest = F.shiftrightunsigned(hashed, 2).bitwiseOR(F.lit(_WHOLE << 62))
-        choices = []
-        for length in {number.bit_length() for number in parts}:
-            prefix = F.shiftright(deepest, 63 - length)
-            as_long = [number for number in parts if number.bit_length() == length]
-            choices.append(F.when(prefix.isin(as_long), prefix))
-        return F.coalesce(*choices)
-
-    def _count_by_part(self, rows: DataFrame, parts: Collection[int]) -> dict[int, int]:
-        return dict(rows.groupBy(self._part_number(parts).alias("_part")).count().collect())
+        return {_LOWEST: []}
+
+    def _position(self) -> Column:
+        """A key that is one whole number stands for itself, and any other for its hash."""
+        types = [self.schema[name].dataType for name in self.key]
+        typed = [F.col(name).cast(data_type) for name, data_type in zip(self.key, types)]
+        if len(types) == 1 and isinstance(types[0], IntegralType):
+            return F.coalesce(typed[0].cast("long"), F.lit(_LOWEST))
+        return F.xxhash64(*typed)
+
+    def _part_of(self, parts: Collection[int]) -> Column:
+        """The first position of the range that holds a row's key, found by bisection."""
+        firsts, position = constant(sorted(parts), "array<long>"), self._position()
+        steps = F.lit([1 << power for power in reversed(range(len(parts).bit_length()))])
+
+        def advance(number: Column, step: Column) -> Column:
+            return F.when(F.get(firsts, number + step) <= position, number + step).otherwise(number)
+
+        return firsts[F.aggregate(steps, F.lit(0), advance)]
+
+    def _extents(self, rows: DataFrame, parts: Collection[int]) -> dict[int, list[int]]:
+        """For each part that rows fall in: how many, and their least and greatest position."""
+        figures = F.count("*"), F.min(self._position()), F.max(self._position())
+        by_part = rows.groupBy(self._part_of(parts).alias("_part")).agg(*figures)
+        return {first: extent for first, *extent in by_part.collect()}
+
+    def _cuts(self, rows: DataFrame, parts: Collection[int], overfull: list[int]) -> list[int]:
+        """Where new ranges begin, so that parts are about half full and can grow again."""
+        every = max(self.part_rows // (2 * _SAMPLES_PER_PART), 1)
+        step = max(self.part_rows // (2 * every), 1)
+        is_drawn = F.pmod(F.xxhash64(F.lit("cuts"), self._position()), F.lit(every)) == 0
+        drawn = rows.where(is_drawn).select(self._part_of(parts).alias("_part"), self._position())
+        sample = sorted(drawn.where(F.col("_part").isin(overfull)).collect())
+        by_part = (list(own) for _, own in groupby(sample, itemgetter(0)))
+        return [position for own in by_part for _, position in own[step::step]]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(version).cast("long").alias("_version"))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_version", LongType())])
         if not folders:
             return self.spark.createDataFrame([], stored).limit(0)
-        return self.spark.read.schema(stored).parquet(*(f"{self.folder}/{f}" for f in folders))
+        paths = (f"{self.folder}/{folder.name}" for folder in folders)
+        return self.spark.read.schema(stored).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self.schema.names), "_version")

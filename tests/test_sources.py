@@ -1,5 +1,7 @@
 """CSV files, checked deliveries, keyed tables and the shared workspace."""
 
+import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,18 +36,42 @@ def test_csv_keeps_every_character_and_digit(spark, tmp_path):
     assert sorted(map(tuple, found), key=repr) == sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ('a"",\nb', False)])
-def test_one_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, name, is_split):
+def splitting_session(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+@pytest.mark.parametrize("name", ['a ""b"", c', 'a"",\nb'])
+def test_one_csv_file_is_split_even_if_a_field_holds_a_line_break(spark, tmp_path, name):
     lines = ["name,value", *(f"plain,{number}" for number in range(20_000)), f'"{name}",-1']
     (tmp_path / "in.csv").write_text("\n".join(lines))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
-    rows = read_input(session, str(tmp_path / "in.csv"), PAIRS)
-    assert (len(rows.inputFiles()) > 1) == is_split
+    rows = read_input(splitting_session(spark, "50k"), str(tmp_path / "in.csv"), PAIRS)
+    assert len(rows.inputFiles()) > 1
     expected = [(name.replace('""', '"'), -1), *(("plain", number) for number in range(20_000))]
     assert sorted(rows.collect()) == expected
 
 
+def test_records_that_cross_the_borders_of_splits_are_put_together(spark, tmp_path):
+    draw, marks = random.Random(1), ['"', ",", "\n", "\n", "\r\n", "é", "name,value\n", "x,1"]
+    rows = [("".join(draw.choices(marks, k=draw.choice([1, 9, 30]))), n) for n in range(150)]
+    rows[70] = ("over,2\nseveral splits,3\n" * 60, 70)
+    for name, ending in ("lf.csv", "\n"), ("crlf.csv", "\r\n"):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([PAIRS.names, *rows[:100]])
+            file.write(f'{ending}a 5" pipe,-1{ending}')
+            csv.writer(file, lineterminator=ending).writerows(rows[100:])
+    found = read_csv(splitting_session(spark, "400"), str(tmp_path), PAIRS).collect()
+    assert sorted(found) == sorted([*rows, ('a 5" pipe', -1)] * 2)
+
+
+def test_headers_must_agree_where_fields_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,value\n"a\nb",1\n')
+    (tmp_path / "b.csv").write_text("value,name\n2,3\n")
+    with pytest.raises(Exception, match="headers disagree"):
+        read_csv(spark, str(tmp_path), PAIRS).collect()
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"note,price,sale_id\r\nx,inf,1\r\ny,NaN,2\r\nz,NA,3\r\n")
     rows = read_input(spark, str(tmp_path / "in.csv"), TEMPLATE_SCHEMA)
@@ -123,6 +149,23 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path
     assert table.latest_version() == 3
 
 
+def test_a_batch_of_new_ids_opens_at_most_two_of_many_parts(spark, tmp_path):
+    def ids(*bounds):
+        return spark.range(*bounds).withColumn("value", F.lit(float(len(bounds))))
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], ids(0).schema, part_rows=1000)
+    table.upsert(ids(-64_000, 64_000, 2), 0)
+    assert 115 < len(list(tmp_path.glob("*0/_part=*"))) < 140
+    assert not table.read_keys(ids(64_000, 64_500)).inputFiles()
+    between = ids(1001, 1501)
+    known = table.read_keys(between)
+    assert len(known.inputFiles()) <= 2 and known.count() == 250
+    table.upsert(ids(64_000, 64_500), 1)
+    assert len(list(tmp_path.glob("*1/_part=*"))) <= 3
+    table.upsert(between.union(spark.sql("SELECT bigint(NULL), 2D")), 2)
+    assert dict(table.read().groupBy("value").count().collect()) == {3: 63_750, 2: 1001}
+
+
 def test_a_version_is_written_once_and_only_counts_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["name"], PAIRS)
     first, second = (spark.createDataFrame([("a", value)], PAIRS) for value in (1.0, 2.0))

@@ -1,13 +1,18 @@
 """Gradient-boosted regression trees, with any number of models trained in the same Spark jobs.
 
 MLlib's ``GBTRegressor`` has no leaf limit, no L1 or L2 penalty and no column share per tree, and it
-scans the table separately for every model. Folds, ensembles and searches need tens to hundreds of
-models, so here they share the coded table and every pass over it.
+scans the table for every level of every tree of every model. Here one scan, a *round*, settles some
+dozens of trees of each model. Blocks of rows and columns *propose* the shapes of trees, and in the
+next round all rows *confirm* them: their totals decide which splits stay and what the leaves say.
 """
 
-from gablecast.operators.boosting.blocks import is_watched
-from gablecast.operators.boosting.regressor import BoostedTrees, BoostedTreesModel, predictions
-from gablecast.operators.boosting.training import BoostingTask, fit_forests
+from gablecast.operators.boosting.regressor import (
+    BoostedTrees,
+    BoostedTreesModel,
+    contributions,
+    predictions,
+)
+from gablecast.operators.boosting.training import BoostingTask, fit_forests, held_out_errors
 from gablecast.operators.boosting.trees import Forest, TreeSettings
 
 __all__ = [
@@ -16,7 +21,8 @@ __all__ = [
     "BoostingTask",
     "Forest",
     "TreeSettings",
+    "contributions",
     "fit_forests",
-    "is_watched",
+    "held_out_errors",
     "predictions",
 ]

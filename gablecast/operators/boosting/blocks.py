@@ -1,100 +1,108 @@
-"""The table that boosting scans: rows in blocks, with one byte per feature and whole labels."""
+"""The table that boosting scans: rows in blocks, with one byte per feature.
+
+A hash of its id decides a row's block. So every block is a fair sample of the table, and holds the
+same rows in the same order whatever the cluster and the input files are like.
+"""
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gablecast.operators.boosting.edges import BELOW_ALL_VALUES, ValueCounts
-from gablecast.operators.boosting.growth import MAX_BLOCK_ROWS, TICKETS, WATCHED_TICKETS, Rows, Run
 from gablecast.operators.matrices import FeatureMatrix, number_array
+from gablecast.operators.splits import ticket
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SCHEMA = "tickets binary, bins binary, residuals binary"
-# The JVM copies a block several times on its way to a task, so wide tables get shorter blocks.
-BLOCK_BYTES = 2 * 2**20
-
-# A label's range is told apart to this many bits, so that sums over 2**38 rows cannot overflow.
-_RANGE_BITS = 24
-_TICKET = f"pmod(xxhash64('tickets', sale_id), {TICKETS})"
-
-
-def is_watched() -> Column:
-    """True for the rows that a trial run watches instead of fitting them."""
-    return F.expr(_TICKET) < WATCHED_TICKETS
+_CODED_AT_ONCE = 2**21
 
 
 @dataclass
 class Block:
-    """Some thousand rows, along the last axis of every array. A NaN residual excludes its row."""
+    """Some rows, along the last axis of every array, with any ``residuals`` stored by forest."""
 
+    number: int
     tickets: np.ndarray
     bins: np.ndarray
-    residuals: np.ndarray
-
-    def seen_by(self, run: Run) -> Rows:
-        return Rows(run, self.tickets, self.bins, self.residuals[run.label])
+    labels: np.ndarray
+    residuals: Mapping[int, np.ndarray]
 
 
 @dataclass
 class Coding:
-    """The cuts between the bins of each feature, and the origin and unit of each label."""
+    """How rows become records. ``inputs`` holds the features and then the labels.
+
+    Each feature has the ``cuts`` between its bins. The first labels are rounded to their ``units``.
+    """
 
     inputs: FeatureMatrix
     cuts: list[np.ndarray]
-    origins: np.ndarray
     units: np.ndarray
-
-    def block(self, tickets: np.ndarray, arrays: pa.Array) -> Block:
-        """Code a batch of rows. ``inputs`` holds their features and then their labels."""
-        matrix = self.inputs.of(arrays)
-        values = np.fmax(matrix[: len(self.cuts)], BELOW_ALL_VALUES)
-        bins = np.array([np.searchsorted(*pair) for pair in zip(self.cuts, values)], np.uint8)
-        residuals = (matrix[len(self.cuts) :] - self.origins[:, None]) / self.units[:, None]
-        return Block(tickets.astype(np.uint32), bins, np.rint(residuals))
+    label_count: int
+
+    @property
+    def record(self) -> np.dtype:
+        sizes = (len(self.cuts),), (self.label_count,)
+        return np.dtype([("ticket", "u4"), ("bins", "u1", sizes[0]), ("labels", "f8", sizes[1])])
+
+    def records(self, tickets: pa.Array, arrays: pa.Array) -> pa.BinaryArray:
+        values, labels = np.split(self.inputs.of(arrays), [len(self.cuts)])
+        pairs = zip(self.cuts, np.fmax(values, BELOW_ALL_VALUES))
+        bins = np.array([np.searchsorted(*pair) for pair in pairs], np.uint8)
+        for label, unit in zip(labels, self.units):
+            label[:] = unit * np.rint(label / unit) + 0.0
+        records = np.empty(len(tickets), self.record)
+        records["ticket"], records["bins"], records["labels"] = tickets, bins.T, labels.T
+        buffers = [None, pa.py_buffer(records.tobytes())]
+        fixed = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), buffers)
+        return fixed.cast(pa.binary())
+
+    def block(self, number: int, rows: pa.Table, residuals: Mapping[int, np.ndarray]) -> Block:
+        """Rows made by ``pack``, turned so that each feature's bins lie together."""
+        fixed = rows["record"].cast(pa.binary(self.record.itemsize)).combine_chunks()
+        records = np.frombuffer(fixed.buffers()[1], self.record, len(fixed))
+        return Block(number, *(records[name].T.copy() for name in self.record.names), residuals)
 
 
 def label_scale(label: ValueCounts) -> tuple[float, float]:
-    """A label's origin and unit, both coarse enough not to depend on the last digits of a sum."""
+    """A label's origin and unit, both coarse enough not to depend on the last digits of a sum.
+
+    The unit is about a millionth of the distance between the quartiles, so a few absurd values do
+    not blur the ordinary ones. It is larger only if a sum over all rows could overflow otherwise.
+    """
     if not len(label.cells):
         return 0.0, 1.0
-    least, greatest = label.bounds()
-    half_range = max(greatest[-1] / 2 - least[0] / 2, 1e-20) if len(least) > 1 else 1.0
-    unit = 2.0 ** (math.ceil(math.log2(half_range)) + 1 - _RANGE_BITS)
-    mean = np.clip(label.total / label.counts.sum(), least[0], greatest[-1])
-    return unit * np.rint(mean / unit), unit
+    (least, greatest), running = label.bounds(), label.counts.cumsum()
+    mean = np.clip(label.total / running[-1], least[0], greatest[-1])
+    lower, upper = np.searchsorted(running, running[-1] * np.array([0.25, 0.75]))
+    typical = math.ldexp(greatest[upper], -20) - math.ldexp(least[lower], -20)
+    summable = np.ldexp(np.maximum(-least, greatest), -58) @ label.counts
+    unit = 2.0 ** math.ceil(math.log2(max(typical, summable, abs(mean) * 2**-40, 1e-30)))
+    return float(unit * np.rint(mean / unit)), unit
 
 
-def pack(rows: DataFrame, coding: Coding, partitions: int | None = None) -> DataFrame:
-    """Code the rows into blocks. A row's ticket, a hash of its id, decides which trees see it."""
-    length = min(MAX_BLOCK_ROWS, 1 + BLOCK_BYTES // len(coding.cuts))
+def pack(rows: DataFrame, coding: Coding, blocks: int, copies: int, partitions: int) -> DataFrame:
+    """Each row's ``record``, in order of ``slot``. A block has a slot for each of its copies."""
+    length = _CODED_AT_ONCE // len(coding.cuts) + 1
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), length):
-                tickets, numbers = batch.slice(start, length).columns
-                block = vars(coding.block(tickets.to_numpy(), numbers))
-                yield pa.record_batch({name: [part.tobytes()] for name, part in block.items()})
-
-    narrow = rows.select(F.expr(f"{_TICKET} AS ticket"), number_array(coding.inputs.sources))
-    placed = narrow.repartition(partitions, "ticket") if partitions else narrow
-    return placed.mapInArrow(code, BLOCK_SCHEMA)
-
-
-def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[Block]:
-    """The blocks in rows of ``BLOCK_SCHEMA``, without copying them."""
-    for tickets, bins, residuals in zip(batch["tickets"], batch["bins"], batch["residuals"]):
-        tickets = np.frombuffer(tickets.as_buffer(), np.uint32)
-        yield Block(
-            tickets,
-            np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(tickets)),
-            np.frombuffer(residuals.as_buffer(), np.float64).reshape(-1, len(tickets)),
-        )
+                ids, *inputs = batch.slice(start, length).columns
+                yield pa.record_batch({"id": ids, "record": coding.records(*inputs)})
+
+    first = f"int(pmod(xxhash64('blocks', id), {blocks})) * {copies}"
+    return (
+        rows.select(rows["sale_id"].cast("long"), ticket(), number_array(coding.inputs.sources))
+        .mapInArrow(code, "id long, record binary")
+        .selectExpr(f"explode(sequence({first}, {first} + {copies - 1})) AS slot", "id", "record")
+        .repartitionById(partitions, "slot")
+        .sortWithinPartitions("slot", "id")
+    )

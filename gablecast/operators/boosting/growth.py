@@ -1,291 +1,108 @@
-"""Boosting as a series of questions about the rows, and the rows' answers.
+"""One forest from round to round: which trees it has, which it waits for, and when it ends."""
 
-``boost`` chooses splits and never sees a row. For each level of each tree it asks for histograms,
-which every block of rows answers for itself and which are then added up. Residuals are whole
-numbers, so the sums, and with them the trees, are the same however the rows are partitioned and in
-whatever order tasks finish or are retried.
-"""
-
-import heapq
 import math
-import sys
-from collections.abc import Generator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import cloudpickle
-
-from gablecast.operators.boosting.trees import Tree, TreeSettings
 
-# Tasks receive this module's classes with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gablecast.operators.boosting.shapes import SPLIT, CodedTrees, Confirmed
+from gablecast.operators.boosting.steps import Run, Step
 
-# A row's weight holds its residual above a count of 1, so one pass gives both sums. This limit
-# keeps a block's counts within the low bits.
-_COUNT_BITS = 15
-MAX_BLOCK_ROWS = 2**_COUNT_BITS - 1
-# Each row draws one of these tickets from its id. A trial run watches the lowest tenth.
-TICKETS = 2**32
-WATCHED_TICKETS = TICKETS // 10
-LEAF_CUT = 255
+MOST_COLUMN_BLOCKS = 8
+FEWEST_COLUMNS_PER_BLOCK = 3
+SHORTEST_SHORTLIST = 7
 
-# Work is done in pieces of these sizes, which stay in a processor's nearest caches.
-_CELLS_AT_ONCE = 2**15
-_COLUMNS_AT_ONCE = 48
-_LEAST_GAIN = 1.0
 
+def column_blocks(features: int) -> int:
+    """How many proposers can share the features, and so find different trees in the same rows."""
+    dealt = features - shortlist_length(features)
+    return min(dealt // FEWEST_COLUMNS_PER_BLOCK, MOST_COLUMN_BLOCKS)
 
-@dataclass(frozen=True)
-class Run:
-    """One forest to grow, in terms of the coded table. ``unit`` is what a residual of 1 stands for.
 
-    ``columns`` and ``label`` are numbers within a block, and ``bin_counts`` covers all its columns.
-    """
+def shortlist_length(features: int) -> int:
+    """How many features, those that have gained the most, every proposer tries beside its own."""
+    return max(math.isqrt(features), SHORTEST_SHORTLIST)
 
-    settings: TreeSettings
-    columns: np.ndarray
-    bin_counts: np.ndarray
-    label: int
-    unit: float
-    is_trial: bool = False
 
-    def draw(self, number: int) -> tuple[int, np.ndarray]:
-        """For one tree: the salt that picks its rows, and its columns."""
-        random = np.random.default_rng([self.settings.seed, number])
-        count = max(round(self.settings.column_share * len(self.columns)), 1)
-        drawn = np.sort(random.permutation(len(self.columns))[:count])
-        return 2 * int(random.integers(2**31)) + 1, self.columns[drawn]
+@dataclass
+class Growth:
+    """A forest that is growing. It never sees a row.
 
+    While its ``length`` is open, it splits the ``watching_features`` and leaves the watched rows
+    unfitted; ``lowest`` has their least error so far after each tree. Once that has stopped
+    falling, the forest keeps its trees and ends with a stretch on all rows and its ``features``.
 
-@dataclass(frozen=True)
-class Question:
-    """Asks for the residual sums and row counts per bin of the ``columns``, in some ``leaves``.
+    ``merits`` adds up what the splits of each feature have gained.
 
-    The residuals are those after ``trees``, and the leaves those of the growing ``sapling``.
+    The latest trees are ``unstored`` for as long as no stored residuals reflect them. A forest that
+    is grown only for its ``held_out_error`` keeps no others.
     """
 
-    trees: list[Tree]
-    salt: int
-    columns: np.ndarray
-    widths: np.ndarray
-    sapling: Tree
-    leaves: np.ndarray
-
-    def blank_answer(self) -> tuple[np.ndarray, np.ndarray]:
-        """Zeros for the histograms, and for the absolute error of the watched rows."""
-        return np.zeros((len(self.leaves), 2, self.widths.sum()), np.int64), np.zeros(1, np.int64)
-
-
-class Rows:
-    """A block of rows as one run sees it. It keeps its place from one question to the next."""
-
-    def __init__(self, run: Run, tickets: np.ndarray, bins: np.ndarray, residuals: np.ndarray):
-        """``bins`` is a columns-by-rows matrix. A row whose residual is NaN takes no part."""
-        self.run, self.tickets, self.bins = run, tickets, bins
-        self._labelled = ~np.isnan(residuals)
-        self._watched = self._labelled & (tickets < WATCHED_TICKETS) & run.is_trial
-        self._residuals = np.where(self._labelled, residuals, 0).astype(np.int64)
-        self._applied, self._inside = 0, {}
-
-    def residuals(self, trees: list[Tree]) -> np.ndarray:
-        """What the trees leave unexplained."""
-        self._apply(trees)
-        return np.where(self._labelled, self._residuals, np.nan)
-
-    def add_answer(self, question: Question, histograms: np.ndarray, error: np.ndarray) -> None:
-        """Add this block's part to an answer."""
-        self._apply(question.trees)
-        if not self._inside:
-            self._begin_tree(question)
-        if self.run.is_trial and not question.sapling.depth:
-            error += np.abs(self._residuals[self._watched]).sum()
-        places = self._places(question.sapling, question.leaves, self._inside)
-        [rows] = (places > 0).nonzero()
-        if not len(rows):
+    number: int
+    run: Run
+    features: np.ndarray
+    watching_features: np.ndarray
+    tree_count: int = 0
+    settled: list[CodedTrees] = field(default_factory=list)
+    unstored: list[CodedTrees] = field(default_factory=list)
+    proposed: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), SPLIT))
+    lowest: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    merits: np.ndarray = field(init=False)
+    length: int | None = None
+    held_out_error: float | None = None
+
+    def __post_init__(self) -> None:
+        self.merits = np.zeros(len(self.features))
+        self._end_watch_if_due()
+
+    @property
+    def keeps_trees(self) -> bool:
+        return self.run.held_out_label is None
+
+    @property
+    def is_finished(self) -> bool:
+        if self.keeps_trees:
+            return self.tree_count == self.length
+        return self.held_out_error is not None
+
+    def step(self) -> Step:
+        """What the forest needs from the next round."""
+        settings, is_watching = self.run.settings, self.length is None
+        missing = (self.length or settings.max_trees) - self.tree_count - len(self.proposed)
+        listed = shortlist_length(len(self.features))
+        return Step(
+            self.number,
+            self.run,
+            is_watching,
+            self.unstored,
+            self.proposed,
+            first=self.tree_count,
+            wanted=min(missing, settings.trees_per_round),
+            features=self.watching_features if is_watching else self.features,
+            shortlisted=np.argsort(-self.merits, kind="stable").argsort() < listed,
+        )
+
+    def advance(self, errors: np.ndarray, confirmed: Confirmed, proposed: np.ndarray) -> None:
+        """Take in the results of a step."""
+        if self.length is None and len(errors):
+            self.lowest = np.minimum.accumulate(np.append(self.lowest[:-1], errors))
+        if len(confirmed.shapes):
+            self.tree_count += len(confirmed.shapes)
+            self.unstored = [*self.unstored, confirmed.trees()]
+            if self.keeps_trees:
+                self.settled.append(self.unstored[-1])
+        gains = confirmed.gains_by_feature(len(self.run.columns))
+        self.merits += np.maximum(gains[self.features], gains[self.watching_features])
+        self.proposed = proposed
+        self._end_watch_if_due()
+
+    def _end_watch_if_due(self) -> None:
+        if self.length is not None:
             return
-        leaves, weights = places.take(rows) - 1, (self._residuals.take(rows) << _COUNT_BITS) + 1
-        end = 0
-        for start in range(0, len(question.columns), _COLUMNS_AT_ONCE):
-            columns = question.columns[start : start + _COLUMNS_AT_ONCE]
-            sums = self._sums(columns, rows, weights, leaves, len(histograms))
-            first, end = end, end + sums.shape[1]
-            histograms[:, 0, first:end] += sums >> _COUNT_BITS
-            histograms[:, 1, first:end] += sums & MAX_BLOCK_ROWS
-
-    def _sums(
-        self, columns: np.ndarray, rows: np.ndarray, weights: np.ndarray, leaves: np.ndarray, n: int
-    ) -> np.ndarray:
-        """The weight of some rows in each bin of some columns, for each of their ``n`` leaves."""
-        widths = self.run.bin_counts[columns]
-        ends = widths.cumsum()
-        sums = np.zeros(n * ends[-1], np.int64)
-        dtype = np.min_scalar_type(len(sums))
-        of_leaf, of_column = leaves.astype(dtype) * int(ends[-1]), (ends - widths).astype(dtype)
-        step = min(_CELLS_AT_ONCE // len(rows), len(columns))
-        repeated = weights[None].repeat(step, axis=0).ravel()
-        for start in range(0, len(columns), step):
-            cells = self.bins[columns[start : start + step]].take(rows, axis=1).astype(dtype)
-            cells += of_leaf
-            cells += of_column[start : start + step, None]
-            np.add.at(sums, cells.ravel().astype(np.intp), repeated[: cells.size])
-        return sums.reshape(n, -1)
-
-    def _places(self, tree: Tree, nodes: np.ndarray, inside: dict) -> np.ndarray:
-        """Which of some nodes each row is in, counted from 1, and 0 for none of them.
-
-        ``inside`` holds the root's mask, and gains those on the way.
-        """
-        columns, cuts, children = tree.columns.tolist(), tree.cuts.tolist(), tree.children.tolist()
-        numbers = np.arange(1, len(nodes) + 1, dtype=np.min_scalar_type(len(nodes)))
-        places = np.zeros(len(self.tickets), numbers.dtype)
-        for number, node in zip(numbers, nodes.tolist()):
-            path = [node]
-            while path[-1] not in inside:
-                # Siblings are numbered in pairs from 1 on, and their parent points at the first.
-                path.append(children.index(path[-1] if path[-1] % 2 else path[-1] - 1))
-            for parent in reversed(path[1:]):
-                above = inside[parent] & (self.bins[columns[parent]] > cuts[parent])
-                inside[children[parent]] = inside[parent] ^ above
-                inside[children[parent] + 1] = above
-            places += inside[node].view(np.uint8) * number
-        return places
-
-    def _apply(self, trees: list[Tree]) -> None:
-        for tree in trees[self._applied :]:
-            leaves = np.flatnonzero(tree.cuts == LEAF_CUT)
-            places = self._places(tree, leaves, {0: self._labelled})
-            self._residuals -= np.append(0, tree.values[leaves]).take(places)
-            self._applied, self._inside = self._applied + 1, {}
-
-    def _begin_tree(self, question: Question) -> None:
-        last_drawn = int(self.run.settings.row_share * (TICKETS - 1))
-        drawn = self.tickets * np.uint32(question.salt) <= last_drawn
-        self._inside = {0: self._labelled & ~self._watched & drawn}
-
-
-Booster = Generator[Question, tuple[np.ndarray, np.ndarray], list[Tree]]
-
-
-def boost(run: Run) -> Booster:
-    """Yield questions, receive their answers over all rows, and return the trees."""
-    settings, trees, lowest = run.settings, [], [math.inf]
-    stretch, root = settings.fewest_trees, np.zeros(1, np.int32)
-    while len(trees) < settings.max_trees:
-        salt, columns = run.draw(len(trees))
-        seed = Tree(root, np.full(1, LEAF_CUT, np.uint8), root, root, 0)
-        question = Question(trees, salt, columns, run.bin_counts[columns], seed, root)
-        histograms, [error] = yield question
-        lowest.append(min(lowest[-1], error))
-        is_judged = run.is_trial and len(trees) >= stretch
-        if is_judged and lowest[-1] >= (1 - settings.min_gain) * lowest[-1 - stretch]:
-            break
-        trees.append((yield from _grow(run, question, histograms)))
-    return trees
-
-
-def _grow(run: Run, question: Question, histograms: np.ndarray) -> Generator:
-    """The tree that always splits the leaf with the most to gain, found one level at a time.
-
-    The best split of every leaf of a level is noted, and the next level looks only below those that
-    would be among the chosen ones so far. Of two siblings only the smaller is asked about: the
-    other's histogram is what that leaves of their parent's.
-    """
-    settings, widths, sapling = run.settings, question.widths, question.sapling
-    positions, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
-
-    def up_to_each_bin(histograms: np.ndarray) -> list[np.ndarray]:
-        histograms[:, :, starts[1:]] -= histograms[:, :, : widths[0]].sum(axis=2, keepdims=True)
-        return list(histograms.cumsum(axis=2, out=histograms))
-
-    level, below, gains = question.leaves, up_to_each_bin(histograms), {}
-    totals = [histograms[:, :, -1].copy()]
-    while True:
-        cells, halves, gain = _best_splits(run, below)
-        gains.update(zip(level.tolist(), gain.tolist()))
-        totals.append(halves.reshape(-1, 2))
-        tested = positions[cells]
-        sapling = _deepened(sapling, level, question.columns[tested], cells - starts[tested])
-        splits = _best_first(sapling.children.tolist(), gains, settings.max_leaves)
-        parents = [place for place, node in enumerate(level.tolist()) if node in splits]
-        if not parents or sapling.depth == settings.max_depth:
-            return _pruned(run, sapling, splits, np.concatenate(totals))
-        firsts, smaller = sapling.children[level[parents]], halves[parents, :, 1].argmin(axis=1)
-        histograms, _ = yield replace(question, sapling=sapling, leaves=firsts + smaller)
-        asked, larger = up_to_each_bin(histograms), [below[place] for place in parents]
-        for whole, part in zip(larger, asked):
-            whole -= part
-        level, below = np.concatenate([firsts + smaller, firsts + 1 - smaller]), asked + larger
-
-
-def _scores(run: Run, totals: np.ndarray) -> np.ndarray:
-    """How much leaves lower the loss, or -inf if they are too small. It uses up ``totals``."""
-    scores, counts = totals
-    too_small = counts < run.settings.min_leaf_rows
-    if penalty := run.settings.l1_penalty / run.unit:
-        scores -= scores.clip(-penalty, penalty)
-    scores *= scores
-    counts += max(run.settings.l2_penalty, 1e-20)
-    scores /= counts
-    np.copyto(scores, -np.inf, where=too_small)
-    return scores
-
-
-def _best_splits(run: Run, below: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per leaf: the cell after which it is best split, both halves' sum and count, and the gain."""
-    whole = np.array([leaf[:, -1] for leaf in below])
-    # Single precision is twice as quick to search in, for as long as it holds the counts exactly.
-    dtype = np.float32 if whole[:, 1].max() < 2**24 else np.float64
-    cells, step = np.zeros(len(below), np.intp), _CELLS_AT_ONCE // below[0].size + 1
-    [divisible] = (whole[:, 1] >= 2 * run.settings.min_leaf_rows).nonzero()
-    for some in (divisible[start : start + step] for start in range(0, len(divisible), step)):
-        sides = np.empty((2, 2, len(some), below[0].shape[1]), dtype)
-        for place, leaf in enumerate(some):
-            sides[:, 0, place] = below[leaf]
-        for left, right in sides:
-            np.subtract(left[:, -1:], left, out=right)
-        cells[some] = np.add(*_scores(run, sides)).argmax(axis=1)
-    left = np.array([leaf[:, cell] for leaf, cell in zip(below, cells.tolist())])
-    parts = np.array([left, whole - left, whole]).swapaxes(0, 1)
-    one, other, undivided = _scores(run, parts.T.astype(float))
-    return cells, parts[:, :2], one + other - np.maximum(undivided, 0) * (1 + 1e-12)
-
-
-def _deepened(tree: Tree, leaves: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> Tree:
-    fresh = len(tree.children) + np.arange(2 * len(leaves), dtype=np.int32)
-    deeper = Tree(
-        np.concatenate([tree.columns, 0 * fresh]),
-        np.concatenate([tree.cuts, np.full(len(fresh), LEAF_CUT, np.uint8)]),
-        np.concatenate([tree.children, fresh]),
-        tree.values,
-        tree.depth + 1,
-    )
-    deeper.columns[leaves], deeper.cuts[leaves], deeper.children[leaves] = columns, cuts, fresh[::2]
-    return deeper
-
-
-def _best_first(children: list[int], gains: dict[int, float], max_leaves: int | None) -> dict:
-    """The nodes to split as far as gains are known, in that order, with their children's depth."""
-    splits, waiting = {}, [(-gains[0], 0, 1)]
-    while waiting and -waiting[0][0] > _LEAST_GAIN and len(splits) + 1 != max_leaves:
-        _, node, depth = heapq.heappop(waiting)
-        splits[node] = depth
-        for child in (children[node], children[node] + 1):
-            if child in gains:
-                heapq.heappush(waiting, (-gains[child], child, depth + 1))
-    return splits
-
-
-def _pruned(run: Run, sapling: Tree, splits: dict[int, int], totals: np.ndarray) -> Tree:
-    """The finished tree, with only the chosen splits and with the value of every node."""
-    parents = np.array(list(splits), np.intp)
-    kept = np.append(0, sapling.children[parents, None] + [0, 1])
-    renumbered = np.zeros(len(sapling.children), np.int32)
-    renumbered[kept] = np.arange(len(kept))
-    children, cuts = renumbered[kept], np.full(len(kept), LEAF_CUT, np.uint8)
-    children[renumbered[parents]] = renumbered[sapling.children[parents]]
-    cuts[renumbered[parents]] = sapling.cuts[parents]
-
-    (sums, counts), penalty = totals[kept].T, run.settings.l1_penalty / run.unit
-    steps = (sums - sums.clip(-penalty, penalty)) / (counts.clip(1) + run.settings.l2_penalty)
-    values = np.rint(run.settings.learning_rate * steps).astype(np.int32)
-    return Tree(sapling.columns[kept], cuts, children, values, max(splits.values(), default=0))
+        settings, stretch = self.run.settings, self.run.settings.fewest_trees
+        before, now = self.lowest[-1 - stretch : -stretch], self.lowest[-1:]
+        if (now >= (1 - settings.min_gain) * before).any():
+            last_stretch = max(stretch, len(self.proposed))
+            self.length = min(self.tree_count + last_stretch, settings.max_trees)
+        elif self.tree_count + len(self.proposed) + stretch >= settings.max_trees:
+            self.length = settings.max_trees

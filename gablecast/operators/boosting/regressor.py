@@ -1,6 +1,6 @@
 """Boosted trees as a ``pyspark.ml`` estimator, and the column that scores fitted forests."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,6 +40,25 @@ def predictions(forests: Sequence[Forest], folds: Sequence[int | None] | None =
     return boosted_trees(number_array(inputs.sources))
 
 
+def contributions(forest: Forest, group_of: Mapping[Feature, str], names: Sequence[str]) -> Column:
+    """A struct with, for each named group of features, what it adds to the forest's expectation.
+
+    On a row's way through a tree, every split changes the expected value, and its feature is
+    credited with that change. The fields therefore add up to the prediction less the expectation.
+    """
+    if not forest.features:
+        return F.struct(*(F.lit(0.0).alias(name) for name in names))
+    groups = np.array([names.index(group_of[feature]) for feature in forest.features])
+    inputs, trees = FeatureMatrix(forest.features), replace(forest, features=[])
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def credits(arrays: pa.Array) -> pa.Array:
+        by_group = trees.contributions(inputs.of(arrays), groups, len(names))
+        return pa.StructArray.from_arrays(list(by_group), names)
+
+    return credits(number_array(inputs.sources))
+
+
 @dataclass
 class BoostedTreesModel(Fitted):
     """Adds ``prediction``. Null, NaN and infinite inputs are treated as missing."""

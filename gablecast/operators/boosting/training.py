@@ -1,133 +1,153 @@
-"""Fitting many forests on one table: coding it, finding each forest's length, and growing it."""
+"""Fitting many forests on one table: coding it, growing them, and turning them into models."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.operators.boosting.blocks import Coding, label_scale, pack
+from gablecast.operators.boosting.blocks import Coding, label_scale
 from gablecast.operators.boosting.edges import ValueCounts, count_values
-from gablecast.operators.boosting.growth import LEAF_CUT, Run
-from gablecast.operators.boosting.schedules import by_rows, by_runs
+from gablecast.operators.boosting.growth import Growth, column_blocks
+from gablecast.operators.boosting.rounds import MAX_TEAM, Layout, grow
+from gablecast.operators.boosting.steps import Judge, Run
 from gablecast.operators.boosting.trees import Forest, Tree, TreeSettings
 from gablecast.operators.matrices import Feature, FeatureMatrix
 
-# A coded table up to this size is broadcast; a larger one stays partitioned and is scanned.
-BROADCAST_BYTES = 192 * 2**20
-# From this many rows per core on, the table's own partitions keep all cores busy.
-AMPLE_ROWS_PER_CORE = 1_000_000
+# A block of a wide table has fewer rows, so that it holds no more bins of one forest than this.
+MAX_BLOCK_CELLS = 2**25
 
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work."""
+    """One model to fit. Rows whose ``label`` is null are no part of it, which is how folds work.
+
+    If features were learned from the labels, ``watching_features`` has their counterparts that were
+    learned without the watched rows, so that no watched label can flatter the forest that it stops.
+    ``held_out_label`` is the label of the rows that ``held_out_errors`` judges the model on.
+    """
 
     features: Sequence[Feature]
     label: str
     settings: TreeSettings
+    watching_features: Sequence[Feature] | None = None
+    held_out_label: str | None = None
 
     @property
-    def family(self) -> tuple:
-        """What this task has in common with those that grow the same trees."""
-        return tuple(self.features), self.label, replace(self.settings, max_trees=1)
+    def all_features(self) -> list[Feature]:
+        return list(dict.fromkeys([*self.features, *(self.watching_features or ())]))
 
 
-def fit_forests(
-    rows: DataFrame,
-    tasks: Sequence[BoostingTask],
-    trial_rows: Callable[[], DataFrame] | None = None,
-) -> list[Forest]:
+def fit_forests(rows: DataFrame, tasks: Sequence[BoostingTask]) -> list[Forest]:
     """Fit one forest per task on all its rows, which must have a ``sale_id``.
 
-    A forest does not depend on which others are fitted with it. Tasks that differ only in
-    ``max_trees`` share one fit, because the shorter forest is the start of the longer one.
+    A forest depends neither on which others are fitted with it nor on how the rows are partitioned.
+    If the same fit was stopped before, it goes on from its snapshots in the shared folder.
+    """
+    forests = [Forest(task.settings, [], 0.0, []) for task in tasks]
+    if table := _CodedTable.of(rows, tasks):
+        for growth in table.grow(tasks):
+            forests[growth.number] = table.forest(tasks[growth.number], growth)
+    return forests
+
 
-    If features were learned from the labels, ``trial_rows`` gives the same rows with features that
-    were learned without the watched ones, so that the trial runs cannot see those labels.
+def held_out_errors(
+    rows: DataFrame,
+    tasks: Sequence[BoostingTask],
+    truth: str,
+    errors: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    at_once: int = MAX_TEAM,
+) -> Iterator[tuple[int, float]]:
+    """Each task's number and mean error on its held-out rows, as soon as its forest is grown.
+
+    The forests are those of ``fit_forests``, but none is kept or run again: held-out rows have
+    their residuals like all others. Tasks call ``errors`` with the column ``truth`` and with those.
     """
-    table = _CodedTable.of(rows, tasks)
-    if table is None:
-        return [Forest(task.settings, [], 0.0, []) for task in tasks]
-    longest = {task.family: task for task in sorted(tasks, key=lambda t: t.settings.max_trees)}
-    runs = {family: table.run(task) for family, task in longest.items()}
-    trials = {
-        family: replace(run, is_trial=True)
-        for family, run in runs.items()
-        if run.settings.fewest_trees < run.settings.max_trees
-    }
-    if trials:
-        tried = table.grow(trial_rows() if trial_rows else rows, list(trials.values()))
-        for family, trees in zip(trials, tried):
-            settings = replace(runs[family].settings, max_trees=len(trees))
-            runs[family] = replace(runs[family], settings=settings)
-    grown = dict(zip(runs, table.grow(rows, list(runs.values()))))
-    return [table.forest(task, grown[task.family]) for task in tasks]
+    carried = [truth, *(task.held_out_label for task in tasks)]
+    if table := _CodedTable.of(rows, tasks, carried):
+        for growth in table.grow(tasks, Judge(table.labels.index(truth), errors), at_once):
+            yield growth.number, growth.held_out_error
 
 
 @dataclass
 class _CodedTable:
     """What the tasks have in common: a column per feature and number of bins, and their labels."""
 
-    columns: list[tuple[Feature, int]]
+    rows: DataFrame
+    row_count: int
+    columns: dict[tuple[Feature, int], int]
     labels: list[str]
+    origins: Sequence[float]
     coding: Coding
-    row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, tasks: Sequence[BoostingTask]) -> "_CodedTable | None":
-        """Learn the coding from all rows; None if there are none."""
-        columns = list(dict.fromkeys((f, t.settings.max_bins) for t in tasks for f in t.features))
-        labels = list(dict.fromkeys(task.label for task in tasks))
-        inputs = [feature for feature, _ in columns] + labels
-        bins, last = [max_bins for _, max_bins in columns], len(inputs)
+    def of(
+        cls, rows: DataFrame, tasks: Sequence[BoostingTask], carried: Sequence[str] = ()
+    ) -> "_CodedTable | None":
+        """Learn the coding from all rows; None if there are no rows or no tasks."""
+        pairs = ((feature, t.settings.max_bins) for t in tasks for feature in t.all_features)
+        columns = {pair: number for number, pair in enumerate(dict.fromkeys(pairs))}
+        features, bins = [feature for feature, _ in columns], [most for _, most in columns]
+        fitted = list(dict.fromkeys(task.label for task in tasks))
 
         def finish(number: int, values: ValueCounts) -> np.ndarray | tuple[float, float] | int:
             if number < len(bins):
                 return values.cuts(bins[number])
-            return label_scale(values) if number < last else int(values.counts.sum())
+            is_label = number < len(bins) + len(fitted)
+            return label_scale(values) if is_label else int(values.counts.sum())
 
-        counted = FeatureMatrix([*inputs, "_row"])
-        found = count_values(rows.withColumn("_row", F.lit(1)), counted, finish)
+        counted = FeatureMatrix([*features, *fitted, "_row"])
+        found = tasks and count_values(rows.withColumn("_row", F.lit(1)), counted, finish)
         if not found:
             return None
-        origins, units = np.transpose(found[len(columns) : -1])
-        coding = Coding(FeatureMatrix(inputs), found[: len(columns)], origins, units)
-        return cls(columns, labels, coding, row_count=found[-1])
-
-    def run(self, task: BoostingTask) -> Run:
-        place = {column: number for number, column in enumerate(self.columns)}
-        columns = np.array([place[feature, task.settings.max_bins] for feature in task.features])
-        bin_counts = np.array([len(cuts) + 1 for cuts in self.coding.cuts])
+        (origins, units), labels = zip(*found[len(bins) : -1]), [*fitted, *dict.fromkeys(carried)]
+        inputs = FeatureMatrix([*features, *labels])
+        coding = Coding(inputs, found[: len(bins)], np.array(units), len(labels))
+        return cls(rows, found[-1], columns, labels, origins, coding)
+
+    def grow(
+        self, tasks: Sequence[BoostingTask], judge: Judge | None = None, at_once: int = MAX_TEAM
+    ) -> Iterator[Growth]:
+        """The tasks' forests as they are finished. Those with the same blocks grow together."""
+        growths = [self._growth(number, task, bool(judge)) for number, task in enumerate(tasks)]
+        for blocks in dict.fromkeys(growth.run.blocks for growth in growths):
+            alike = [growth for growth in growths if growth.run.blocks == blocks]
+            layout = Layout.of(self.rows.sparkSession, self.row_count, alike[:at_once])
+            yield from grow(self.rows, self.coding, layout, alike, judge, at_once)
+
+    def _growth(self, number: int, task: BoostingTask, is_judged: bool) -> Growth:
+        settings, cells = task.settings, self.row_count * len(task.features)
+        blocks = math.ceil(max(self.row_count / settings.block_rows, cells / MAX_BLOCK_CELLS))
+        place = {feature: at for at, feature in enumerate(task.all_features)}
+        columns = np.array([self.columns[feature, settings.max_bins] for feature in place])
         label = self.labels.index(task.label)
-        return Run(task.settings, columns, bin_counts, label, float(self.coding.units[label]))
-
-    def grow(self, rows: DataFrame, runs: Sequence[Run]) -> list[list[Tree]]:
-        if self.row_count * (4 + len(self.columns) + 8 * len(self.labels)) <= BROADCAST_BYTES:
-            return by_runs(pack(rows, self.coding), runs)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        stays_put = self.row_count >= cores * AMPLE_ROWS_PER_CORE
-        return by_rows(pack(rows, self.coding, None if stays_put else cores), runs)
-
-    def forest(self, task: BoostingTask, grown: Sequence[Tree]) -> Forest:
+        run = Run(
+            settings,
+            blocks,
+            min(max(blocks, column_blocks(len(task.features))), settings.trees_abreast),
+            columns,
+            np.array([len(self.coding.cuts[column]) + 1 for column in columns]),
+            label,
+            self.origins[label],
+            float(self.coding.units[label]),
+            self.labels.index(task.held_out_label) if is_judged else None,
+        )
+        both = task.features, task.watching_features or task.features
+        return Growth(number, run, *(np.array([place[f] for f in features]) for features in both))
+
+    def forest(self, task: BoostingTask, growth: Growth) -> Forest:
         """The trees in terms of the values of the features that they use, and of the label."""
-        coding, label = self.coding, self.labels.index(task.label)
-        grown = grown[: task.settings.max_trees]
-        used = np.unique(np.concatenate([tree.columns[tree.cuts != LEAF_CUT] for tree in grown]))
-        renumbered = np.zeros(len(self.columns), np.int32)
-        cuts = np.full((len(self.columns), LEAF_CUT + 1), np.inf)
-        for number, column in enumerate(used):
-            renumbered[column] = number
-            cuts[column, : len(coding.cuts[column])] = coding.cuts[column]
-        trees = [
-            replace(
-                tree,
-                columns=renumbered[tree.columns],
-                cuts=cuts[tree.columns, tree.cuts],
-                values=tree.values * coding.units[label],
-            )
-            for tree in grown
-        ]
-        features = [self.columns[column][0] for column in used]
-        return Forest(task.settings, features, float(coding.origins[label]), trees)
+        run, features = growth.run, task.all_features
+        coded = [(s[s["node"] >= 0], v) for trees in growth.settled for s, v in zip(*trees)]
+        used = np.unique(np.concatenate([shape["feature"] for shape, _ in coded]))
+        cuts = np.zeros((len(used), run.widths.max()))
+        for own, feature in zip(cuts, used):
+            own[: run.widths[feature] - 1] = self.coding.cuts[run.columns[feature]]
+        trees = []
+        for shape, values in coded:
+            columns = np.searchsorted(used, shape["feature"])
+            values = values[: 2 * len(shape) + 1].astype(float) * run.unit
+            trees.append(Tree.of(shape["node"], columns, cuts[columns, shape["cut"]], values))
+        return Forest(task.settings, [features[number] for number in used], run.origin, trees)

@@ -2,8 +2,9 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -11,6 +12,10 @@ from pyspark import cloudpickle
 # Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STEP_ABREAST = 0.75
+_MOST_ABREAST = 128
+_PROPOSALS_IN_A_ROW = 4
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -21,10 +26,13 @@ class TreeSettings:
     ``l2_penalty``. ``max_leaves`` keeps the best splits only. A feature can be split between any
     two of its values if it has at most ``max_bins``, and otherwise at that many quantiles.
 
-    ``max_trees`` is an upper limit. A trial run, which watches a tenth of the rows instead of
-    fitting them, goes on until their absolute error has stopped falling: until the last
-    ``patience / learning_rate`` trees have together gained less than the share ``min_gain``. As
-    many trees are then grown on all rows. With ``patience=None`` all ``max_trees`` are grown.
+    ``max_trees`` is an upper limit. A forest watches a tenth of the rows instead of fitting them
+    until their absolute error has stopped falling: until a stretch of ``patience / learning_rate``
+    trees has gained less than the share ``min_gain``. It then ends with one more such stretch on
+    all rows. With ``patience=None`` all ``max_trees`` are grown, on all rows.
+
+    Rows are dealt at random into blocks of up to about ``block_rows``. Splits are proposed within a
+    block and then confirmed and valued by all rows. Smaller blocks are quicker and less accurate.
     """
 
     max_trees: int = 100
@@ -39,6 +47,7 @@ class TreeSettings:
     max_bins: int = 127
     min_gain: float = 0.005
     patience: float | None = 6.0
+    block_rows: int = 2**17
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -49,6 +58,7 @@ class TreeSettings:
             **{name: 0 < getattr(self, name) <= 1 for name in shares},
             **{name: getattr(self, name) >= 0 for name in ("l1_penalty", "l2_penalty", "seed")},
             "max_bins": 2 <= self.max_bins <= 255,
+            "block_rows": 100 <= self.block_rows <= 2**19,
             "max_leaves": self.max_leaves is None or self.max_leaves >= 2,
             "min_gain": 0 <= self.min_gain < 1,
             "patience": self.patience is None or self.patience > 0,
@@ -59,10 +69,20 @@ class TreeSettings:
 
     @property
     def fewest_trees(self) -> int:
-        """The stretch of trees over which a trial run judges the gain, and so its least length."""
+        """The stretch of trees over which a forest judges its gain, and so its least length."""
         stretch = math.inf if self.patience is None else self.patience / self.learning_rate
         return math.ceil(min(stretch, self.max_trees))
 
+    @property
+    def trees_abreast(self) -> int:
+        """How many shapes may be proposed from the same residuals: under one whole step's worth."""
+        return min(max(int(_STEP_ABREAST / self.learning_rate), 1), _MOST_ABREAST)
+
+    @property
+    def trees_per_round(self) -> int:
+        """How many trees one pass over the table settles."""
+        return _PROPOSALS_IN_A_ROW * self.trees_abreast
+
 
 @dataclass
 class Tree:
@@ -70,7 +90,7 @@ class Tree:
 
     A row goes on to ``children[node]``, or to the node after that if its ``columns[node]`` exceeds
     ``cuts[node]``. A missing value exceeds nothing. A leaf is its own child, with a cut that
-    nothing exceeds.
+    nothing exceeds. The value of an inner node is the mean over the training rows that reached it.
     """
 
     columns: np.ndarray
@@ -79,14 +99,33 @@ class Tree:
     values: np.ndarray
     depth: int
 
-    def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The value of each row of a columns-by-rows matrix, found in one step per level."""
+    @classmethod
+    def of(
+        cls, nodes: np.ndarray, columns: np.ndarray, cuts: np.ndarray, values: np.ndarray
+    ) -> "Tree":
+        """The tree whose split number j divides ``nodes[j]`` into the nodes 2j + 1 and 2j + 2."""
+        depths = [0]
+        for node in nodes.tolist():
+            depths += [depths[node] + 1] * 2
+        own = np.arange(len(values), dtype=np.int32)
+        tree = cls(0 * own, np.full(len(values), np.inf), own.copy(), values, max(depths))
+        tree.columns[nodes], tree.cuts[nodes], tree.children[nodes] = columns, cuts, own[1::2]
+        return tree
+
+    def descend(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of each row of a columns-by-rows matrix, level by level from the root."""
         count = matrix.shape[1]
         rows, nodes, starts = np.arange(count), np.zeros(count, int), self.columns * np.intp(count)
+        yield nodes
         for _ in range(self.depth):
-            tested = matrix.take(starts.take(nodes) + rows)
-            nodes = np.add(self.children.take(nodes), tested > self.cuts.take(nodes), dtype=int)
-        return self.values.take(nodes)
+            tested = matrix.take(starts.take(nodes, mode="clip") + rows, mode="clip")
+            is_above = tested > self.cuts.take(nodes, mode="clip")
+            nodes = np.add(self.children.take(nodes, mode="clip"), is_above, dtype=int)
+            yield nodes
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        *_, leaves = self.descend(matrix)
+        return self.values.take(leaves)
 
 
 @dataclass
@@ -103,3 +142,21 @@ class Forest:
         for tree in self.trees:
             total += tree.predict(matrix)
         return total
+
+    @property
+    def expected(self) -> float:
+        """What the forest is expected to predict while no feature is known."""
+        return self.base + math.fsum(tree.values[0] for tree in self.trees)
+
+    def contributions(self, matrix: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+        """By group and row, how far the splits on its features move the prediction from that.
+
+        ``groups`` has the group of each feature, a number below ``count``.
+        """
+        matrix, rows = np.ascontiguousarray(matrix), np.arange(matrix.shape[1])
+        credits = np.zeros((count, len(rows)))
+        for tree in self.trees:
+            for upper, lower in pairwise(tree.descend(matrix)):
+                change = tree.values[lower] - tree.values[upper]
+                credits[groups[tree.columns[upper]], rows] += change
+        return credits

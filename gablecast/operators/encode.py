@@ -44,9 +44,8 @@ def non_features(rows: DataFrame) -> list[str]:
 def _filled_categories(
     rows: DataFrame, columns: Sequence[str], scopes: Sequence[Scope], *keep: str
 ) -> DataFrame:
-    by_fold = any(scope.held_out_fold is not None for scope in scopes)
-    carried = [*keep, "fold"] if by_fold else keep
-    return categories(rows, columns, carried).where("category IS NOT NULL")
+    deciding = sorted({name for scope in scopes for name in scope.deciding_columns})
+    return categories(rows, columns, [*keep, *deciding]).where("category IS NOT NULL")
 
 
 def _replace(rows: DataFrame, joined: DataFrame, encoded: dict[str, Column]) -> DataFrame:

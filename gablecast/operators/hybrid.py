@@ -6,12 +6,13 @@ all other features.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import cached_property
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from gablecast.operators.boosting import (
     Forest,
     TreeSettings,
     fit_forests,
-    is_watched,
+    held_out_errors,
     predictions,
 )
 from gablecast.operators.encode import TableEncoder, TableEncoding
@@ -38,6 +39,8 @@ from gablecast.sources.tables import small_table
 # Every predicted price lies between one penny and a number that sums still keep finite.
 LOG_PRICE_RANGE = (math.log1p(0.01), math.log(1e300))
 
+_RESIDUAL = "_residual"
+
 
 @dataclass(frozen=True)
 class HybridSettings:
@@ -145,8 +148,12 @@ class HybridModel(Fitted):
         folds = [entry.scope.held_out_fold for entry in self.members]
         return self._price(dataset, unseen_members(self._components()), folds)
 
+    def transform_with(self, dataset: DataFrame, **columns: Column) -> DataFrame:
+        """Like ``transform``, with further columns that are made from what the trees read."""
+        return self._price(dataset, self._components(), **columns)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._price(dataset, self._components())
+        return self.transform_with(dataset)
 
     def _components(self) -> Column:
         arrays = {
@@ -158,14 +165,22 @@ class HybridModel(Fitted):
         return F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
 
     def _price(
-        self, rows: DataFrame, components: Column, folds: Sequence[int | None] | None = None
+        self,
+        rows: DataFrame,
+        components: Column,
+        folds: Sequence[int | None] | None = None,
+        **beside: Column,
     ) -> DataFrame:
+        watching = {entry.scope.without_watched() for entry in self.members}
+        encoded = self.inputs.encoding.encoded_columns
+        helpers = (scope.column(name) for scope in watching for name in encoded)
         return (
             self.inputs.transform(rows)
+            .withColumns(beside)
             .withColumn("_residuals", predictions([entry.forest for entry in self.members], folds))
             .withColumn("members", F.transform(components, _priced))
             .withColumn("prediction", mean_price(F.col("members")))
-            .drop("_residuals", *self.inputs.trends)
+            .drop("_residuals", *self.inputs.trends, *helpers)
         )
 
 
@@ -216,8 +231,11 @@ class PreparedTraining:
     def of(
         cls, rows: DataFrame, scopes: Sequence[Scope], searched: SearchedFeatures | None = None
     ) -> "PreparedTraining":
-        """Learn, for each scope, from its own rows only. Every row needs a price of 0 or more."""
-        encoder = TableEncoder(list(TERMS), scopes)
+        """Learn, for each scope, from its own rows only. Every row needs a price of 0 or more.
+
+        The same pass learns encoders that hold none of the prices by which forests decide to stop.
+        """
+        encoder = TableEncoder(list(TERMS), [*scopes, *(s.without_watched() for s in scopes)])
         log_prices = [scope.only(F.log1p("price")) for scope in (*ALL_ROWS, *scopes)]
         encoding, (overall, *months) = side_by_side(
             rows.sparkSession, lambda: encoder.fit(rows), lambda: summarise_months(rows, log_prices)
@@ -225,37 +243,59 @@ class PreparedTraining:
         inputs = HybridInputs(overall.first_month, {}, encoding, searched)
         return cls(rows, int(overall.counts.sum()), scopes, months, inputs)
 
-    @cached_property
-    def trial_encoding(self) -> TableEncoding:
-        """Encoders that hold none of the prices by which trial runs decide when to stop."""
-        return TableEncoder(list(TERMS), self.scopes).fit(self.rows.where(~is_watched()))
-
     def fit(self, settings: Mapping[str, HybridSettings]) -> HybridModel:
         """Fit one hybrid per scope and named settings, all in the same jobs."""
         if not settings:
             raise ValueError("a model needs at least one member")
-        kinds = list(dict.fromkeys((s.ridge_alpha, s.trend_leeway) for s in settings.values()))
-        trends, labels, tasks, described = {}, {}, [], []
-        for scope, months in zip(self.scopes, self.months):
-            for name, chosen in settings.items():
-                kind = chosen.ridge_alpha, chosen.trend_leeway
-                trend = scope.column(f"_trend_{kinds.index(kind)}")
-                label = f"{trend}_residual"
-                if trend not in trends:
-                    trends[trend] = months.ridge(*kind)
-                    labels[label] = scope.only(F.log1p("price") - F.col(trend))
-                tasks.append(BoostingTask(self.inputs.features(scope), label, chosen.trees))
-                described.append((name, scope, chosen, trend))
-        inputs = replace(self.inputs, trends=trends)
-
-        def labelled(encoding: TableEncoding) -> DataFrame:
-            return replace(inputs, encoding=encoding).transform(self.rows).withColumns(labels)
-
-        rows = labelled(inputs.encoding)
-        forests = fit_forests(rows, tasks, lambda: labelled(self.trial_encoding))
-        members = [Member(*description, forest) for description, forest in zip(described, forests)]
+        planned = [(name, s, chosen) for s in self.scopes for name, chosen in settings.items()]
+        inputs, rows, tasks = self._with_trends([plan[1:] for plan in planned])
+        members = [
+            Member(*plan, task.label.removesuffix(_RESIDUAL), forest)
+            for plan, task, forest in zip(planned, tasks, fit_forests(rows, tasks))
+        ]
         return HybridModel(inputs, members)
 
+    def held_out_errors(
+        self, candidates: Sequence[HybridSettings], at_once: int
+    ) -> Iterator[tuple[int, list[float]]]:
+        """Each candidate's number and its mean absolute price error outside each scope.
+
+        So many grow ``at_once``, and each is reported as soon as its last hybrid is grown. Errors
+        are summed inside the fit, so no model is put together, kept or run.
+        """
+        lowest, highest = LOG_PRICE_RANGE
+
+        def price_errors(prices: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+            return np.abs(np.expm1((np.log1p(prices) - residuals).clip(lowest, highest)) - prices)
+
+        scopes, found = len(self.scopes), defaultdict(dict)
+        _, rows, tasks = self._with_trends([(s, each) for each in candidates for s in self.scopes])
+        for task, error in held_out_errors(rows, tasks, "price", price_errors, at_once * scopes):
+            number, scope = divmod(task, scopes)
+            found[number][scope] = error
+            if len(found[number]) == scopes:
+                yield number, [found[number][scope] for scope in range(scopes)]
+
+    def _with_trends(
+        self, hybrids: Sequence[tuple[Scope, HybridSettings]]
+    ) -> tuple[HybridInputs, DataFrame, list[BoostingTask]]:
+        """Fit the hybrids' trends, and give the rows and a task each for what those leave over."""
+        kinds = list(dict.fromkeys((s.ridge_alpha, s.trend_leeway) for _, s in hybrids))
+        trends, labels, tasks = {}, {}, []
+        for scope, chosen in hybrids:
+            kind = chosen.ridge_alpha, chosen.trend_leeway
+            trend = scope.column(f"_trend_{kinds.index(kind)}")
+            label, held_out = trend + _RESIDUAL, f"{trend}_held_out"
+            if trend not in trends:
+                trends[trend] = self.months[self.scopes.index(scope)].ridge(*kind)
+                residual = F.log1p("price") - F.col(trend)
+                labels[label] = scope.only(residual)
+                labels[held_out] = F.when(labels[label].isNull(), residual)
+            features, watching = map(self.inputs.features, (scope, scope.without_watched()))
+            tasks.append(BoostingTask(features, label, chosen.trees, watching, held_out))
+        inputs = replace(self.inputs, trends=trends)
+        return inputs, inputs.transform(self.rows).withColumns(labels), tasks
+
 
 @dataclass
 class HybridRegressor(Learner):

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 SEED = 42
 FOLDS = 5
+# Each row draws one of these tickets. Models that stop by themselves watch the lowest tenth.
+TICKETS = 2**32
+WATCHED_TICKETS = TICKETS // 10
 
 # Each counting pass tells this many more leading bits of the wanted hashes.
 _BITS_PER_PASS = 10
@@ -29,6 +32,16 @@ def hash_sql(seed: int) -> str:
     return f"xxhash64({int(seed)}L, bigint(sale_id))"
 
 
+def ticket() -> Column:
+    """A number below ``TICKETS`` that follows from the row's id."""
+    return F.expr(f"pmod(xxhash64('tickets', sale_id), {TICKETS})")
+
+
+def is_watched() -> Column:
+    """True for the rows whose error tells a growing model when to stop."""
+    return ticket() < WATCHED_TICKETS
+
+
 def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, drawn without replacement. More than the table has is an error."""
 
@@ -157,17 +170,29 @@ class Scope:
     """The rows that one copy of an encoder or model learns from: all, or all but one fold.
 
     Learners take several scopes and fit every copy in the same pass over the table. The copies
-    write their results side by side, to columns named by ``column``.
+    write their results side by side, to columns named by ``column``. A scope may leave out the
+    watched rows as well.
     """
 
     held_out_fold: int | None = None
+    unwatched: bool = False
+
+    @property
+    def deciding_columns(self) -> list[str]:
+        """The columns that say whether a row is within this scope."""
+        return ["fold"] * (self.held_out_fold is not None) + ["sale_id"] * self.unwatched
+
+    def without_watched(self) -> "Scope":
+        return Scope(self.held_out_fold, unwatched=True)
 
     def column(self, name: str) -> str:
         """The name of this scope's copy of a column."""
+        name = f"{name}_unwatched" if self.unwatched else name
         return name if self.held_out_fold is None else f"{name}_without_{self.held_out_fold}"
 
     def only(self, values: Column) -> Column:
-        """The values within this scope, and null in the held-out fold."""
+        """The values within this scope, and null outside it."""
+        values = F.when(~is_watched(), values) if self.unwatched else values
         if self.held_out_fold is None:
             return values
         return F.when(F.expr(f"fold != {self.held_out_fold}"), values)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,18 +13,24 @@ from gablecast.operators.boosting import (
     BoostedTrees,
     BoostingTask,
     TreeSettings,
+    contributions,
     fit_forests,
-    is_watched,
+    growth,
+    held_out_errors,
     predictions,
-    schedules,
-    training,
+    rounds,
+    snapshots,
 )
 from gablecast.operators.boosting.edges import ValueCounts
-from gablecast.operators.boosting.growth import LEAF_CUT, Rows, Run, boost
-from gablecast.workspace import checkpoint
+from gablecast.operators.boosting.proposals import propose
+from gablecast.operators.boosting.shapes import SPLIT, Limits, confirm, is_leaf, route
+from gablecast.operators.boosting.steps import Run
+from gablecast.operators.boosting.trees import Tree
+from gablecast.operators.splits import is_watched
 from tests.comparing import by_id
 
 FEATURES = ["a", "b", "c", "flag"]
+WIDE_FEATURES = [f"x{number}" for number in range(40)]
 PLAIN = TreeSettings(max_trees=3, max_depth=3, learning_rate=0.5)
 
 
@@ -45,6 +52,33 @@ def table(spark, rows):
     return spark.createDataFrame(rows.reset_index())
 
 
+@pytest.fixture(scope="module")
+def wide_rows() -> pd.DataFrame:
+    """Enough features for them to be dealt among proposers. The telling ones come last."""
+    random = np.random.default_rng(6)
+    table = pd.DataFrame(random.integers(0, 20, (6000, 40)) / 10, columns=WIDE_FEATURES)
+    signal = np.sin(3 * table.x39) + table.x30 * table.x21 + table.iloc[:, 24:29].sum(axis=1) / 3
+    return table.assign(label=signal + random.normal(0, 0.4, len(table))).rename_axis("sale_id")
+
+
+@pytest.fixture(scope="module")
+def wide_table(spark, wide_rows):
+    return spark.createDataFrame(pa.table(wide_rows.reset_index())).checkpoint()
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The layout and the steps of every scan so far."""
+    noted, scan = [], rounds._scan
+
+    def noted_scan(table, stored, coding, layout, steps, *rest):
+        noted.append((layout, steps))
+        return scan(table, stored, coding, layout, steps, *rest)
+
+    monkeypatch.setattr(rounds, "_scan", noted_scan)
+    return noted
+
+
 def predict(forest, rows):
     return forest.predict(rows[list(forest.features)].replace(np.inf, np.nan).to_numpy().T)
 
@@ -94,37 +128,124 @@ def test_forests_equal_textbook_boosting(table, rows):
         assert np.allclose(predict(forest, rows), boost_row_by_row(rows, chosen), atol=1e-3)
 
 
-def test_scanning_partitions_gives_the_same_forests_despite_losses(spark, table, rows, monkeypatch):
-    chosen = replace(PLAIN, max_trees=6, max_depth=2, row_share=0.7, column_share=0.7)
-    variants = [replace(chosen, seed=1, max_trees=3, max_depth=3), replace(chosen, seed=2)]
-    variants += [replace(chosen, patience=0.5, min_gain=0.1)]
-    tasks = [BoostingTask(FEATURES, "label", settings) for settings in variants]
-    expected, scan, stored = fit_forests(table, tasks), schedules._scan, []
-    assert len(expected[-1].trees) < 6
-
-    def noted_checkpoint(blocks):
-        stored.append(blocks.columns)
-        return checkpoint(blocks)
+def test_any_layout_gives_the_same_trees_despite_losses(spark, wide_table, wide_rows, monkeypatch):
+    chosen = TreeSettings(40, max_depth=3, learning_rate=0.18, row_share=0.7, block_rows=3000)
+    variants = [chosen, replace(chosen, max_trees=500, column_share=0.7, patience=1, min_gain=0.2)]
+    tasks = [BoostingTask(WIDE_FEATURES, "label", settings) for settings in variants]
+    expected, scan, plans = fit_forests(wide_table, tasks), rounds._scan, []
+    assert len(expected[-1].trees) < 500
 
-    def scan_after_loss(blocks, partitions, asked):
-        if len(stored) == 2:
+    def scan_after_loss(table, stored, *rest):
+        if len(plans) == 3:
             spark.catalog.clearCache()
-        elif len(stored) == 1:
-            plan = blocks._jdf.queryExecution().executedPlan().toString()
-            assert "SortMergeJoin" in plan and "ENSURE_REQUIREMENTS" not in plan
-        return scan(blocks, partitions, asked)
-
-    monkeypatch.setattr(training, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(training, "AMPLE_ROWS_PER_CORE", 1)
-    monkeypatch.setattr(schedules, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(schedules, "_scan", scan_after_loss)
-    monkeypatch.setattr(schedules, "checkpoint", noted_checkpoint)
-    monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 1000)
-    monkeypatch.setattr(array_sums, "FAN_IN", 3)
-    for forest, known in zip(fit_forests(table.repartition(4, "c"), tasks), expected):
-        assert np.array_equal(predict(forest, rows), predict(known, rows))
-    # The bins are written once for the trial runs and once for the final ones.
-    assert len(stored) > 3 and sum("bins" in columns for columns in stored) == 2
+        output = scan(table, stored, *rest)
+        plans.append(output._jdf.queryExecution().executedPlan().toString())
+        return output
+
+    monkeypatch.setattr(rounds.Layout, "of", lambda *_: rounds.Layout(2, 3, 2, 4, 3000))
+    monkeypatch.setattr(rounds, "ROWS_WORTH_A_CHECKPOINT", 0)
+    monkeypatch.setattr(rounds, "_scan", scan_after_loss)
+    monkeypatch.setattr(array_sums, "COLLECTED_CELLS", 0)
+    for forest, known in zip(fit_forests(wide_table.repartition(3, "x0"), tasks), expected):
+        assert np.array_equal(predict(forest, wide_rows), predict(known, wide_rows))
+    # Stored residuals go to their blocks, and those stay where they are.
+    assert "CoGroups" in plans[1] and "ENSURE_REQUIREMENTS" not in plans[1]
+
+
+def test_a_forest_is_grown_once_by_all_cores_in_few_scans(spark, wide_table, wide_rows, scans):
+    fitted, unseen = wide_table.where("sale_id % 4 > 0"), wide_rows[::4]
+    task = BoostingTask(WIDE_FEATURES, "label", TreeSettings(max_trees=2000, max_depth=4))
+    [forest] = fit_forests(fitted, [task])
+    assert sum(step.wanted for _, [step] in scans) == len(forest.trees) > 15 * len(scans)
+    assert scans[0][0].spread > min(spark.sparkContext.defaultParallelism, 7) // 2
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(growth, "MOST_COLUMN_BLOCKS", 1)
+        [textbook] = fit_forests(fitted, [task])
+    errors = [abs(predict(each, unseen) - unseen.label).mean() for each in (forest, textbook)]
+    # Chance moves either error by 2%. Keeping the two interacting features apart would add 30%.
+    assert errors[0] < 1.06 * errors[1]
+
+
+def test_leaves_proposed_in_one_block_get_their_values_from_all_rows(table, rows):
+    settings = replace(PLAIN, max_trees=1, max_depth=5, block_rows=200, min_leaf_rows=40)
+    [forest] = fit_forests(table, [BoostingTask(FEATURES, "label", settings)])
+    leaves = rows.label.groupby(predict(forest, rows)).agg(["mean", "size"])
+    assert np.allclose(leaves.index, (leaves["mean"] + rows.label.mean()) / 2, atol=1e-5)
+    assert len(leaves) > 4 and leaves["size"].min() >= 40
+
+
+def test_all_rows_drop_the_splits_that_they_do_not_bear_out():
+    shape = np.array([[(0, 0, 0), (1, 1, 0), (2, 2, 0), (5, 3, 0)]], SPLIT)
+    # The root gains only through the split below it. The third has equal means on its two sides.
+    by_leaf = np.array([[500, -500, 0, 100, -100], [10, 10, 10, 1, 9]])
+    trees = confirm(shape, by_leaf, Limits(1.0, 0.0, 1e-9, 5, np.inf, 9))
+    assert trees.shapes["node"].tolist() == [[0, 1, -1, -1]]
+    assert trees.values[0, :5].tolist() == [0, 0, 0, 50, -50]
+
+
+def test_a_stopped_fit_goes_on_from_a_snapshot(wide_table, wide_rows, scans, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "shared_root", lambda _: tmp_path)
+    settings = TreeSettings(500, max_depth=3, learning_rate=0.18, min_gain=0.05, seed=7)
+    tasks = [BoostingTask(WIDE_FEATURES, "label", settings)]
+    [expected], needed, advance = fit_forests(wide_table, tasks), len(scans), rounds._advance
+
+    def advance_until_stopped(*results):
+        if len(scans) == needed + 5:
+            raise KeyboardInterrupt
+        advance(*results)
+
+    monkeypatch.setattr(snapshots, "SECONDS_BETWEEN_SNAPSHOTS", 0)
+    monkeypatch.setattr(rounds, "_advance", advance_until_stopped)
+    with pytest.raises(KeyboardInterrupt):
+        fit_forests(wide_table, tasks)
+    fit_forests(wide_table.where("sale_id > 0"), tasks)
+    (_, [first_step_on_other_rows]), before = scans[needed + 5], len(scans)
+    assert first_step_on_other_rows.first == 0
+
+    [resumed] = fit_forests(wide_table.repartition(3), tasks)
+    assert np.array_equal(predict(resumed, wide_rows), predict(expected, wide_rows))
+    assert len(scans) - before == needed - 4
+
+
+def test_watched_labels_reach_no_tree_before_the_last_stretch(table, rows):
+    settings = replace(PLAIN, max_trees=24, min_gain=0)
+    altered = table.withColumn("label", F.when(is_watched(), -1).otherwise(1) * F.col("label"))
+    forests = [BoostedTrees(FEATURES, settings=settings).fit(t).forest for t in (table, altered)]
+    same = [np.array_equal(a.cuts, b.cuts) for a, b in zip(*(forest.trees for forest in forests))]
+    assert all(same[:8]) and not all(same[12:])
+
+
+def test_errors_summed_inside_the_fit_are_those_of_the_fitted_forests(table, rows):
+    is_held = F.col("sale_id") % 4 == 0
+    labels = {"fitted": F.when(~is_held, F.col("label")), "held": F.when(is_held, F.col("label"))}
+    variants = [replace(PLAIN, max_trees=30), PLAIN, replace(PLAIN, max_depth=2)]
+    tasks = [BoostingTask(FEATURES, "fitted", s, held_out_label="held") for s in variants]
+    labelled, unseen = table.withColumns(labels), rows[::4]
+    found = dict(held_out_errors(labelled, tasks, "c", lambda c, left: c * abs(left), at_once=2))
+    assert list(found) == [1, 2, 0]
+    for number, forest in enumerate(fit_forests(labelled, tasks)):
+        expected = (unseen.c * abs(unseen.label - predict(forest, unseen))).mean()
+        assert found[number] == pytest.approx(expected)
+
+
+def test_contributions_add_up_and_go_to_the_features_that_matter(table):
+    additive = table.withColumn("label", F.expr("c + 10 * flag"))
+    forest = BoostedTrees(FEATURES, settings=replace(PLAIN, max_trees=12)).fit(additive).forest
+    groups = {"a": "idle", "b": "idle", "c": "of_c", "flag": "of_flag"}
+    credits = contributions(forest, groups, ["idle", "of_c", "of_flag"])
+    found = by_id(additive.withColumn("credits", credits).select("*", "credits.*"))
+    assert np.allclose(forest.expected + found.of_c + found.of_flag, predict(forest, found))
+    assert np.allclose(found.of_flag, 10 * (found.flag - found.flag.mean()), atol=0.2)
+    assert (found.idle == 0).all()
+
+
+def test_one_absurd_label_does_not_blur_the_others(table):
+    label = F.expr("if(sale_id = 5, 1e12, 200000 + 100 * c)")
+    marked = table.withColumns({"label": label, "flag": F.expr("int(sale_id = 5)")})
+    settings = TreeSettings(max_trees=2, learning_rate=1.0, min_leaf_rows=1)
+    found = by_id(BoostedTrees(["c", "flag"], settings=settings).fit(marked).transform(marked))
+    assert np.allclose(found.prediction, found.label, rtol=1e-9, atol=0.01)
 
 
 def test_boosting_keeps_its_limits_stops_by_itself_and_predicts_unseen_rows(table, rows):
@@ -149,8 +270,9 @@ def test_a_stopped_forest_fits_all_rows_and_is_as_good_as_one_twice_as_long(tabl
     for short, long in zip(stopped, longer):
         errors = [abs(predict(forest, unseen) - unseen.label).mean() for forest in (short, long)]
         assert errors[0] < 1.02 * errors[1]
-        start = replace(long, trees=long.trees[: len(short.trees)])
-        assert np.array_equal(predict(short, rows), predict(start, rows))
+        # Only a forest that has fitted the watched rows too leaves no mean residual over all rows.
+        fitted = rows.drop(unseen.index)
+        assert abs((predict(short, fitted) - fitted.label).mean()) < 1e-4
 
 
 def test_a_flag_of_one_watched_row_in_twenty_thousand_is_split_on_and_not_clipped(spark):
@@ -163,28 +285,21 @@ def test_a_flag_of_one_watched_row_in_twenty_thousand_is_split_on_and_not_clippe
 
 
 def test_a_tree_draws_its_share_of_any_number_of_columns():
-    run = Run(TreeSettings(column_share=0.86), np.arange(200), np.full(200, 2), 0, 1.0)
-    assert len(set(run.draw(0)[1])) == 172
+    run = Run(TreeSettings(column_share=0.86), 1, 1, np.arange(200), np.full(200, 2), 0, 0.0, 1.0)
+    assert run.draw_features(0, 200).sum() == 172
 
 
-def test_hundreds_of_leaves_and_columns_get_the_same_answers_from_fresh_blocks():
+def test_hundreds_of_leaves_and_columns_are_proposed_and_routed_alike():
     random = np.random.default_rng(2)
-    bins, labels = random.integers(0, 4, (110, 6000), np.uint8), random.integers(0, 10**6, 6000)
-    labels = (labels + 10**6 * bins[:5].sum(axis=0, dtype=int)).astype(float)
-    settings = TreeSettings(2, max_depth=12, max_leaves=None, min_leaf_rows=1)
-    run, tickets = Run(settings, np.arange(110), np.full(110, 4), 0, 1.0), np.zeros(6000, np.uint32)
-    booster, answer, most_leaves = boost(run), None, 0
-    with pytest.raises(StopIteration) as finished:
-        while question := booster.send(answer):
-            answer, most_leaves = question.blank_answer(), max(most_leaves, len(question.leaves))
-            for part in np.split(np.arange(6000), [1, 2500]):
-                Rows(run, tickets[part], bins[:, part], labels[part]).add_answer(question, *answer)
-            sapling = replace(question.sapling, values=np.arange(len(question.sapling.cuts)))
-            inside = sapling.predict(bins) == question.leaves[-1]
-            residuals = labels - sum(tree.predict(bins) for tree in question.trees)
-            expected = [np.bincount(bins[-1, inside], w, 4) for w in (residuals[inside], None)]
-            assert np.array_equal(answer[0][-1, :, -4:], expected)
-    assert most_leaves > 255 and (finished.value.value[0].cuts == LEAF_CUT).sum() > 255
+    bins, labels = random.integers(0, 4, (110, 6000), np.uint8), random.integers(0, 10**4, 6000)
+    labels = (labels + 10**4 * bins[-5:].sum(axis=0, dtype=int)).astype(float)
+    limits = Limits.of(TreeSettings(max_depth=12, max_leaves=None, min_leaf_rows=1), 1.0)
+    shape, steps = propose(bins, np.full(110, 4), labels, np.ones(6000, bool), limits)
+    tree = Tree.of(shape["node"], shape["feature"], shape["cut"], np.arange(2 * len(shape) + 1))
+    [(_, [leaves])] = route(shape[None], bins)
+    assert np.array_equal(leaves, tree.predict(bins))
+    assert np.allclose(steps, pd.Series(labels).groupby(leaves).transform("mean"))
+    assert len(set(leaves)) == is_leaf(shape[None]).sum() > 1000 and tree.depth == 12
 
 
 def test_cuts_are_even_quantiles_however_the_values_are_dealt():

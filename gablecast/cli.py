@@ -4,15 +4,19 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gablecast.operators.explanation import explain_prices
 from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, HybridSettings
+from gablecast.operators.intervals import COVERAGE
 from gablecast.operators.map_view import map_view
-from gablecast.operators.price_model import PriceRegressor
+from gablecast.operators.price_model import PriceModel, PriceRegressor
 from gablecast.operators.tuning import TRIALS, grid_search, random_search
+from gablecast.plans.appraisal import run_intervals
 from gablecast.plans.catalog import all_queries
 from gablecast.plans.error_map import run_error_map
 from gablecast.plans.exploration import run_exploration
@@ -50,6 +54,19 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return run_scoring(homes, given.model, given.output)
 
 
+def _explain(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Price homes with a saved hybrid, and store what each side of a home adds to its price."""
+    homes = read_input(spark, given.homes, widened(HOME_SCHEMA, _extras(given)))
+    return store(explain_prices(PriceModel.load(given.model), homes), given.output)
+
+
+def _intervals(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Store price ranges, as wide as the errors of forecasting the latest year ask for."""
+    sales = read_input(spark, given.sales, SALE_SCHEMA)
+    homes = read_input(spark, given.homes, HOME_SCHEMA)
+    return store(run_intervals(sales, homes, given.coverage), given.output)
+
+
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Retrain after new and corrected sales, and publish the model if it beats the stored one."""
     sales = read_input(spark, given.sales, SALE_SCHEMA)
@@ -109,12 +126,15 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--single-file", action="store_true", help="deliver one CSV file")
     train = command("train", _train, "sales", "model")
     score = command("score", _score, "homes", "model", "output")
-    for reading in (forecast, train, score):
+    explain = command("explain", _explain, "homes", "model", "output")
+    for reading in (forecast, train, score, explain):
         reading.add_argument(
             "--extra-columns",
             metavar="COLUMNS",
             help='further columns to learn from, such as "condition string, garden_sqm double"',
         )
+    intervals = command("intervals", _intervals, "sales", "homes", "output")
+    intervals.add_argument("--coverage", type=Fraction, default=COVERAGE, help="such as 0.8")
     command("refresh", _refresh, "sales", "notices", "models")
     tune = command("tune", _tune, "sales", "output")
     tune.add_argument("--grid", action="store_true", help="try the grid, not random settings")

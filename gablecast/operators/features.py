@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablecast.functions.address import address_pieces, address_traits
 from gablecast.functions.calendar import TERMS
-from gablecast.functions.dates import days_since, month_start
+from gablecast.functions.dates import date_literal, days_since, month_start
 from gablecast.functions.geo import location_traits
 from gablecast.functions.numeric import finite_or_null, numeric_columns, quoted, text_columns
 from gablecast.functions.rooms import district_crosses, room_counts
@@ -30,6 +30,12 @@ def month_range(rows: DataFrame) -> tuple[date | None, date | None]:
     return tuple(rows.agg(F.min(month_start()), F.max(month_start())).first())
 
 
+def in_latest_months(rows: DataFrame, months: int) -> Column:
+    """True within so many calendar months that end with the latest month of the rows."""
+    _, last_month = month_range(rows)
+    return month_start() > F.add_months(date_literal(last_month), -months)
+
+
 @dataclass
 class HomeFeatures(Fitted):
     """Fills the attributes and adds time, address, room and location features.

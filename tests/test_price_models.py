@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from gablecast.functions.calendar import calendar_table
 from gablecast.operators import hybrid
-from gablecast.operators.boosting import is_watched
 from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, PreparedTraining, member
 from gablecast.operators.price_model import PriceModel, PriceRegressor
-from gablecast.operators.splits import ALL_ROWS, with_folds
+from gablecast.operators.splits import ALL_ROWS, is_watched, with_folds
 from gablecast.operators.trend import summarise_months
-from gablecast.plans import error_map, forecast, validation
+from gablecast.plans import appraisal, baselines, error_map, forecast, validation
 from gablecast.schemas import HOME_SCHEMA
 from gablecast.sources.csv_files import read_csv, write_csv
 from gablecast.sources.tables import read_table, sold_homes, training_sales, unpriced_homes
@@ -34,9 +33,9 @@ def forecast_dir(medium_dir, grown_forests, monkeypatch):
     """20,000 sales, on which the jobs that fit the same forests to all of them grow those once."""
     fit_forests = hybrid.fit_forests
 
-    def fit_once(rows, tasks, trial_rows):
+    def fit_once(rows, tasks):
         if repr(tasks) not in grown_forests:
-            grown_forests[repr(tasks)] = fit_forests(rows, tasks, trial_rows)
+            grown_forests[repr(tasks)] = fit_forests(rows, tasks)
         return grown_forests[repr(tasks)]
 
     monkeypatch.setattr(hybrid, "fit_forests", fit_once)
@@ -115,12 +114,13 @@ def test_segment_errors_cover_the_stored_districts_and_types(spark, small_dir):
     assert np.average(found.mae, weights=found.sale_count) < 0.8 * yearly_median_error(small_dir)
 
 
-def test_no_watched_price_reaches_the_encoders_of_the_trial_run(spark):
+def test_no_watched_price_reaches_the_encoders_of_a_watching_forest(spark):
     sales = frame(spark, [sale(number) for number in range(60)])
     priced = sales.withColumn("price", F.when(is_watched(), 1e9).otherwise(100.0))
     training = PreparedTraining.of(priced, ALL_ROWS)
-    assert training.trial_encoding.transform(priced).first().outcode == 100
-    assert training.inputs.encoding.transform(priced).first().outcode > 100
+    _, rows, [task] = training._with_trends([(ALL_ROWS[0], COMPACT)])
+    counterparts = dict(zip(task.features, task.watching_features))
+    assert rows.first()[counterparts["outcode"]] == 100 < rows.first().outcode
 
 
 def test_the_fold_ensemble_averages_ten_different_prices(spark, medium_dir):
@@ -150,6 +150,19 @@ def test_overrides_reach_the_stored_model_and_unknown_ones_fail(spark, forecast_
         forecast.fixed_params_job(spark, forecast_dir, {"depth": 3})
 
 
+def test_explanations_add_up_to_the_prices_and_follow_size_and_district(spark, forecast_dir):
+    rows = by_id(appraisal.price_explanation_job(spark, forecast_dir))
+    assert_plausible(rows.prediction, forecast_dir)
+    assert np.allclose(rows.prediction, np.expm1(rows.trend_log + rows.residual_log))
+    assert np.allclose(rows.loc[:, "base_log":].sum(axis=1), rows.residual_log, atol=1e-9)
+    assert rows.base_log.nunique() == 1 and rows.columns[-1] == "address_log"
+    homes = finite_table(forecast_dir, "unpriced_homes")
+    premiums = baselines.district_premiums(spark, forecast_dir).dropna().toPandas()
+    by_district = homes.outcode.map(premiums.set_index("outcode").mean_residual)
+    assert rows.size_log.corr(homes.floor_area_sqm) >= 0.7
+    assert rows.location_log.corr(by_district) >= 0.65
+
+
 @pytest.mark.parametrize("query", [forecast.score_with_saved_model, stream_score_homes])
 def test_a_saved_model_gives_plausible_prices(spark, forecast_dir, query):
     assert_plausible(by_id(query(spark, forecast_dir)).prediction, forecast_dir)

@@ -3,11 +3,15 @@
 Each paragraph earns points for its length and commas and passes them up to its ancestors, less at
 each level. An element's points are discounted by the share of its text that is links. The best
 element is kept, along with those of its siblings that read like more of the same.
+
+Elements that look like furniture, by tag, by name or as a thread of comments, only weigh on the
+scores at first. Those around the winner are wrappers after all, and only the others are left out.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +29,9 @@ FURNITURE_WORDS = set(
     "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Of those, the tags that never wrap an article, and the words that may as well title a chapter.
+SIDE_TAGS = set("aside footer nav".split())
+CHAPTER_WORDS = set("consent copyright discussion related sharing social".split())
 # The tags and words that mark an article, and the first words of classes that only describe one.
 CONTENT_WORDS = set("article content entry main post story".split())
 DESCRIBING_WORDS = set("category has no tag with".split())
@@ -34,7 +41,12 @@ ARRANGING_TAGS = PARAGRAPH_TAGS | set("blockquote dl figure ol table tbody thead
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
+# Each piece of furniture around a container multiplies its merit by this. Merits level off towards
+# the ample one, so that no length makes up for it.
+FURNITURE_WEIGHT = 0.3
+AMPLE_MERIT = 20
 MIN_PARAGRAPH_CHARS = 25
+MAX_BYLINE_CHARS = 60
 SIBLING_SHARE = 0.2
 # The link density up to which a sibling reads like prose, and from which a container is a menu.
 PROSE_LINK_DENSITY = 0.25
@@ -68,17 +80,17 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = Page(html)
-    tree, furniture = page.elements, _furniture(page.elements)
-    blocks = [block for block in page.blocks if not furniture[block.element]]
-    chars = _subtree_sums(tree, ((block.element, len(block.text)) for block in blocks))
-    linked = _subtree_sums(tree, ((block.element, block.link_chars) for block in blocks))
-    density = [links / max(total, 1) for links, total in zip(linked, chars)]
-    scores = {at: points * (1 - density[at]) for at, points in _points(tree, blocks).items()}
+    tree, names = page.elements, list(map(_name_words, page.elements))
+    everything = page.blocks([False] * len(tree))
+    marked = _marked(tree, names) | _comments(tree, everything)
+    furniture = _depths(tree, marked - _wrappers(tree, names, everything, marked))
+    blocks = page.blocks(furniture)
+    scores, chars, density = _scores(tree, blocks)
     if not any(scores.values()):
         return ""
 
-    best = _best_container(tree, scores, density)
-    kept = _with_siblings(tree, best, scores, chars, density)
+    merits = _merits(tree, names, scores, density)
+    kept = _with_siblings(tree, max(merits, key=merits.get), scores, chars, density)
     links, inside = _count_tag(tree, "a"), [False] * len(tree)
     for at, element in enumerate(tree):
         is_menu = element.tag != "p" and links[at] > 1 and density[at] > MENU_LINK_DENSITY
@@ -106,44 +118,121 @@ def _name_words(element: Element) -> set[str]:
     return {word for words in spelled for word in words if words[0] not in DESCRIBING_WORDS}
 
 
-def _furniture(tree: list[Element]) -> list[bool]:
-    """Which elements are or lie in furniture. What wraps the article is none, whatever its name."""
+def _depths(tree: list[Element], chosen: Container[int]) -> list[int]:
+    """How many of the chosen elements each element is or lies in."""
+    depths = [0] * len(tree)
+    for at, element in enumerate(tree):
+        depths[at] = depths[element.parent] + (at in chosen)
+    return depths
+
+
+def _within_tags(tree: list[Element], *tags: str) -> list[int]:
+    return _depths(tree, {at for at, element in enumerate(tree) if element.tag in tags})
+
+
+def _marked(tree: list[Element], names: list[set[str]]) -> set[int]:
+    """The elements with the tag or name of furniture, unless they plainly hold the article."""
     mains, articles, titles, paragraphs = (
         _count_tag(tree, tag) for tag in ("main", "article", "h1", "p")
     )
-    furniture, in_article = [False] * len(tree), [False] * len(tree)
-    for at, element in enumerate(tree):
-        in_article[at] = in_article[element.parent] or element.tag in ("article", "main")
-        titled = titles[at] and (in_article[at] or articles[at] or paragraphs[at] > 2)
-        spared = mains[at] or (titled and element.tag not in ("aside", "nav", "footer"))
-        marked = element.tag in FURNITURE_TAGS or bool(FURNITURE_WORDS & _name_words(element))
-        furniture[at] = furniture[element.parent] or (marked and not spared)
-    return furniture
+    in_article, in_code = _within_tags(tree, "article", "main"), _within_tags(tree, "code", "pre")
+    marked = set()
+    for at, (element, words) in enumerate(zip(tree, names)):
+        if element.tag == "section" and (in_article[at] or CONTENT_WORDS & names[element.parent]):
+            words = words if "class" in element.attributes else words - CHAPTER_WORDS
+        if element.tag in FURNITURE_TAGS or (FURNITURE_WORDS & words and not in_code[at]):
+            titled = titles[at] and (in_article[at] or articles[at] or paragraphs[at] > 2)
+            if not (mains[at] or (titled and element.tag not in SIDE_TAGS)):
+                marked.add(at)
+    return marked
+
+
+def _comments(tree: list[Element], blocks: list[Block]) -> set[int]:
+    """Comments: like siblings after some prose, each with a byline, that end their parent."""
+    first, last, last_prose = [len(blocks)] * len(tree), [-1] * len(tree), [-1] * len(tree)
+    for number, (at, text, _) in enumerate(blocks):
+        first[at], last[at] = min(first[at], number), number
+        last_prose[at] = number if len(text) > MAX_BYLINE_CHARS else last_prose[at]
+
+    def is_byline(block: Block) -> bool:
+        is_title = tree[block.element].tag in ("h1", "h2", "h3", "figcaption")
+        return len(block.text) <= MAX_BYLINE_CHARS and not (is_title or block.text[-1] in ".!?")
+
+    alike, in_article = defaultdict(list), _within_tags(tree, "article")
+    for at in range(len(tree) - 1, 0, -1):
+        element, parent = tree[at], tree[at].parent
+        first[parent], last[parent] = min(first[parent], first[at]), max(last[parent], last[at])
+        last_prose[parent] = max(last_prose[parent], last_prose[at])
+        may_be = element.tag in ("article", "div", "li") and not in_article[parent]
+        if may_be and first[at] < last[at] and is_byline(blocks[first[at]]):
+            alike[parent, element.tag, element.attributes.get("class")].append(at)
+    first_prose = next((n for n, b in enumerate(blocks) if len(b.text) > MAX_BYLINE_CHARS), inf)
+    return {
+        at
+        for (parent, *_), run in alike.items()
+        if len(run) > 1 and first_prose < first[run[-1]] and last_prose[parent] <= last[run[0]]
+        for at in run
+    }
+
+
+def _wrappers(
+    tree: list[Element], names: list[set[str]], blocks: list[Block], marked: set[int]
+) -> set[int]:
+    """The best container and all around it. A marked one needs more than a notice's paragraph."""
+    paragraphs = _subtree_sums(tree, ((at, links < len(text)) for at, text, links in blocks))
+    scores, _, density = _scores(tree, blocks, marked)
+    marks = _depths(tree, marked)
+    beside = _depths(tree, {at for at in marked if tree[at].tag in SIDE_TAGS})
+    weighed = {
+        at: merit / (merit + AMPLE_MERIT) * FURNITURE_WEIGHT ** marks[at]
+        for at, merit in _merits(tree, names, scores, density).items()
+        if not beside[at] and (paragraphs[at] > 1 or not marks[at])
+    }
+    around = [max(weighed, key=weighed.get, default=0)]
+    while around[-1]:
+        around.append(tree[around[-1]].parent)
+    return set(around)
+
+
+def _scores(
+    tree: list[Element], blocks: list[Block], sealed: Container[int] = ()
+) -> tuple[dict[int, float], list[int], list[float]]:
+    """The containers' scores, and each element's characters and link density."""
+    chars = _subtree_sums(tree, ((block.element, len(block.text)) for block in blocks))
+    linked = _subtree_sums(tree, ((block.element, block.link_chars) for block in blocks))
+    density = [links / max(total, 1) for links, total in zip(linked, chars)]
+    points = _points(tree, blocks, sealed)
+    return {at: earned * (1 - density[at]) for at, earned in points.items()}, chars, density
 
 
-def _points(tree: list[Element], blocks: list[Block]) -> Counter:
+def _points(tree: list[Element], blocks: list[Block], sealed: Container[int]) -> Counter:
+    """What paragraphs pass up to their containers. No points leave a ``sealed`` element."""
     points: Counter = Counter()
     for at, text, _ in blocks:
         if len(text) < MIN_PARAGRAPH_CHARS:
             earned = len(text) / MIN_PARAGRAPH_CHARS
         else:
             earned = 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
-        if tree[at].tag in PARAGRAPH_TAGS:
+        if tree[at].tag in PARAGRAPH_TAGS and at not in sealed:
             at = tree[tree[at].parent].block
         for share in ANCESTOR_SHARES:
             points[at] += earned * share
-            if not at:
+            if not at or at in sealed:
                 break
             at = tree[tree[at].parent].block
     return points
 
 
-def _best_container(tree: list[Element], scores: dict[int, float], density: list[float]) -> int:
+def _merits(
+    tree: list[Element], names: list[set[str]], scores: dict[int, float], density: list[float]
+) -> dict[int, float]:
+    """The scores in page order, raised for the containers that announce an article."""
+
     def merit(at: int) -> float:
-        announced = CONTENT_WORDS & {tree[at].tag, *_name_words(tree[at])}
+        announced = CONTENT_WORDS & {tree[at].tag, *names[at]}
         return 2 * scores[at] + CONTENT_BONUS * (1 - density[at]) if announced else scores[at]
 
-    return max(sorted(scores), key=merit)
+    return {at: merit(at) for at in sorted(scores)}
 
 
 def _with_siblings(

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -59,25 +59,32 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``elements`` of a page, parents before children, and its visible ``blocks`` in order."""
+    """The ``elements`` of a page, parents before children, and its visible text."""
 
     def __init__(self, html: str) -> None:
         self.elements = [Element("body", {}, 0, 0)]
-        self.blocks: list[Block] = []
+        # Per block, each run of text with the innermost element around it.
+        self._runs: list[list[tuple[int, str]]] = [[]]
         self._open, self._open_tags = [0], Counter()
-        self._texts, self._link_chars, self._owner = [], 0, 0
         for text, tag, attributes in _tokens(_ENDLESS_NUMBER.sub("&#xFFFD;", html)):
             if text and not self._current.silent:
-                self._owner = self._current.block
-                self._texts.append(unescape(text))
-                self._link_chars += self._current.linked * len(self._texts[-1].strip())
+                self._runs[-1].append((self._open[-1], unescape(text)))
             if tag in ("br", "hr"):
                 self._end_block()
             elif attributes is None:
                 self._close(tag)
             elif tag not in VOID_TAGS and tag not in ("html", "head", "body"):
                 self._start(tag, attributes)
-        self._end_block()
+
+    def blocks(self, left_out: Sequence[bool]) -> list[Block]:
+        """The blocks in order, without the text that stands directly in some of the elements."""
+        blocks = []
+        for runs in self._runs:
+            shown = [(self.elements[at], run) for at, run in runs if not left_out[at]]
+            if text := " ".join("".join(run for _, run in shown).split()):
+                link_chars = sum(len(run.strip()) for element, run in shown if element.linked)
+                blocks.append(Block(shown[-1][0].block, text, min(link_chars, len(text))))
+        return blocks
 
     @property
     def _current(self) -> Element:
@@ -111,9 +118,8 @@ class Page:
                 break
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._owner, text, min(self._link_chars, len(text))))
-        self._texts, self._link_chars = [], 0
+        if self._runs[-1]:
+            self._runs.append([])
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:

@@ -17,6 +17,7 @@ ONE = "The mill, built of brick, stood by the river for a century, and nobody th
 TWO = "When it closed, the town, to its own surprise, found that it missed the noise at night."
 OTHER = "Some other words, with commas, which are long enough, by far, to pass for a paragraph."
 STORY, TEXT = f"<h1>The mill</h1><p>{ONE}</p><p>{TWO}</p>", f"The mill\n{ONE}\n{TWO}"
+LESSER = STORY.replace("h1", "h2")
 LINKS = "".join(f'<li><a href="/{n}">A section with a long name, number {n}</a>' for n in range(9))
 COMMENTS = f"<div><b>reader</b><p>{OTHER}</p></div>" * 6
 
@@ -33,6 +34,19 @@ LAYOUTS = {
     "siblings": f"<div><h1>The mill</h1><div><p>{ONE}</div><ul>{LINKS}</ul><div><p>{TWO}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "wrapped": f'<form><div class="sidebar-layout"><main>{STORY}</main><p>{OTHER}</div></form>',
+    "wrapper named as furniture": f'<div class="content-sidebar-wrap"><article>{LESSER}</article>'
+    f'<div class="sidebar"><p>{OTHER}<p>{OTHER}</div></div><div>Imprint</div>',
+    "article named as furniture": f'<article class="post section-social">{LESSER}</article>',
+    "page in a form": f'<form id="aspnetForm"><div class="content">{LESSER}</div></form>',
+    "title outside": f'<h1>The mill</h1><article class="post comments-open"><p>{ONE}<p>{TWO}',
+    "chapter": f'<article><h1>The mill</h1><p>{ONE}<section id="discussion"><p>{TWO}</section>'
+    f'<section id="comments"><p>{OTHER}</section></article>',
+    "inline furniture": f'<article><h1>The <span class="ad">Buy now</span> mill</h1><p>{ONE}</p>'
+    f'<cookie-notice class="cookie">{OTHER}</cookie-notice><p>{TWO}</p></article>',
+    "comment in code": f'<h1>The mill</h1><p>{ONE}<pre><span class="comment">{TWO}</span></pre>',
+    "comments beside": f"<div><div>{STORY}</div><div>{COMMENTS}</div></div>",
+    "comments below": f"<div>{STORY}{COMMENTS}</div>",
+    "endless comments": f'<div>{STORY}</div><div class="comments">{("<p>" + OTHER) * 500}</div>',
     "line breaks": f"<div>The mill<br>{ONE}<BR/><br>{TWO}</div>",
     "unclosed": f"<title>Site</title><h1>The mill</h1><p><b>{ONE}<p>{TWO}<!-- {OTHER}",
     "scripts": f'<script>"</p>{OTHER}"</script ><style>p>a{{}}</style><div title="a>b">{STORY}',

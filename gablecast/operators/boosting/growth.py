@@ -48,6 +48,7 @@ class Growth:
     proposed: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), SPLIT))
     lowest: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     merits: np.ndarray = field(init=False)
+    home: int | None = None
     length: int | None = None
     held_out_error: float | None = None
 
@@ -72,6 +73,7 @@ class Growth:
         listed = shortlist_length(len(self.features))
         return Step(
             self.number,
+            self.home,
             self.run,
             is_watching,
             self.unstored,

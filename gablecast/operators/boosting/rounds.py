@@ -41,7 +41,7 @@ class Layout:
     """How the work is dealt among tasks, which changes no result.
 
     A table with fewer blocks than there are cores is held in ``copies``. Each forest is ``spread``
-    over so many of a block's copies, which share that block's proposers.
+    over so many of a block's copies, from its home on, and those share that block's proposers.
     """
 
     blocks: int
@@ -70,6 +70,15 @@ class Layout:
         """How many rows of one forest a task has on average."""
         return self.blocks * self.block_rows * self.spread / self.partitions
 
+    def house(self, team: Sequence[Growth]) -> None:
+        """Give each new forest, the busiest first, a home on the copy with the least to do."""
+        loads = np.zeros(self.copies)
+        for growth in sorted(team, key=lambda g: (g.home is None, -g.run.settings.trees_per_round)):
+            if growth.home is None:
+                growth.home = int(loads.argmin())
+            seats = np.arange(growth.home, growth.home + self.spread) % self.copies
+            loads[seats] += growth.run.settings.trees_per_round
+
 
 def grow(
     rows: DataFrame,
@@ -79,13 +88,14 @@ def grow(
     judge: Judge | None = None,
     at_once: int = MAX_TEAM,
 ) -> Iterator[Growth]:
-    """Each forest as soon as it is finished. The next one takes its place in the following round."""
+    """Each forest as soon as it is finished. Another takes its place in the following round."""
     size = max(min(at_once, MAX_TEAM, MAX_RESIDUALS_PER_BLOCK // layout.block_rows), 1)
     with cached(pack(rows, coding, layout.blocks, layout.copies, layout.partitions)) as table:
         # This also fills the cache, and only then does Spark know how that is partitioned.
         snapshots = Snapshots.of(table.where(f"slot % {layout.copies} = 0"))
         waiting, team, stored, replayed = map(snapshots.resume, growths), [], None, 0
         while team := [*team, *islice(waiting, size - len(team))]:
+            layout.house(team)
             steps = [growth.step() for growth in team]
             replayed += sum(len(trees.shapes) for step in steps for trees in step.settled)
             stores = replayed * layout.rows_per_task >= ROWS_WORTH_A_CHECKPOINT
@@ -120,7 +130,7 @@ def _scan(
     def shares(slot: int, rows: pa.Table, residuals: dict) -> Iterator[tuple[int, pa.RecordBatch]]:
         block = coding.block(slot // copies, rows, residuals)
         for key, step in enumerate(steps):
-            seat = (slot - step.forest * spread) % copies
+            seat = (slot - step.home) % copies
             if seat >= spread:
                 continue
             share = Share(step, block)

@@ -67,6 +67,7 @@ class Step(NamedTuple):
     """
 
     forest: int
+    home: int
     run: Run
     is_watching: bool
     settled: Sequence[CodedTrees]

@@ -1,38 +1,60 @@
 """From raw documents to packed training sequences, in four stages.
 
 Cheap filters come first, so that the join compares only what is worth keeping. Each stage is stored
-as Parquet before the next reads it. Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
+as Parquet before the next reads it, and turns an empty table into an empty one. To write the
+sequences, run ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablecast.llm import packing
 from gablecast.llm.jaccard import JaccardJoin
 from gablecast.llm.language import LanguageModel
 from gablecast.llm.quality import keep_passing
 from gablecast.llm.queries import documents, packing_manifest
+from gablecast.llm.vocabulary import Vocabulary
 from gablecast.session import build_session
 from gablecast.workspace import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the standard quality policy."""
+    """The documents that pass the standard quality policy.
+
+    Null and empty texts go, and a very long one is judged whole. Every row is judged alone, so
+    repeated rows fare alike and nothing ties. Other columns, null or clashing, pass through.
+    """
     return keep_passing(docs)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the corpus's own labelled languages does not reject."""
+    """The documents that a model of the corpus's own labelled languages does not reject.
+
+    A text that is null, empty or without a letter goes, and a very long one is judged whole. A null
+    ``lang`` only keeps a row from teaching. Of languages that tie, the first by name is taken.
+    Repeated rows fare alike. Other columns, null or clashing, pass through.
+    """
     return LanguageModel.fit(docs).keep_accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of exact and near copies."""
+    """The document with the least id of each group of exact and near copies.
+
+    Texts of any length are compared whole; a null or empty one is no copy and stays. A null id
+    comes last, and of rows that tie, such as repeated ones, one stays. Other columns, null or
+    clashing, pass through.
+    """
     return JaccardJoin.of(docs).one_per_class()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies among sequences of 2,048 tokens."""
+    """Where each piece of each document lies among sequences of 2,048 tokens.
+
+    A null or empty text is just the end token, and a very long one is cut. Repeated rows, rows
+    without an id and pieces that tie in length each get their own place. Other columns are ignored.
+    """
     return packing_manifest(docs)
 
 
@@ -44,19 +66,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder.
-
-    Null and empty texts go in the first stage. A null ``lang`` only keeps a row from teaching the
-    second. Of repeated rows, one survives the third. Further columns, whatever their names, pass
-    through the three filters unchanged, and an empty table gives an empty result.
-    """
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return where each piece lies.
+
+    Null and empty texts go in the first stage, and very long ones are read whole by all. Of copies
+    and of repeated rows, one survives the third, also if their ids tie. Further columns, whatever
+    their names, pass through the three filters unchanged, and an empty table gives an empty result.
+    """
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, with their token ids."""
+    kept = _through(STAGES[:-1], spark, sf_dir)
+    return packing.assemble(packing.pack(packing.cut_pieces(kept, Vocabulary.load(spark))))
+
+
 if __name__ == "__main__":
     data_dir, output = sys.argv[1:]
-    run(build_session("corpus-pipeline"), data_dir).write.parquet(output)
+    training_sequences(build_session("corpus-pipeline"), data_dir).write.parquet(output)

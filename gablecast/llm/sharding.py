@@ -8,7 +8,7 @@ range at a time, however few the shards or hot a key.
 
 import heapq
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +24,7 @@ MAX_RANGE_ROWS = 4_000_000
 # A range is overfull from this multiple of its intended size or rows on.
 OVERFULL = 1.75
 
-_MAX_PASSES = 8
+_MAX_PASSES = 16
 # What is overfull after this many passes consists of identical rows, which only a serial parts.
 _REPEATABLE_PASSES = 4
 _LOWEST = -(2**63)
@@ -109,21 +109,22 @@ def _cut_ranges(keyed: DataFrame, wanted: int) -> list[_Range]:
     range_size = max(ranges[0].size / wanted, 1)
     range_rows = min(max(2 * ranges[0].rows / wanted, 1), MAX_RANGE_ROWS)
     load = F.greatest(F.col("size") / range_size, F.lit(1 / range_rows))
-    for attempt in range(_MAX_PASSES):
+    for attempt in count():
         overfull = [
             number
             for number, entry in enumerate(ranges)
             if max((entry.size - entry.largest) / range_size, entry.rows / range_rows) > OVERFULL
         ]
         if not overfull:
-            break
+            return ranges
+        if attempt == _MAX_PASSES:
+            raise RuntimeError(f"{len(overfull)} ranges are still overfull after {attempt} passes")
         starts = [entry.start for entry in ranges]
         sample = _draw(keyed, load, attempt).withColumn("range", _range_number(starts))
         drawn = sorted(sample.where(F.col("range").isin(overfull)).collect())
         for number, rows in groupby(drawn, lambda row: row.range):
             starts += _quantiles(starts[number], [(_Place(*row.place), row.weight) for row in rows])
         ranges = _measure(keyed, sorted(set(starts)))
-    return ranges
 
 
 def _draw(keyed: DataFrame, load: Column, attempt: int) -> DataFrame:

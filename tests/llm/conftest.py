@@ -17,3 +17,12 @@ def vocabulary(spark):
 def tokenizer():
     """The same tokenizer as the library offers it, to encode whole texts with."""
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Make every join of unbounded tables a shuffle, as on a large corpus."""
+    monkeypatch.setattr("gablecast.llm.frames.BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -63,7 +63,7 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, encoder, ids_of):
 
 
 @pytest.mark.parametrize(("documents", "padding"), [(12, 0), (15, 9), (16, 0), (17, 7)])
-def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, encoder, documents, padding):
+def test_the_last_sequence_is_padded_but_at_a_power_of_two(spark, encoder, documents, padding):
     pieces = concatenate_and_cut(document_table(spark, [(1, None)] * documents), encoder, window=12)
     last = sequences(pieces, window=12, pad_id=9).orderBy("sequence_id").collect()[-1]
     assert np.frombuffer(last.ids, ID_TYPE).tolist() == [END_ID] * last.length + [9] * padding

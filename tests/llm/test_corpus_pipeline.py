@@ -1,8 +1,10 @@
 """Each stage of the pipeline removes what it is there for, and nothing else."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from gablecast.llm.vocabulary import ID_TYPE
 from gablecast.sources.tables import small_table
 from gablecast.workspace import materialize
 from tests.llm.made_up import SYLLABLES, prose, with_clashes
@@ -33,3 +35,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_tiny_corpora(spark, tmp_path, rows):
     small_table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(rows)
+
+
+def test_the_written_sequences_hold_the_ids_of_the_kept_documents(spark, tmp_path, tokenizer):
+    text = prose(1, 60)
+    rows = [(1, text, None), (2, text, None), (3, "too short", None)]
+    small_table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    [sequence] = corpus_pipeline.training_sequences(spark, str(tmp_path)).collect()
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*ids, 0] and sequence.doc_ids == [1]

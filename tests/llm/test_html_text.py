@@ -58,6 +58,15 @@ def test_the_story_is_found_in_every_layout(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+def test_of_equally_good_containers_the_first_wins():
+    first = f"<div><article>{STORY}</article></div>"
+    assert main_text(first + first.replace("mill", "dock")) == TEXT
+
+
+def test_a_page_with_nothing_but_a_notice_has_no_text():
+    assert main_text(f'<div class="cookie-notice"><p>{OTHER}</p></div>') == ""
+
+
 def test_nothing_inside_the_article_is_lost():
     html = (
         f"<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F642;&nbsp;un<i>broken</i> 1 < 2</p><p>{ONE}"

@@ -116,3 +116,8 @@ def test_the_classes_of_the_corpus(spark, small_dir):
     docs = queries.documents(spark, small_dir).select("doc_id", "text").collect()
     found = queries.near_duplicate_classes(spark, small_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(expected_classes(docs))
+
+
+def test_shuffled_joins_give_the_same_classes(spark, rows, without_broadcasts):
+    found = JaccardJoin.of(document_table(spark, rows)).classes().collect()
+    assert Counter(row[:3] for row in found) == Counter(expected_classes(rows))

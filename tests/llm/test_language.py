@@ -1,13 +1,17 @@
 """Language identification is judged on texts that it did not learn from."""
 
+import re
 import zlib
 from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gablecast.llm import queries
-from gablecast.llm.language import LanguageModel, subwords
+from gablecast.llm.language import BUCKET_BITS, LanguageModel, subwords
 from gablecast.sources.tables import small_table
 from tests.llm.made_up import SYLLABLES, document_table, odd_documents, prose
 
@@ -81,3 +85,27 @@ def test_held_out_accuracy_on_the_corpus(spark, medium_dir):
     assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in rows.doc_id]
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() >= 0.95
     assert rows.score.between(0, 1).all() and rows.rejected.mean() < 0.02
+
+
+def test_a_guess_is_the_softmax_of_the_mean_embedding(model):
+    text, buckets = f"{prose(5, 4)}, 12 {prose(6, 4, 'fr').upper()}", []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        runs = (f" {word} "[at : at + n] for n in range(1, 5) for at in range(len(word) + 3 - n))
+        for run in filter(str.strip, runs):
+            hashed = reduce(lambda so_far, letter: so_far * 0x01000193 + ord(letter), run, 0)
+            buckets.append(hashed * 0x9E3779B1 % 2**32 >> 32 - BUCKET_BITS)
+    raised = np.exp(model.embeddings[buckets].mean(axis=0) @ model.weights / model.temperature)
+    expected = model.languages[raised.argmax()], pytest.approx(raised.max() / raised.sum(), 1e-4)
+    assert sorted(buckets) == sorted(subwords(text)) and model.guess(text)[:2] == expected
+
+
+def test_of_languages_that_tie_the_first_by_name_wins(model):
+    assert replace(model, weights=0 * model.weights).guess(prose(1, 9, "fr"))[0] == "de"
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    relabelled = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
+    docs = queries.documents(spark, small_dir).withColumn("lang", relabelled)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (queries.predicted_languages(spark, str(d)) for d in (small_dir, tmp_path))
+    assert sorted(before.collect()) == sorted(after.collect())

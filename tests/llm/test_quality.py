@@ -2,11 +2,12 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 
-from gablecast.llm import quality
+from gablecast.llm import quality, queries
 from gablecast.workspace import materialize
 from tests.llm.made_up import document_table, odd_documents, prose
 
@@ -89,3 +90,23 @@ def test_no_documents(spark):
 def test_an_unknown_rule_is_refused():
     with pytest.raises(ValueError, match="no such rule: rhymes"):
         quality.Policy(4, ("too_short", "rhymes"))
+
+
+def test_the_verdicts_on_the_corpus(spark, medium_dir):
+    texts = dict(queries.documents(spark, medium_dir).select("doc_id", "text").collect())
+    verdicts = queries.quality_verdicts(spark, medium_dir).collect()
+    for row in verdicts:
+        text = texts.pop(row.doc_id)
+        words, chars, symbols, repeated_lines, repeats = by_hand(text)
+        kinds = Counter(map(unicodedata.category, text))
+        letters = sum(count for kind, count in kinds.items() if kind[0] in "LM")
+        lines = sum(bool(re.search(quality.WORD, line)) for line in text.split("\n"))
+        base_failed = words < 50 or 2 * repeats > words
+        passed = (
+            3 * words <= chars <= 12 * words,
+            10 * symbols <= words and 2 * repeated_lines <= lines,
+            10 * letters >= 6 * chars and 2 * kinds["Lu"] <= letters,
+            10 * len(re.findall("[0-9]", text)) <= 3 * chars,
+        )
+        assert row[1:8] == (*by_hand(text), base_failed, all(passed) and not base_failed)
+    assert not texts and len({row[6:8] for row in verdicts}) == 3

@@ -1,6 +1,7 @@
 """Shards are whole, gapless and even, also when one key or one row dominates."""
 
 import zlib
+from bisect import bisect
 from collections import Counter
 from pathlib import Path
 
@@ -73,3 +74,20 @@ def test_the_shards_of_the_corpus(spark, medium_dir):
     assert list(sizes.index) == list(range(16)) and sizes.max() < 1.02 * sizes.min()
     assert rows.groupby("text_crc32").shard.nunique().max() == 1
     assert_gapless(rows)
+
+
+def test_places_are_those_of_sorting_all_rows_and_cutting_at_the_splitters(spark, monkeypatch):
+    ranges, deal = [], sharding._deal
+    monkeypatch.setattr(sharding, "_deal", lambda cut, n: ranges.extend(cut) or deal(cut, n))
+    columns = "id AS doc_id", "string(id * 7919 % 1500) AS key", "1 + id % 90 AS size"
+    rows = assign(spark.range(4000).selectExpr(*columns)).toPandas().sort_values(["key", "doc_id"])
+    splitters, shards = [entry.start[:2] for entry in ranges], [s for s, _ in deal(ranges, 8)]
+    expected = [shards[bisect(splitters, place) - 1] for place in zip(rows.key, rows.doc_id)]
+    assert list(rows.shard) == expected
+    assert list(rows.slot) == list(rows.groupby("shard").cumcount())
+
+
+def test_ranges_that_stay_overfull_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still overfull"):
+        assign(spark.range(500).selectExpr("1 AS doc_id", "'same' AS key", "1 AS size"))

@@ -100,3 +100,7 @@ def test_archives_are_not_replaced_and_damage_is_reported(spark, tmp_path):
         path.write_bytes(damaged)
         with pytest.raises(ValueError, match="damaged at byte 0"):
             list(warc.read_archive(str(path)))
+
+
+def test_shuffled_joins_give_the_same_records(spark, tmp_path, without_broadcasts):
+    test_odd_pages_are_as_stated(spark, tmp_path, ODD_PAGES)

@@ -1,5 +1,6 @@
 """64-bit codes whose Hamming distance follows the angle between vectors, and their tables."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,8 @@ from gablecast.llm.batches import ranges
 
 BITS = 64
 ROTATION_STEPS = 30
+# Across shards, a code is cut into substrings of 16 bits.
+TABLES, BUCKETS = 4, 2**16
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class SubstringTables:
         keys = (substrings + buckets * np.arange(count)).ravel()
         self.rows = np.argsort(keys, kind="stable") // count
         self.starts = np.append(0, np.cumsum(np.bincount(keys, minlength=count * buckets)))
-        reach = (radius - np.arange(count)) // count
+        reach = _reach(radius, count)
         self.tables, self.flips = np.nonzero(np.bitwise_count(np.arange(buckets)) <= reach[:, None])
         self.first_keys = self.tables * buckets
 
@@ -65,3 +68,56 @@ class SubstringTables:
         met = self.rows[ranges(self.starts[keys], self.starts[keys + 1] - self.starts[keys])]
         near = np.sort(met[np.bitwise_count(self.codes[met] ^ code) <= self.radius])
         return near[np.diff(near, prepend=-1) > 0]
+
+
+@dataclass(frozen=True)
+class BucketMap:
+    """Which shards hold which buckets, when the substring tables are partitioned by key.
+
+    The buckets of all tables lie end to end from their ``starts``, and every ``shard_rows`` places
+    make a shard. So small buckets share one, and a hot bucket is spread over as many as it fills.
+    """
+
+    starts: np.ndarray
+    shard_rows: int
+
+    @staticmethod
+    def keys(codes: np.ndarray) -> np.ndarray:
+        """Each code's bucket in each table."""
+        return codes.view(np.uint16).reshape(-1, TABLES) + BUCKETS * np.arange(TABLES)
+
+    @staticmethod
+    def probes(radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """The table of each bucket that a query must look into, and the bits to flip for it."""
+        return np.nonzero(np.bitwise_count(np.arange(BUCKETS)) <= _reach(radius)[:, None])
+
+    @staticmethod
+    def first_table(differences: np.ndarray, radius: int) -> np.ndarray:
+        """The first table whose probes find each code, given the bits in which it differs."""
+        by_table = np.bitwise_count(differences.view(np.uint16).reshape(-1, TABLES))
+        return (by_table <= _reach(radius)).argmax(axis=1)
+
+    @property
+    def shards(self) -> int:
+        return int(self.starts[-1]) // self.shard_rows + 1
+
+    def holding(self, codes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """The shard of each code in each table."""
+        keys = self.keys(codes)
+        sizes = (self.starts[keys + 1] - self.starts[keys]).clip(1)
+        return (self.starts[keys] + salts[:, None] % sizes) // self.shard_rows
+
+    def probed(self, codes: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+        """For each code, the shards that hold a part of any bucket that it probes."""
+        tables, flips = self.probes(radius)
+        for own in self.keys(codes):
+            keys = own[tables] ^ flips
+            keys = keys[self.starts[keys] < self.starts[keys + 1]]
+            first = self.starts[keys] // self.shard_rows
+            last = (self.starts[keys + 1] - 1) // self.shard_rows
+            yield np.unique(ranges(first, last - first + 1))
+
+
+def _reach(radius: int, tables: int = TABLES) -> np.ndarray:
+    """How many bits of each substring the probes flip at most."""
+    return (radius - np.arange(tables)) // tables

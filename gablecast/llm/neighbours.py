@@ -1,14 +1,19 @@
 """Approximate nearest neighbours by cosine, with multi-index hashing.
 
-Every vector gets a learned binary code. The vectors are dealt by id into shards of bounded size, so
-that neither a dense region nor a repeated vector overloads a task. Queries stream past each shard,
-which looks up all codes within a Hamming radius and ranks those vectors exactly. The radius is
-measured on the data: it is small where neighbours are close, and wide where they hardly stand out.
+Every vector gets a learned binary code. The vectors are dealt into shards of bounded size, so that
+neither a dense region nor a repeated vector overloads a task. Queries stream past a shard, which
+looks up all codes within a Hamming radius and ranks those vectors exactly. The radius is measured
+on the data: it is small where neighbours are close, and wide where they hardly stand out.
+
+The shards are ranges of the substring tables' buckets, and a query visits only those that it
+probes. Where that would be about all of them, the vectors are dealt by id instead, which moves each
+once and not once per table. The results are the same.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablecast.llm.binary_codes import BITS, Coder, SubstringTables
+from gablecast.llm.binary_codes import BITS, BUCKETS, TABLES, BucketMap, Coder, SubstringTables
+from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
 from gablecast.workspace import materialize
 
 # The codes are learned from at most this many vectors, and the radius measured with this many.
@@ -109,21 +115,72 @@ class HashIndex:
 
     def _nearest(self, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
         """The ranked ``k`` nearest within a radius, or with None among all vectors."""
-        coder, shards = self.coder, F.lit(self.shards)
-        own_shard = F.pmod(F.xxhash64("vec_id"), shards).cast("int")
-        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-        indexed = self.vectors.withColumns({"asks": F.lit(False), "shard": own_shard})
-        asking = queries.withColumns({"asks": F.lit(True), "shard": every_shard})
+        by_bucket = radius is not None and self._buckets_move_less(queries, radius)
+        dealt = self._by_bucket(queries, radius) if by_bucket else self._by_id(queries)
+        coder = self.coder
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            indexed.unionByName(asking)
-            .repartitionById(self.shards, "shard")
-            .sortWithinPartitions("asks")
+            dealt.sortWithinPartitions("asks")
             .mapInArrow(lambda batches: _search_shard(batches, coder, k, radius), _MATCH_SCHEMA)
             .withColumn("rank", F.row_number().over(nearest_first))
             .where(F.col("rank") <= k)
         )
 
+    def _buckets_move_less(self, queries: DataFrame, radius: int) -> bool:
+        spared = self.shards - len(BucketMap.probes(radius)[0])
+        return spared > 0 and spared * queries.count() > (TABLES - 1) * self.vectors.count()
+
+    def _by_id(self, queries: DataFrame) -> DataFrame:
+        """Each vector in one shard, and each query in all."""
+        own_shard = F.pmod(F.xxhash64("vec_id"), F.lit(self.shards)).cast("int")
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
+        indexed = self.vectors.withColumns({"asks": F.lit(False), "shard": own_shard})
+        asking = queries.withColumns({"asks": F.lit(True), "shard": every_shard})
+        return indexed.unionByName(asking).repartitionById(self.shards, "shard")
+
+    def _by_bucket(self, queries: DataFrame, radius: int) -> DataFrame:
+        """Each vector in one shard per ``table``, and each query in the shards that it probes."""
+        coder, buckets = self.coder, self._buckets
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes, asks = _codes(batch, coder), batch["asks"].to_numpy(zero_copy_only=False)
+                held = buckets.holding(codes[~asks], batch["salt"].to_numpy()[~asks])
+                for table, shards in enumerate(held.T):
+                    yield _addressed(batch.filter(~asks), table, shards)
+                for row, shards in zip(np.flatnonzero(asks), buckets.probed(codes[asks], radius)):
+                    yield _addressed(batch.take(np.full(len(shards), row)), -1, shards)
+
+        both = self.vectors.selectExpr("*", "false AS asks").union(queries.selectExpr("*", "true"))
+        salted = both.withColumn("salt", F.xxhash64("vec_id"))
+        sent = salted.mapInArrow(send, f"{salted.schema.toDDL()}, table int, shard int")
+        return sent.drop("salt").repartitionById(buckets.shards, "shard")
+
+    @cached_property
+    def _buckets(self) -> BucketMap:
+        """The buckets laid out by their sizes, of which each task sends one table."""
+        coder, sources = self.coder, most_sources(self.vectors.sparkSession)
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes = np.zeros(TABLES * BUCKETS, np.int64)
+            for batch in batches:
+                np.add.at(sizes, BucketMap.keys(_codes(batch, coder)).ravel(), 1)
+            yield partial_sum(0, sizes)
+
+        partials = self.vectors.coalesce(sources).mapInArrow(count, PARTIAL_SCHEMA)
+        [ends] = add_and_finish(partials, sources, [TABLES * BUCKETS], lambda _, n: n.cumsum())
+        return BucketMap(np.append(0, ends), math.ceil(ends[-1] / TABLES / self.shards))
+
+
+def _codes(batch: pa.RecordBatch, coder: Coder) -> np.ndarray:
+    width = len(coder.centre)
+    return coder.codes(_matrix(batch["embedding"], width)[:, :width])
+
+
+def _addressed(rows: pa.RecordBatch, table: int, shards: np.ndarray) -> pa.RecordBatch:
+    tables = pa.array(np.full(len(rows), table, np.int32))
+    return rows.append_column("table", tables).append_column("shard", pa.array(shards, pa.int32()))
+
 
 def _one_per_id(queries: DataFrame) -> DataFrame:
     return usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -144,6 +201,7 @@ class _Shard:
         self.coder, self.ids = coder, rows["vec_id"].to_numpy()
         self.vectors = _matrix(rows["embedding"], len(coder.centre))
         self.norms, self.codes = np.linalg.norm(self.vectors, axis=1), coder.codes(self.vectors)
+        self.entered_in = rows["table"].to_numpy() if "table" in rows.column_names else None
         self.tables = None if radius is None else SubstringTables(self.codes, radius)
 
     def answer(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -154,6 +212,9 @@ class _Shard:
         for query_id, vector, norm, code in asked:
             rows = self.tables.within_radius(code) if self.tables else np.arange(len(self.ids))
             rows = rows[self.ids[rows] != query_id]
+            if self.entered_in is not None:
+                first = BucketMap.first_table(self.codes[rows] ^ code, self.tables.radius)
+                rows = rows[first == self.entered_in[rows]]
             products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
             scores = products / (self.norms[rows] * norm)
             best = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(rows) > k else -2))

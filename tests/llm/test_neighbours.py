@@ -9,7 +9,7 @@ import pytest
 
 from gablecast.llm import queries
 from gablecast.llm.binary_codes import SubstringTables
-from gablecast.llm.neighbours import HashIndex
+from gablecast.llm.neighbours import HashIndex, usable
 from gablecast.sources.tables import small_table
 from tests.llm.made_up import with_clashes
 
@@ -67,3 +67,23 @@ def test_odd_vectors_and_ties(spark):
 def test_nothing_to_find(spark, rows):
     vectors = vector_table(spark, rows)
     assert HashIndex.build(vectors, 5).search(vectors, 5).count() == 0
+
+
+def test_queries_visit_only_their_buckets_and_find_the_same(spark):
+    random, moved = np.random.default_rng(3), []
+    points = np.repeat(random.normal(size=(200, 96)), 10, 0) + random.normal(0, 0.01, (2000, 96))
+    for count in 1000, 2000:
+        vectors = vector_table(spark, list(enumerate(points[:count].tolist())))
+        index = replace(HashIndex.build(vectors, 5), shards=count // 100, radius=2)
+        moved.append(index._by_bucket(index.vectors.where("vec_id % 4 = 0"), 2).count())
+    assert moved[1] < 2.1 * moved[0]
+
+    hot = vector_table(spark, [(2000 + n // 2, points[0].tolist()) for n in range(1000)])
+    index = replace(index, vectors=usable(vectors.union(hot)))
+    asking = index.vectors.where("vec_id % 4 = 0")
+    assert index._buckets_move_less(asking, 2)
+    held = index._by_bucket(asking.limit(0), 2).groupBy("shard").count().toPandas()
+    assert held["count"].max() < 2 * 3000 / index.shards
+    by_id = replace(index, shards=2)._nearest(asking.distinct(), 5, 2).collect()
+    assert sorted(index._nearest(asking.distinct(), 5, 2).collect()) == sorted(by_id)
+    assert len(by_id) >= 0.9 * 5 * asking.distinct().count()

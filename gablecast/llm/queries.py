@@ -93,6 +93,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and rule: the documents kept, those failing it, and those that it alone drops."""
+    return quality.ablations(quality.ledger(documents(spark, data_dir)))
+
+
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(spark.read.parquet(table_path(data_dir, "pages")))

@@ -110,3 +110,5 @@ def test_the_verdicts_on_the_corpus(spark, medium_dir):
         )
         assert row[1:8] == (*by_hand(text), base_failed, all(passed) and not base_failed)
     assert not texts and len({row[6:8] for row in verdicts}) == 3
+    standard = queries.quality_ablations(spark, medium_dir).where("version = 2").collect()
+    assert {row.kept_docs for row in standard} == {sum(row.kept for row in verdicts)}

@@ -1,7 +1,8 @@
 """Preparing text for language-model training: extraction, filtering, deduplication and packing.
 
 Operators take DataFrames of documents (``doc_id``, ``text``), pages (``page_id``, ``url``,
-``html``) or vectors (``vec_id``, ``embedding``). ``queries`` applies each to a data folder.
+``html``), chat turns (``conv_id``, ``turn``, ``role``, ``text``) or vectors (``vec_id``,
+``embedding``). ``queries`` applies them to a data folder.
 """
 
 import sys

@@ -1,11 +1,10 @@
 """BPE encoding that reuses the ids of passages which documents share, and decoding.
 
 A rolling hash cuts texts into chunks at places that their content decides, so a shared passage
-gives the same chunks wherever it stands. Spark counts the chunks of the whole corpus, and the
-shared ones are encoded once, into a table of bounded size. A document's ids are then put together
-from its chunks, and the joins between them are encoded again until they agree on both sides.
-
-Only fingerprints and the table's chunks are shuffled; the documents stay where they are read.
+gives the same chunks wherever it stands. Spark counts the chunks of the whole corpus, and each
+shared one is encoded once, by one of the documents that have it. Its ids are joined to all of them.
+A document's ids are then put together from its chunks, and the joins between them are encoded again
+until they agree on both sides. The texts are shuffled once, and nothing grows on the driver.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,42 +17,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablecast.llm.batches import flatten, split, text_slices
+from gablecast.llm.frames import struct_constants
 from gablecast.llm.vocabulary import ID_TYPE, Vocabulary, word_bounds
 from gablecast.workspace import materialize, spread
 
-# The most text that the table of shared chunks stands for. Its ids take at most four times that.
-TABLE_BYTES = 32 * 2**20
 # One place in this many ends a chunk, unless it follows the last such place too closely.
 CHUNK_SPACING = 256
 MIN_CHUNK_BYTES = 32
 
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
-_FINGERPRINT = "S16"
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False, table_bytes: int = TABLE_BYTES
-) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its whole text, and its ``reused_bytes``.
 
-    The ids are exactly the tokenizer's, with no special tokens added, whatever ``table_bytes`` is:
-    a chunk that the table has no room for is encoded where it stands. With ``decoded``, a column
-    of that name holds the text that the ids decode to. A null or empty text has no ids. Repeated
-    rows and rows without an id each give their own result, and no rows give none. Other columns are
-    ignored.
+    The ids are exactly the tokenizer's, with no special tokens added: shared ids are taken only if
+    they spell the chunk. With ``decoded``, a column of that name holds the text that the ids decode
+    to. A null or empty text has no ids, and a long one is encoded whole. Repeated rows and rows
+    without an id each get their own result, and no rows give none. Other columns are ignored.
     """
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    table = docs.sparkSession.sparkContext.broadcast(_shared_table(texts, vocabulary, table_bytes))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.withColumn("owner", F.xxhash64("doc_id", "text"))
+    placed, id_type = texts.repartition("owner"), _short_ids(vocabulary)
 
     def encode_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fingerprints, shared_ids = table.value
         for batch in text_slices(batches):
             data, bounds = flatten(batch["text"])
             cuts = chunk_bounds(data, bounds)
-            chunks = split(data, cuts)
-            entries, shared = _look_up(fingerprints, _fingerprints(chunks))
-            parts = [vocabulary.encode(chunks.filter(~shared)), shared_ids.take(entries[shared])]
-            in_order = pa.concat_arrays(parts).take(np.argsort(np.argsort(shared, kind="stable")))
+            short, short_bounds = flatten(batch["shared"].flatten(), id_type)
+            chunks, shared_ids = split(data, cuts), split(short.astype(ID_TYPE), short_bounds)
+            entries = pc.index_in(chunks, vocabulary.spell(shared_ids))
+            shared = entries.is_valid().to_numpy(zero_copy_only=False)
+            fresh = vocabulary.encode(chunks.filter(~shared))
+            parts = pa.concat_arrays([fresh, shared_ids.take(entries.drop_null())])
+            in_order = parts.take(np.argsort(np.argsort(shared, kind="stable")))
             encoded = repair_joins(vocabulary, data, bounds, cuts, flatten(in_order, ID_TYPE)[0])
             ids, id_bounds = flatten(encoded, "<i4")
             reused = np.append(0, np.cumsum(np.diff(cuts) * shared))[np.searchsorted(cuts, bounds)]
@@ -67,7 +64,8 @@ def encode(
             yield pa.record_batch(columns)
 
     schema = "doc_id long, ids array<int>, reused_bytes long"
-    return texts.mapInArrow(encode_texts, f"{schema}, decoded string" if decoded else schema)
+    supplied = placed.join(_shared_ids(texts, placed, vocabulary), "owner", "left")
+    return supplied.mapInArrow(encode_texts, f"{schema}, decoded string" if decoded else schema)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -131,79 +129,73 @@ def repair_joins(
     return split(repaired, np.searchsorted(np.cumsum(sizes.take(repaired)), bounds, side="right"))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """The chunks that are long enough to be worth sharing."""
-    for batch in text_slices(batches):
-        data, bounds = flatten(batch["text"])
-        cuts = chunk_bounds(data, bounds)
-        yield split(data, cuts).filter(np.diff(cuts) >= MIN_CHUNK_BYTES)
+def _short_ids(vocabulary: Vocabulary) -> str:
+    """The type in which shared ids travel."""
+    return np.min_scalar_type(len(vocabulary.token_sizes())).str
+
 
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The chunks that are long enough to be worth sharing, their fingerprints and their texts."""
+    data, bounds = flatten(texts)
+    cuts = chunk_bounds(data, bounds)
+    is_long = np.diff(cuts) >= MIN_CHUNK_BYTES
+    chunks = split(data, cuts).filter(is_long)
+    digests = b"".join(map(xxhash.xxh3_64_digest, chunks.to_numpy(zero_copy_only=False)))
+    rows = np.searchsorted(bounds, cuts[:-1][is_long], side="right") - 1
+    return chunks, np.frombuffer(digests, np.int64), rows
 
-def _fingerprints(chunks: pa.Array) -> np.ndarray:
-    digests = map(xxhash.xxh3_128_digest, chunks.to_numpy(zero_copy_only=False))
-    return np.frombuffer(b"".join(digests), _FINGERPRINT)
 
+def _shared_ids(texts: DataFrame, placed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per ``owner``, the ids of those of its chunks that occur more than once in the corpus."""
 
-def _as_column(fingerprints: np.ndarray) -> pa.Array:
-    return split(fingerprints, np.arange(len(fingerprints) + 1)).cast(pa.binary())
+    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, fingerprints, rows = _chunks(batch["text"])
+            yield pa.record_batch({"owner": batch["owner"].take(rows), "chunk": fingerprints})
+
+    uses = materialize(spread(texts).mapInArrow(fingerprint, "owner long, chunk long"), "chunks")
+    counted = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("owner").alias("owner"))
+    shared = materialize(counted.where("uses > 1"), "shared-chunks")
+    salts = _salts(shared, uses.count())
+    supply = _encoded_once(placed, shared, vocabulary).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return (
+        uses.withColumn("salt", F.pmod("owner", salts))
+        .join(supply.hint("merge"), ["chunk", "salt"])
+        .select("owner", "ids")
+        .repartition("owner")
+        .groupBy("owner")
+        .agg(F.collect_set("ids").alias("shared"))
+        .hint("merge")
+    )
 
 
-def _look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in a sorted array, and whether it is there at all."""
-    entries = np.searchsorted(ascending, wanted)
-    found = entries < len(ascending)
-    found[found] = ascending[entries[found]] == wanted[found]
-    return entries, found
+def _salts(shared: DataFrame, all_uses: int) -> Column:
+    """Over how many partitions a chunk's uses are dealt. Fewer chunks than partitions need two."""
+    partitions = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.col("uses") / max(all_uses / partitions, 1))
+    hot = shared.where(needed > 1).select("chunk", needed).collect()
+    by_chunk = F.map_from_entries(struct_constants(hot, "chunk long, salts long"))
+    is_hot = F.col("chunk").isin([chunk for chunk, _ in hot])
+    return F.when(is_hot, by_chunk[F.col("chunk")]).otherwise(1)
 
 
-def _most_shared(texts: DataFrame, table_bytes: int) -> np.ndarray:
-    """The sorted fingerprints of the most often repeated chunks that fit in ``table_bytes``."""
+def _encoded_once(placed: DataFrame, shared: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``ids`` of each shared ``chunk``, from the text of the owner that stands for it."""
+    id_type = _short_ids(vocabulary)
 
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in _chunks(batches):
-            columns = [_as_column(_fingerprints(chunks)), pc.binary_length(chunks)]
-            yield pa.record_batch(columns, ["fingerprint", "size"])
-
-    # Chunks are taken in tiers: by the magnitude of their count, and within that by a hash.
-    tier = F.floor(F.log2("count")) * 1024 + F.pmod(F.xxhash64("fingerprint"), F.lit(1024))
-    repeated = materialize(
-        texts.select("text")
-        .mapInArrow(fingerprint, "fingerprint binary, size long")
-        .groupBy("fingerprint", "size")
-        .count()
-        .where("count > 1")
-        .select("fingerprint", "size", tier.alias("tier")),
-        "repeated-chunks",
-    )
-    tiers = sorted(repeated.groupBy("tier").sum("size").collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([size for _, size in tiers]), table_bytes, side="right")
-    chosen = repeated.where(F.col("tier") > (tiers[fitting].tier if fitting < len(tiers) else 0))
-    column = chosen.select("fingerprint").toArrow()[0].combine_chunks()
-    return np.sort(flatten(column, _FINGERPRINT)[0])
-
-
-def _shared_table(
-    texts: DataFrame, vocabulary: Vocabulary, table_bytes: int
-) -> tuple[np.ndarray, pa.Array]:
-    """The sorted fingerprints of the most shared chunks, and their ids."""
-    chosen = texts.sparkSession.sparkContext.broadcast(_most_shared(texts, table_bytes))
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in _chunks(batches):
-            entries, found = _look_up(chosen.value, _fingerprints(chunks))
-            columns = [entries[found], chunks.filter(found).cast(pa.string())]
-            yield pa.record_batch(columns, ["entry", "text"])
-
-    def encode_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = vocabulary.encode(batch["text"]).cast(pa.binary())
-            yield pa.record_batch({"entry": batch["entry"], "ids": ids})
-
-    table = (
-        texts.select("text")
-        .mapInArrow(pick, "entry long, text string")
-        .distinct()
-        .mapInArrow(encode_once, "entry long, ids binary")
-        .toArrow()
+            (chunks, fingerprints, _), wanted = _chunks(batch["text"]), batch["wanted"].flatten()
+            own = chunks.take(pc.index_in(wanted, pa.array(fingerprints)))
+            ids, bounds = flatten(vocabulary.encode(own), ID_TYPE)
+            short = split(ids.astype(id_type), bounds).cast(pa.binary())
+            yield pa.record_batch({"chunk": wanted, "ids": short})
+
+    wanted = shared.groupBy("owner").agg(F.collect_list("chunk").alias("wanted"))
+    return (
+        placed.join(wanted.hint("merge"), "owner")
+        .dropDuplicates(["owner"])
+        .mapInArrow(encode_wanted, "chunk long, ids binary")
     )
-    return chosen.value, table.sort_by("entry")["ids"].combine_chunks().cast(pa.large_binary())

@@ -116,12 +116,16 @@ class Vocabulary(WordEncoder):
         """The number of bytes that each id stands for."""
         return np.diff(flatten(self.shared.value["token_bytes"])[1])
 
-    def decode(self, encoded: pa.Array) -> pa.StringArray:
-        """The text of each run of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
+    def spell(self, encoded: pa.Array) -> pa.LargeBinaryArray:
+        """The bytes of each run of ids. Unknown ids are skipped."""
         ids, bounds = flatten(encoded, ID_TYPE)
         token_bytes = self.shared.value["token_bytes"]
         data, places = flatten(token_bytes.take(np.minimum(ids, len(token_bytes) - 1)))
-        texts = split(data, places[bounds]).to_pylist()
+        return split(data, places[bounds])
+
+    def decode(self, encoded: pa.Array) -> pa.StringArray:
+        """The text that each run of ids spells. Broken UTF-8 becomes U+FFFD."""
+        texts = self.spell(encoded).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:

@@ -46,28 +46,34 @@ def test_the_memo_stays_bounded_and_changes_no_ids(spark, tokenizer, monkeypatch
         assert len(set(words)) == len(words) <= 150 and max(map(len, words)) <= 64
 
 
-def test_a_passage_gives_the_same_chunks_wherever_it_stands():
-    def chunks(text):
-        data, bounds = flatten(pa.array([text]))
-        return split(data, bpe.chunk_bounds(data, bounds)).to_pylist()
+def chunks(text):
+    data, bounds = flatten(pa.array([text]))
+    return split(data, bpe.chunk_bounds(data, bounds)).to_pylist()
+
 
+def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(1, 2000, "fr")
     alone = chunks(passage)
     assert len(alone) > 20
     assert set(alone[2:-1]) <= set(chunks(f"{prose(2, 33)} {passage} {prose(3, 10)}"))
 
 
-@pytest.mark.parametrize("table_bytes", [0, 2000, bpe.TABLE_BYTES])
-def test_ids_are_the_tokenizers_whatever_is_reused(spark, vocabulary, tokenizer, table_bytes):
+def test_every_shared_chunk_is_encoded_once_and_reused(spark, vocabulary, tokenizer, monkeypatch):
+    tables, once = [], bpe._encoded_once
+    monkeypatch.setattr(bpe, "_encoded_once", lambda *args: tables.append(once(*args)) or tables[0])
     shared = [(100 + n, f"{prose(n + 50, n + 20)} {prose(99, 800, 'de')}") for n in range(4)]
-    rows = odd_documents() + shared
-    found = bpe.encode(document_table(spark, rows), vocabulary, True, table_bytes).collect()
+    hot = [(n, "One notice that a large part of the corpus has.") for n in range(200, 2200)]
+    rows = odd_documents() + shared + hot
+    found = bpe.encode(document_table(spark, rows), vocabulary, True).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in found) == Counter(
         (doc_id, tuple(tokenizer.encode(text or "", add_special_tokens=False).ids), text or "")
         for doc_id, text in rows
     )
-    reused = next(row.reused_bytes for row in found if row.doc_id == 100)
-    assert min(table_bytes / 10, 4000) <= reused <= table_bytes
+    uses = Counter(chunk for _, text in rows for chunk in chunks(text or ""))
+    repeated = [chunk for chunk in uses if uses[chunk] > 1 and len(chunk) >= bpe.MIN_CHUNK_BYTES]
+    assert sum(row.reused_bytes for row in found) == sum(len(c) * uses[c] for c in repeated)
+    assert tables[0].count() == len(repeated)
+    assert next(row.reused_bytes for row in found if row.doc_id == 100) >= 4000
 
 
 def test_any_ids_decode_as_the_tokenizer_does(spark, vocabulary, tokenizer):

@@ -9,19 +9,17 @@ from gablecast.operators.boosting.shapes import SPLIT, CodedTrees, Confirmed
 from gablecast.operators.boosting.steps import Run, Step
 
 MOST_COLUMN_BLOCKS = 8
-FEWEST_COLUMNS_PER_BLOCK = 3
-SHORTEST_SHORTLIST = 7
+SHORTEST_SHORTLIST = 4
 
 
 def column_blocks(features: int) -> int:
     """How many proposers can share the features, and so find different trees in the same rows."""
-    dealt = features - shortlist_length(features)
-    return min(dealt // FEWEST_COLUMNS_PER_BLOCK, MOST_COLUMN_BLOCKS)
+    return min(features - shortlist_length(features), MOST_COLUMN_BLOCKS)
 
 
 def shortlist_length(features: int) -> int:
     """How many features, those that have gained the most, every proposer tries beside its own."""
-    return max(math.isqrt(features), SHORTEST_SHORTLIST)
+    return max(math.ceil(math.sqrt(features)), SHORTEST_SHORTLIST)
 
 
 @dataclass

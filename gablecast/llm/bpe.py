@@ -7,16 +7,17 @@ A document's ids are then put together from its chunks, and the joins between th
 until they agree on both sides. The texts are shuffled once, and nothing grows on the driver.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.llm.batches import flatten, split, text_slices
+from gablecast.llm.batches import SLICE_BYTES, flatten, split, stretches, text_slices
 from gablecast.llm.frames import struct_constants
 from gablecast.llm.vocabulary import ID_TYPE, Vocabulary, word_bounds
 from gablecast.workspace import materialize, spread
@@ -38,10 +39,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> Da
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     texts = texts.withColumn("owner", F.xxhash64("doc_id", "text"))
-    placed, id_type = texts.repartition("owner"), _short_ids(vocabulary)
+    placed, id_type = _compressed(texts).repartition("owner"), _short_ids(vocabulary)
 
     def encode_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(_decompressed(batches)):
             data, bounds = flatten(batch["text"])
             cuts = chunk_bounds(data, bounds)
             short, short_bounds = flatten(batch["shared"].flatten(), id_type)
@@ -129,6 +130,31 @@ def repair_joins(
     return split(repaired, np.searchsorted(np.cumsum(sizes.take(repaired)), bounds, side="right"))
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """The texts in Zstandard, which leaves a third less of prose than a shuffle's own codec."""
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor(level=1)
+        for batch in text_slices(batches):
+            yield _with_texts(batch, codec.compress)
+
+    return spread(texts).mapInArrow(compress, "doc_id long, text binary, owner long not null")
+
+
+def _decompressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = zstandard.ZstdDecompressor()
+    for batch in batches:
+        sizes = [zstandard.frame_content_size(text.as_buffer()) for text in batch["text"]]
+        for start, end in stretches(np.array(sizes), SLICE_BYTES):
+            yield _with_texts(batch.slice(start, end - start), codec.decompress)
+
+
+def _with_texts(batch: pa.RecordBatch, change: Callable[[bytes], bytes]) -> pa.RecordBatch:
+    texts = batch["text"].cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    changed = pa.array(map(change, texts), pa.binary())
+    return batch.set_column(batch.column_names.index("text"), "text", changed)
+
+
 def _short_ids(vocabulary: Vocabulary) -> str:
     """The type in which shared ids travel."""
     return np.min_scalar_type(len(vocabulary.token_sizes())).str
@@ -186,7 +212,7 @@ def _encoded_once(placed: DataFrame, shared: DataFrame, vocabulary: Vocabulary)
     id_type = _short_ids(vocabulary)
 
     def encode_wanted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(_decompressed(batches)):
             (chunks, fingerprints, _), wanted = _chunks(batch["text"]), batch["wanted"].flatten()
             own = chunks.take(pc.index_in(wanted, pa.array(fingerprints)))
             ids, bounds = flatten(vocabulary.encode(own), ID_TYPE)

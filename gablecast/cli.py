@@ -15,7 +15,7 @@ from gablecast.operators.hybrid import COMPACT, ENSEMBLE_MEMBERS, HybridSettings
 from gablecast.operators.intervals import COVERAGE
 from gablecast.operators.map_view import map_view
 from gablecast.operators.price_model import PriceModel, PriceRegressor
-from gablecast.operators.tuning import TRIALS, grid_search, random_search
+from gablecast.operators.tuning import TRIALS, grid_search, halving_search, random_search
 from gablecast.plans.appraisal import run_intervals
 from gablecast.plans.catalog import all_queries
 from gablecast.plans.error_map import run_error_map
@@ -81,7 +81,8 @@ def _tune(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     if given.grid:
         tuned = grid_search(sales, base=base)
     else:
-        tuned = random_search(sales, f"{given.output}/trials", given.trials, base=base)
+        search = random_search if given.random else halving_search
+        tuned = search(sales, f"{given.output}/trials", given.trials, base=base)
     return tuned.save(given.output).where("is_best")
 
 
@@ -137,8 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     intervals.add_argument("--coverage", type=Fraction, default=COVERAGE, help="such as 0.8")
     command("refresh", _refresh, "sales", "notices", "models")
     tune = command("tune", _tune, "sales", "output")
-    tune.add_argument("--grid", action="store_true", help="try the grid, not random settings")
-    tune.add_argument("--trials", type=int, default=TRIALS, help="the number of random settings")
+    method = tune.add_mutually_exclusive_group()
+    method.add_argument("--grid", action="store_true", help="try every setting of the grid")
+    method.add_argument("--random", action="store_true", help="draw every trial independently")
+    tune.add_argument("--trials", type=int, default=TRIALS, help="the number of settings to try")
     for fitting in (forecast, train, tune):
         fitting.add_argument(
             "--set",

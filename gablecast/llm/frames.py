@@ -2,11 +2,14 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from gablecast.workspace import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 # A group is dealt over this many salts for each shuffle partition.
 _SALTS_PER_PARTITION = 4
@@ -25,13 +28,51 @@ def struct_constants(rows: Iterable[Sequence], schema: str) -> Column:
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
-    """Mark a stored table for broadcasting if its rows add up to at most ``BROADCAST_BYTES``.
+    """Mark a stored table for broadcasting if its rows add up to at most ``BROADCAST_BYTES``."""
+    return F.broadcast(table) if _is_small(table, row_bytes) else table
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored ``entries``, one per ``key``, to be joined to rows in which a key may be hot.
 
-    This spares the texts that it is joined to a shuffle. A larger table is joined by shuffling,
-    where Spark splits up hot keys.
+    ``counts`` has the ``count`` of those rows for each key that occurs more than once.
     """
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+    entries: DataFrame
+    key: str
+    entry_bytes: Column
+    counts: DataFrame
+
+    def join(self, rows: DataFrame, salt: Column, how: str = "left") -> DataFrame:
+        """The rows beside their entries. Entries that are few enough spare the rows a shuffle.
+
+        Otherwise the rows of a hot key, and those without a key, are dealt over many tasks by
+        ``salt``, and each of those tasks gets a copy of the entry.
+        """
+        if _is_small(self.entries, self.entry_bytes):
+            return rows.join(F.broadcast(self.entries), self.key, how)
+        most = _most_salts(rows)
+        fair_share = (self.counts.agg(F.sum("count")).first()[0] or 1) / most
+        needs = self.counts.select(self.key, F.ceil(F.col("count") / fair_share).alias("salts"))
+        # Fewer than ``most`` keys can each have more than a fair share.
+        hot = F.broadcast(materialize(needs.where("salts > 1"), "hot-keys"))
+        salts = F.coalesce("salts", F.when(F.isnull(self.key), most).otherwise(1))
+
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            return side.join(hot, self.key, "left").withColumn("salt", value).drop("salts")
+
+        dealt = salted(rows, F.pmod(F.xxhash64(salt), salts))
+        copied = salted(self.entries, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied.hint("merge"), [self.key, "salt"], how).drop("salt")
+
+
+def _is_small(table: DataFrame, row_bytes: Column) -> bool:
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_group_total(rows: DataFrame, key: str, value: str, total: str, salt: Column) -> DataFrame:
@@ -40,7 +81,7 @@ def with_group_total(rows: DataFrame, key: str, value: str, total: str, salt: Co
     Sums are taken per key and ``salt`` first and joined back the same way, so that no task gets a
     whole hot group. A total that is too large for its type is null.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _most_salts(rows)
     group = F.struct(F.col(key).alias("key"), F.pmod(F.xxhash64(salt), F.lit(salts)).alias("salt"))
     salted = rows.select(group.alias("group"), F.struct("*").alias("row"))
     amount = F.col("row")[value].cast("decimal(28)")

@@ -7,22 +7,26 @@
 
 Pairs are never rows: they are compared in *tiles*, a bounded block of nodes against another, and
 travel as lists of partners. A crowded band or a large group of near copies only makes more tiles.
+Of its links, a tile keeps no more than a count and one connected node for each of its nodes.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gablecast.llm.batches import flatten, ranges, stretches, text_slices, whole_groups
 from gablecast.llm.components import connected_components
-from gablecast.llm.frames import broadcast_if_small
+from gablecast.llm.frames import Lookup, broadcast_if_small
 from gablecast.llm.minhash import HASHES, Sieve, shingles, signature
 from gablecast.workspace import materialize, spread
 
@@ -34,20 +38,14 @@ BLOCK_NODES = 256
 BLOCK_SHINGLES = 1_000_000
 
 _PAIRS_AT_ONCE = 10_000
-_VERIFIED = pa.schema(
-    {
-        "node": pa.int64(),
-        "root": pa.int64(),
-        "linked_docs": pa.int64(),
-        "doc_id": pa.int64(),
-        "other_ids": pa.list_(pa.int64()),
-        "similarities": pa.list_(pa.float64()),
-    }
-)
-_VERIFIED_SCHEMA = (
-    "node long, root long, linked_docs long, doc_id long, other_ids array<long>, "
-    "similarities array<double>"
-)
+
+
+class _Link(NamedTuple):
+    """Two similar texts, each with its ``node``, least ``doc_id`` and number of ``copies``."""
+
+    one: dict
+    other: dict
+    similarity: float
 
 
 @dataclass(frozen=True)
@@ -62,7 +60,8 @@ class JaccardJoin:
 
     docs: DataFrame
     members: DataFrame
-    verified: DataFrame
+    tiled_sets: DataFrame
+    threshold: float
     linked_texts: DataFrame
 
     @classmethod
@@ -87,15 +86,18 @@ class JaccardJoin:
         nodes = materialize(_nodes(members), "texts")
         candidates = materialize(_candidates(nodes, sieve, block_nodes), "candidates")
         tiles = materialize(_verification_tiles(candidates, block_nodes), "tiles")
-        verified = materialize(_verify(tiles, nodes, texts, words, threshold), "links")
-        return cls(docs, members, verified, materialize(_classify(nodes, verified), "classes"))
+        tiled_sets = _tiled_sets(tiles, nodes, texts, words)
+        verified = _verify(tiled_sets, threshold, _tally, "node long, root long, linked_docs long")
+        linked_texts = materialize(_classify(nodes, materialize(verified, "tallies")), "classes")
+        return cls(docs, members, tiled_sets, threshold, linked_texts)
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, its class's least id, and how many other rows it is linked to.
 
         The columns are ``class_id`` and ``n_links``; ``copy_of`` is the least id of its very text.
         """
-        return self.members.join(self.linked_texts, "digest", "left").select(
+        lookup = self._lookup(self.linked_texts.drop("leads", "tied"))
+        return lookup.join(self.members, F.col("doc_id")).select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -103,10 +105,16 @@ class JaccardJoin:
         )
 
     def links(self) -> DataFrame:
-        """Each link between two different texts, by their least ids, with its ``similarity``."""
-        return self.verified.select(
-            "doc_id", F.inline(F.arrays_zip("other_ids", "similarities"))
-        ).toDF("doc_id", "other_id", "similarity")
+        """Each link between two different texts, by their least ids, with its ``similarity``.
+
+        Links can far outnumber documents, so they are not stored; this verifies the tiles again.
+        """
+
+        def listed(links: Iterable[_Link]) -> Iterator[tuple]:
+            return ((link.one["doc_id"], link.other["doc_id"], link.similarity) for link in links)
+
+        schema = "doc_id long, other_id long, similarity double"
+        return _verify(self.tiled_sets, self.threshold, listed, schema)
 
     def one_per_class(self) -> DataFrame:
         """The row of ``docs`` with the least id of each class, once, with all its columns."""
@@ -115,7 +123,7 @@ class JaccardJoin:
 
         def beside(texts: DataFrame, how: str) -> DataFrame:
             narrow = texts.select("digest", "class_id", "leads", "tied")
-            return rows.join(broadcast_if_small(narrow, F.lit(64)), "digest", how)
+            return self._lookup(narrow).join(rows, F.col("row.doc_id"), how)
 
         kept = beside(self.linked_texts, "left").where(
             F.col("leads").isNull() | (is_first & ~F.col("tied"))
@@ -127,6 +135,9 @@ class JaccardJoin:
             kept = kept.unionByName(firsts, allowMissingColumns=True)
         return kept.select("row.*")
 
+    def _lookup(self, texts: DataFrame) -> Lookup:
+        return Lookup(texts, "digest", F.lit(64), self.members.groupBy("digest").count())
+
 
 def _digest(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
@@ -252,10 +263,8 @@ def _verification_tiles(candidates: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _verify(
-    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, threshold: float
-) -> DataFrame:
-    """Shingle the candidates' texts once more, and compare the sets tile by tile."""
+def _tiled_sets(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """In order of tile, its lists of partners and the whole sets of shingles that those need."""
     met = F.flatten(F.collect_list(F.array_append("partners", F.col("node"))))
     by_tile = tiles.groupBy("tile").agg(F.array_distinct(met).alias("nodes"))
     needs = materialize(by_tile.select("tile", F.explode("nodes").alias("node")), "needs")
@@ -271,13 +280,6 @@ def _verify(
             sets = [np.unique(shingles(text.as_py(), words)).tobytes() for text in batch["text"]]
             yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in whole_groups(batches, "tile"):
-            found = []
-            for _, rows in groupby(some.to_pylist(), itemgetter("tile")):
-                found += _compare_sets(list(rows), threshold)
-            yield pa.RecordBatch.from_pylist(found, _VERIFIED)
-
     return (
         texts.join(broadcast_if_small(wanted, F.lit(64)), "digest")
         .where("doc_id <=> first_id")
@@ -289,23 +291,33 @@ def _verify(
         # Tiles differ much in size. Ranges are cut by rows, so they keep the large ones apart.
         .repartitionByRange("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(compare, _VERIFIED_SCHEMA)
     )
 
 
-def _compare_sets(rows: list[dict], threshold: float) -> Iterator[dict]:
-    """The links of one tile, by node, with the least node that they connect it to as ``root``."""
+def _verify(
+    tiled_sets: DataFrame,
+    threshold: float,
+    describe: Callable[[Iterable[_Link]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Compare the sets tile by tile, and return the rows that ``describe`` each tile's links."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("tile"))
+        found = chain.from_iterable(describe(_links(list(rows), threshold)) for _, rows in tiles)
+        while some := list(islice(found, _PAIRS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), schema=layout)
+
+    return tiled_sets.mapInArrow(compare, schema)
+
+
+def _links(rows: list[dict], threshold: float) -> Iterator[_Link]:
+    """The candidates of one tile that reach the threshold."""
     texts = {row["node"]: row for row in rows if row["partners"] is None}
     hashes = [np.frombuffer(text["shingles"], np.uint64) for text in texts.values()]
     distinct, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
     sets = dict(zip(texts, np.split(numbers, np.cumsum([len(some) for some in hashes]))))
-    roots, linked_docs, links = {node: node for node in texts}, Counter(), {n: [] for n in texts}
-
-    def root(node: int) -> int:
-        while roots[node] != node:
-            roots[node] = node = roots[roots[node]]
-        return node
-
     for node, partners in ((row["node"], row["partners"]) for row in rows if row["partners"]):
         held = np.zeros(len(distinct), bool)
         held[sets[node]] = True
@@ -313,14 +325,24 @@ def _compare_sets(rows: list[dict], threshold: float) -> Iterator[dict]:
             shared = np.count_nonzero(held.take(sets[partner]))
             similarity = shared / (len(sets[node]) + len(sets[partner]) - shared)
             if similarity >= threshold:
-                links[node].append((texts[partner]["doc_id"], similarity))
-                linked_docs[node] += texts[partner]["copies"]
-                linked_docs[partner] += texts[node]["copies"]
-                least, other = sorted((root(node), root(partner)))
-                roots[other] = least
-    for node, count in linked_docs.items():
-        lists = ([link[0] for link in links[node]], [link[1] for link in links[node]])
-        yield dict(zip(_VERIFIED.names, (node, root(node), count, texts[node]["doc_id"], *lists)))
+                yield _Link(texts[node], texts[partner], similarity)
+
+
+def _tally(links: Iterable[_Link]) -> Iterator[tuple[int, int, int]]:
+    """Per linked node: the least node that the links connect it to, and its linked documents."""
+    roots, linked_docs = {}, Counter()
+
+    def root(node: int) -> int:
+        while roots.setdefault(node, node) != node:
+            roots[node] = node = roots[roots[node]]
+        return node
+
+    for one, other, _ in links:
+        linked_docs[one["node"]] += other["copies"]
+        linked_docs[other["node"]] += one["copies"]
+        least, greater = sorted((root(one["node"]), root(other["node"])))
+        roots[greater] = least
+    return ((node, root(node), count) for node, count in linked_docs.items())
 
 
 def _classify(nodes: DataFrame, verified: DataFrame) -> DataFrame:

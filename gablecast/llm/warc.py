@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablecast.llm.frames import broadcast_if_small, text_or_empty
+from gablecast.llm.frames import Lookup, text_or_empty
 from gablecast.sources import files
 from gablecast.workspace import materialize, spread
 
@@ -59,19 +59,22 @@ def write_archives(
             text_or_empty("html").cast("binary").alias("payload"),
         )
     ).withColumn("digest", F.unhex(F.sha1("payload")))
-    originals = materialize(
-        captures.where(F.length("payload") >= MIN_REVISIT_BYTES)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "seconds")).alias("original"), F.expr("count(*) n"))
-        .where("n > 1")
-        .drop("n"),
+    is_large, original = F.length("payload") >= MIN_REVISIT_BYTES, F.col("original")
+    repeated = materialize(
+        captures.where(is_large)
+        .groupBy(F.col("digest").alias("key"))
+        .agg(
+            F.max(F.struct("page_id", "url", "seconds")).alias("original"),
+            F.count("*").alias("count"),
+        )
+        .where("count > 1"),
         "revisited",
     )
-    row_bytes = F.zeroifnull(F.octet_length("original.url")) + 100
-    revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    records = captures.join(broadcast_if_small(originals, row_bytes), "digest", "left").withColumn(
-        "original", F.when(revisits, F.col("original"))
-    )
+    entry_bytes = F.zeroifnull(F.octet_length(original["url"])) + 100
+    originals = Lookup(repeated.drop("count"), "key", entry_bytes, counts=repeated)
+    keyed = captures.withColumn("key", F.when(is_large, F.col("digest")))
+    revisited = F.when(~F.col("page_id").eqNullSafe(original["page_id"]), original)
+    records = originals.join(keyed, F.col("page_id")).drop("key").withColumn("original", revisited)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))

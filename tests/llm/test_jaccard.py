@@ -121,3 +121,7 @@ def test_the_classes_of_the_corpus(spark, small_dir):
 def test_shuffled_joins_give_the_same_classes(spark, rows, without_broadcasts):
     found = JaccardJoin.of(document_table(spark, rows)).classes().collect()
     assert Counter(row[:3] for row in found) == Counter(expected_classes(rows))
+
+
+def test_shuffled_joins_keep_one_row_of_each_class(join, rows, without_broadcasts):
+    test_one_row_of_each_class_stays(join, rows)

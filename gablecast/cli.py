@@ -25,7 +25,7 @@ from gablecast.plans.refresh import run_refresh
 from gablecast.schemas import HOME_SCHEMA, NO_COLUMNS, NOTICE_SCHEMA, SALE_SCHEMA, widened
 from gablecast.session import build_session
 from gablecast.sources.csv_files import read_input
-from gablecast.workspace import store
+from gablecast.sources.outputs import current, publish, store
 
 
 def _extras(given: argparse.Namespace) -> StructType:
@@ -44,7 +44,7 @@ def _train(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     members, extras = {"compact": COMPACT.override(**dict(given.set))}, _extras(given)
     sales = read_input(spark, given.sales, widened(SALE_SCHEMA, extras))
     model = PriceRegressor(members, extra_columns=extras.names).fit(sales)
-    model.save(given.model)
+    publish(spark, given.model, model.save)
     return model.hybrid.describe(spark)
 
 
@@ -93,7 +93,8 @@ def _error_map(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _map_view(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Store one view of an error table: at most 3,000 points, their counts and their centre."""
-    return store(map_view(spark.read.parquet(given.errors), given.types), given.output)
+    errors = spark.read.parquet(current(spark, given.errors))
+    return store(map_view(errors, given.types), given.output)
 
 
 def _explore(spark: SparkSession, given: argparse.Namespace) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gablecast.sources import files
+from gablecast.sources.outputs import current
 
 # Where ``pyspark.ml`` looks for the class of a stage when it loads a saved pipeline.
 _DESCRIPTION = "metadata/part-00000"
@@ -86,6 +87,7 @@ class _ModelReader(MLReader):
         self._expected = expected
 
     def load(self, path: str) -> Fitted:
+        path = current(self.sparkSession, path)
         description = json.loads(files.read_text(self.sparkSession, f"{path}/{_DESCRIPTION}"))
         model = self._restore(description, path)
         if not isinstance(model, self._expected):

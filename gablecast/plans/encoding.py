@@ -12,8 +12,9 @@ from gablecast.operators.impute import TypeImputer
 from gablecast.operators.splits import from_other_folds, with_folds, without_each_fold
 from gablecast.schemas import MAP_CATEGORIES
 from gablecast.session import side_by_side
+from gablecast.sources.outputs import store
 from gablecast.sources.tables import all_homes, priced_sales, sold_homes, training_sales
-from gablecast.workspace import new_folder, store
+from gablecast.workspace import new_folder
 
 TEXT_FEATURES = (
     "outcode",

@@ -19,8 +19,9 @@ from gablecast.operators.two_stage import TwoStageRegressor
 from gablecast.schemas import COORDINATES, MAP_CATEGORIES, MAP_NUMBERS, SALE_SCHEMA
 from gablecast.session import side_by_side
 from gablecast.sources.csv_files import read_input
+from gablecast.sources.outputs import store
 from gablecast.sources.tables import priced_sales, sold_homes, table_path
-from gablecast.workspace import materialize, new_folder, store
+from gablecast.workspace import materialize, new_folder
 
 COMMON_TYPES = ("Flat", "Terraced", "Detached")
 

@@ -11,8 +11,9 @@ from gablecast.functions.numeric import finite
 from gablecast.functions.statistics import correlation, skewness
 from gablecast.operators import reports
 from gablecast.session import side_by_side
+from gablecast.sources.outputs import store
 from gablecast.sources.tables import has_usable_price, priced_sales, sold_homes, training_sales
-from gablecast.workspace import new_folder, store
+from gablecast.workspace import new_folder
 
 STUDY_REPORTS = {
     "distribution": reports.distribution_shape,

@@ -11,6 +11,7 @@ from gablecast.operators.clusters import LocationClusterer
 from gablecast.operators.combinations import CombinationSearch, Recipe, replay_recipe
 from gablecast.operators.features import FullFeatureSearch, HomeFeatureBuilder
 from gablecast.operators.impute import Fills, TypeImputer
+from gablecast.sources.outputs import store
 from gablecast.sources.tables import (
     priced_sales,
     read_table,
@@ -18,7 +19,7 @@ from gablecast.sources.tables import (
     training_sales,
     unpriced_homes,
 )
-from gablecast.workspace import new_folder, store
+from gablecast.workspace import new_folder
 
 MEASURES = ("latitude", "longitude", "bathrooms", "bedrooms", "floor_area_sqm", "living_rooms")
 BASE_COLUMNS = (*MEASURES, "sale_month", "sale_year", "address_length", "rooms", "lat_lon_product")

@@ -37,8 +37,8 @@ def run_ingest(lines: DataFrame, output_dir: str) -> DataFrame:
     of it. A rerun replaces the table, so no line is stored twice.
     """
     checked = sale_lines.check_lines(spread(lines))
-    sale_lines.store_checked(checked, output_dir)
-    return lines.sparkSession.read.schema(checked.schema).parquet(output_dir)
+    path = sale_lines.store_checked(checked, output_dir)
+    return lines.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from gablecast.functions.numeric import constant
 from gablecast.sources import files
-from gablecast.workspace import cached, store
+from gablecast.workspace import cached
 
 _LATEST = "_LATEST"
 _MANIFEST = "_MANIFEST"
@@ -35,6 +36,11 @@ class _Folder(NamedTuple):
 _Parts = dict[int, list[_Folder]]
 
 
+def _new_attempt(version: int) -> str:
+    """A folder for a version's rows, apart from whatever a stopped writer has left of them."""
+    return f"{version:010d}/attempt-{uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows in parts by ranges of keys, so that a batch costs only the parts it touches.
@@ -92,7 +98,7 @@ class KeyedTable:
         """Add or replace rows by key. ``changes`` holds each key at most once."""
         if self._is_written(version):
             return
-        parts, name = self._parts(), f"{version:010d}"
+        parts, name = self._parts(), _new_attempt(version)
         with cached(self._stamped(changes, version)) as rows:
             added, rewritten, overfull = self._extents(rows, parts), [], []
             for first, (count, *_) in added.items():
@@ -108,7 +114,7 @@ class KeyedTable:
             if rewritten or overfull:
                 added = self._extents(rows, parts)
             placed = rows.withColumn("_part", self._part_of(parts)).repartition("_part")
-            placed.write.mode("overwrite").partitionBy("_part").parquet(f"{self.folder}/{name}")
+            placed.write.partitionBy("_part").parquet(f"{self.folder}/{name}")
         for first, extent in added.items():
             parts[first].append(_Folder(f"{name}/_part={first}", *extent))
         self._commit(parts, version)
@@ -116,8 +122,9 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. They are not moved; the next upsert lays out the parts."""
         if not self._is_written(version):
-            name, path = f"{version:010d}", f"{self.folder}/{version:010d}"
-            count = store(self._stamped(rows, version), path).count()
+            name = _new_attempt(version)
+            self._stamped(rows, version).write.parquet(f"{self.folder}/{name}")
+            count = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}").count()
             self._commit({_LOWEST: [_Folder(name, count, _LOWEST, _HIGHEST)]}, version)
 
     def _is_written(self, version: int) -> bool:

@@ -18,6 +18,7 @@ from gablecast.schemas import (
     SALE_COLUMNS,
     SALE_SCHEMA,
 )
+from gablecast.sources.outputs import publish
 
 CHECKED_SCHEMA = StructType([*LINE_SCHEMA, *SALE_SCHEMA, StructField("outcome", StringType())])
 REJECTIONS = ("shape", "number", "required")
@@ -93,17 +94,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_checked(checked: DataFrame, path: str) -> None:
-    """Write checked lines in one pass, with one folder per outcome, replacing an earlier attempt.
+def store_checked(checked: DataFrame, location: str) -> str:
+    """Publish checked lines in one pass, with one folder per outcome, and return their path.
 
     Accepted lines keep their typed columns and all others their raw text.
     """
     accepted = F.col("outcome") == "accepted"
     kept = {name: F.when(accepted, F.col(name)) for name in SALE_COLUMNS}
     kept["raw_line"] = F.when(~accepted, F.col("raw_line"))
-    checked.withColumns(kept).write.partitionBy("outcome").mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).parquet(path)
+    by_outcome = checked.withColumns(kept).write.partitionBy("outcome")
+    return publish(checked.sparkSession, location, by_outcome.parquet)
 
 
 def accepted_sales(checked: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gablecast.sources import files
+from gablecast.sources.outputs import published
 
 
 class StreamJob(ABC):
@@ -47,12 +47,14 @@ class StreamJob(ABC):
         """The job's current result, from its stored tables."""
 
     def batch_folder(self, table: str, number: int) -> str:
-        """Where a batch goes in a table that is only appended to. A repeat replaces that folder."""
+        """Where to publish a batch of a table that is only appended to. A repeat replaces it."""
         return f"{self.folder}/{table}/batch={number}"
 
     def appended(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of all batches of a table that is only appended to."""
-        if not files.matching(self.spark, f"{self.folder}/{table}"):
+        """The rows of all complete batches of a table that is only appended to."""
+        batches = published(self.spark, f"{self.folder}/{table}/batch=*")
+        if not batches:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-        return rows.select(*schema.names)
+        # Without this option, Spark refuses partition folders that lie under several roots.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*batches).select(*schema.names)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gablecast.operators.price_model import PriceModel, PriceRegressor
+from gablecast.sources.outputs import publish
 from gablecast.sources.tables import sold_homes, stream_table, unpriced_homes
 from gablecast.streaming.job import StreamJob
 from gablecast.workspace import new_folder
@@ -18,7 +19,7 @@ class HomeScoring(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         priced = self._model.transform(batch).select("sale_id", "prediction")
-        priced.write.mode("overwrite").parquet(self.batch_folder("predictions", number))
+        publish(self.spark, self.batch_folder("predictions", number), priced.write.parquet)
 
     def result(self) -> DataFrame:
         return self.appended("predictions", StructType.fromDDL("sale_id long, prediction double"))

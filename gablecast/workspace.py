@@ -28,15 +28,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gablecast/{purpose}-{uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing earlier or unfinished output, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder, for later steps that each read a few columns."""
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 def assert_as_stated(actual: DataFrame, query: str, data_dir: str) -> None:
     """The rows are those that the query's SQL statement gives."""
     assert_same_rows(actual, run_sql(data_dir, expected_sql(query)))
+
+
+def output_folder(location: Path) -> Path:
+    """The last complete version of an output, found as a reader without Spark would find it."""
+    return max(location.glob("version-*/_PUBLISHED")).parent
+
+
+def read_output(location: Path) -> pd.DataFrame:
+    return pd.read_parquet(output_folder(location))

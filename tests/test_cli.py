@@ -1,9 +1,9 @@
 """The command line, on the session of the tests."""
 
-import pandas as pd
 import pytest
 
 from gablecast.cli import main
+from tests.comparing import read_output
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -15,7 +15,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_a_query_is_run_by_name(small_dir, tmp_path):
     main(["query", "price_skew", "--data", small_dir, "--output", f"{tmp_path}/skew"])
-    assert set(pd.read_parquet(tmp_path / "skew").price_scale) == {"raw", "log"}
+    assert set(read_output(tmp_path / "skew").price_scale) == {"raw", "log"}
 
 
 def test_a_trained_model_scores_homes(small_dir, tmp_path):
@@ -23,7 +23,7 @@ def test_a_trained_model_scores_homes(small_dir, tmp_path):
     main(["train", "--sales", f"{small_dir}/sold_homes.parquet", *model, "--set", "max_trees=2"])
     homes = ["--homes", f"{small_dir}/unpriced_homes.parquet"]
     main(["score", *homes, *model, "--output", f"{tmp_path}/prices"])
-    assert (pd.read_parquet(tmp_path / "prices").prediction > 0).sum() == 200
+    assert (read_output(tmp_path / "prices").prediction > 0).sum() == 200
 
 
 def test_a_view_is_served_from_the_stored_error_map(small_dir, tmp_path):
@@ -31,12 +31,12 @@ def test_a_view_is_served_from_the_stored_error_map(small_dir, tmp_path):
     main(["error-map", *sales, "--sample", "800", "--output", f"{tmp_path}/errors"])
     flats = ["--errors", f"{tmp_path}/errors", "--types", "Flat"]
     main(["map-view", *flats, "--output", f"{tmp_path}/view"])
-    errors, view = (pd.read_parquet(tmp_path / name) for name in ("errors", "view"))
+    errors, view = (read_output(tmp_path / name) for name in ("errors", "view"))
     assert 195 <= len(errors) <= 200
     assert set(view.sale_id) == set(errors.sale_id[errors.property_type == "Flat"])
 
 
 def test_the_study_stores_its_reports(small_dir, tmp_path):
     main(["explore", "--sales", f"{small_dir}/sold_homes.parquet", "--output", str(tmp_path)])
-    sizes = {report.name: len(pd.read_parquet(report)) for report in tmp_path.iterdir()}
+    sizes = {report.name: len(read_output(report)) for report in tmp_path.iterdir()}
     assert len(sizes) == 6 and all(sizes.values()) and sizes["histogram"] == 100

@@ -11,7 +11,7 @@ from gablecast.operators.clusters import LocationClusterer
 from gablecast.operators.combinations import CombinationSearch
 from gablecast.plans import feature_search, features
 from gablecast.sources.tables import training_sales, unpriced_homes
-from tests.comparing import by_id, finite_table
+from tests.comparing import by_id, finite_table, output_folder, read_output
 from tests.made_up import NAN, frame, sale
 
 ARITHMETIC = {"*": np.multiply, "/": lambda a, b: a / (b + 1e-9), "-": np.subtract, "+": np.add}
@@ -103,7 +103,7 @@ def test_the_full_search_draws_on_every_family_of_features(spark, small_dir):
 def test_the_model_matrix_has_roles_and_can_be_rebuilt_for_new_homes(spark, small_dir, tmp_path):
     sales, homes = training_sales(spark, small_dir), unpriced_homes(spark, small_dir)
     matrix = by_id(features.run_model_matrix(sales, homes, str(tmp_path)))
-    roles = pd.read_parquet(tmp_path / "roles").groupby("role").column_name.agg(list)
+    roles = read_output(tmp_path / "roles").groupby("role").column_name.agg(list)
     train = matrix[matrix.dataset == "train"]
     assert roles["label"] == ["price"] and len(roles["trend"]) == 26
     assert np.allclose(train[roles["trend"]].mean(), 0)
@@ -113,7 +113,7 @@ def test_the_model_matrix_has_roles_and_can_be_rebuilt_for_new_homes(spark, smal
     assert searched.shape[1] > 50
     assert np.abs(np.triu(np.corrcoef(searched.T), 1)).max() <= 0.95
 
-    rebuilt = by_id(PipelineModel.load(f"{tmp_path}/model").transform(homes))
+    rebuilt = by_id(PipelineModel.load(str(output_folder(tmp_path / "model"))).transform(homes))
     stored = matrix.loc[matrix.dataset == "test", rebuilt.columns]
     pd.testing.assert_frame_equal(rebuilt, stored, check_dtype=False)
 

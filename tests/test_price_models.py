@@ -16,7 +16,7 @@ from gablecast.schemas import HOME_SCHEMA
 from gablecast.sources.csv_files import read_csv, write_csv
 from gablecast.sources.tables import read_table, sold_homes, training_sales, unpriced_homes
 from gablecast.streaming.scoring import stream_score_homes
-from tests.comparing import by_id, finite_table, usable_sales, yearly_median_error
+from tests.comparing import by_id, finite_table, output_folder, usable_sales, yearly_median_error
 from tests.made_up import frame, sale
 
 FEW_TREES = {name: settings.override(max_trees=6) for name, settings in ENSEMBLE_MEMBERS.items()}
@@ -215,13 +215,14 @@ def test_the_forecast_job_runs_from_csv_files_to_the_filled_template(spark, medi
     tables = ("sold_homes", "unpriced_homes", "price_template")
     for table in tables:
         write_csv(read_table(spark, medium_dir, table), f"{tmp_path}/{table}")
-    (tmp_path / "out" / "prices").mkdir(parents=True)
-    (tmp_path / "out" / "prices" / "unfinished.csv").write_text("sale_id,price\n1,")
+    stopped = tmp_path / "out" / "prices" / "version-000001"
+    stopped.mkdir(parents=True)
+    (stopped / "unfinished.csv").write_text("sale_id,price\n1,")
     quick = {name: settings.override(learning_rate=0.5) for name, settings in FEW_TREES.items()}
     inputs = (f"{tmp_path}/{table}" for table in tables)
     result = forecast.run_forecast(spark, *inputs, f"{tmp_path}/out", quick)
 
-    files = (tmp_path / "out" / "prices").glob("*.csv")
+    files = output_folder(tmp_path / "out" / "prices").glob("*.csv")
     prices = pd.concat(map(pd.read_csv, files)).set_index("sale_id").price.sort_index()
     assert list(prices.index) == sorted(finite_table(medium_dir, "price_template").index)
     known = prices.index.isin(finite_table(medium_dir, "unpriced_homes").index)

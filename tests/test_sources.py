@@ -16,6 +16,7 @@ from gablecast.sources import files, sale_lines
 from gablecast.sources.csv_files import read_csv, read_input, write_csv
 from gablecast.sources.keyed_table import KeyedTable
 from gablecast.workspace import shared_root
+from tests.comparing import output_folder
 from tests.made_up import INF, awkward_lines, frame, notice, sale
 
 PAIRS = StructType().add("name", "string").add("value", "double")
@@ -101,7 +102,7 @@ def test_a_delivery_replaces_the_last_and_can_be_one_file(spark, tmp_path):
     deliver_prices(template, predicted.limit(0), str(tmp_path / "out"))
     delivered = deliver_prices(template, predicted, str(tmp_path / "out"), single_file=True)
     assert delivered.orderBy("sale_id").collect() == [(None, 1, "a"), (5.5, 2, "b")]
-    [file] = (tmp_path / "out").glob("*.csv")
+    [file] = output_folder(tmp_path / "out").glob("*.csv")
     assert file.read_text().splitlines()[0] == "price,sale_id,lot"
 
 
@@ -141,7 +142,7 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path
     assert spark.read.parquet(*table.read_keys(one).inputFiles()).count() <= 200
     for version in (2, 3):
         table.upsert(one, version)
-    written = [spark.read.parquet(f"{tmp_path}/{version:010d}").count() for version in (2, 3)]
+    written = [spark.read.parquet(f"{tmp_path}/*{version}/attempt-*").count() for version in (2, 3)]
     assert 1 == written[0] < written[1] <= 200
     assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (3000, 1)
     # What a stop in the middle of pointing at a new version leaves behind.
@@ -155,13 +156,13 @@ def test_a_batch_of_new_ids_opens_at_most_two_of_many_parts(spark, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path), ["id"], ids(0).schema, part_rows=1000)
     table.upsert(ids(-64_000, 64_000, 2), 0)
-    assert 115 < len(list(tmp_path.glob("*0/_part=*"))) < 140
+    assert 115 < len(list(tmp_path.glob("*0/*/_part=*"))) < 140
     assert not table.read_keys(ids(64_000, 64_500)).inputFiles()
     between = ids(1001, 1501)
     known = table.read_keys(between)
     assert len(known.inputFiles()) <= 2 and known.count() == 250
     table.upsert(ids(64_000, 64_500), 1)
-    assert len(list(tmp_path.glob("*1/_part=*"))) <= 3
+    assert 1 <= len(list(tmp_path.glob("*1/*/_part=*"))) <= 3
     table.upsert(between.union(spark.sql("SELECT bigint(NULL), 2D")), 2)
     assert dict(table.read().groupBy("value").count().collect()) == {3: 63_750, 2: 1001}
 

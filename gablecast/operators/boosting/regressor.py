@@ -1,6 +1,6 @@
 """Boosted trees as a ``pyspark.ml`` estimator, and the column that scores fitted forests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablecast.operators.boosting.scoring import Scorer
 from gablecast.operators.boosting.training import BoostingTask, fit_forests
 from gablecast.operators.boosting.trees import Forest, TreeSettings
 from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
@@ -22,20 +23,18 @@ def predictions(forests: Sequence[Forest], folds: Sequence[int | None] | None =
     """
     features = list(dict.fromkeys(name for forest in forests for name in forest.features))
     bases = [forest.base for forest in forests]
-    if not features:
+    if not (features and any(forest.trees for forest in forests)):
         return F.lit(bases)
     inputs = FeatureMatrix([*features, "fold"] if folds else features)
     place = {feature: number for number, feature in enumerate(features)}
     numbered = [replace(f, features=[place[feature] for feature in f.features]) for f in forests]
+    scorer = Scorer(numbered, len(features), folds)
 
     @F.arrow_udf("array<double>")
-    def boosted_trees(arrays: pa.Array) -> pa.Array:
-        matrix, by_row = inputs.of(arrays), np.tile(bases, (len(arrays), 1))
-        for number, forest in enumerate(numbered):
-            rows = matrix[-1] == folds[number] if folds else slice(None)
-            by_row[rows, number] = forest.predict(matrix[forest.features][:, rows])
-        starts = np.arange(0, by_row.size + 1, len(numbered), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, by_row.ravel())
+    def boosted_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for by_row in scorer.predict(inputs.each(inputs.read(arrays)) for arrays in batches):
+            starts = np.arange(0, by_row.size + 1, len(bases), dtype=np.int32)
+            yield pa.ListArray.from_arrays(starts, by_row.ravel())
 
     return boosted_trees(number_array(inputs.sources))
 

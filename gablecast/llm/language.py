@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablecast.llm.batches import release_freed_memory
 from gablecast.llm.frames import struct_constants
 
 UNDETERMINED = "und"
@@ -74,7 +75,14 @@ class LanguageModel:
         Rows without a language or a letter teach nothing, and a repeated text counts once. The
         sample follows from the texts alone. Without any such row the model knows no language.
         """
-        languages, examples = _sample(docs, sample_rows)
+        model = cls._trained(*_sample(docs, sample_rows), seed)
+        # The sample is many times larger than the model, and later steps need its room.
+        release_freed_memory()
+        return model
+
+    @classmethod
+    def _trained(cls, languages: list[str], examples: list[_Example], seed: int) -> "LanguageModel":
+        release_freed_memory()
         training, calibration = [], []
         for label in range(len(languages)):
             for number, example in enumerate((e for e in examples if e.label == label), 1):

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gablecast.llm.batches import flatten, split
+from gablecast.llm.batches import flatten, release_freed_memory, split
 
 # Ids are held as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
@@ -110,7 +110,11 @@ class Vocabulary(WordEncoder):
         tokenizer = Tokenizer.from_file(path)
         if not _encodes_words_apart(json.loads(tokenizer.to_str())):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        return cls(_share(spark, tokenizer, token_bytes=_token_bytes(tokenizer)))
+        shared = _share(spark, tokenizer, token_bytes=_token_bytes(tokenizer))
+        # Only tasks need the parsed tokenizer from here on.
+        del tokenizer
+        release_freed_memory()
+        return cls(shared)
 
     def token_sizes(self) -> np.ndarray:
         """The number of bytes that each id stands for."""

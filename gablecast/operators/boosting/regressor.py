@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablecast.operators.boosting.scoring import Scorer
+from gablecast.operators.boosting.scoring import Explainer, Scorer
 from gablecast.operators.boosting.training import BoostingTask, fit_forests
 from gablecast.operators.boosting.trees import Forest, TreeSettings
-from gablecast.operators.matrices import Bundles, Feature, FeatureMatrix, bundle, number_array
+from gablecast.operators.matrices import Bundles, Feature, FeatureMatrix, bundle
 from gablecast.operators.stages import Fitted, Learner
 
 
@@ -44,7 +44,12 @@ def predictions(
     return boosted_trees.asNondeterministic()(bundle(*inputs.parts))
 
 
-def contributions(forest: Forest, group_of: Mapping[Feature, str], names: Sequence[str]) -> Column:
+def contributions(
+    forest: Forest,
+    group_of: Mapping[Feature, str],
+    names: Sequence[str],
+    bundles: Bundles | None = None,
+) -> Column:
     """A struct with, for each named group of features, what it adds to the forest's expectation.
 
     On a row's way through a tree, every split changes the expected value, and its feature is
@@ -53,14 +58,15 @@ def contributions(forest: Forest, group_of: Mapping[Feature, str], names: Sequen
     if not forest.features:
         return F.struct(*(F.lit(0.0).alias(name) for name in names))
     groups = np.array([names.index(group_of[feature]) for feature in forest.features])
-    inputs, trees = FeatureMatrix(forest.features), replace(forest, features=[])
+    inputs = FeatureMatrix(forest.features, bundles)
+    explainer = Explainer(replace(forest, features=range(len(groups))), groups, len(names))
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def credits(arrays: pa.Array) -> pa.Array:
-        by_group = trees.contributions(inputs.of(arrays), groups, len(names))
-        return pa.StructArray.from_arrays(list(by_group), names)
+    def credits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for by_row in explainer.predict(inputs.each(inputs.read(arrays)) for arrays in batches):
+            yield pa.StructArray.from_arrays(list(by_row.T), names)
 
-    return credits(number_array(inputs.sources))
+    return credits(bundle(*inputs.parts))
 
 
 @dataclass

@@ -11,7 +11,7 @@ from gablecast.operators.boosting.routing import Router
 from gablecast.operators.boosting.trees import Forest, Tree
 from gablecast.operators.matrices import gathered
 
-# Tasks receive this module's class with the job, so executors need no copy of the package.
+# Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORED_AT_ONCE = 2**17
@@ -63,6 +63,35 @@ class Scorer:
         return totals.T
 
 
+class Explainer(Scorer):
+    """Gives rows by groups of features: what ``Forest.contributions`` credits to each group.
+
+    All rows of a leaf have come the same way, so a tree's credits are looked up by the leaf.
+    """
+
+    def __init__(self, forest: Forest, groups: np.ndarray, count: int) -> None:
+        super().__init__([forest], len(groups), None)
+        self._count, self._credits = count, [_credits(tree, groups, count) for tree in forest.trees]
+
+    def _run(self, team: Sequence[int], bins: np.ndarray) -> np.ndarray:
+        router, totals = Router(bins), np.zeros((self._count, bins.shape[1]))
+        for (shape, _), credits in zip(self._trees[0], self._credits):
+            leaves = router.leaves(*shape).astype(np.intp)
+            for group in np.flatnonzero(credits.any(axis=1)):
+                totals[group] += credits[group].take(leaves, mode="wrap")
+        return totals.T
+
+
+def _credits(tree: Tree, groups: np.ndarray, count: int) -> np.ndarray:
+    """By group and node, how far the group's splits on the way there have moved the value."""
+    credits = np.zeros((count, len(tree.values)))
+    for node, group, _ in zip(*_splits(tree, groups)):
+        halves = slice(tree.children[node], tree.children[node] + 2)
+        credits[:, halves] = credits[:, node, None]
+        credits[group, halves] += tree.values[halves] - tree.values[node]
+    return credits
+
+
 def _splits(tree: Tree, features: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The inner nodes in the order of their children, with their features and cuts."""
     inner = np.flatnonzero(tree.children != np.arange(len(tree.children)))

@@ -45,7 +45,8 @@ def explain_prices(model: PriceModel, homes: DataFrame) -> DataFrame:
         for scope in (hybrid.scope, hybrid.scope.without_watched())
     }
     origin_of = {feature: known.get(feature, OTHER) for feature in hybrid.forest.features}
-    credits = contributions(hybrid.forest, origin_of, [*origins, OTHER])
+    bundles = model.hybrid.inputs.bundles
+    credits = contributions(hybrid.forest, origin_of, [*origins, OTHER], bundles)
     priced = model.hybrid.transform_with(model.features.transform(homes), _credits=credits)
 
     stages = {name: F.col("members")[0][f"{name}_log"] for name in ("trend", "residual")}

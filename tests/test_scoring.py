@@ -36,3 +36,14 @@ def test_batches_are_scored_together_and_exactly_as_alone(folds, monkeypatch):
         is_own = fold == folds[number] if folds else True
         expected = np.where(is_own, forest.predict(matrix[forest.features]), forest.base)
         assert np.array_equal(np.concatenate(found)[:, number], expected)
+
+
+def test_credits_looked_up_by_leaf_are_those_of_walking_each_tree(monkeypatch):
+    random, groups = np.random.default_rng(5), np.array([2, 0, 2, 3])
+    forest = random_forest(random, range(4), [30, 0, 1, 300])
+    matrix = random.choice([*CUTS, *random.normal(size=400), *[np.nan] * 50], (4, 1000))
+    expected = forest.contributions(matrix, groups, 4)
+    monkeypatch.delattr(Tree, "descend")
+    batches = map(iter, np.array_split(matrix, 10, axis=1))
+    [found] = scoring.Explainer(forest, groups, 4).predict(batches)
+    assert np.allclose(found.T, expected, rtol=0, atol=1e-12) and not found[:, 1].any()

@@ -6,6 +6,7 @@ dozens of trees of each model. Blocks of rows and columns *propose* the shapes o
 next round all rows *confirm* them: their totals decide which splits stay and what the leaves say.
 """
 
+from gablecast.operators.boosting.edges import Census
 from gablecast.operators.boosting.regressor import (
     BoostedTrees,
     BoostedTreesModel,
@@ -19,6 +20,7 @@ __all__ = [
     "BoostedTrees",
     "BoostedTreesModel",
     "BoostingTask",
+    "Census",
     "Forest",
     "TreeSettings",
     "contributions",

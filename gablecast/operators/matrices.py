@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,21 @@ class FeatureMatrix:
         """All features, with NaN for all that is not finite."""
         return _finite_or_nan(self.work_out(self.read(arrays), range(len(self._formulas))))
 
+    def of_row(self, sources: np.ndarray) -> np.ndarray:
+        """Like ``work_out``, for all features of a single row."""
+        lefts, rights, by_operation = self._operands
+        values = sources[lefts]
+        with np.errstate(all="ignore"):
+            for op, own in by_operation.items():
+                operands = (sources + DIVISOR_NUDGE if op == "/" else sources)[rights[own]]
+                values[own] = _OPERATIONS[op](values[own], operands)
+        return values
+
+    @cached_property
+    def _operands(self) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        lefts, rights, ops = map(np.array, zip(*self._formulas))
+        return lefts, rights, {op: np.flatnonzero(ops == op) for op in _OPERATIONS}
+
 
 def _finite_or_nan(values: np.ndarray) -> np.ndarray:
     values[np.isinf(values)] = np.nan

@@ -1,13 +1,14 @@
 """Deviations and correlations of many derived features, from one scan per request."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gablecast.functions.arithmetic import DIVISOR_NUDGE, Combination
 from gablecast.operators.array_sums import PARTIAL_SCHEMA, add_and_finish, most_sources, partial_sum
-from gablecast.operators.matrices import Feature, FeatureMatrix, number_array
+from gablecast.operators.matrices import Feature, FeatureMatrix, gathered, number_array
 from gablecast.workspace import spread
 
 # Tasks work on this many rows and features at a time, which keeps their memory use small.
@@ -15,6 +16,12 @@ _ROWS_AT_ONCE = 2_500
 _FEATURES_AT_ONCE = 256
 _FEATURES_IN_CACHE = 16
 _PIVOT_ROWS = 101
+# Tasks look for groups among so many rows at a time, and sum the smaller ones row by row.
+_GROUPED_AT_ONCE = 2**17
+_ROWS_WORTH_A_GROUP = 128
+
+# Adds some rows' sources to totals, given a column with every feature's pivot.
+_Adder = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
 
 
 class FeatureMoments:
@@ -22,9 +29,14 @@ class FeatureMoments:
 
     Values are summed relative to a typical one, taken from a few rows. That changes no deviation or
     correlation, but it keeps the digits that tell a flat feature from one that varies a little.
+
+    Naming ``shared`` columns, in which large groups of rows agree, only saves work.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[Feature]) -> None:
+    def __init__(
+        self, rows: DataFrame, features: Sequence[Feature], shared: Sequence[str] = ()
+    ) -> None:
+        self._features, self._shared = features, shared
         self._number = {feature: number for number, feature in enumerate(features)}
         self._matrix = FeatureMatrix(features)
         numbers = rows.select(number_array(self._matrix.sources))
@@ -66,34 +78,122 @@ class FeatureMoments:
         The first features need products with as many partners as ``reach`` says, the rest none.
         """
         matrix, pivots, width = self._matrix, self._pivots, 3 + len(partners)
-        starts = sorted({*range(0, len(features), _FEATURES_AT_ONCE), len(reach)} - {len(features)})
-        groups = np.split(features, starts[1:])
-        needs = [int(some.max(initial=0)) for some in np.split(reach, starts[1:])]
+        add = _row_adder(matrix, features, partners, reach)
+        if self._shared:
+            named = [self._features[number] for number in features]
+            add = _group_adder(matrix, dict(zip(features, named)), partners, self._shared, add)
+        borders = range(_FEATURES_AT_ONCE, len(features), _FEATURES_AT_ONCE)
 
-        def add_rows(sources: np.ndarray, totals: list[np.ndarray]) -> None:
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals, parts = np.zeros((len(features), width)), (matrix.read(b[0]) for b in batches)
+            with np.errstate(all="ignore"):
+                for sources in gathered(parts, _GROUPED_AT_ONCE):
+                    add(sources, pivots, totals)
+            yield from (partial_sum(*some) for some in enumerate(np.split(totals, borders)))
+
+        partials = self._numbers.mapInArrow(add_up, PARTIAL_SCHEMA)
+        cells = [len(some) * width for some in np.split(features, borders)]
+        totals = add_and_finish(partials, self._partitions, cells, lambda key, total: total)
+        return np.concatenate(totals).reshape(-1, width)
+
+
+def _row_adder(
+    matrix: FeatureMatrix, features: np.ndarray, partners: Sequence[int], reach: np.ndarray
+) -> _Adder:
+    """Works out every feature for every row."""
+    starts = sorted({*range(0, len(features), _FEATURES_AT_ONCE), len(reach)} - {len(features)})
+    sets = np.split(features, starts[1:])
+    needs = [int(some.max(initial=0)) for some in np.split(reach, starts[1:])]
+
+    def add_rows(rows: np.ndarray, pivots: np.ndarray, totals: np.ndarray) -> None:
+        for sources in np.hsplit(rows, range(_ROWS_AT_ONCE, rows.shape[1], _ROWS_AT_ONCE)):
             others = matrix.work_out(sources, partners)
             others -= pivots[partners]
             room = np.empty((_FEATURES_AT_ONCE, sources.shape[1]))
-            for group, needed, sums in zip(groups, needs, totals):
-                values = room[: len(group)]
-                for start in range(0, len(group), _FEATURES_IN_CACHE):
+            for some, needed, sums in zip(sets, needs, np.split(totals, starts[1:])):
+                values = room[: len(some)]
+                for start in range(0, len(some), _FEATURES_IN_CACHE):
                     few = slice(start, start + _FEATURES_IN_CACHE)
-                    own, centred = group[few], values[few]
+                    own, centred = some[few], values[few]
                     np.subtract(matrix.work_out(sources, own), pivots[own], out=centred)
                     sums[few, 1] += centred.sum(axis=1)
                     sums[few, 2] += np.vecdot(centred, centred)
                 sums[:, 0] += sources.shape[1]
                 sums[:, 3 : 3 + needed] += values @ others[:needed].T
 
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = [np.zeros((len(group), width)) for group in groups]
-            with np.errstate(all="ignore"):
-                for batch in batches:
-                    for start in range(0, len(batch), _ROWS_AT_ONCE):
-                        add_rows(matrix.read(batch[0].slice(start, _ROWS_AT_ONCE)), totals)
-            yield from map(partial_sum, range(len(totals)), totals)
+    return add_rows
 
-        partials = self._numbers.mapInArrow(add_up, PARTIAL_SCHEMA)
-        cells = [len(group) * width for group in groups]
-        totals = add_and_finish(partials, self._partitions, cells, lambda key, total: total)
-        return np.concatenate(totals).reshape(-1, width)
+
+def _line(feature: Feature, shared: Sequence[str]) -> tuple[Feature, str, str]:
+    """What a feature follows while the shared columns stand still, and by which slope.
+
+    The slope is a shared column's value (``*``), its inverse (``/``), -1 (``-``) or 1 (``+``). In
+    the basis that is followed, the first shared column stands for the number 1.
+    """
+    one = shared[0]
+    if isinstance(feature, str):
+        return one if feature in shared else feature, "+", one
+    left, right, op = feature.left_col, feature.right_col, feature.op
+    if left in shared and right in shared:
+        return one, "+", one
+    if left in shared:
+        return (Combination(one, right, "/"), "*", left) if op == "/" else (right, op, left)
+    if right in shared:
+        return left, "+" if op == "-" else op, right
+    return feature, "+", one
+
+
+def _group_adder(
+    matrix: FeatureMatrix,
+    features: dict[int, Feature],
+    partners: Sequence[int],
+    shared: Sequence[str],
+    add_rows: _Adder,
+) -> _Adder:
+    """Among rows that agree in the shared columns, many features are lines in the same *basis*.
+
+    Only the bases are worked out for such a group, and their sums give those of all features.
+    """
+    followed, kinds, columns = zip(*(_line(feature, shared) for feature in features.values()))
+    distinct = {basis: at for at, basis in enumerate(dict.fromkeys([shared[0], *followed]))}
+    bases, basis_of = FeatureMatrix(list(distinct)), np.array([distinct[b] for b in followed])
+    numbers, count = list(features), len(distinct)
+    others = [numbers.index(partner) for partner in partners]
+    their_bases, partner_of = np.unique(basis_of[others], return_inverse=True)
+    add_bases = _row_adder(bases, np.arange(count), their_bases, np.full(count, len(their_bases)))
+    keys, needed, factors = (
+        np.array([matrix.sources.index(name) for name in names])
+        for names in (shared, bases.sources, columns)
+    )
+    kind_of = np.array(["*/-+".index(kind) for kind in kinds])
+
+    def add_group(sources: np.ndarray, pivots: np.ndarray, totals: np.ndarray) -> None:
+        size, first, inputs = sources.shape[1], sources[:, 0], sources[needed]
+        inputs[0], sums = 1.0, np.zeros((count, 3 + len(their_bases)))
+        add_bases(inputs, bases.of_row(inputs[:, 0])[:, None], sums)
+        if not np.isfinite(sums).all():
+            # A basis may overflow although a feature with a small slope does not.
+            return add_rows(sources, pivots, totals)
+        ones, centres = np.ones(len(first)), sums[:, 1] / size
+        slopes = np.array([first, 1 / (first + DIVISOR_NUDGE), -ones, ones])[kind_of, factors]
+        means = (matrix.of_row(first) - pivots[:, 0])[numbers] + slopes * centres[basis_of]
+        squares = slopes**2 * (sums[:, 2] - size * centres**2)[basis_of] + size * means**2
+        totals[:, :3] += np.transpose([np.full(len(means), size), size * means, squares])
+        within = sums[:, 3:] - np.outer(size * centres, centres[their_bases])
+        products = (within.take(partner_of, axis=1) * slopes[others])[basis_of]
+        products *= slopes[:, None]
+        totals[:, 3:] += products
+        totals[:, 3:] += np.outer(size * means, means[others], out=products)
+
+    def add_groups(sources: np.ndarray, pivots: np.ndarray, totals: np.ndarray) -> None:
+        order = np.lexsort(sources[keys])
+        in_order = sources[keys].take(order, axis=1)
+        starts = np.flatnonzero(np.append(True, (in_order[:, 1:] != in_order[:, :-1]).any(axis=0)))
+        sizes = np.diff(starts, append=len(order))
+        is_large = sizes >= _ROWS_WORTH_A_GROUP
+        for start, size in zip(starts[is_large], sizes[is_large]):
+            add_group(sources.take(order[start : start + size], axis=1), pivots, totals)
+        if not is_large.all():
+            add_rows(sources.take(np.sort(order[~is_large.repeat(sizes)]), axis=1), pivots, totals)
+
+    return add_groups

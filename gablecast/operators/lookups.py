@@ -43,8 +43,9 @@ class Lookup:
         by_size = sorted(features, key=sizes.get)
         totals = accumulate(sizes[feature] for feature in by_size)
         small = [feature for feature, total in zip(by_size, totals) if total <= BROADCAST_BYTES]
+        number = F.array_position(F.lit(small).cast("array<string>"), F.col("feature")) - 1
         shared = self.table.where(F.col("feature").isin(small)).select(
-            _shared_key(F.col("feature"), "category"), *values
+            _shared_key(number, "category"), F.col("category").cast("string"), *values
         )
         large = by_size[len(small) :]
         hot_keys = _hot_keys(rows, large) if large else None
@@ -53,8 +54,9 @@ class Lookup:
         for feature in reversed(by_size):
             names = ["_category", *(f"{feature}__{value}" for value in values)]
             if feature in small:
-                matches = _shared_key(F.lit(feature), feature) == F.col("_category")
-                joined = joined.join(F.broadcast(shared.toDF(*names)), matches, "left")
+                entries = F.broadcast(shared.toDF("_entry_key", *names))
+                matches = _is_entry_of(feature, small.index(feature))
+                joined = joined.join(entries, matches, "left").drop("_entry_key")
             else:
                 entries = self.table.where(F.col("feature") == feature).select("category", *values)
                 hot = F.broadcast(hot_keys.where(F.col("feature") == feature).drop("feature"))
@@ -63,8 +65,18 @@ class Lookup:
         return joined
 
 
-def _shared_key(feature: Column, category: str) -> Column:
-    return F.concat(feature, F.lit("\0"), category)
+def _shared_key(feature_number: Column, category: str) -> Column:
+    """A whole number, which Spark finds far faster than a text. A text has one for each feature."""
+    return F.xxhash64(F.col(category).cast("string")).bitwiseXOR(feature_number.cast("long"))
+
+
+def _is_entry_of(feature: str, number: int) -> Column:
+    """Different texts may share a key, so they are compared too.
+
+    That is written as a range, because Spark would make an equality a part of the key.
+    """
+    same_text = F.col(feature).cast("string").between(F.col("_category"), F.col("_category"))
+    return (_shared_key(F.lit(number), feature) == F.col("_entry_key")) & same_text
 
 
 def _hot_keys(rows: DataFrame, features: Sequence[str]) -> DataFrame:

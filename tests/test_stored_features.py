@@ -1,5 +1,6 @@
 """The stored features that every pass of training reads."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gablecast.operators import features
@@ -13,3 +14,11 @@ def test_features_are_stored_in_small_files_however_the_sales_are_partitioned(sp
     _, stored = features.HomeFeatureBuilder().fit_transform(lopsided)
     by_file = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
     assert sorted(count for _, count in by_file.collect()) == [20, 40, 40]
+
+
+def test_no_dictionary_is_built_for_positions(spark):
+    sales = frame(spark, [sale(number, latitude=51.5, longitude=0.1) for number in range(400)])
+    _, stored = features.HomeFeatureBuilder().fit_transform(sales)
+    chunks = pq.read_metadata(stored.inputFiles()[0]).row_group(0).to_dict()["columns"]
+    listed = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
+    assert "street_type" in listed and not {"latitude", "dist_to_heathrow"} & listed

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from gablecast.operators import features, importance
 from gablecast.operators.hybrid import COMPACT
 from gablecast.operators.price_model import PriceRegressor
-from gablecast.sources.tables import training_sales
+from gablecast.plans import appraisal
+from gablecast.sources.tables import training_sales, unpriced_homes
 from tests.comparing import by_id
 
 FEW_TREES = {"short": COMPACT.override(max_trees=12, l1_penalty=0.0, min_leaf_rows=2)}
@@ -33,3 +34,28 @@ def test_variants_are_priced_from_small_files_without_reading_addresses(
     assert max(count for _, count in pairs.groupBy(F.input_file_name()).count().collect()) == 20
     from_raw = importance.permutation_importance(model, sales, dict(importance.INPUTS))
     pd.testing.assert_frame_equal(found.toPandas(), from_raw.toPandas(), rtol=1e-9)
+
+
+@pytest.fixture
+def stores(monkeypatch):
+    """The tables of features that are stored."""
+    noted, materialize = [], features.materialize
+
+    def noting(rows, *given, **named):
+        noted.append(rows)
+        return materialize(rows, *given, **named)
+
+    monkeypatch.setattr(features, "materialize", noting)
+    return noted
+
+
+def test_both_fits_of_the_ranges_share_one_stored_table(spark, awkward_dir, stores, monkeypatch):
+    def ranges():
+        given = training_sales(spark, awkward_dir), unpriced_homes(spark, awkward_dir)
+        rows = appraisal.run_intervals(*given, regressor=PriceRegressor(FEW_TREES))
+        return rows.toPandas().sort_values(["dataset", "sale_id"], ignore_index=True)
+
+    shared = ranges()
+    assert len(stores) == 1
+    monkeypatch.setattr(appraisal, "takes_described", lambda _: False)
+    pd.testing.assert_frame_equal(shared, ranges(), rtol=1e-9)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from gablecast.operators import features, importance
 from gablecast.operators.hybrid import COMPACT
+from gablecast.operators.notices import merge_notices
 from gablecast.operators.price_model import PriceRegressor
-from gablecast.plans import appraisal
+from gablecast.plans import appraisal, refresh
 from gablecast.sources.tables import training_sales, unpriced_homes
 from tests.comparing import by_id
+from tests.made_up import frame, notice, sale
 
 FEW_TREES = {"short": COMPACT.override(max_trees=12, l1_penalty=0.0, min_leaf_rows=2)}
 
@@ -59,3 +61,19 @@ def test_both_fits_of_the_ranges_share_one_stored_table(spark, awkward_dir, stor
     assert len(stores) == 1
     monkeypatch.setattr(appraisal, "takes_described", lambda _: False)
     pd.testing.assert_frame_equal(shared, ranges(), rtol=1e-9)
+
+
+def test_both_models_of_a_refresh_share_one_stored_table(spark, tmp_path, stores):
+    def home(number):
+        return {"full_address": f"{number % 7} Elm Road, Town, A1", "sale_month": 1 + number % 12}
+
+    rows = [sale(n, price=1e5 * (1 + n % 7) if n % 9 else None, **home(n)) for n in range(60)]
+    corrected = [notice(n, 0, n, price=9e5 if n % 2 else None, **home(n)) for n in range(20)]
+    new = [notice(n, 0, n, price=2e5, **home(n)) for n in range(60, 72)]
+    sales, feed = frame(spark, rows), frame(spark, corrected + new, "sale_feed")
+    found = by_id(refresh.run_refresh(sales, feed, str(tmp_path), PriceRegressor(FEW_TREES)))
+    assert len(stores) == 1 and list(found.index) == [69, 70, 71]
+    merged = merge_notices(sales, feed).drop("merge_action").localCheckpoint()
+    for name, training in ("current", sales), ("candidate", merged.where("sale_id < 69")):
+        alone = PriceRegressor(FEW_TREES).fit(training).transform(merged.where("sale_id >= 69"))
+        assert list(found[f"{name}_prediction"]) == pytest.approx(list(by_id(alone).prediction))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gablecast.operators import features
 from tests.made_up import frame, sale
+from tests.test_parsed_csv import has_ranges
 
 
 def test_features_are_stored_in_small_files_however_the_sales_are_partitioned(spark, monkeypatch):
@@ -22,3 +23,10 @@ def test_no_dictionary_is_built_for_positions(spark):
     chunks = pq.read_metadata(stored.inputFiles()[0]).row_group(0).to_dict()["columns"]
     listed = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
     assert "street_type" in listed and not {"latitude", "dist_to_heathrow"} & listed
+
+
+def test_no_statistics_are_kept_and_filters_still_find_every_row(spark):
+    sales = frame(spark, [sale(number, sale_year=2000 + number % 4) for number in range(100)])
+    _, stored = features.HomeFeatureBuilder().fit_transform(sales)
+    assert not has_ranges(stored)
+    assert stored.where("sale_year > 2001 AND sale_id >= 20 AND street IS NOT NULL").count() == 40

@@ -8,10 +8,10 @@ from gablecast.operators import features, importance
 from gablecast.operators.hybrid import COMPACT
 from gablecast.operators.notices import merge_notices
 from gablecast.operators.price_model import PriceRegressor
-from gablecast.plans import appraisal, refresh
+from gablecast.plans import appraisal, refresh, validation
 from gablecast.sources.tables import training_sales, unpriced_homes
 from tests.comparing import by_id
-from tests.made_up import frame, notice, sale
+from tests.made_up import frame, notice, sale, write_tables
 
 FEW_TREES = {"short": COMPACT.override(max_trees=12, l1_penalty=0.0, min_leaf_rows=2)}
 
@@ -77,3 +77,11 @@ def test_both_models_of_a_refresh_share_one_stored_table(spark, tmp_path, stores
     for name, training in ("current", sales), ("candidate", merged.where("sale_id < 69")):
         alone = PriceRegressor(FEW_TREES).fit(training).transform(merged.where("sale_id >= 69"))
         assert list(found[f"{name}_prediction"]) == pytest.approx(list(by_id(alone).prediction))
+
+
+def test_the_components_of_fitted_sales_come_from_their_stored_features(spark, tmp_path):
+    folder = write_tables(tmp_path, sold_homes=[sale(n, price=100.0 + n) for n in range(20)])
+    found = validation.hybrid_log_components(spark, folder)
+    assert any("/features-" in path for path in found.inputFiles())
+    rows = by_id(found)
+    assert list(rows.price) == [100 + n for n in range(20)] and rows.held_out.sum() == 5
